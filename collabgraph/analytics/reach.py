@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
-from collabgraph.scratch import checkpoint, checkpoint_with
+from collabgraph.scratch import checkpoint_with, materialize
 
 # 2^10 registers give a standard error of about 3%, and small balls are counted exactly.
 SKETCH_BITS = 10
@@ -37,7 +37,7 @@ def ball_sizes(network: Network, max_depth: int, sketch_bits: int = SKETCH_BITS)
         )
         within = F.array_append("within", F.greatest(F.col("size") - 1, F.element_at("within", -1)))
         balls = merged.select("id", "ball", within.alias("within"), (F.col("size") != F.col("before")).alias("grew"))
-    return checkpoint(balls.select("id", "within"))
+    return materialize(balls.select("id", "within"))
 
 
 def approx_reach(network: Network, depths: tuple[int, ...] = (2, 3)) -> DataFrame:

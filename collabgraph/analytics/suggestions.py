@@ -24,7 +24,7 @@ def suggest_coauthors(circles: Circles, n: int = 5) -> DataFrame:
     `closeness` sums 1/degree over the shared co-authors that are not hubs.
     """
     candidates = _through_ordinary(circles)
-    if not circles.n_hubs:
+    if not circles.max_hubs:
         return _best(candidates, n)
     hub_arcs = circles.of_hubs(circles.network.arcs, "v")
     signatures = materialize(hub_arcs.groupBy(F.col("u").alias("id")).agg(F.sort_array(F.collect_list("v")).alias("hubs")))

@@ -9,7 +9,7 @@ from collabgraph.graph import Graph
 from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network, weighted_links
 from collabgraph.operators.paths import NAME_DEPTH, SEARCH_KEY, name_searches
-from collabgraph.scratch import checkpoint_with
+from collabgraph.scratch import checkpoint_with, materialize
 
 
 def strongest_chains(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
@@ -57,7 +57,7 @@ def _cheapest_pieces(
     network: Network, roots: DataFrame, combine: Callable[[Column, Column], Column], no_cost: Column, with_path: bool
 ) -> DataFrame:
     """Bellman-Ford from every root: a row for each number of `hops` that makes a vertex cheaper than fewer did."""
-    key = ["root", "radius", "id"]
+    key = ["id", "root", "radius"]
     start = {"id": F.col("root"), "hops": F.lit(0), "cost": no_cost}
     best = [(F.min("hops") + 1).alias("hops"), F.min("cost").alias("cost")]
     if with_path:
@@ -69,7 +69,7 @@ def _cheapest_pieces(
     level, stats = checkpoint_with(roots.withColumns(start), growing=F.count_if(grows))
     levels = [level]
     while stats.growing:
-        offers = network.send(level.where(grows)).withColumn("cost", combine(F.col("cost"), F.col("weight")))
+        offers = network.send(level.where(grows), stats.growing).withColumn("cost", combine(F.col("cost"), F.col("weight")))
         improved = (
             union_all([offers, union_all(levels).select(*key, F.col("cost").alias("known"))])
             .groupBy(*key)
@@ -78,4 +78,4 @@ def _cheapest_pieces(
         )
         level, stats = checkpoint_with(improved.drop("known"), growing=F.count_if(grows))
         levels.append(level)
-    return union_all(levels)
+    return materialize(union_all(levels).hint("rebalance"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from collabgraph.operators.network import Network
 from collabgraph.operators.partitioning import spread
-from collabgraph.scratch import broadcast_if_small, checkpoint_with, materialize
+from collabgraph.scratch import broadcast_if_small, materialize
 
 
 class Circles:
@@ -22,8 +22,9 @@ class Circles:
     def __init__(self, network: Network, max_size: int | None = None):
         self.network = network
         self.max_size = math.isqrt(2 * network.n_links) if max_size is None else max_size
-        hubs, stats = checkpoint_with(network.degrees.where(F.col("degree") > self.max_size))
-        self.hubs, self.n_hubs = hubs, stats.n_rows
+        self.hubs = network.degrees.where(F.col("degree") > self.max_size)
+        # Degrees add up to the number of arcs, which bounds the hubs without counting them.
+        self.max_hubs = 2 * network.n_links // (self.max_size + 1) if network.max_degree > self.max_size else 0
 
     def of_hubs(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is a hub."""
@@ -31,7 +32,7 @@ class Circles:
 
     def of_ordinary(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is not a hub."""
-        return rows.join(self._hub_ids(column), column, "left_anti") if self.n_hubs else rows
+        return rows.join(self._hub_ids(column), column, "left_anti") if self.max_hubs else rows
 
     @cached_property
     def lists(self) -> DataFrame:
@@ -48,13 +49,13 @@ class Circles:
         """Those of the distinct `pairs` (`id_1`, `id_2`) that have neighbours in common, and how many: `shared`."""
         counted = self.side_by_side(pairs).select(*pairs.columns, F.size(F.array_intersect("circle_1", "circle_2")).alias("shared"))
         counted = counted.where(F.col("shared") > 0)
-        return counted.unionByName(self._shared_with_hubs(pairs)) if self.n_hubs else counted
+        return counted.unionByName(self._shared_with_hubs(pairs)) if self.max_hubs else counted
 
     def _shared_with_hubs(self, pairs: DataFrame) -> DataFrame:
         """Walk the links of the end that has fewer, and look each neighbour up among those of the hub."""
         sized = pairs
         for end in (1, 2):
-            sized = sized.join(broadcast_if_small(self.hubs.toDF(f"id_{end}", f"_size_{end}"), self.n_hubs), f"id_{end}", "left")
+            sized = sized.join(broadcast_if_small(self.hubs.toDF(f"id_{end}", f"_size_{end}"), self.max_hubs), f"id_{end}", "left")
         ends = F.sort_array(F.array(*(F.struct(F.zeroifnull(f"_size_{end}").alias("size"), F.col(f"id_{end}").alias("id")) for end in (1, 2))))
         walks = sized.where(F.coalesce("_size_1", "_size_2").isNotNull()).select(
             *pairs.columns, ends[0]["id"].alias("u"), ends[1]["id"].alias("_hub")
@@ -68,4 +69,4 @@ class Circles:
         )
 
     def _hub_ids(self, column: str) -> DataFrame:
-        return broadcast_if_small(self.hubs.select(F.col("id").alias(column)), self.n_hubs)
+        return broadcast_if_small(self.hubs.select(F.col("id").alias(column)), self.max_hubs)

@@ -59,7 +59,7 @@ def short_distances(circles: Circles, pairs: DataFrame) -> DataFrame:
         "left_semi",
     )
     found = [compared.where(F.col("distance").isNotNull()), three_apart.withColumn("distance", F.lit(3))]
-    if circles.n_hubs:
+    if circles.max_hubs:
         hubs = with_position(circles.hubs.select("id"), "slot", ["id"])
         found.append(distances_via(flood(circles.network, hubs, max_depth=3), pairs).where(F.col("distance") <= 3))
     return union_all(found).groupBy("id_1", "id_2").agg(F.min("distance").alias("distance"))

@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from collabgraph.scratch import checkpoint, checkpoint_with
+from collabgraph.scratch import materialize_with
 
 # A partition of the cached table holds between these numbers of rows.
-MIN_PARTITION_ROWS = 20_000
+MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 4_000_000
+# Up to this many messages are broadcast instead of shuffled.
+FEW_MESSAGES = 50_000
 
 
 def undirected(collabs: DataFrame, *columns: str) -> DataFrame:
@@ -47,45 +49,61 @@ def adjacency(collabs: DataFrame) -> DataFrame:
 class Network:
     """A simple undirected graph, given as one row per link: `u`, `v` and any attributes of the link.
 
-    Nothing is computed until it is needed. The first `send` caches the neighbour table, partitioned and sorted by
-    vertex, so that every later step shuffles only its own messages. The links of a vertex that would overfill a
-    partition are salted into shards. Leaving a `with` block frees the cache; results stay valid.
+    Nothing is computed until it is needed. A few messages are broadcast to the links where they lie, so a short
+    search never shuffles the graph. For many messages the neighbour table is cached once, partitioned and sorted by
+    vertex, and every later step shuffles only its own messages; the links of a vertex that would overfill a
+    partition are salted into shards. Leaving a `with` block frees the cache, and results stay valid.
+
+    `repeated` may give the same links more cheaply by leaving duplicates in.
     """
 
-    def __init__(self, links: DataFrame):
+    def __init__(self, links: DataFrame, repeated: DataFrame | None = None):
         self._source = links
+        self._repeated = None if repeated is None else _addressed(both_ways(repeated))
         self._cached: DataFrame | None = None
 
     @classmethod
     def of(cls, collabs: DataFrame) -> Network:
-        return cls(distinct_links(collabs))
+        return cls(distinct_links(collabs), repeated=undirected(collabs))
 
     @property
     def links(self) -> DataFrame:
         """One row per link."""
-        return self._counted[0]
+        return self._stored[0]
 
     @property
     def n_links(self) -> int:
-        return self._counted[1].n_rows
+        return self._stored[1].n_rows
 
-    @property
+    @cached_property
     def arcs(self) -> DataFrame:
         """One row per link and direction."""
         return both_ways(self.links)
 
-    @cached_property
+    @property
     def degrees(self) -> DataFrame:
         """`id` and `degree` of every vertex with a link."""
-        return checkpoint(self._count_degrees())
+        return self._stored_degrees[0]
 
-    def send(self, messages: DataFrame) -> DataFrame:
+    @property
+    def n_vertices(self) -> int:
+        return self._stored_degrees[1].n_rows
+
+    @property
+    def max_degree(self) -> int:
+        return self._stored_degrees[1].max_degree or 0
+
+    def send(self, messages: DataFrame, at_most: int | None = None, repeats_ok: bool = False) -> DataFrame:
         """Copy each row of `messages` from the vertex in its `id` column to every neighbour.
 
         In the result `id` is the neighbour, `sender` is the former `id`, and the link's attributes are added.
+        `at_most` is a counted bound on the number of messages. With `repeats_ok` a copy may arrive several times,
+        which saves a step and does no harm to a cheap minimum or union.
         """
-        hot, n_shards = self._hot_vertices
         messages = messages.withColumnRenamed("id", "sender")
+        if self._cached is None and at_most is not None and at_most <= FEW_MESSAGES:
+            return self._arcs_for_few(messages, repeats_ok).join(F.broadcast(messages), "sender")
+        hot, n_shards = self._hot_vertices
         if hot:
             last_shard = F.when(F.col("sender").isin(hot), n_shards - 1).otherwise(0)
             messages = messages.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
@@ -103,8 +121,21 @@ class Network:
         self.release()
 
     @cached_property
-    def _counted(self):
-        return checkpoint_with(self._source)
+    def _stored(self) -> tuple[DataFrame, Row]:
+        self._repeated = None
+        return materialize_with(self._source)
+
+    @cached_property
+    def _stored_degrees(self) -> tuple[DataFrame, Row]:
+        degrees = self.arcs.groupBy(F.col("u").alias("id")).agg(F.count("*").alias("degree"))
+        return materialize_with(degrees, max_degree=F.max("degree"))
+
+    def _arcs_for_few(self, messages: DataFrame, repeats_ok: bool) -> DataFrame:
+        if self._repeated is None:
+            return _addressed(self.arcs)
+        if repeats_ok:
+            return self._repeated
+        return self._repeated.join(F.broadcast(messages.select("sender")), "sender", "left_semi").distinct()
 
     @cached_property
     def _n_partitions(self) -> int:
@@ -114,28 +145,25 @@ class Network:
     @cached_property
     def _hot_vertices(self) -> tuple[list[int], int]:
         """The vertices with over a quarter of a partition's rows, of which there are at most four per partition."""
-        if self._n_partitions == 1:
-            return [], 1
         shard_rows = math.ceil(2 * self.n_links / (4 * self._n_partitions))
-        hot = dict(self.degrees.where(F.col("degree") > shard_rows).collect())
-        return list(hot), math.ceil(max(hot.values(), default=1) / shard_rows)
+        if self._n_partitions == 1 or self.max_degree <= shard_rows:
+            return [], 1
+        hot = self.degrees.where(F.col("degree") > shard_rows).collect()
+        return [vertex.id for vertex in hot], math.ceil(self.max_degree / shard_rows)
 
     @property
     def _layout_key(self) -> list[str]:
         return ["sender", "shard"] if self._hot_vertices[0] else ["sender"]
 
-    def _count_degrees(self) -> DataFrame:
-        return self.arcs.groupBy(F.col("u").alias("id")).agg(F.count("*").alias("degree"))
-
-    def _shard(self) -> Column:
-        hot, n_shards = self._hot_vertices
-        return F.when(F.col("sender").isin(hot), F.pmod(F.hash("id"), F.lit(n_shards))).otherwise(0)
-
     def _layout(self) -> DataFrame:
         if self._cached is None:
-            key = self._layout_key
-            arcs = self.arcs.withColumnsRenamed({"u": "sender", "v": "id"})
-            if "shard" in key:
-                arcs = arcs.withColumn("shard", self._shard())
+            arcs, key, (hot, n_shards) = _addressed(self.arcs), self._layout_key, self._hot_vertices
+            if hot:
+                salt = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")
+                arcs = arcs.withColumn("shard", F.when(F.col("sender").isin(hot), salt).otherwise(0))
             self._cached = arcs.repartition(self._n_partitions, *key).sortWithinPartitions(*key).persist()
         return self._cached
+
+
+def _addressed(arcs: DataFrame) -> DataFrame:
+    return arcs.withColumnsRenamed({"u": "sender", "v": "id"})

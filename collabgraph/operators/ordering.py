@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from collabgraph.scratch import broadcast_if_small, checkpoint_with
+from collabgraph.scratch import broadcast_if_small, materialize_with
 
 
 def top_per(rows: DataFrame, group: Sequence[str], n: int, *order: Column | str) -> DataFrame:
@@ -30,7 +30,7 @@ def first_per(rows: DataFrame, group: Sequence[str], *order: Column | str) -> Da
 def with_position(rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add column `name`, which numbers the rows 0, 1, 2... by `order`, anew for each non-null group `within`."""
     ordered = _sliced(rows, order, within).withColumn("_row", F.monotonically_increasing_id())
-    ordered, stats = checkpoint_with(ordered, last_slice=F.max("_slice"))
+    ordered, stats = materialize_with(ordered, last_slice=F.max("_slice"))
     slices = ordered.groupBy(*within, "_slice").agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
     last_position = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice")) - 1
     shifts = slices.select(*within, "_slice", (last_position - F.col("_last_row")).alias("_shift"))
@@ -56,7 +56,7 @@ def with_preceding(
     earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*within, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    ordered, stats = checkpoint_with(_sliced(rows, order, within))
+    ordered, stats = materialize_with(_sliced(rows, order, within))
     slices = ordered.groupBy(*within, "_slice").agg(*(fold(inputs[name]).alias(name) for name, fold in folds.items()))
     carried = slices.withColumns({name: fold(name).over(earlier_slices) for name, fold in folds.items()})
     local = {name: fold(inputs[name]).over(earlier_rows) for name, fold in folds.items()}
@@ -68,6 +68,6 @@ def with_preceding(
 
 
 def _sliced(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """Range bounds are sampled, so the result has to be checkpointed before it is read twice."""
+    """Range bounds are sampled, so the result has to be stored before it is read twice."""
     ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     return ordered.withColumn("_slice", F.spark_partition_id())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.partitioning import spread
-from collabgraph.scratch import broadcast_if_small, checkpoint_with
+from collabgraph.scratch import materialize_with
 
 BLOCK = 128
 
@@ -45,9 +45,9 @@ def pairs_sharing(rows: DataFrame, item: str, block: int = BLOCK) -> DataFrame:
     """
     key = [name for name in rows.columns if name != item]
     large = rows.groupBy(*key).agg(F.ceil(F.count("*") / block).alias("_blocks")).where(F.col("_blocks") > 1)
-    large, stats = checkpoint_with(large)
+    large, stats = materialize_with(large)
     blocks = (
-        rows.join(broadcast_if_small(large, stats.n_rows), key, "left")
+        rows.join(large, key, "left")
         .fillna(1, ["_blocks"])
         .groupBy(*key, "_blocks", F.pmod(F.xxhash64(item), "_blocks").alias("_block"))
         .agg(F.sort_array(F.collect_list(item)).alias("_items"))

@@ -8,7 +8,7 @@ from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
 from collabgraph.operators.paths import NAME_DEPTH, SEARCH_KEY, name_searches
 from collabgraph.operators.two_sided import TwoSidedSearch, path_count
-from collabgraph.scratch import checkpoint, checkpoint_with
+from collabgraph.scratch import checkpoint_with, materialize, materialize_with
 
 
 def route_links_by_name(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
@@ -33,12 +33,15 @@ def route_links(network: Network, searches: DataFrame, count_type: str = "long")
     def half(to_source: bool, depth: str, beyond: str):
         return F.struct(F.lit(to_source).alias("to_source"), F.col(depth).alias("depth"), F.col(beyond).alias("beyond"))
 
-    middles = search.middles().join(search.distances(), [*search.key, "distance"], "left_semi")
+    met = materialize(search.middles.hint("rebalance"))
+    shortest = met.groupBy(*search.key).agg(F.min("distance").alias("distance"))
     halves = F.inline(F.array(half(True, "ahead", "tail"), half(False, "behind", "head")))
-    middles, stats = checkpoint_with(middles.select(*search.key, "distance", "id", halves), depth=F.max("depth"))
+    middles = met.join(shortest, [*search.key, "distance"], "left_semi").select(*search.key, "distance", "id", halves)
+    middles, totals = checkpoint_with(middles, depth=F.max("depth"))
 
     steps: list[DataFrame] = []
-    for depth in range(stats.depth or 1, 0, -1):
+    n_carried = 0
+    for depth in range(totals.depth or 1, 0, -1):
         walkers = (
             union_all([middles.where(F.col("depth") == depth), *steps[-1:]])
             .groupBy(*key, "depth", "id")
@@ -47,8 +50,10 @@ def route_links(network: Network, searches: DataFrame, count_type: str = "long")
         nearer = search.levels[depth - 1].select(
             *search.key, F.col("ahead").isNotNull().alias("to_source"), "id", F.coalesce("head", "tail").alias("ways")
         )
-        step = network.send(walkers).join(nearer, [*search.key, "to_source", "id"])
-        steps.append(checkpoint(step.withColumn("depth", F.col("depth") - 1)))
+        step = network.send(walkers, totals.n_rows + n_carried).join(nearer.hint("merge"), [*search.key, "to_source", "id"])
+        step, stats = materialize_with(step.withColumn("depth", F.col("depth") - 1))
+        steps.append(step)
+        n_carried = stats.n_rows
 
     to_source = F.col("to_source")
     return union_all(steps).select(

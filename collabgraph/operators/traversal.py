@@ -5,16 +5,14 @@ therefore needs only the last two levels to tell what is new, however much has b
 same aggregation that merges the arrivals, which makes a step one join and one shuffle.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collabgraph.graph import Graph
 from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
 from collabgraph.operators.ordering import with_position
-from collabgraph.scratch import checkpoint_with
+from collabgraph.scratch import checkpoint_with, materialize
 
 WORD_BITS = 64
 
@@ -26,25 +24,14 @@ def breadth_first(network: Network, seeds: DataFrame, max_depth: int | None = No
     is the lowest id one step nearer. With `paths`, each vertex gets as `path` the smallest of its shortest id
     sequences, and the parent is the one on that path.
     """
-    search = [name for name in seeds.columns if name != "id"]
+    key = ["id", *(name for name in seeds.columns if name != "id")]
     start = {"distance": F.lit(0), "parent_id": F.lit(None).cast("long")}
+    reached = {"distance": F.when(F.max("seen").isNull(), F.min("distance") + 1), "parent_id": F.min("sender")}
     if paths:
         start["path"] = F.array("id")
-        way, recorded = "path", [F.element_at("way", -1).alias("parent_id"), F.array_append("way", F.col("id")).alias("path")]
-    else:
-        way, recorded = "sender", [F.col("way").alias("parent_id")]
-
-    def step(level: DataFrame, recent: DataFrame) -> DataFrame:
-        arrivals = network.send(level).select(*search, "id", "distance", F.col(way).alias("way"))
-        return (
-            union_all([arrivals, recent.select(*search, "id", F.lit(True).alias("seen"))])
-            .groupBy(*search, "id")
-            .agg((F.min("distance") + 1).alias("distance"), F.min("way").alias("way"), F.max("seen").alias("seen"))
-            .where(F.col("seen").isNull())
-            .select(*search, "id", "distance", *recorded)
-        )
-
-    return _levels(seeds.distinct().withColumns(start), step, max_depth)
+        reached |= {"parent_id": F.element_at(F.min("path"), -1), "path": F.array_append(F.min("path"), F.col("id"))}
+    is_new = F.col("distance").isNotNull()
+    return _levels(network, seeds.select(*key).distinct().withColumns(start), key, F.lit(True), reached, is_new, max_depth)
 
 
 def flood(network: Network, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -57,17 +44,10 @@ def flood(network: Network, seeds: DataFrame, max_depth: int | None = None) -> D
     key = [*(name for name in seeds.columns if name not in ("id", "slot")), "word", "id"]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % WORD_BITS).cast("int"))
     start = seeds.withColumn("word", F.floor(F.col("slot") / WORD_BITS))
-
-    def step(level: DataFrame, recent: DataFrame) -> DataFrame:
-        unseen = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("seen"))))
-        return (
-            union_all([network.send(level), recent.select(*key, F.col("bits").alias("seen"))])
-            .groupBy(*key)
-            .agg((F.min("distance") + 1).alias("distance"), unseen.alias("bits"))
-            .where(F.col("bits") != 0)
-        )
-
-    return _levels(start.select(*key, F.lit(0).alias("distance"), bit.alias("bits")), step, max_depth)
+    start = start.select(*key, F.lit(0).alias("distance"), bit.alias("bits"))
+    unseen = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("seen"))))
+    reached = {"distance": F.min("distance") + 1, "bits": unseen}
+    return _levels(network, start, key, F.col("bits"), reached, F.col("bits") != 0, max_depth)
 
 
 def distances_via(flooded: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -89,7 +69,8 @@ def distances_via(flooded: DataFrame, pairs: DataFrame) -> DataFrame:
 def search_trees(graph: Graph, sources: DataFrame, max_depth: int = 3) -> DataFrame:
     """The whole search tree of each known `id` in `sources`: `source_id`, `id`, `distance`, `parent_id`, `path`."""
     seeds = graph.ids(among=sources).select(F.col("id").alias("source_id"), "id")
-    return breadth_first(graph.network, seeds, max_depth, paths=True)
+    trees = breadth_first(graph.network, seeds, max_depth, paths=True)
+    return trees.select("source_id", "id", "distance", "parent_id", "path")
 
 
 def collaboration_numbers(graph: Graph) -> DataFrame:
@@ -115,10 +96,24 @@ def reach_profiles(graph: Graph, sources: DataFrame) -> DataFrame:
     return counts.join(seeds, "slot").select(F.col("id").alias("source_id"), "distance", "n_at", within.alias("n_within"))
 
 
-def _levels(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], max_depth: int | None) -> DataFrame:
+def _levels(
+    network: Network,
+    start: DataFrame,
+    key: list[str],
+    mark: Column,
+    reached: dict[str, Column],
+    is_new: Column,
+    max_depth: int | None,
+) -> DataFrame:
+    """All levels from `start` on. A step groups the arrivals by `key` together with the last two levels, whose rows
+    hold only `mark` in a column `seen`, computes the aggregates `reached` and keeps the rows where `is_new` holds.
+    """
+    aggregates, marked = [value.alias(name) for name, value in reached.items()], [*key, mark.alias("seen")]
     level, stats = checkpoint_with(start)
-    levels = [level]
+    levels, seen = [level], [level.select(*marked)]
     while stats.n_rows and (max_depth is None or len(levels) <= max_depth):
-        level, stats = checkpoint_with(step(level, union_all(levels[-2:])))
+        arrivals = network.send(level, stats.n_rows, repeats_ok="path" not in reached)
+        level, stats = checkpoint_with(union_all([arrivals, *seen]).groupBy(*key).agg(*aggregates).where(is_new))
         levels.append(level)
-    return union_all(levels)
+        seen = [seen[-1], level.select(*marked)]
+    return materialize(union_all(levels).hint("rebalance"))

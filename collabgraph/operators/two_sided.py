@@ -7,13 +7,17 @@ of the one ball that a search from the source would fill.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.frames import union_all
-from collabgraph.operators.network import Network
-from collabgraph.scratch import broadcast_if_small, checkpoint_with
+from collabgraph.operators.network import FEW_MESSAGES, Network
+from collabgraph.scratch import checkpoint_with, materialize
+
+# Up to this many searches, the numbers of the open ones are gathered while a level is written, which saves a join.
+TRACKED_SEARCHES = 10_000
 
 
 @dataclass(frozen=True)
@@ -24,9 +28,10 @@ class Trail:
     merge: Callable[[str], Column]
     extend_head: Callable[[Column, Column], Column] = lambda trail, vertex: trail
     extend_tail: Callable[[Column, Column], Column] = lambda trail, vertex: trail
+    repeats_ok: bool = False
 
 
-NO_TRAIL = Trail(start=lambda vertex: F.lit(True), merge=F.max)
+NO_TRAIL = Trail(start=lambda vertex: F.lit(True), merge=F.max, repeats_ok=True)
 # Heads at one vertex are equally long, so its smallest head and its smallest tail make its smallest path.
 SMALLEST_PATH = Trail(start=F.array, merge=F.min, extend_head=F.array_append, extend_tail=F.array_prepend)
 
@@ -55,50 +60,62 @@ class TwoSidedSearch:
         to_limit: bool = False,
     ):
         self.key = searches.columns
+        self.levels: list[DataFrame] = []
         self._network, self._trail, self._usable, self._to_limit = network, trail, usable, to_limit
-        growing = F.count_if(self._grows_ahead())
-        level, stats = checkpoint_with(self._start(searches), growing=growing, n_searches=F.count("ahead"))
-        self.n_searches = stats.n_searches
-        self.levels = [level]
-        while stats.growing:
-            level, stats = checkpoint_with(self._step(), growing=growing)
-            self.levels.append(level)
-
+        ahead, behind, limit = F.col("ahead"), F.col("behind"), F.col("depth_max")
+        self._length = ahead + behind
+        self._grows_ahead = ahead < limit if to_limit else 2 * ahead < limit
+        # Meeting one link beyond the limit is far cheaper than walking all the way to the limit from the source.
+        self._grows_behind = 2 * behind < limit if to_limit else 2 * behind + 1 < limit
+        self._run(searches)
+
+    @cached_property
     def middles(self) -> DataFrame:
-        """The vertices at which the two ends of a search met, with the `distance` through each.
+        """The vertices at which the two ends of a search met within its limit, with the `distance` through each.
 
         A search that closed at an odd distance may also have middles that are one link too long.
         """
-        met = union_all(self.levels).withColumn("distance", F.col("ahead") + F.col("behind"))
-        return met.where(F.col("distance").isNotNull())
+        met = union_all(self.levels).where(self._length <= F.col("depth_max"))
+        return met.withColumn("distance", self._length).drop("search")
 
     def distances(self) -> DataFrame:
-        """The key and `distance` of each search that found its target within `depth_max`."""
-        found = self.middles().where(F.col("distance") <= F.col("depth_max"))
-        return self._per_search(found.groupBy(*self.key).agg(F.min("distance").alias("distance")))
+        """The key and `distance` of each search that found its target."""
+        return materialize(self.middles.groupBy(*self.key).agg(F.min("distance").alias("distance")))
 
     def paths(self) -> DataFrame:
         """`distances` with the smallest shortest `path`, for a search that kept `SMALLEST_PATH`."""
         path = F.concat("head", F.slice("tail", 2, F.col("behind"))).alias("path")
-        found = self.middles().where(F.col("distance") <= F.col("depth_max"))
-        best = found.groupBy(*self.key).agg(F.min(F.struct("distance", path)).alias("best"))
-        return self._per_search(best.select(*self.key, "best.*"))
+        best = self.middles.groupBy(*self.key).agg(F.min(F.struct("distance", path)).alias("best"))
+        return materialize(best.select(*self.key, "best.*"))
 
     def deep_sources(self) -> DataFrame:
         """Each `source` and `depth_max` for which a vertex was shown to lie exactly that far from the source."""
-        limit = F.col("depth_max")
-        beyond = (F.col("ahead") == limit) | (F.col("ahead") + F.col("behind") > limit)
-        return self._per_search(union_all(self.levels).where(beyond).select("source", "depth_max").distinct())
-
-    def _per_search(self, rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows, self.n_searches)
-
-    def _grows_ahead(self) -> Column:
-        return F.col("ahead") * (1 if self._to_limit else 2) < F.col("depth_max")
-
-    def _grows_behind(self) -> Column:
-        # Meeting one link beyond the limit is far cheaper than walking all the way to it from the source.
-        return F.col("behind") * 2 + (0 if self._to_limit else 1) < F.col("depth_max")
+        deep = (F.col("ahead") == F.col("depth_max")) | (self._length > F.col("depth_max"))
+        return materialize(union_all(self.levels).where(deep).select("source", "depth_max").distinct())
+
+    def _run(self, searches: DataFrame) -> None:
+        # A search stays open while some of its rows show each of these signs, and none shows that it has met.
+        signs = {"growing": self._grows_ahead} | ({} if self._to_limit else {"answering": F.col("behind").isNotNull()})
+        met = self._length.isNotNull()
+        level, stats = checkpoint_with(self._start(searches), n_searches=F.count("ahead"), n_growing=F.count_if(self._grows_ahead))
+        self.levels.append(level)
+        tracked = stats.n_searches <= TRACKED_SEARCHES
+        if tracked:
+            metrics = {name: F.collect_set(F.when(sign, F.col("search"))) for name, sign in (signs | {"met": met}).items()}
+        else:
+            metrics = {"n_growing": F.count_if(self._grows_ahead)}
+
+        is_open, any_open = ~met, stats.n_growing
+        while any_open:
+            level, stats = checkpoint_with(self._step(is_open, stats.n_rows), **metrics)
+            self.levels.append(level)
+            if tracked:
+                any_open = set.intersection(*(set(stats[name]) for name in signs)) - set(stats.met)
+                is_open = F.col("search").isin(any_open)
+            else:
+                verdict = F.least(~F.max(met), *(F.count_if(sign) > 0 for sign in signs.values())).alias("open")
+                still_open = level.groupBy("search").agg(verdict).where("open").select("search")
+                is_open, any_open = F.col("search").isin(materialize(still_open)), stats.n_growing
 
     def _start(self, searches: DataFrame) -> DataFrame:
         at_source, at_target = F.col("id") == F.col("source"), F.col("id") == F.col("target")
@@ -106,55 +123,56 @@ class TwoSidedSearch:
         return (
             searches.where(F.col("source").isNotNull() & F.col("target").isNotNull() & (F.col("depth_max") >= 0))
             .distinct()
+            .withColumn("search", F.monotonically_increasing_id())
             .withColumn("id", F.explode(F.array_distinct(F.array("source", "target"))))
             .withColumns({"ahead": F.when(at_source, 0), "behind": F.when(at_target, 0)})
             .withColumns({"head": F.when(at_source, trail), "tail": F.when(at_target, trail)})
         )
 
-    def _step(self) -> DataFrame:
-        still_open = self._open_searches()
-        recent = [
-            self._past_halfway(level.join(still_open, self.key, "left_semi"), age)
-            for age, level in enumerate([self.levels[-1], *(self._past_halfway(old, 0) for old in self.levels[-2:-1])])
-        ]
-        arrivals = self._network.send(recent[0].where(self._grows_ahead() | self._grows_behind()))
+    def _step(self, is_open: Column, n_rows: int) -> DataFrame:
+        last = self._past_halfway(self.levels[-1].where(is_open), 0)
+        before = [self._past_halfway(self._past_halfway(level, 0).where(is_open), 1) for level in self.levels[-2:-1]]
+        front = last.where(self._grows_ahead | self._grows_behind)
+        arrivals = self._network.send(front, n_rows if n_rows <= FEW_MESSAGES else front.count(), self._trail.repeats_ok)
         if self._usable is not None:
             arrivals = arrivals.where(self._usable)
-        seen = union_all(recent).select(
-            *self.key, "id", *(F.col(name).alias(f"seen_{name}") for name in ("ahead", "behind", "tail"))
-        )
-        merged = union_all([arrivals, seen]).groupBy(*self.key, "id").agg(
-            F.when(F.min("seen_ahead").isNull(), F.min("ahead") + 1).alias("ahead"),
-            F.when(F.min("seen_behind").isNull(), F.min("behind") + 1).alias("behind"),
-            F.min("seen_behind").alias("seen_behind"),
-            *(self._trail.merge(name).alias(name) for name in ("head", "tail", "seen_tail")),
-        )
-        new_ahead, new_behind = F.col("ahead").isNotNull(), F.col("behind").isNotNull()
-        head, tail = self._trail.extend_head(F.col("head"), F.col("id")), self._trail.extend_tail(F.col("tail"), F.col("id"))
-        return merged.where(new_ahead | new_behind).select(
-            *self.key,
-            "id",
-            "ahead",
-            F.coalesce("behind", "seen_behind").alias("behind"),
-            F.when(new_ahead, head).alias("head"),
-            F.when(new_behind, tail).otherwise(F.col("seen_tail")).alias("tail"),
-        )
+        return self._merge(arrivals, union_all([last, *before]))
+
+    @cached_property
+    def _merge(self) -> Callable[[DataFrame, DataFrame], DataFrame]:
+        """The function that makes the next level out of the arrivals and the last two levels."""
+        key, trail, vertex = ["id", "search", *self.key], self._trail, F.col("id")
+        as_seen = [F.col(name).alias(f"seen_{name}") for name in ("ahead", "behind", "tail")]
+        new_ahead = F.min("seen_ahead").isNull() & F.min("ahead").isNotNull()
+        new_behind = F.min("seen_behind").isNull() & F.min("behind").isNotNull()
+        aggregates = [
+            F.when(new_ahead, F.min("ahead") + 1).alias("ahead"),
+            F.coalesce(F.min("seen_behind"), F.min("behind") + 1).alias("behind"),
+            F.when(new_ahead, trail.extend_head(trail.merge("head"), vertex)).alias("head"),
+            F.coalesce(trail.merge("seen_tail"), trail.extend_tail(trail.merge("tail"), vertex)).alias("tail"),
+            (new_ahead | new_behind).alias("new"),
+        ]
 
-    def _open_searches(self) -> DataFrame:
-        """The searches that have not met and can still grow."""
-        fronts = self.levels[-1].groupBy(*self.key).agg(
-            F.max("ahead").alias("ahead"),
-            F.max("behind").alias("behind"),
-            F.count(F.col("ahead") + F.col("behind")).alias("n_middles"),
-        )
-        alive = F.lit(True) if self._to_limit else F.col("behind").isNotNull()
-        return self._per_search(fronts.where((F.col("n_middles") == 0) & self._grows_ahead() & alive).select(*self.key))
+        def merge(arrivals: DataFrame, recent: DataFrame) -> DataFrame:
+            rows = union_all([arrivals, recent.select(*key, *as_seen)])
+            return rows.groupBy(*key).agg(*aggregates).where("new").drop("new")
+
+        return merge
 
     def _past_halfway(self, level: DataFrame, age: int) -> DataFrame:
-        """Drop the target and the trails of searches that can no longer meet; those from one source then merge."""
+        """Strip searches that can no longer meet down to their source, so that those from one source merge."""
         if not self._to_limit:
             return level
-        hopeful = (F.coalesce("ahead", "behind") + age) * 2 < F.col("depth_max")
-        return level.where(hopeful | F.col("ahead").isNotNull()).withColumns(
-            {"target": F.when(hopeful, F.col("target")).otherwise(F.col("source")), "head": F.when(hopeful, F.col("head"))}
-        )
+        keep, stripped = self._stripping[age]
+        return level.where(keep).withColumns(stripped)
+
+    @cached_property
+    def _stripping(self) -> list[tuple[Column, dict[str, Column]]]:
+        stand_ins = {"target": F.col("source"), "search": F.lit(-1), "head": F.lit(None)}
+        return [
+            (
+                hopeful | F.col("ahead").isNotNull(),
+                {name: F.when(hopeful, F.col(name)).otherwise(value) for name, value in stand_ins.items()},
+            )
+            for hopeful in ((F.coalesce("ahead", "behind") + age) * 2 < F.col("depth_max") for age in (0, 1))
+        ]

@@ -2,9 +2,9 @@
 
 There are two ways to cut a lineage:
 
-* `checkpoint` is the quicker one and suits the state of a loop.
-* `materialize` writes Parquet. Later steps read only the columns they need, and Spark knows the true size
-  instead of an estimate that squares with every self-join.
+* `materialize` writes Parquet. Later steps read only the columns they need, and Spark plans joins by the true size.
+* `checkpoint` is quicker, but keeps Spark's size estimate, which balloons with every join. It suits the state
+  inside a loop whose joins are all hinted.
 """
 
 import tempfile
