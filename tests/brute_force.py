@@ -9,6 +9,7 @@ from itertools import combinations, groupby, pairwise
 from types import SimpleNamespace
 from xml.etree import ElementTree
 
+import duckdb
 import pyarrow.parquet as pq
 
 from collabgraph.operators.search import STATISTICS
@@ -69,6 +70,12 @@ class Data:
     def by_id(self):
         return [(r.request_id, r.source_id, r.target_id, limit_of(r, 10)) for r in self.id_requests]
 
+    def sql(self, query: str):
+        with duckdb.connect() as database:
+            for name in TABLES:
+                database.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
+            return database.sql(query).to_arrow_table()
+
     def tree(self, source):
         if source not in self._trees:
             self._trees[source] = smallest_paths(self.neighbours, source)

@@ -1,9 +1,14 @@
-"""Comparing results."""
+"""Making small inputs and comparing results."""
 
 from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from collabgraph import Graph, schemas
+from collabgraph.sources.batch_table import BatchTable
+from tests.samples import arrow_table
 
 
 def rows_of(table) -> list[tuple]:
@@ -19,11 +24,35 @@ def assert_same_rows(actual, expected) -> None:
     assert not (missing or unexpected), f"{len(missing)} missing: {missing[:3]}; {len(unexpected)} extra: {unexpected[:3]}"
 
 
+def graph_of(spark, links) -> Graph:
+    """A graph with one paper for each of `links` and no names."""
+    collabs = [(src, dest, f"p{number}", None) for number, (src, dest) in enumerate(links)]
+    return Graph(Graph.empty(spark).authors, frame(spark, collabs, schemas.COLLABS))
+
+
+def frame(spark, rows, schema) -> DataFrame:
+    """A DataFrame that lives in the JVM, so that reading it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
 def about(*queries):
     """Run a test on the `result` of each of `queries`."""
     return pytest.mark.parametrize("query", queries, ids=[query.__name__ for query in queries])
 
 
+def stop_at(patch, table_name: str) -> None:
+    """Make every write to the batch table of that name fail."""
+    write = BatchTable._write
+
+    def stopping(table, *arguments):
+        if table.path.endswith(table_name):
+            raise InterruptedError
+        return write(table, *arguments)
+
+    patch.setattr(BatchTable, "_write", stopping)
+
+
 def _bag(rows) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 

@@ -175,4 +175,8 @@ def write_tables(folder, tables: dict) -> str:
 
 
 def write_rows(path, schema, rows) -> None:
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)), path)
+    pq.write_table(arrow_table(schema, rows), path)
+
+
+def arrow_table(schema, rows) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))

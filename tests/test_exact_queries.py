@@ -1,7 +1,5 @@
 """Every query with one right answer, against its SQL or a brute-force version."""
 
-import duckdb
-
 from collabgraph.plans import building, distances, feeds, lookups, searching, statistics, streams, structure
 from tests import brute_force
 from tests.helpers import about, assert_same_rows, rows_of
@@ -24,10 +22,7 @@ BRUTE_FORCE = {
 
 @about(*SQL)
 def test_query_agrees_with_its_sql(query, result, data):
-    with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data.folder}/{name}.parquet'")
-        expected = database.sql(SQL[query]).to_arrow_table()
+    expected = data.sql(SQL[query])
     assert result.column_names == expected.column_names
     assert_same_rows(result, rows_of(expected))
 

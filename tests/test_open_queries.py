@@ -72,6 +72,18 @@ def test_diameter_bounds_enclose_the_diameter(result, data):
         assert all(max(shells) <= upper for vertex, shells in shell_sizes(data).items() if vertex in islands[component])
 
 
+@about(structure.distance_index)
+def test_distance_index_gives_exact_distances(result, data):
+    labels = {vertex: {row[1]: row[2] for row in rows} for vertex, rows in grouped(rows_of(result), lambda row: row[0]).items()}
+    assert labels.keys() == data.ids
+    for source in random.Random(0).sample(sorted(labels), min(len(labels), 40)):
+        own, truths = labels[source], hops(data.neighbours, source)
+        for target, label in labels.items():
+            assert min((own[hub] + label[hub] for hub in own.keys() & label.keys()), default=None) == truths.get(target)
+    if len(labels) > 300:
+        assert result.num_rows < len(labels) ** 2 / 10
+
+
 @about(estimates.approx_category_authors)
 def test_category_author_estimates_are_within_five_percent(result, data):
     names = {}
