@@ -1,4 +1,4 @@
-"""For each author, the people at distance two with whom they share most co-authors. Exact, hubs included.
+"""For each author, the best of all the people at distance two. Exact, hubs included.
 
 Listing everyone reachable through a hub would take the square of its degree. It is not needed: what two vertices
 share among hubs depends only on which hubs each is linked to, its signature. So candidates come from two places:
@@ -8,7 +8,7 @@ share among hubs depends only on which hubs each is linked to, its signature. So
   has struck out itself and its own co-authors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.circles import Circles
@@ -18,53 +18,66 @@ from collabgraph.operators.partitioning import spread
 from collabgraph.scratch import materialize
 
 
-def suggest_coauthors(circles: Circles, n: int = 5) -> DataFrame:
-    """Each `id`'s first `n` candidates by `shared` co-authors, then by lowest `candidate` id, with their `place`.
+def suggest_coauthors(
+    circles: Circles, n: int = 5, tie: Column | None = None, appeal: DataFrame | None = None
+) -> DataFrame:
+    """Each `id`'s first `n` candidates by `score`, then by lowest `candidate` id, with `shared` and their `place`.
 
-    `closeness` sums 1/degree over the shared co-authors that are not hubs.
+    The score is the strength of the `tie`, by default the number of `shared` co-authors, plus the candidate's own
+    `appeal` if a table (`candidate`, `appeal`) gives one. A tie must not weaken as `shared` or `closeness` rises.
     """
-    candidates = _through_ordinary(circles)
-    if not circles.max_hubs:
-        return _best(candidates, n)
-    hub_arcs = circles.of_hubs(circles.network.arcs, "v")
-    signatures = materialize(hub_arcs.groupBy(F.col("u").alias("id")).agg(F.sort_array(F.collect_list("v")).alias("hubs")))
-    shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "their_hubs")))
-    credited = [
-        listed.join(signatures, "id", "left")
-        .join(signatures.toDF("candidate", "their_hubs"), "candidate", "left")
-        .select("id", "candidate", (F.col("shared") + shared_hubs).alias("shared"), "closeness")
-        for listed in (candidates, _for_hubs(circles))
-    ]
-    finalists = union_all(_best(listed, n) for listed in (*credited, _shortlisted(circles, signatures, n)))
-    merged = finalists.groupBy("id", "candidate").agg(F.max("shared").alias("shared"), F.zeroifnull(F.max("closeness")).alias("closeness"))
-    return _best(merged, n)
+    score = (F.col("shared") if tie is None else tie) + F.col("appeal")
 
+    def with_appeal(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("appeal", F.lit(0)) if appeal is None else rows.join(appeal, "candidate")
 
-def _best(candidates: DataFrame, n: int) -> DataFrame:
-    return top_per(candidates, ["id"], n, F.desc("shared"), "candidate")
+    def best(rows: DataFrame) -> DataFrame:
+        return top_per(rows.select("id", "candidate", "shared", "score"), ["id"], n, F.desc("score"), "candidate")
 
+    finalists = [best(with_appeal(listed).withColumn("score", score)) for listed in _introduced(circles)]
+    if not circles.max_hubs:
+        return finalists[0]
+    members = circles.signatures.join(circles.network.degrees, "id")
+    members = with_appeal(members.select(F.col("id").alias("candidate"), "hubs", (F.col("degree") + n + 1).alias("need")))
+    finalists.append(best(_unlinked(circles, _shortlisted(members, score))))
+    # A shortlist understates a candidate who was also introduced by an ordinary co-author.
+    merged = union_all(finalists).groupBy("id", "candidate")
+    return best(merged.agg(F.max("shared").alias("shared"), F.max("score").alias("score")))
 
-def _introductions(circles: Circles) -> DataFrame:
-    """The circle of each ordinary vertex, `offered` to each `id` in it."""
-    return circles.lists.where(F.size("circle") > 1).select(F.explode("circle").alias("id"), F.col("circle").alias("offered"))
 
+def introduced(circles: Circles) -> DataFrame:
+    """Every `id` and unlinked `candidate` with an ordinary co-author in common.
 
-def _tally(introductions: DataFrame, strangers) -> DataFrame:
-    met = introductions.select("id", (1 / F.size("offered")).alias("share"), F.explode(strangers).alias("candidate"))
-    return met.where(F.col("id") != F.col("candidate")).groupBy("id", "candidate").agg(
-        F.count("*").alias("shared"), F.sum("share").alias("closeness")
-    )
+    `shared` counts all their common co-authors; `closeness` sums 1/degree over the ordinary ones.
+    """
+    return union_all(_introduced(circles))
 
 
-def _through_ordinary(circles: Circles) -> DataFrame:
-    """Candidates of ordinary vertices. They are counted in the partition of their vertex, without a shuffle."""
-    introductions = spread(circles.of_ordinary(_introductions(circles), "id"), "id").join(circles.lists, "id")
-    return _tally(introductions, F.array_except("offered", "circle"))
+def _introduced(circles: Circles) -> list[DataFrame]:
+    """`introduced`, in parts that are partitioned differently."""
+    offers = circles.lists.where(F.size("circle") > 1).select(F.explode("circle"), "circle").toDF("id", "offered")
+    # An ordinary vertex has its candidates counted inside its partition. A hub has too many, so they are shuffled.
+    local = spread(circles.of_ordinary(offers, "id"), "id").join(circles.lists, "id")
+    of_ordinary = _tally(local, F.array_except("offered", "circle"))
+    if not circles.max_hubs:
+        return [of_ordinary]
+    of_hubs = _unlinked(circles, _tally(circles.of_hubs(offers, "id"), F.col("offered")))
+    shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "their_hubs")))
+    return [
+        listed.join(circles.signatures, "id", "left")
+        .join(circles.signatures.toDF("candidate", "their_hubs"), "candidate", "left")
+        .select("id", "candidate", (F.col("shared") + shared_hubs).alias("shared"), "closeness")
+        for listed in (of_ordinary, of_hubs)
+    ]
 
 
-def _for_hubs(circles: Circles) -> DataFrame:
-    """Candidates of hubs, who have too many for one partition."""
-    return _unlinked(circles, _tally(circles.of_hubs(_introductions(circles), "id"), "offered"))
+def _tally(offers: DataFrame, candidates: Column) -> DataFrame:
+    return (
+        offers.select("id", (1 / F.size("offered")).alias("share"), F.explode(candidates).alias("candidate"))
+        .where(F.col("id") != F.col("candidate"))
+        .groupBy("id", "candidate")
+        .agg(F.count("*").alias("shared"), F.sum("share").alias("closeness"))
+    )
 
 
 def _unlinked(circles: Circles, candidates: DataFrame) -> DataFrame:
@@ -72,25 +85,25 @@ def _unlinked(circles: Circles, candidates: DataFrame) -> DataFrame:
     return candidates.join(arcs, ["id", "candidate"], "left_anti")
 
 
-def _shortlisted(circles: Circles, signatures: DataFrame, n: int) -> DataFrame:
-    """Enough of the best candidates by shared hubs alone."""
-    members = signatures.join(circles.network.degrees, "id").withColumn("need", F.col("degree") + n + 1)
-    members = materialize(with_position(members, "rank", ["id"], ["hubs"]))
-    groups = members.groupBy("hubs").agg(F.max("need").alias("need"), F.count("*").alias("size"))
-    by_hub = groups.withColumn("hub", F.explode("hubs"))
+def _shortlisted(members: DataFrame, score: Column) -> DataFrame:
+    """For each of the `members` of a signature, as many of the best candidates by hubs alone as it may `need`."""
+    members = with_position(members.withColumn("order", -F.col("appeal")), "rank", ["order", "candidate"], ["hubs"])
+    members = materialize(members)
+    signatures = members.groupBy("hubs").agg(F.max("need").alias("need"), F.count("*").alias("size"))
+    by_hub = signatures.withColumn("hub", F.explode("hubs"))
     offers = (
         by_hub.select("hub", F.col("hubs").alias("asking"), "need")
         .join(by_hub.drop("need"), "hub")
         .groupBy("asking", "need", "hubs", "size")
         .agg(F.count("*").alias("shared"))
-        .select("asking", "shared", "hubs", _first(F.least("need", "size")).alias("rank"))
+        .select("asking", "shared", F.lit(0.0).alias("closeness"), "hubs", _below(F.least("need", "size")).alias("rank"))
         .join(members, ["hubs", "rank"])
-        .select(F.col("asking").alias("hubs"), F.col("id").alias("candidate"), "shared", (-F.col("shared")).alias("order"))
+        .select(F.col("asking").alias("hubs"), "candidate", "shared", score.alias("score"), (-score).alias("order"))
     )
-    shortlists = with_position(offers, "position", ["order", "candidate"], ["hubs"])
-    drawn = members.select("id", "hubs", _first(F.col("need")).alias("position")).join(materialize(shortlists), ["hubs", "position"])
-    return _unlinked(circles, drawn.where(F.col("id") != F.col("candidate")).select("id", "candidate", "shared"))
+    shortlists = materialize(with_position(offers, "position", ["order", "candidate"], ["hubs"]))
+    draws = members.select(F.col("candidate").alias("id"), "hubs", _below(F.col("need")).alias("position"))
+    return draws.join(shortlists, ["hubs", "position"]).where(F.col("id") != F.col("candidate"))
 
 
-def _first(count):
+def _below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BETWEEN_TOKENS = r"[^\p{L}\p{N}]+"
+# Whatever lies between two tokens, unless it is a single space already.
+_BETWEEN_TOKENS = r"[^\p{L}\p{N}]++(?<![\p{L}\p{N}] )"
 
 
 def token_line(text: Column | str) -> Column:

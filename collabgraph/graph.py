@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from collabgraph import schemas
 from collabgraph.operators.network import Network
+from collabgraph.sources.files import empty_table
 
 
 @dataclass(eq=False)
@@ -27,7 +28,7 @@ class Graph:
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Graph:
-        return cls(spark.createDataFrame([], schemas.AUTHORS), spark.createDataFrame([], schemas.COLLABS))
+        return cls(empty_table(spark, schemas.AUTHORS), empty_table(spark, schemas.COLLABS))
 
     @cached_property
     def network(self) -> Network:
@@ -36,8 +37,8 @@ class Graph:
 
     def ids(self, among: DataFrame | None = None) -> DataFrame:
         """Each `id` that occurs in either table, optionally only those that are also in `among`."""
-        ids = self.authors.select("id").union(self.collabs.select(F.explode(F.array("src", "dest"))))
-        return (ids if among is None else ids.join(among, "id", "left_semi")).distinct()
+        ids = self.authors.select("id").union(self.collabs.select(F.explode(F.array("src", "dest")))).distinct()
+        return ids if among is None else ids.join(among, "id", "left_semi")
 
     def next_id(self) -> int:
         """The lowest id above every id in either table; 0 for an empty graph."""

@@ -17,7 +17,7 @@ from collabgraph.operators.harvests import latest_entries
 from collabgraph.operators.lookup import name_index
 from collabgraph.operators.network import adjacency
 from collabgraph.operators.ordering import with_position
-from collabgraph.scratch import materialize, materialize_with
+from collabgraph.scratch import materialize
 from collabgraph.sources.atom import parse_pages
 from collabgraph.sources.batch_table import BatchTable
 from collabgraph.sources.files import write_table
@@ -69,23 +69,19 @@ def append_papers(store: GraphStore, papers: DataFrame) -> DataFrame:
 
 
 def apply_revisions(store: GraphStore, papers: DataFrame) -> Graph:
-    """Leave each paper in the graph only in its newest version, whether that is stored or among `papers`."""
+    """Leave each paper in the graph only in its newest version, whether that is stored or among `papers`.
+
+    The new edges and the ids of the superseded papers are written as one batch; no stored edge is rewritten.
+    """
     graph = store.load()
-    offered = union_all(
-        [
-            graph.collabs.select("paper_id", F.lit(True).alias("stored")).distinct(),
-            papers.where(F.col("paper_id").isNotNull()).select("paper_id", F.lit(False).alias("stored")),
-        ]
-    )
-    newest = offered.groupBy(stem("paper_id")).agg(
-        F.max(F.struct(version("paper_id"), "paper_id", "stored")).alias("newest"), F.count_if("stored").alias("n_stored")
-    )
-    changed = ~F.col("stored") | (F.col("n_stored") > 1)
-    newest, stats = materialize_with(newest.select("newest.paper_id", "newest.stored", "n_stored"), changes=F.count_if(changed))
-    if stats.changes:
-        incoming = materialize(_bylines(papers).join(newest.where(~F.col("stored")), "paper_id", "left_semi"))
-        kept = graph.collabs.join(newest.where("stored"), "paper_id", "left_semi")
-        store.collabs.replace(kept.unionByName(_admit(store, graph, incoming)))
+    held = graph.collabs.select("paper_id", F.lit(True).alias("stored"))
+    offered = papers.where(F.col("paper_id").isNotNull()).select("paper_id", F.lit(False))
+    versions = materialize(held.union(offered).groupBy("paper_id").agg(F.max("stored").alias("stored")))
+    newest = versions.groupBy(stem("paper_id")).agg(F.max(F.struct(version("paper_id"), "paper_id", "stored")).alias("top"))
+    newest = materialize(newest.select("top.paper_id", "top.stored"))
+    superseded = versions.where("stored").join(newest, "paper_id", "left_anti")
+    incoming = materialize(_bylines(papers).join(newest.where(~F.col("stored")), "paper_id", "left_semi"))
+    store.collabs.add(_admit(store, graph, incoming), deleting=superseded)
     return store.load()
 
 
@@ -108,7 +104,7 @@ def merge_case_variants(graph: Graph, root: str) -> DataFrame:
         collabs = collabs.join(moves, end, "left").withColumn(end, F.coalesce("merged_id", end)).drop("merged_id")
     merged = save_graph(Graph(mapping.where(stays), collabs), root)
     degrees = adjacency(merged.collabs).groupBy(F.col("u").alias("merged_id")).agg(F.count("*").alias("n_coauthors"))
-    return mapping.join(degrees, "merged_id", "left").select(*mapping.columns, F.zeroifnull("n_coauthors").alias("n_coauthors"))
+    return mapping.join(materialize(degrees), "merged_id", "left").fillna(0).select(*mapping.columns, "n_coauthors")
 
 
 def _bylines(papers: DataFrame) -> DataFrame:

@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collabgraph.analytics.suggestions import suggest_coauthors
+from collabgraph.analytics.suggestions import introduced, suggest_coauthors
 from collabgraph.functions.dates import utc_year
-from collabgraph.learning.logistic import fit_probability
+from collabgraph.learning.logistic import LogisticModel, fit_logistic
 from collabgraph.learning.outcome import Outcome, success_report
 from collabgraph.operators.build import author_table, mentions
 from collabgraph.operators.circles import Circles
 from collabgraph.operators.lookup import with_name
 from collabgraph.operators.network import Network, both_ways
-from collabgraph.operators.ordering import top_per
 from collabgraph.operators.pairing import pairs_in_list
 from collabgraph.scratch import materialize
 
-_FEATURES = ["n_shared", "closeness_root", "their_papers", "their_idle_years", "own_papers", "own_idle_years"]
+_TIE_FEATURES = ["log_shared", "root_closeness"]
+_CANDIDATE_FEATURES = ["log_papers", "log_idle_years"]
 
 
 def predict_collaborations(papers: DataFrame, from_year: int = 2022, n: int = 10, training_years: int = 3) -> Outcome:
     """Each author's `n` likeliest new co-authors, judged only by the papers published before `from_year`.
 
     The model learns from a rehearsal: the graph as it stood `training_years` earlier, and who wrote together in
-    the years between. It then ranks the 2`n` people with whom each author shares most co-authors.
+    the years between. It weighs how closely two people are tied and how active the candidate is, and ranks
+    everyone at distance two.
 
     Predictions have `name`, `place`, `candidate` and `score`. The report has the `hit_rate`: of the authors who
     gained a partner from `from_year` on, the share who had one among their candidates.
@@ -31,18 +32,20 @@ def predict_collaborations(papers: DataFrame, from_year: int = 2022, n: int = 10
     past = materialize(papers.where(F.col("year") < from_year))
     authors = materialize(author_table(past))
     teams = materialize(_teams(past, authors))
-    links = materialize(_first_links(teams))
-
-    rehearsal = _candidates(teams, links, from_year - training_years, 2 * n)
-    outcomes = rehearsal.join(both_ways(links).toDF("id", "candidate", "year"), ["id", "candidate"], "left")
-    probability = fit_probability(outcomes.withColumn("joined", F.col("year").isNotNull()), _FEATURES, "joined")
-
-    scored = _candidates(teams, links, from_year, 2 * n).withColumn("score", probability)
-    chosen = top_per(scored, ["id"], n, F.desc("score"), F.desc("n_shared"), "candidate")
-    chosen = materialize(chosen.select("id", "place", F.col("candidate").alias("candidate_id"), "score"))
-    named = with_name(with_name(chosen, authors, "id", "name"), authors, "candidate_id", "candidate")
+    network = Network(_first_links(teams))
+
+    model = _rehearse(teams, network, from_year - training_years)
+    weights = model.weights
+    tie = weights["log_shared"] * F.log("shared") + weights["root_closeness"] * F.sqrt("closeness")
+    appeal = _activity(teams, from_year).select("candidate", model.contribution(_CANDIDATE_FEATURES).alias("appeal"))
+    chosen = materialize(
+        suggest_coauthors(Circles(network), n, tie, materialize(appeal))
+        .select("id", "candidate", "place", model.probability(F.col("score")))
+        .toDF("u", "v", "place", "score")
+    )
+    named = with_name(with_name(chosen, authors, "u", "name"), authors, "v", "candidate")
     later_links = _first_links(_teams(papers.where(F.col("year") >= from_year), authors))
-    return Outcome(named.select("name", "place", "candidate", "score"), _hit_rate(chosen, links, later_links))
+    return Outcome(named.select("name", "place", "candidate", "score"), _hit_rate(chosen, network, later_links))
 
 
 def _teams(papers: DataFrame, authors: DataFrame) -> DataFrame:
@@ -56,22 +59,28 @@ def _first_links(teams: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("item_1").alias("u"), F.col("item_2").alias("v")).agg(F.min("year").alias("year"))
 
 
-def _candidates(teams: DataFrame, links: DataFrame, year: int, n: int) -> DataFrame:
-    """Each `id`'s `n` best friends of friends before `year`, with their features."""
-    before = F.col("year") < year
-    activity = teams.where(before).select("year", F.explode("team").alias("id")).groupBy("id")
-    activity = activity.agg(F.log(F.count("*")), F.log(year - F.max("year")))
-    with Network(links.where(before).select("u", "v")) as network:
-        suggested = suggest_coauthors(Circles(network), n)
-    return (
-        suggested.select("id", "candidate", F.log("shared").alias("n_shared"), F.sqrt("closeness").alias("closeness_root"))
-        .join(activity.toDF("id", "own_papers", "own_idle_years"), "id")
-        .join(activity.toDF("candidate", "their_papers", "their_idle_years"), "candidate")
+def _activity(teams: DataFrame, year: int) -> DataFrame:
+    """The features of each `candidate` as of the start of `year`."""
+    careers = teams.where(F.col("year") < year).select("year", F.explode("team").alias("candidate")).groupBy("candidate")
+    return careers.agg(F.log(F.count("*")).alias("log_papers"), F.log(year - F.max("year")).alias("log_idle_years"))
+
+
+def _rehearse(teams: DataFrame, network: Network, year: int) -> LogisticModel:
+    """Learn which friends of friends at the start of `year` went on to be linked in `network`."""
+    earlier = Network(network.links.where(F.col("year") < year))
+    since = network.arcs.where(F.col("year") >= year).toDF("id", "candidate", "linked_in")
+    examples = (
+        introduced(Circles(earlier))
+        .join(since, ["id", "candidate"], "left")
+        .join(materialize(_activity(teams, year)), "candidate")
+        .withColumn("joined", F.col("linked_in").isNotNull())
+        # To two decimals, most examples are equal to many others.
+        .withColumns({"log_shared": F.log("shared"), "root_closeness": F.rint(F.sqrt("closeness") * 100) / 100})
     )
+    return fit_logistic(examples, _TIE_FEATURES + _CANDIDATE_FEATURES, "joined", rising=_TIE_FEATURES)
 
 
-def _hit_rate(chosen: DataFrame, links: DataFrame, later_links: DataFrame) -> DataFrame:
-    gained = both_ways(later_links.join(links, ["u", "v"], "left_anti")).join(both_ways(links).select("u").distinct(), "u")
-    foreseen = chosen.select(F.col("id").alias("u"), F.col("candidate_id").alias("v"), "place")
-    per_author = gained.join(foreseen, ["u", "v"], "left").groupBy("u").agg(F.count("place").alias("hits"))
-    return success_report(per_author, F.col("hits") > 0, "hit_rate")
+def _hit_rate(chosen: DataFrame, network: Network, later_links: DataFrame) -> DataFrame:
+    gained = both_ways(later_links.join(network.links, ["u", "v"], "left_anti"))
+    hits = gained.join(chosen, ["u", "v"], "left").groupBy(F.col("u").alias("id")).agg(F.count("place").alias("hits"))
+    return success_report(hits.join(network.degrees, "id", "left_semi"), F.col("hits") > 0, "hit_rate")

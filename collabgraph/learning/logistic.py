@@ -1,24 +1,51 @@
-"""Logistic regression on named feature columns. A fitted model is a plain column expression."""
+"""Logistic regression on named feature columns. A fitted model is applied as a plain column expression."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.scratch import materialize_with
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
-    """Learn the boolean `label` of `examples`, and return its probability as an expression over `features`.
+@dataclass(frozen=True)
+class LogisticModel:
+    intercept: float
+    weights: dict[str, float]
 
-    Without examples of both outcomes there is nothing to tell apart, and the probability is their smoothed rate.
+    def contribution(self, features: Iterable[str]) -> Column:
+        """What some of the features add to the log odds."""
+        return sum((F.col(name).cast("double") * self.weights[name] for name in features), F.lit(0.0))
+
+    def probability(self, contribution: Column | None = None) -> Column:
+        """The probability given the `contribution` of all features, by default worked out from their columns."""
+        total = self.contribution(self.weights) if contribution is None else contribution
+        return 1 / (1 + F.exp(-(total + self.intercept)))
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, rising: Sequence[str] = ()) -> LogisticModel:
+    """Learn the boolean `label` of `examples`. The features named in `rising` get no negative weight.
+
+    Equal examples are counted first, so the optimizer's many passes read each only once. Without examples of both
+    outcomes there is nothing to tell apart, and the model gives their smoothed rate.
     """
-    rows = examples.select(F.array(*features).cast("array<double>").alias("values"), F.col(label).cast("double").alias("label"))
-    rows, stats = materialize_with(rows, n_true=F.count_if(F.col("label") == 1))
-    if stats.n_true in (0, stats.n_rows):
-        return F.lit((stats.n_true + 1) / (stats.n_rows + 2))
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(rows.withColumn("features", array_to_vector("values")))
-    terms = (F.col(name).cast("double") * float(weight) for name, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    counted = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
+    rows = counted.select(F.array(*features).cast("array<double>"), F.col(label).cast("double"), "weight")
+    rows, stats = materialize_with(
+        rows.toDF("values", "label", "weight"),
+        n_true=F.zeroifnull(F.sum(F.col("weight") * F.col("label"))),
+        n_false=F.zeroifnull(F.sum(F.col("weight") * (1 - F.col("label")))),
+    )
+    if not (stats.n_true and stats.n_false):
+        return LogisticModel(math.log((stats.n_true + 1) / (stats.n_false + 1)), dict.fromkeys(features, 0.0))
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=25, tol=1e-4)
+    if rising:
+        floors = [0.0 if name in rising else -math.inf for name in features]
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), floors))
+    model = regression.fit(rows.withColumn("features", array_to_vector("values")))
+    return LogisticModel(model.intercept, dict(zip(features, map(float, model.coefficients))))

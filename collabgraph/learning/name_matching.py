@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from collabgraph.functions.names import family_name, folded_words, initial
 from collabgraph.graph import Graph
-from collabgraph.learning.logistic import fit_probability
+from collabgraph.learning.logistic import fit_logistic
 from collabgraph.learning.outcome import Outcome, success_report
 from collabgraph.operators.circles import Circles
 from collabgraph.operators.lookup import resolve_names
@@ -24,7 +24,7 @@ def match_names(graph: Graph, labels: DataFrame) -> Outcome:
         described.select("label_id", "same_person", "held_out", *(F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items()))
     )
     training = rows.where(~F.col("held_out") & F.col("same_person").isNotNull())
-    judged = rows.where("held_out").withColumn("probability", fit_probability(training, list(features), "same_person"))
+    judged = rows.where("held_out").withColumn("probability", fit_logistic(training, list(features), "same_person").probability())
     judged = judged.withColumn("predicted", F.col("probability") >= 0.5)
     return Outcome(
         judged.select("label_id", "probability", "predicted"),

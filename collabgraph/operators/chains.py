@@ -1,6 +1,8 @@
 """Best chains within a depth limit, when links have a `weight` and the fewest links need not be best."""
 
+import operator
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,18 @@ from collabgraph.operators.paths import NAME_DEPTH, SEARCH_KEY, name_searches
 from collabgraph.scratch import checkpoint_with, materialize
 
 
+@dataclass(frozen=True)
+class Cost:
+    """How the costs of two pieces of a chain `combine`, which must never lower either, and what an `empty` one costs."""
+
+    combine: Callable[[Column, Column], Column]
+    empty: float | int
+
+
+TOTAL_WEIGHT = Cost(operator.add, empty=0.0)
+HEAVIEST_LINK = Cost(F.greatest, empty=-(2**63))
+
+
 def strongest_chains(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
     """The requests that some chain answers, with the least `cost` and a `path` that has it.
 
@@ -20,62 +34,55 @@ def strongest_chains(graph: Graph, requests: DataFrame, depth_max: int = NAME_DE
     searches = name_searches(graph, requests, depth_max)
     links = weighted_links(graph.collabs).select("u", "v", (1 / F.col("n_papers")).alias("weight"))
     with Network(links) as network:
-        chains = cheapest_chains(network, searches, lambda one, other: one + other, F.lit(0.0), with_path=True)
+        chains = cheapest_chains(network, searches, TOTAL_WEIGHT, with_path=True)
     return searches.join(chains, SEARCH_KEY).drop("source", "target")
 
 
-def cheapest_chains(
-    network: Network,
-    searches: DataFrame,
-    combine: Callable[[Column, Column], Column],
-    no_cost: Column,
-    with_path: bool = False,
-) -> DataFrame:
-    """Per distinct (`source`, `target`, `depth_max`), the least `cost` within the limit and the fewest `hops` for it.
+def cheapest_chains(network: Network, searches: DataFrame, cost: Cost, with_path: bool = False) -> DataFrame:
+    """Per distinct (`source`, `target`, `depth_max`), the least `cost` within the limit and its fewest `hops`.
 
-    `combine` joins the costs of two pieces of a chain and must never lower either; `no_cost` is that of an empty
-    piece. Every chain is a piece of at most half the limit from each end, so only those pieces are computed.
+    Every chain is a piece of at most half the limit from each end, so only those pieces are computed, once for
+    each distinct end.
     """
     searches = searches.select(*SEARCH_KEY).dropna().where(F.col("depth_max") >= 0).distinct()
     radius = {"source": F.ceil(F.col("depth_max") / 2), "target": F.floor(F.col("depth_max") / 2)}
-    roots = union_all(searches.select(F.col(end).alias("root"), reach.alias("radius")) for end, reach in radius.items())
-    pieces = _cheapest_pieces(network, roots.groupBy("root").agg(F.max("radius").alias("radius")), combine, no_cost, with_path)
-
-    def half(end: str) -> DataFrame:
-        own = searches.join(pieces, (F.col(end) == F.col("root")) & (F.col("hops") <= radius[end]))
-        return own.select(*SEARCH_KEY, "id", F.struct("cost", "hops", *["path"] * with_path).alias(f"from_{end}"))
+    ends = F.array(*(F.struct(F.col(end).alias("root"), reach.alias("radius")) for end, reach in radius.items()))
+    roots = searches.select(F.inline(ends)).groupBy("root").agg(F.max("radius").alias("radius"))
+    pieces = _cheapest_pieces(network, roots, cost, with_path)
+    pieces = pieces.select("root", "id", F.struct(*pieces.drop("root", "id", "radius").columns))
 
-    head, tail = F.col("from_source"), F.col("from_target")
-    chain = [combine(head["cost"], tail["cost"]).alias("cost"), (head["hops"] + tail["hops"]).alias("hops")]
+    head, tail = F.col("head"), F.col("tail")
+    chain = [cost.combine(head["cost"], tail["cost"]).alias("cost"), (head["hops"] + tail["hops"]).alias("hops")]
     if with_path:
         chain.append(F.concat(head["path"], F.slice(F.reverse(tail["path"]), 2, tail["hops"])).alias("path"))
-    joined = half("source").join(half("target"), [*SEARCH_KEY, "id"])
-    return joined.groupBy(*SEARCH_KEY).agg(F.min(F.struct(*chain)).alias("best")).select(*SEARCH_KEY, "best.*")
+    return (
+        searches.join(pieces.toDF("target", "id", "tail"), "target")
+        .join(pieces.toDF("source", "id", "head"), ["id", "source"])
+        .where((head["hops"] <= radius["source"]) & (tail["hops"] <= radius["target"]))
+        .groupBy(*SEARCH_KEY)
+        .agg(F.min(F.struct(*chain)).alias("best"))
+        .select(*SEARCH_KEY, "best.*")
+    )
 
 
-def _cheapest_pieces(
-    network: Network, roots: DataFrame, combine: Callable[[Column, Column], Column], no_cost: Column, with_path: bool
-) -> DataFrame:
+def _cheapest_pieces(network: Network, roots: DataFrame, cost: Cost, with_path: bool) -> DataFrame:
     """Bellman-Ford from every root: a row for each number of `hops` that makes a vertex cheaper than fewer did."""
     key = ["id", "root", "radius"]
-    start = {"id": F.col("root"), "hops": F.lit(0), "cost": no_cost}
-    best = [(F.min("hops") + 1).alias("hops"), F.min("cost").alias("cost")]
+    start = {"id": F.col("root"), "hops": F.lit(0), "cost": F.lit(cost.empty)}
+    best = [(F.min("hops") + 1).alias("hops"), F.min("cost").alias("cost"), F.min("known").alias("known")]
     if with_path:
         start["path"] = F.array("root")
         offer = F.when(F.col("cost").isNotNull(), F.struct("cost", "path"))
         best.append(F.array_append(F.min(offer)["path"], F.col("id")).alias("path"))
+    grows, onward_cost = F.col("hops") < F.col("radius"), cost.combine(F.col("cost"), F.col("weight"))
+    is_better = F.col("known").isNull() | (F.col("cost") < F.col("known"))
 
-    grows = F.col("hops") < F.col("radius")
     level, stats = checkpoint_with(roots.withColumns(start), growing=F.count_if(grows))
     levels = [level]
     while stats.growing:
-        offers = network.send(level.where(grows), stats.growing).withColumn("cost", combine(F.col("cost"), F.col("weight")))
-        improved = (
-            union_all([offers, union_all(levels).select(*key, F.col("cost").alias("known"))])
-            .groupBy(*key)
-            .agg(*best, F.min("known").alias("known"))
-            .where(F.col("known").isNull() | (F.col("cost") < F.col("known")))
-        )
-        level, stats = checkpoint_with(improved.drop("known"), growing=F.count_if(grows))
+        offers = network.send(level.where(grows), stats.growing).withColumn("cost", onward_cost)
+        known = union_all(levels).where(F.col("radius") >= len(levels)).select(*key, F.col("cost").alias("known"))
+        improved = union_all([offers, known]).groupBy(*key).agg(*best).where(is_better).drop("known")
+        level, stats = checkpoint_with(improved, growing=F.count_if(grows))
         levels.append(level)
     return materialize(union_all(levels).hint("rebalance"))

@@ -37,8 +37,12 @@ class Circles:
     @cached_property
     def lists(self) -> DataFrame:
         """`id` and `circle`, the sorted array of its neighbours, for every ordinary vertex."""
-        arcs = self.of_ordinary(self.network.arcs, "u")
-        return materialize(arcs.groupBy(F.col("u").alias("id")).agg(F.sort_array(F.collect_list("v")).alias("circle")))
+        return _gathered(self.of_ordinary(self.network.arcs, "u"), "circle")
+
+    @cached_property
+    def signatures(self) -> DataFrame:
+        """`id` and `hubs`, the sorted array of the hubs among its neighbours, for every vertex that has any."""
+        return _gathered(self.of_hubs(self.network.arcs, "v"), "hubs")
 
     def side_by_side(self, pairs: DataFrame) -> DataFrame:
         """The `pairs` (`id_1`, `id_2`) of two ordinary vertices, with `circle_1` and `circle_2`."""
@@ -70,3 +74,7 @@ class Circles:
 
     def _hub_ids(self, column: str) -> DataFrame:
         return broadcast_if_small(self.hubs.select(F.col("id").alias(column)), self.max_hubs)
+
+
+def _gathered(arcs: DataFrame, name: str) -> DataFrame:
+    return materialize(arcs.groupBy(F.col("u").alias("id")).agg(F.sort_array(F.collect_list("v")).alias(name)))

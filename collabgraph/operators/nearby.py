@@ -48,11 +48,9 @@ def short_distances(circles: Circles, pairs: DataFrame) -> DataFrame:
         )
     )
     far = compared.where(F.col("distance").isNull())
-    second_circles = (
-        circles.lists.select(F.explode("circle").alias("smaller"), F.col("circle").alias("second_circle"))
-        .join(far.select("smaller").distinct(), "smaller", "left_semi")
-        .withColumnRenamed("smaller", "owner")
-    )
+    second_circles = circles.lists.select(F.explode("circle"), "circle").toDF("owner", "second_circle")
+    second_circles = circles.of_ordinary(second_circles, "owner")
+    second_circles = second_circles.join(far.select(F.col("smaller").alias("owner")).distinct(), "owner", "left_semi")
     three_apart = far.join(circles.lists.toDF("larger", "circle"), "larger").join(
         second_circles.hint("merge"),
         (F.col("smaller") == F.col("owner")) & F.arrays_overlap("second_circle", "circle"),

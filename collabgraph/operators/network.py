@@ -93,6 +93,14 @@ class Network:
     def max_degree(self) -> int:
         return self._stored_degrees[1].max_degree or 0
 
+    @property
+    def is_cached(self) -> bool:
+        return self._cached is not None
+
+    def prepare(self) -> None:
+        """Lay the neighbour table out now, instead of at the first step that needs it."""
+        self._layout()
+
     def send(self, messages: DataFrame, at_most: int | None = None, repeats_ok: bool = False) -> DataFrame:
         """Copy each row of `messages` from the vertex in its `id` column to every neighbour.
 
@@ -101,7 +109,7 @@ class Network:
         which saves a step and does no harm to a cheap minimum or union.
         """
         messages = messages.withColumnRenamed("id", "sender")
-        if self._cached is None and at_most is not None and at_most <= FEW_MESSAGES:
+        if not self.is_cached and at_most is not None and at_most <= FEW_MESSAGES:
             return self._arcs_for_few(messages, repeats_ok).join(F.broadcast(messages), "sender")
         hot, n_shards = self._hot_vertices
         if hot:

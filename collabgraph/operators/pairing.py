@@ -46,12 +46,9 @@ def pairs_sharing(rows: DataFrame, item: str, block: int = BLOCK) -> DataFrame:
     key = [name for name in rows.columns if name != item]
     large = rows.groupBy(*key).agg(F.ceil(F.count("*") / block).alias("_blocks")).where(F.col("_blocks") > 1)
     large, stats = materialize_with(large)
-    blocks = (
-        rows.join(large, key, "left")
-        .fillna(1, ["_blocks"])
-        .groupBy(*key, "_blocks", F.pmod(F.xxhash64(item), "_blocks").alias("_block"))
-        .agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    )
+    hashed = rows.join(large, key, "left").fillna(1, ["_blocks"]).withColumn("_block", F.pmod(F.xxhash64(item), "_blocks"))
+    blocks = spread(hashed, *key, "_block").groupBy(*key, "_block", "_blocks")
+    blocks = blocks.agg(F.sort_array(F.collect_list(item)).alias("_items"))
     inside = pairs_in_list(blocks.select(*key, "_items"), "_items", block).select(*key, "item_1", "item_2")
     if not stats.n_rows:
         return inside

@@ -1,6 +1,6 @@
 """All shortest routes between two authors, as the links they use. Routes are counted, never listed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.graph import Graph
@@ -8,7 +8,7 @@ from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
 from collabgraph.operators.paths import NAME_DEPTH, SEARCH_KEY, name_searches
 from collabgraph.operators.two_sided import TwoSidedSearch, path_count
-from collabgraph.scratch import checkpoint_with, materialize, materialize_with
+from collabgraph.scratch import materialize, materialize_with
 
 
 def route_links_by_name(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
@@ -24,42 +24,40 @@ def route_links(network: Network, searches: DataFrame, count_type: str = "long")
     `from_id` is the end nearer the source, `hop` the distance of `to_id` from the source, and `n_paths` the number
     of shortest paths that use the link.
 
-    The search counts the ways from each end to every vertex it visits. Two walks then lead from the middle back to
-    the ends, level by level, counting the ways `beyond` each vertex; a link's count is the product of the two.
+    The search counts the `ways` from each end to every vertex it visits. Two walks then lead from the middle back
+    to the ends, level by level, counting the ways `beyond` each vertex; a link's count is the product of the two.
     """
     search = TwoSidedSearch(network, searches, path_count(count_type))
-    key = [*search.key, "distance", "to_source"]
+    met = materialize(search.middles().hint("rebalance"))
+    shortest = materialize(met.groupBy("search").agg(F.min("distance").alias("distance")))
+    walks = F.inline(F.array(_walk(True, depth="ahead", beyond="tail"), _walk(False, depth="behind", beyond="head")))
+    starts = met.join(shortest, ["search", "distance"], "left_semi").select("search", "distance", "id", walks)
+    starts, totals = materialize_with(starts, depth=F.max("depth"))
 
-    def half(to_source: bool, depth: str, beyond: str):
-        return F.struct(F.lit(to_source).alias("to_source"), F.col(depth).alias("depth"), F.col(beyond).alias("beyond"))
-
-    met = materialize(search.middles.hint("rebalance"))
-    shortest = met.groupBy(*search.key).agg(F.min("distance").alias("distance"))
-    halves = F.inline(F.array(half(True, "ahead", "tail"), half(False, "behind", "head")))
-    middles = met.join(shortest, [*search.key, "distance"], "left_semi").select(*search.key, "distance", "id", halves)
-    middles, totals = checkpoint_with(middles, depth=F.max("depth"))
-
-    steps: list[DataFrame] = []
-    n_carried = 0
+    steps, n_walking = [], 0
     for depth in range(totals.depth or 1, 0, -1):
         walkers = (
-            union_all([middles.where(F.col("depth") == depth), *steps[-1:]])
-            .groupBy(*key, "depth", "id")
+            union_all([starts.where(F.col("depth") == depth), *steps[-1:]])
+            .groupBy("search", "distance", "to_source", "depth", "id")
             .agg(F.sum("beyond").alias("beyond"))
         )
         nearer = search.levels[depth - 1].select(
-            *search.key, F.col("ahead").isNotNull().alias("to_source"), "id", F.coalesce("head", "tail").alias("ways")
+            "search", F.col("ahead").isNotNull().alias("to_source"), "id", F.coalesce("head", "tail").alias("ways")
         )
-        step = network.send(walkers, totals.n_rows + n_carried).join(nearer.hint("merge"), [*search.key, "to_source", "id"])
+        step = network.send(walkers, totals.n_rows + n_walking).join(nearer.hint("merge"), ["id", "search", "to_source"])
         step, stats = materialize_with(step.withColumn("depth", F.col("depth") - 1))
         steps.append(step)
-        n_carried = stats.n_rows
+        n_walking = stats.n_rows
 
-    to_source = F.col("to_source")
-    return union_all(steps).select(
-        *search.key,
+    to_source, depth = F.col("to_source"), F.col("depth")
+    return search.searches.join(union_all(steps), "search").select(
+        *searches.columns,
         F.when(to_source, F.col("id")).otherwise(F.col("sender")).alias("from_id"),
         F.when(to_source, F.col("sender")).otherwise(F.col("id")).alias("to_id"),
-        F.when(to_source, F.col("depth") + 1).otherwise(F.col("distance") - F.col("depth")).alias("hop"),
+        F.when(to_source, depth + 1).otherwise(F.col("distance") - depth).alias("hop"),
         (F.col("ways") * F.col("beyond")).alias("n_paths"),
     )
+
+
+def _walk(to_source: bool, depth: str, beyond: str) -> Column:
+    return F.struct(F.lit(to_source).alias("to_source"), F.col(depth).alias("depth"), F.col(beyond).alias("beyond"))

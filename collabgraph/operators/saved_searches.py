@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from collabgraph.functions.text import first_token, token_line
 from collabgraph.operators.catalogue import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, non_null
 from collabgraph.operators.ordering import with_position
-from collabgraph.operators.partitioning import use_all_cores
 from collabgraph.scratch import materialize
 
 _CONNECTIVE = r"\+(ANDNOT|AND|OR)\+"
@@ -28,7 +27,7 @@ _IN_EVERY_PAPER = ""
 
 def match_searches(papers: DataFrame, searches: DataFrame, *columns: str) -> DataFrame:
     """One row per search and matching row of `papers`: `search_id` and the paper's `columns`."""
-    lines = use_all_cores(papers).select(
+    lines = papers.select(
         *columns,
         token_line("title").alias("_title"),
         token_line("summary").alias("_summary"),

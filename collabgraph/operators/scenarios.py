@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.graph import Graph
-from collabgraph.operators.chains import cheapest_chains
+from collabgraph.operators.chains import HEAVIEST_LINK, cheapest_chains
+from collabgraph.operators.lookup import resolve_names
 from collabgraph.operators.network import Network, undirected
 from collabgraph.operators.paths import ID_DEPTH, NAME_DEPTH, SEARCH_KEY, name_searches, with_depth
 from collabgraph.operators.two_sided import TwoSidedSearch
 from collabgraph.scratch import materialize
 
-_BEFORE_ALL_TIME = -(2**63)
 
-
-def small_team_distances(graph: Graph, requests: DataFrame, max_team: int = 10, depth_max: int = NAME_DEPTH) -> DataFrame:
+def small_team_distances(
+    graph: Graph, requests: DataFrame, max_team: int = 10, depth_max: int = NAME_DEPTH
+) -> DataFrame:
     """Add `distance_all`, over all links, and `distance_close`, over papers of at most `max_team` authors."""
     large_teams = materialize(
         graph.collabs.select("paper_id", F.explode(F.array("src", "dest")).alias("id"))
@@ -21,29 +22,29 @@ def small_team_distances(graph: Graph, requests: DataFrame, max_team: int = 10,
         .agg(F.count_distinct("id").alias("large_team"))
         .where(F.col("large_team") > max_team)
     )
-    links = undirected(graph.collabs, "paper_id").join(large_teams, "paper_id", "left")
-    links = links.groupBy("u", "v").agg(F.bool_or(F.col("large_team").isNull()).alias("in_subset"))
+    edges = undirected(graph.collabs, "paper_id").join(large_teams, "paper_id", "left")
+    links = edges.groupBy("u", "v").agg(F.min(_tier(F.col("large_team").isNull())).alias("tier"))
     searches = name_searches(graph, requests, depth_max)
     with Network(links) as network:
-        both = _with_and_without(network, _twice(searches), subset="distance_close", whole="distance_all")
-    return searches.join(both, SEARCH_KEY, "left").drop("source", "target")
+        found = _distance_per_tier(network, _in_both_tiers(searches), "distance_close", "distance_all")
+    return searches.join(found, SEARCH_KEY, "left").drop("source", "target")
 
 
-def widened_distances(papers: DataFrame, requests: DataFrame, narrow: Column, added: Column, depth_max: int = ID_DEPTH) -> DataFrame:
+def widened_distances(
+    papers: DataFrame, requests: DataFrame, narrow: Column, added: Column, depth_max: int = ID_DEPTH
+) -> DataFrame:
     """Add `distance_narrow`, over the papers that match `narrow`, and `distance_wide`, once `added` ones count too.
 
     The same `depth_max` applies to all requests. A name that none of a graph's papers lists has no distance there.
     """
-    links = _authorship_links(papers.where(narrow | added), narrow.alias("in_subset"))
-    searches = _authorship_searches(requests.withColumn("depth_max", F.lit(depth_max)))
-    with Network(links) as network:
-        asked = _twice(searches)
-        listed = asked.join(network.links, (F.col("source") == F.col("u")) & _usable()).select(*asked.columns)
-        both = _with_and_without(network, listed, subset="narrow", whole="wide")
-    return searches.join(both, SEARCH_KEY, "left").select(
-        *(name for name in requests.columns if name != "depth_max"),
-        *(_in_links(name).alias(f"distance_{name}") for name in ("narrow", "wide")),
-    )
+    limited = requests.withColumn("depth_max", F.lit(depth_max))
+    network, searches = _authorship_network(papers.where(narrow | added), limited, tier=_tier(narrow))
+    with network:
+        is_listed = (F.col("source") == F.col("u")) & (F.col("tier") <= F.col("max_tier"))
+        listed = _in_both_tiers(searches).join(network.links.groupBy("u").agg(F.min("tier").alias("tier")), is_listed)
+        found = _distance_per_tier(network, listed.select(*SEARCH_KEY, "max_tier"), "narrow", "wide")
+    distances = (_in_links(hops).alias(f"distance_{hops}") for hops in ("narrow", "wide"))
+    return searches.join(found, SEARCH_KEY, "left").select(*requests.drop("depth_max").columns, *distances)
 
 
 def first_connections(papers: DataFrame, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
@@ -52,47 +53,44 @@ def first_connections(papers: DataFrame, requests: DataFrame, depth_max: int = N
     A chain exists from the day its latest paper appears, so the answer is the chain whose latest paper is earliest.
     """
     dated = papers.where(F.col("published").isNotNull() & (F.size("authors") > 1))
-    searches = _authorship_searches(with_depth(requests, depth_max))
-    with Network(_authorship_links(dated, F.unix_micros("published").alias("weight"))) as network:
-        different = searches.where(F.col("source") != F.col("target"))
-        chains = cheapest_chains(network, different, F.greatest, F.lit(_BEFORE_ALL_TIME))
+    network, searches = _authorship_network(dated, with_depth(requests, depth_max), weight=F.unix_micros("published"))
+    with network:
+        chains = cheapest_chains(network, searches.where(F.col("source") != F.col("target")), HEAVIEST_LINK)
     return searches.join(chains, SEARCH_KEY, "left").select(
-        *(name for name in requests.columns if name != "depth_max"),
+        *requests.drop("depth_max").columns,
         F.timestamp_micros("cost").alias("connected_at"),
         _in_links("hops").alias("distance_then"),
     )
 
 
-def _twice(searches: DataFrame) -> DataFrame:
-    return searches.select(*SEARCH_KEY, F.explode(F.array(F.lit(True), F.lit(False))).alias("subset_only"))
+def _tier(in_subset: Column) -> Column:
+    return F.when(in_subset, 0).otherwise(1)
 
 
-def _usable() -> Column:
-    return F.col("in_subset") | ~F.col("subset_only")
+def _in_both_tiers(searches: DataFrame) -> DataFrame:
+    return searches.select(*SEARCH_KEY, F.explode(F.lit([0, 1])).alias("max_tier"))
 
 
-def _with_and_without(network: Network, searches: DataFrame, subset: str, whole: str) -> DataFrame:
-    """Distances over the links `in_subset` and over all links, found side by side in one search."""
-    found = TwoSidedSearch(network, searches, usable=_usable()).distances()
-    return found.groupBy(*SEARCH_KEY).agg(
-        F.min(F.when(F.col("subset_only"), F.col("distance"))).alias(subset),
-        F.min(F.when(~F.col("subset_only"), F.col("distance"))).alias(whole),
-    )
-
+def _distance_per_tier(network: Network, searches: DataFrame, *names: str) -> DataFrame:
+    """One search over all tiers side by side, with the distance in each under its name."""
+    columns = (F.min(F.when(F.col("max_tier") == tier, F.col("distance"))).alias(name) for tier, name in enumerate(names))
+    return TwoSidedSearch(network, searches).distances().groupBy(*SEARCH_KEY).agg(*columns)
 
-def _authorship_links(papers: DataFrame, attribute: Column) -> DataFrame:
-    """Links between names and their papers: k per byline instead of k(k-1)/2, and two hops between co-authors."""
-    mentions = papers.select(F.explode(F.array_distinct("authors")).alias("u"), F.col("paper_id").alias("v"), attribute)
-    return mentions.withColumns({"u": _name_vertex("u"), "v": F.concat(F.lit("p"), "v")})
 
+def _authorship_network(papers: DataFrame, requests: DataFrame, **attributes: Column) -> tuple[Network, DataFrame]:
+    """The network that links authors to their papers, and `requests` as searches in it.
 
-def _authorship_searches(requests: DataFrame) -> DataFrame:
-    hops = F.col("depth_max").cast("long") * 2
-    return requests.withColumns({"source": _name_vertex("source_name"), "target": _name_vertex("target_name"), "depth_max": hops})
-
-
-def _name_vertex(name: str) -> Column:
-    return F.concat(F.lit("a"), name)
+    It has k links per byline instead of k(k-1)/2, and two hops between co-authors. Papers get negative vertex ids.
+    """
+    vertex = F.monotonically_increasing_id()
+    mentions = materialize(
+        papers.withColumns({"v": -1 - vertex, **attributes})
+        .select(F.explode(F.array_distinct("authors")).alias("name"), "v", *attributes)
+    )
+    authors = materialize(mentions.select("name").distinct().withColumn("id", vertex))
+    links = mentions.join(authors, "name").select(F.col("id").alias("u"), "v", *attributes)
+    searches = resolve_names(authors, requests, source_name="source", target_name="target")
+    return Network(links), searches.withColumn("depth_max", F.col("depth_max").cast("long") * 2)
 
 
 def _in_links(hops: str) -> Column:

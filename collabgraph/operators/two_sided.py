@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import FEW_MESSAGES, Network
-from collabgraph.scratch import checkpoint_with, materialize
+from collabgraph.scratch import checkpoint_with, materialize, materialize_with
 
 # Up to this many searches, the numbers of the open ones are gathered while a level is written, which saves a join.
 TRACKED_SEARCHES = 10_000
@@ -22,16 +22,19 @@ TRACKED_SEARCHES = 10_000
 
 @dataclass(frozen=True)
 class Trail:
-    """What a search remembers about the shortest ways between a vertex and one end."""
+    """What a search remembers about the shortest ways between a vertex and one end.
+
+    A trail has a `start` at the end's own vertex. Those that arrive at a vertex together are `merge`d, and then
+    extended by that vertex: a head at its back, a tail at its front.
+    """
 
     start: Callable[[Column], Column]
     merge: Callable[[str], Column]
     extend_head: Callable[[Column, Column], Column] = lambda trail, vertex: trail
     extend_tail: Callable[[Column, Column], Column] = lambda trail, vertex: trail
-    repeats_ok: bool = False
 
 
-NO_TRAIL = Trail(start=lambda vertex: F.lit(True), merge=F.max, repeats_ok=True)
+NO_TRAIL = Trail(start=lambda vertex: F.lit(True), merge=F.max)
 # Heads at one vertex are equally long, so its smallest head and its smallest tail make its smallest path.
 SMALLEST_PATH = Trail(start=F.array, merge=F.min, extend_head=F.array_append, extend_tail=F.array_prepend)
 
@@ -42,110 +45,94 @@ def path_count(kind: str) -> Trail:
 
 
 class TwoSidedSearch:
-    """Runs the distinct rows of `searches` (`source`, `target`, `depth_max` and any further key columns).
+    """Runs the distinct rows of `searches`: `source`, `target`, `depth_max` and any further columns.
 
-    `levels[k]` holds the vertices first reached at step k: `id`, its distance `ahead` of the source and `behind`
-    the target (null for an end that has not reached it) and the trails `head` and `tail` to those ends.
+    `self.searches` gives each a number, `search`. `levels[k]` holds the vertices that it first reached at step k:
+    `id`, the distance `ahead` of the source and `behind` the target (null for an end that has not reached it) and
+    the trails `head` and `tail` to those ends.
 
-    `usable` restricts the links, by their attributes and the search's key. With `to_limit`, a search whose ends
-    fail to meet goes on from the source alone, to tell a target that is too far from one that is cut off.
+    If searches have a `max_tier`, they use only links whose `tier` is no higher. With `to_limit`, a search whose
+    ends fail to meet goes on from the source alone, to tell a target that is too far from one that is cut off.
     """
 
-    def __init__(
-        self,
-        network: Network,
-        searches: DataFrame,
-        trail: Trail = NO_TRAIL,
-        usable: Column | None = None,
-        to_limit: bool = False,
-    ):
-        self.key = searches.columns
-        self.levels: list[DataFrame] = []
-        self._network, self._trail, self._usable, self._to_limit = network, trail, usable, to_limit
+    def __init__(self, network: Network, searches: DataFrame, trail: Trail = NO_TRAIL, to_limit: bool = False):
+        self._network, self._trail, self._to_limit = network, trail, to_limit
+        self._key = ["id", "search", "depth_max"]
+        if "max_tier" in searches.columns:
+            self._key.append("max_tier")
         ahead, behind, limit = F.col("ahead"), F.col("behind"), F.col("depth_max")
         self._length = ahead + behind
-        self._grows_ahead = ahead < limit if to_limit else 2 * ahead < limit
-        # Meeting one link beyond the limit is far cheaper than walking all the way to the limit from the source.
-        self._grows_behind = 2 * behind < limit if to_limit else 2 * behind + 1 < limit
-        self._run(searches)
+        if to_limit:
+            self._key.append("source")
+            # Meeting one link beyond the limit is far cheaper than walking up to the limit from the source.
+            self._grows_ahead, self._grows_behind = ahead < limit, 2 * behind < limit
+        else:
+            self._grows_ahead, self._grows_behind = 2 * ahead < limit, 2 * behind + 1 < limit
+
+        valid = searches.dropna(subset=["source", "target"]).where(limit >= 0).distinct()
+        self.searches, stats = materialize_with(valid.withColumn("search", F.monotonically_increasing_id()))
+        self.levels = [self._first_level()]
+        add_level = self._add_tracked_level if stats.n_rows <= TRACKED_SEARCHES else self._add_joined_level
+        is_open, n_rows = self._length.isNull(), 2 * stats.n_rows
+        while n_rows:
+            is_open, n_rows = add_level(self._next_level(is_open, n_rows))
 
-    @cached_property
     def middles(self) -> DataFrame:
-        """The vertices at which the two ends of a search met within its limit, with the `distance` through each.
+        """The rows at which the two ends of a search met within its limit, with the `distance` through each.
 
         A search that closed at an odd distance may also have middles that are one link too long.
         """
-        met = union_all(self.levels).where(self._length <= F.col("depth_max"))
-        return met.withColumn("distance", self._length).drop("search")
+        return union_all(self.levels).where(self._length <= F.col("depth_max")).withColumn("distance", self._length)
 
     def distances(self) -> DataFrame:
-        """The key and `distance` of each search that found its target."""
-        return materialize(self.middles.groupBy(*self.key).agg(F.min("distance").alias("distance")))
+        """The searches that found their target, with its `distance`."""
+        return self._described(self.middles().groupBy("search").agg(F.min("distance").alias("distance")))
 
     def paths(self) -> DataFrame:
         """`distances` with the smallest shortest `path`, for a search that kept `SMALLEST_PATH`."""
         path = F.concat("head", F.slice("tail", 2, F.col("behind"))).alias("path")
-        best = self.middles.groupBy(*self.key).agg(F.min(F.struct("distance", path)).alias("best"))
-        return materialize(best.select(*self.key, "best.*"))
+        best = self.middles().groupBy("search").agg(F.min(F.struct("distance", path)).alias("best"))
+        return self._described(best.select("search", "best.*"))
 
     def deep_sources(self) -> DataFrame:
-        """Each `source` and `depth_max` for which a vertex was shown to lie exactly that far from the source."""
+        """After a search `to_limit`: each `source` and `depth_max` shown to have a vertex exactly that far away."""
         deep = (F.col("ahead") == F.col("depth_max")) | (self._length > F.col("depth_max"))
         return materialize(union_all(self.levels).where(deep).select("source", "depth_max").distinct())
 
-    def _run(self, searches: DataFrame) -> None:
-        # A search stays open while some of its rows show each of these signs, and none shows that it has met.
-        signs = {"growing": self._grows_ahead} | ({} if self._to_limit else {"answering": F.col("behind").isNotNull()})
-        met = self._length.isNotNull()
-        level, stats = checkpoint_with(self._start(searches), n_searches=F.count("ahead"), n_growing=F.count_if(self._grows_ahead))
-        self.levels.append(level)
-        tracked = stats.n_searches <= TRACKED_SEARCHES
-        if tracked:
-            metrics = {name: F.collect_set(F.when(sign, F.col("search"))) for name, sign in (signs | {"met": met}).items()}
-        else:
-            metrics = {"n_growing": F.count_if(self._grows_ahead)}
-
-        is_open, any_open = ~met, stats.n_growing
-        while any_open:
-            level, stats = checkpoint_with(self._step(is_open, stats.n_rows), **metrics)
-            self.levels.append(level)
-            if tracked:
-                any_open = set.intersection(*(set(stats[name]) for name in signs)) - set(stats.met)
-                is_open = F.col("search").isin(any_open)
-            else:
-                verdict = F.least(~F.max(met), *(F.count_if(sign) > 0 for sign in signs.values())).alias("open")
-                still_open = level.groupBy("search").agg(verdict).where("open").select("search")
-                is_open, any_open = F.col("search").isin(materialize(still_open)), stats.n_growing
-
-    def _start(self, searches: DataFrame) -> DataFrame:
+    def _described(self, found: DataFrame) -> DataFrame:
+        return materialize(self.searches.join(found, "search").drop("search"))
+
+    def _first_level(self) -> DataFrame:
         at_source, at_target = F.col("id") == F.col("source"), F.col("id") == F.col("target")
         trail = self._trail.start(F.col("id"))
-        return (
-            searches.where(F.col("source").isNotNull() & F.col("target").isNotNull() & (F.col("depth_max") >= 0))
-            .distinct()
-            .withColumn("search", F.monotonically_increasing_id())
-            .withColumn("id", F.explode(F.array_distinct(F.array("source", "target"))))
-            .withColumns({"ahead": F.when(at_source, 0), "behind": F.when(at_target, 0)})
-            .withColumns({"head": F.when(at_source, trail), "tail": F.when(at_target, trail)})
+        return self.searches.withColumn("id", F.explode(F.array_distinct(F.array("source", "target")))).select(
+            *self._key,
+            F.when(at_source, 0).alias("ahead"),
+            F.when(at_target, 0).alias("behind"),
+            F.when(at_source, trail).alias("head"),
+            F.when(at_target, trail).alias("tail"),
         )
 
-    def _step(self, is_open: Column, n_rows: int) -> DataFrame:
-        last = self._past_halfway(self.levels[-1].where(is_open), 0)
-        before = [self._past_halfway(self._past_halfway(level, 0).where(is_open), 1) for level in self.levels[-2:-1]]
+    def _next_level(self, is_open: Column, n_rows: int) -> DataFrame:
+        """What the open searches reach from their last level and had not seen in their last two."""
+        last = self._past_halfway(self.levels[-1].where(is_open), age=0)
+        recent = [last]
+        if len(self.levels) > 1:
+            recent.append(self._past_halfway(self._past_halfway(self.levels[-2], age=0).where(is_open), age=1))
         front = last.where(self._grows_ahead | self._grows_behind)
-        arrivals = self._network.send(front, n_rows if n_rows <= FEW_MESSAGES else front.count(), self._trail.repeats_ok)
-        if self._usable is not None:
-            arrivals = arrivals.where(self._usable)
-        return self._merge(arrivals, union_all([last, *before]))
+        n_messages = n_rows if n_rows <= FEW_MESSAGES or self._network.is_cached else front.count()
+        arrivals = self._network.send(front, n_messages, repeats_ok=self._trail is NO_TRAIL)
+        if "max_tier" in self._key:
+            arrivals = arrivals.where(F.col("tier") <= F.col("max_tier"))
+        seen = union_all(recent).withColumnsRenamed({name: f"seen_{name}" for name in ("ahead", "behind", "head", "tail")})
+        return union_all([arrivals, seen]).groupBy(*self._key).agg(*self._merged).where("new").drop("new")
 
     @cached_property
-    def _merge(self) -> Callable[[DataFrame, DataFrame], DataFrame]:
-        """The function that makes the next level out of the arrivals and the last two levels."""
-        key, trail, vertex = ["id", "search", *self.key], self._trail, F.col("id")
-        as_seen = [F.col(name).alias(f"seen_{name}") for name in ("ahead", "behind", "tail")]
+    def _merged(self) -> list[Column]:
+        trail, vertex = self._trail, F.col("id")
         new_ahead = F.min("seen_ahead").isNull() & F.min("ahead").isNotNull()
         new_behind = F.min("seen_behind").isNull() & F.min("behind").isNotNull()
-        aggregates = [
+        return [
             F.when(new_ahead, F.min("ahead") + 1).alias("ahead"),
             F.coalesce(F.min("seen_behind"), F.min("behind") + 1).alias("behind"),
             F.when(new_ahead, trail.extend_head(trail.merge("head"), vertex)).alias("head"),
@@ -153,26 +140,40 @@ class TwoSidedSearch:
             (new_ahead | new_behind).alias("new"),
         ]
 
-        def merge(arrivals: DataFrame, recent: DataFrame) -> DataFrame:
-            rows = union_all([arrivals, recent.select(*key, *as_seen)])
-            return rows.groupBy(*key).agg(*aggregates).where("new").drop("new")
+    @cached_property
+    def _signs(self) -> dict[str, Column]:
+        """A search stays open while it has a row that is `growing` and one that is `answering`, and none that `met`."""
+        answering = F.lit(True) if self._to_limit else F.col("behind").isNotNull()
+        return {"growing": self._grows_ahead, "answering": answering, "met": self._length.isNotNull()}
+
+    def _add_tracked_level(self, rows: DataFrame) -> tuple[Column, int]:
+        """Store a level. Returns the test for an open search and the level's size, or 0 if no search is open."""
+        numbers = {name: F.collect_set(F.when(sign, F.col("search"))) for name, sign in self._signs.items()}
+        level, stats = checkpoint_with(rows, **numbers)
+        self.levels.append(level)
+        still_open = set(stats.growing).intersection(stats.answering).difference(stats.met)
+        return F.col("search").isin(still_open), stats.n_rows if still_open else 0
 
-        return merge
+    def _add_joined_level(self, rows: DataFrame) -> tuple[Column, int]:
+        """The same for any number of searches, with the open ones in a table."""
+        level, stats = checkpoint_with(rows)
+        self.levels.append(level)
+        signs = level.groupBy("search").agg(*((F.count_if(sign) > 0).alias(name) for name, sign in self._signs.items()))
+        still_open, counted = materialize_with(signs.where("growing AND answering AND NOT met").select("search"))
+        return F.col("search").isin(still_open), stats.n_rows if counted.n_rows else 0
 
     def _past_halfway(self, level: DataFrame, age: int) -> DataFrame:
-        """Strip searches that can no longer meet down to their source, so that those from one source merge."""
+        """Strip the searches that can no longer meet, `age` steps after `level`, so that those of one source merge."""
         if not self._to_limit:
             return level
-        keep, stripped = self._stripping[age]
-        return level.where(keep).withColumns(stripped)
+        kept, stripped = self._stripping[age]
+        return level.where(kept).withColumns(stripped)
 
     @cached_property
-    def _stripping(self) -> list[tuple[Column, dict[str, Column]]]:
-        stand_ins = {"target": F.col("source"), "search": F.lit(-1), "head": F.lit(None)}
-        return [
-            (
-                hopeful | F.col("ahead").isNotNull(),
-                {name: F.when(hopeful, F.col(name)).otherwise(value) for name, value in stand_ins.items()},
-            )
-            for hopeful in ((F.coalesce("ahead", "behind") + age) * 2 < F.col("depth_max") for age in (0, 1))
-        ]
+    def _stripping(self) -> dict[int, tuple[Column, dict[str, Column]]]:
+        rules = {}
+        for age in (0, 1):
+            hopeful = (F.coalesce("ahead", "behind") + age) * 2 < F.col("depth_max")
+            stripped = {"search": F.when(hopeful, F.col("search")).otherwise(-1), "head": F.when(hopeful, F.col("head"))}
+            rules[age] = hopeful | F.col("ahead").isNotNull(), stripped
+        return rules

@@ -9,16 +9,21 @@ There are two ways to cut a lineage:
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from collabgraph.sources import files
+from collabgraph.sources.files import TemporaryFolder, write_table
 
 # Narrow rows of ids; this many of them make a hash table of a few megabytes.
 BROADCAST_ROWS = 200_000
 
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -26,17 +31,30 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="collabgraph-"))
+    if (folder := context.getCheckpointDir()) is not None:
+        return folder
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="collabgraph-"))
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
-    return f"{_workspace(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts until the current `scratch_scope` or the application ends."""
+    return f"{(_scope_folder.get() or _application_folder(spark)).path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the tables materialized inside the block when it ends, for applications that run for a long time."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -47,7 +65,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a Parquet table."""
-    return files.write_table(rows, fresh_folder(rows.sparkSession, "table"))
+    return write_table(rows, fresh_folder(rows.sparkSession, "table"))
 
 
 def checkpoint_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
@@ -63,13 +81,15 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark narrow `rows` for broadcast if their counted upper bound is small; otherwise they are shuffled."""
+    """Mark narrow `rows` for broadcast if their counted upper bound is small; otherwise leave the choice to Spark."""
     return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
 
 
-@cache
-def _workspace(spark: SparkSession, parent: str) -> str:
-    return files.temporary_folder(spark, parent)
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        _application_folders[parent] = TemporaryFolder(spark, parent)
+    return _application_folders[parent]
 
 
 def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:

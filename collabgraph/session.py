@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     # Their steps repeat the same stages, which run fastest when the generated code stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No row is dropped as late, so stream state only grows. RocksDB keeps it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

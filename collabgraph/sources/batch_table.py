@@ -1,7 +1,7 @@
 """A Parquet table that changes by whole batches, so that a stopped or repeated job cannot damage it."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,73 +11,101 @@ from pyspark.sql.types import LongType, StructField, StructType
 from collabgraph.operators.ordering import first_per
 from collabgraph.sources import files
 
-_FOLDER_NAME = re.compile(r"(\d+)-(part|whole)")
+_BATCH_FOLDER = re.compile(r"(\d+)-(part|edit|whole)")
+_BATCH = StructField("batch", LongType())
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """One folder per numbered batch under `path`. A folder counts once Spark has marked it `_SUCCESS`.
 
-    A `part` folder adds rows. If the table has a `key`, they take the place of earlier rows with the same key,
-    so an upsert writes only what changed. A `whole` folder supersedes everything before it. Finished folders
-    are never touched again, which keeps readers safe; there can be one writer at a time.
+    * A `part` adds rows. If the table has a `key`, they take the place of earlier rows with the same key.
+    * An `edit` adds rows too, and deletes the earlier rows whose `deleted_by` column is listed in its `gone` folder.
+    * A `whole` supersedes everything before it.
+
+    So a change costs only its own size. Finished folders are never touched again, which keeps readers safe; there
+    can be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    deleted_by: str | None = None
 
-    def add(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def add(self, rows: DataFrame, batch: int | None = None, deleting: DataFrame | None = None) -> DataFrame:
         """Add `rows` as batch number `batch`, by default the next, and return that batch as it is stored.
 
-        A batch that the table already holds is left as it is, so replaying one changes nothing.
+        Earlier rows that match `deleting` go in the same step. A batch that the table already holds is left as it
+        is, so replaying one changes nothing.
         """
-        return self._write(rows, self.next_batch() if batch is None else batch, "part")
+        batch = self.next_batch() if batch is None else batch
+        if deleting is None:
+            return self._write(rows, batch, "part")
+        if not self._is_finished(batch, "edit"):
+            self._save(deleting.select(self.deleted_by), batch, "gone")
+        return self._write(rows, batch, "edit")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, as the next batch. They may be computed from the table itself."""
         return self._write(rows, self.next_batch(), "whole")
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, without using up a batch number. Earlier folders are no longer read."""
-        if len(self._live_folders()) > 1:
+        """Rewrite the table as one folder without using up a batch number. Earlier folders are no longer read."""
+        if len(self._live()) > 1:
             self._write(self.read(), self.next_batch() - 1, "whole")
 
     def read(self) -> DataFrame:
         """The table as of its last finished batch."""
-        folders = self._live_folders()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(StructType([*self.schema, StructField("batch", LongType())])).parquet(*folders)
-        if self.key and len(folders) > 1:
-            rows = first_per(rows, self.key, F.desc("batch"))
-        return rows.drop("batch")
+        live = self._live()
+        if not live:
+            return files.empty_table(self.spark, self.schema)
+        if self.key and len(live) > 1:
+            # The oldest folder usually holds most rows, and need not be shuffled to apply a few changes to it.
+            changes = first_per(self._scan(live[:-1], self.schema), self.key, F.desc("batch"))
+            changed_keys = self._scan(live[:-1], self.schema).select(*self.key)
+            rows = self._scan(live[-1:], self.schema).join(changed_keys, [*self.key], "left_anti").unionByName(changes)
+        else:
+            rows = self._scan(live, self.schema)
+        if edits := [(batch, "gone") for batch, kind in live if kind == "edit"]:
+            gone = self._scan(edits, [self.schema[self.deleted_by]]).toDF("gone", "gone_in")
+            is_gone = (F.col(self.deleted_by) == F.col("gone")) & (F.col("batch") < F.col("gone_in"))
+            rows = rows.join(gone, is_gone, "left_anti")
+        return rows.select(*self.schema.names)
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
-        return next((number + 1 for number, _ in self._finished_newest_first()), 0)
+        return next((batch + 1 for batch, _ in self._finished_newest_first()), 0)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> DataFrame:
-        folder = self._folder(batch, kind)
-        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-            writer = rows.to(self.schema).withColumn("batch", F.lit(batch).cast("long")).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("overwrite").parquet(folder)
-        return files.read_table(self.spark, folder, self.schema)
-
-    def _live_folders(self) -> list[str]:
-        folders = []
-        for number, kind in self._finished_newest_first():
-            folders.append(self._folder(number, kind))
+        if not self._is_finished(batch, kind):
+            self._save(rows.to(self.schema), batch, kind)
+        return files.read_table(self.spark, self._folder(batch, kind), self.schema)
+
+    def _save(self, rows: DataFrame, batch: int, kind: str) -> None:
+        writer = rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch, kind))
+
+    def _scan(self, batches: list[tuple[int, str]], fields: Sequence[StructField]) -> DataFrame:
+        folders = (self._folder(*batch) for batch in batches)
+        return self.spark.read.schema(StructType([*fields, _BATCH])).parquet(*folders)
+
+    def _live(self) -> list[tuple[int, str]]:
+        """The finished batches back to the last whole one."""
+        live = []
+        for batch, kind in self._finished_newest_first():
+            live.append((batch, kind))
             if kind == "whole":
                 break
-        return folders
+        return live
+
+    def _finished_newest_first(self) -> Iterator[tuple[int, str]]:
+        names = filter(None, map(_BATCH_FOLDER.fullmatch, files.children(self.spark, self.path)))
+        batches = sorted(((int(name[1]), name[2]) for name in names), reverse=True)
+        return (batch for batch in batches if self._is_finished(*batch))
 
-    def _finished_newest_first(self):
-        names = filter(None, map(_FOLDER_NAME.fullmatch, files.children(self.spark, self.path)))
-        for number, kind in sorted(((int(name[1]), name[2]) for name in names), reverse=True):
-            if files.exists(self.spark, f"{self._folder(number, kind)}/_SUCCESS"):
-                yield number, kind
+    def _is_finished(self, batch: int, kind: str) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch, kind)}/_SUCCESS")
 
     def _folder(self, batch: int, kind: str) -> str:
         return f"{self.path}/{batch:08d}-{kind}"

@@ -11,6 +11,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, in place of an earlier one, and return the written table."""
     rows.write.mode("overwrite").parquet(path)
@@ -35,13 +40,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in system.listStatus(path)] if system.exists(path) else []
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new, random name in `parent`. That folder alone is removed when Spark exits."""
-    folder = f"{parent}/collabgraph-{uuid.uuid4().hex}"
-    system, path = _locate(spark, folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A folder with a new, random name inside `parent`. It is removed by `discard`, or else when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/collabgraph-{uuid.uuid4().hex}"
+        self._system, self._own_folder = _locate(spark, self.path)
+        self._system.mkdirs(self._own_folder)
+        self._system.deleteOnExit(self._own_folder)
+
+    def discard(self) -> None:
+        self._system.cancelDeleteOnExit(self._own_folder)
+        self._system.delete(self._own_folder, True)
 
 
 def _plain(uri: str) -> str:

@@ -53,7 +53,7 @@ class GraphStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.authors = BatchTable(spark, f"{root}/authors", schemas.AUTHORS)
-        self.collabs = BatchTable(spark, f"{root}/collabs", schemas.COLLABS)
+        self.collabs = BatchTable(spark, f"{root}/collabs", schemas.COLLABS, deleted_by="paper_id")
 
     @classmethod
     def create(cls, graph: Graph, root: str) -> "GraphStore":

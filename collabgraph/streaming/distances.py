@@ -16,12 +16,13 @@ from collabgraph.streaming.job import StreamJob
 class DistanceAnswers(StreamJob):
     """From a stream of requests by name: a log with one `status` and `distance` per `request_id`.
 
-    The graph's network is prepared for the first batch and serves all later ones.
+    The graph's network is prepared once and serves all batches.
     """
 
     def __init__(self, graph: Graph, root: str):
         super().__init__(graph.authors.sparkSession, root)
         self.graph = graph
+        graph.network.prepare()
         self.answers = self.table("answers", table(request_id=LONG, status=STRING, distance=INT))
 
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -7,31 +7,28 @@ from collabgraph.graph import Graph, next_id
 from collabgraph.operators.build import new_authors, placed_edges
 from collabgraph.operators.harvests import archive_papers
 from collabgraph.operators.lookup import named_edges
-from collabgraph.schemas import AUTHORS, INT, LONG, STRING, STRINGS, table
+from collabgraph.schemas import AUTHORS, BOOLEAN, INT, LONG, STRING, STRINGS, table
 from collabgraph.sources.atom import parse_pages
 from collabgraph.streaming.job import StreamJob
 
-_ENTRY = table(page_id=LONG, slot=INT)
+_REJECTED_PAGES = table(page_id=LONG, harvest_id=LONG, start_index=LONG, reason=STRING, body=STRING)
+_PAPERS = table(seq=table(page_id=LONG, slot=INT), paper_id=STRING, title=STRING, authors=STRINGS, replaces=BOOLEAN)
+_PLACED_EDGES = table(src=LONG, dest=LONG, paper_id=STRING, title=STRING, place_1=INT, place_2=INT)
 
 
 class GraphIngest(StreamJob):
     """From a stream of pages: the author and edge tables of all papers on them.
 
-    A paper counts by its first entry on its lowest page. If a lower page arrives late, the new entry `replaces` the
-    stored one: its edges are appended, and those of the replaced entry are left out on reading. So a batch only
-    appends to the tables, and an author's id never changes.
+    A paper counts by its first entry on its lowest page. If a lower page arrives late, its entry `replaces` the
+    stored one, edges and all. Authors are only ever added, so an id never changes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.rejected_pages = self.table("rejected_pages", table(page_id=LONG, harvest_id=LONG, reason=STRING, body=STRING))
-        self.papers = self.table(
-            "papers", table(seq=_ENTRY, paper_id=STRING, title=STRING, authors=STRINGS, arrival=LONG, replaces=LONG)
-        )
+        self.rejected_pages = self.table("rejected_pages", _REJECTED_PAGES)
+        self.papers = self.table("papers", _PAPERS)
         self.authors = self.table("authors", AUTHORS)
-        self.collabs = self.table(
-            "collabs", table(src=LONG, dest=LONG, paper_id=STRING, title=STRING, place_1=INT, place_2=INT, arrival=LONG)
-        )
+        self.collabs = self.table("collabs", _PLACED_EDGES, deleted_by="paper_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_pages(stream).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
@@ -40,20 +37,17 @@ class GraphIngest(StreamJob):
         rows.persist()
         try:
             self.rejected_pages.add(rows.where(F.col("reason").isNotNull()), batch)
-            papers = self.papers.add(self._winning(archive_papers(rows)).withColumn("arrival", F.lit(batch)), batch)
+            papers = self.papers.add(self._winning(archive_papers(rows)), batch)
         finally:
             rows.unpersist()
         known = self.authors.read()
         self.authors.add(new_authors(papers, known, next_id(known)), batch)
-        self.collabs.add(placed_edges(papers, self.authors.read()).withColumn("arrival", F.lit(batch)), batch)
+        self.collabs.add(placed_edges(papers, self.authors.read()), batch, deleting=papers.where("replaces"))
 
     def graph(self) -> Graph:
         """The graph as of the last batch whose edges were written. Its edges also have `place_1` and `place_2`."""
-        finished = F.col("arrival") < self.collabs.next_batch()
-        replaced = self.papers.read().where(finished & F.col("replaces").isNotNull())
-        replaced = replaced.select("paper_id", F.col("replaces").alias("arrival"))
-        edges = self.collabs.read().where(finished).join(replaced, ["paper_id", "arrival"], "left_anti")
-        return Graph(self.authors.read(), edges.select("src", "dest", "paper_id", "title", "place_1", "place_2"))
+        collabs = self.collabs.read()
+        return Graph(self.authors.read(), collabs)
 
     def result(self) -> DataFrame:
         return named_edges(self.graph())
@@ -61,6 +55,6 @@ class GraphIngest(StreamJob):
     def _winning(self, entries: DataFrame) -> DataFrame:
         """The `entries` of papers that are new or were so far known only from a later entry."""
         stored = self.papers.read().join(entries.select("paper_id"), "paper_id", "left_semi")
-        stored = stored.groupBy("paper_id").agg(F.min("seq").alias("stored_seq"), F.max("arrival").alias("replaces"))
-        compared = entries.join(stored, "paper_id", "left")
-        return compared.where(F.col("stored_seq").isNull() | (F.col("seq") < F.col("stored_seq")))
+        earliest = stored.groupBy("paper_id").agg(F.min("seq").alias("stored_seq"))
+        compared = entries.join(earliest, "paper_id", "left").withColumn("replaces", F.col("stored_seq").isNotNull())
+        return compared.where(~F.col("replaces") | (F.col("seq") < F.col("stored_seq")))

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the checkpoint, the trigger and the state store."""
+"""What all streaming jobs share: the checkpoint, the trigger and tables that survive a replay."""
 
 from abc import ABC, abstractmethod
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from collabgraph.scratch import scratch_scope
 from collabgraph.sources.batch_table import BatchTable
 
 
@@ -16,12 +17,16 @@ class StreamJob(ABC):
     `BatchTable`s, which skip a number that they already hold, so every row takes effect exactly once.
     """
 
+    # After this many batches the tables are compacted, so that a reader never has to open more folders.
+    compact_every = 100
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self._tables: list[BatchTable] = []
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and then stop, or, given an interval such as "1 minute", keep running."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
@@ -37,8 +42,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as of its last finished batch."""
 
-    def table(self, name: str, schema: StructType, key: tuple[str, ...] = ()) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/{name}", schema, key)
+    def table(self, name: str, schema: StructType, **options) -> BatchTable:
+        """Declare the job's table `<root>/<name>`."""
+        self._tables.append(BatchTable(self.spark, f"{self.root}/{name}", schema, **options))
+        return self._tables[-1]
+
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(rows, batch)
+        if (batch + 1) % self.compact_every == 0:
+            for table in self._tables:
+                table.compact()
 
 
 class StatefulJob(StreamJob):

@@ -10,8 +10,9 @@ from collabgraph.functions.dates import iso_instant
 from collabgraph.functions.paper_ids import stem, version
 from collabgraph.jobs.intake import store_entries_from_files
 from collabgraph.schemas import INT, LONG, STRING, table
-from collabgraph.scratch import materialize, shared_folder
+from collabgraph.scratch import materialize, scratch_scope, shared_folder
 from collabgraph.sources.batch_table import BatchTable
+from collabgraph.sources.files import exists
 from collabgraph.sources.graph_store import read_graph
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.samples import TABLES, entry, feed, utc, write_rows
@@ -78,6 +79,14 @@ def test_batch_table_upserts_ignores_replays_and_compacts(spark, tmp_path):
     assert_same_rows(stored.read(), [(1, "new"), (2, "kept"), (3, "later")])
 
 
+def test_batch_table_deletes_only_earlier_rows(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), schemas.AUTHORS, deleted_by="id")
+    first = stored.add(frame(spark, [(1, "old"), (1, "old too"), (2, "kept")], stored.schema))
+    stored.add(frame(spark, [(1, "with the deletion")], stored.schema), deleting=first.where("id = 1"))
+    stored.add(frame(spark, [(1, "after it")], stored.schema))
+    assert_same_rows(stored.read(), [(1, "with the deletion"), (1, "after it"), (2, "kept")])
+
+
 def test_batch_table_does_not_show_a_half_written_batch(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), schemas.AUTHORS)
     stored.add(frame(spark, [(1, "finished")], stored.schema))
@@ -93,6 +102,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder.removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_its_own_tables_and_no_others(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = materialize(outer)
+    assert outer.count() == 3 and not any(exists(spark, name) for name in inner.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

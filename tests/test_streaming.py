@@ -64,6 +64,7 @@ def test_a_replayed_batch_and_late_rows_count_once(handmade, tmp_path, table, ma
     inbox.crash_after_storing(make_job(handmade, inbox.root))
     inbox.deliver(rows[1::2] if table == "feed_pages" else rows)
     job = make_job(handmade, inbox.root)
+    job.compact_every = 1
     inbox.run(job)
     assert_same_rows(job.result(), expected(brute_force.Data(handmade.folder)))
 
