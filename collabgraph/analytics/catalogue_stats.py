@@ -43,7 +43,9 @@ def author_profiles(papers: DataFrame) -> DataFrame:
 def yearly_growth(papers: DataFrame) -> DataFrame:
     """Per UTC year: papers, mean team size, active and new authors, new pairs, and running totals of the new."""
     dated = papers.where(F.col("published").isNotNull())
-    teams = materialize(dated.select(utc_year("published").alias("pub_year"), F.array_distinct("authors").alias("authors")))
+    teams = materialize(
+        dated.select(utc_year("published").alias("pub_year"), F.array_distinct("authors").alias("authors"))
+    )
     active = teams.select("pub_year", F.explode("authors").alias("name")).distinct()
     first_year = F.min("pub_year").alias("pub_year")
     counts = count_rows(
@@ -54,6 +56,7 @@ def yearly_growth(papers: DataFrame) -> DataFrame:
         new_authors=active.groupBy("name").agg(first_year),
         new_pairs=name_pairs(teams, "pub_year").groupBy("name_1", "name_2").agg(first_year),
     )
+    # The window sees one row per year.
     so_far = Window.orderBy("pub_year")
     return counts.select(
         "pub_year",
@@ -68,8 +71,10 @@ def yearly_growth(papers: DataFrame) -> DataFrame:
 
 
 def category_overlap(papers: DataFrame) -> DataFrame:
-    """For two categories with an author in common: `shared_authors`, their `jaccard` index and `cross_listed` papers."""
-    listed = materialize(papers.select("authors", F.sort_array(F.array_distinct(non_null("categories"))).alias("codes")))
+    """For two categories with an author in common: `shared_authors`, `jaccard` and `cross_listed` papers."""
+    listed = materialize(
+        papers.select("authors", F.sort_array(F.array_distinct(non_null("categories"))).alias("codes"))
+    )
     members = listed.withColumn("name", F.explode("authors")).select("name", F.explode("codes").alias("category"))
     members = materialize(members.distinct())
     pairs = count_rows(
@@ -101,9 +106,12 @@ def byline_size_profile(papers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_papers"))
         .withColumn("n_edges", F.col("n_papers") * F.shiftright(size * (size - 1), 1))
     )
+    # The window sees one row per size that occurs.
     so_far = Window.orderBy("byline_size")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sizes.withColumn("edge_share_up_to", F.try_divide(F.sum("n_edges").over(so_far), F.sum("n_edges").over(overall)))
+    return sizes.withColumn(
+        "edge_share_up_to", F.try_divide(F.sum("n_edges").over(so_far), F.sum("n_edges").over(overall))
+    )
 
 
 def approx_category_authors(papers: DataFrame) -> DataFrame:

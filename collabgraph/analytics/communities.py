@@ -25,14 +25,20 @@ def communities(network: Network, levels: int = 3, sweeps: int = 3) -> DataFrame
     for level in range(levels):
         with Network(_between_communities(links, vertices)) as coarse:
             vertices = vertices.select("community", "total").distinct()
-            vertices = vertices.select(F.col("community").alias("id"), F.col("total").alias("volume"), "community", "total")
+            vertices = vertices.select(
+                F.col("community").alias("id"), F.col("total").alias("volume"), "community", "total"
+            )
             for sweep in range(sweeps):
                 moved = materialize(_move(coarse, vertices, n_arcs, seed=level * sweeps + sweep))
                 vertices = with_group_totals(moved, "community", total=(F.sum, "volume"))
             links = coarse.links
-        membership = membership.join(moved.select(F.col("id").alias("community"), F.col("community").alias("next")), "community")
+        membership = membership.join(
+            moved.select(F.col("id").alias("community"), F.col("community").alias("next")), "community"
+        )
         membership = membership.select("id", F.col("next").alias("community"))
-    sized = with_group_totals(materialize(membership), "community", community_id=(F.min, "id"), community_size=(F.sum, F.lit(1)))
+    sized = with_group_totals(
+        materialize(membership), "community", community_id=(F.min, "id"), community_size=(F.sum, F.lit(1))
+    )
     return sized.drop("community")
 
 

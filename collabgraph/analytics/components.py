@@ -5,16 +5,14 @@ are renamed likewise, and those inside a group vanish. The graph shrinks by a co
 number of steps is logarithmic in its size however long its chains are, and all but the first are small.
 """
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.graph import Graph, next_id
 from collabgraph.operators.build import encode_bylines, new_authors
 from collabgraph.operators.frames import with_group_totals
 from collabgraph.operators.lookup import name_index
-from collabgraph.operators.network import Network, both_ways
+from collabgraph.operators.network import Network, both_ways, distinct_links
 from collabgraph.scratch import materialize, materialize_with
 
 # Ids by first appearance slope towards the well-connected, which contracts real graphs in a few steps. Whatever is
@@ -26,35 +24,35 @@ _JUMPS = 2
 def component_labels(links: DataFrame) -> DataFrame:
     """`id` and `label` for each end of `links` (`u`, `v`), a stored table. Equal labels mean one component."""
     renamings = []
-    for step in itertools.count():
-        renaming = _leaders(links, step)
-        renamings.append(renaming)
-        renamed = links.join(renaming.toDF("u", "a"), "u").join(renaming.toDF("v", "b"), "v").where(F.col("a") != F.col("b"))
-        links, stats = materialize_with(renamed.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct())
+    while True:
+        renaming = _leaders(links, step=len(renamings))
+        renamed = links.join(renaming.toDF("u", "src"), "u").join(renaming.toDF("v", "dest"), "v")
+        links, stats = materialize_with(distinct_links(renamed))
         if not stats.n_rows:
             break
-    labels = renamings.pop()
-    for renaming in reversed(renamings):
-        labels = renaming.join(labels.toDF("label", "later"), "label", "left").select("id", F.coalesce("later", "label").alias("label"))
+        renamings.append(renaming)
+    labels = renaming
+    for earlier in reversed(renamings):
+        labels = _followed_by(earlier, labels)
     return materialize(labels) if renamings else labels
 
 
-def components(links: DataFrame) -> DataFrame:
-    """`id`, `component_id` (the lowest id in it) and `component_size` for each end of `links`."""
-    labels = component_labels(links.select("u", "v"))
-    return with_group_totals(labels, "label", component_id=(F.min, "id"), component_size=(F.sum, F.lit(1))).drop("label")
+def components(network: Network) -> DataFrame:
+    """`id`, `component_id` (the lowest id in it) and `component_size` for each linked vertex."""
+    labels = component_labels(network.links.select("u", "v"))
+    sized = with_group_totals(labels, "label", component_id=(F.min, "id"), component_size=(F.sum, F.lit(1)))
+    return sized.drop("label")
 
 
 def linked_components(network: Network) -> DataFrame:
-    """`components` of a network, stored, with each vertex's `degree`."""
-    return materialize(components(network.links).join(network.degrees, "id"))
+    """`components`, stored, with each vertex's `degree`."""
+    return materialize(components(network).join(network.degrees, "id"))
 
 
 def graph_components(graph: Graph) -> DataFrame:
     """`components` for every id of `graph`. An id without links is a component of its own."""
-    return graph.ids().join(components(graph.network.links), "id", "left").select(
-        "id", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("component_size", F.lit(1)).alias("component_size")
-    )
+    alone = {"component_id": F.coalesce("component_id", "id"), "component_size": F.coalesce("component_size", F.lit(1))}
+    return graph.ids().join(components(graph.network), "id", "left").withColumns(alone)
 
 
 def merged_components(stored: DataFrame, authors: DataFrame, papers: DataFrame) -> DataFrame:
@@ -67,23 +65,33 @@ def merged_components(stored: DataFrame, authors: DataFrame, papers: DataFrame)
     newcomers = new_authors(papers, authors, next_id(stored))
     known = name_index(authors).join(stored, "id").select("name", F.col("component_id").alias("id"))
     teams = encode_bylines(papers, materialize(known.unionByName(newcomers)))
-    stars = teams.select(F.array_min("byline").alias("u"), F.explode("byline").alias("v")).where(F.col("u") != F.col("v"))
-    before = stored.where(F.col("id") == F.col("component_id")).select("id", F.col("component_size").alias("size_before"))
-    vertices = before.join(component_labels(materialize(stars.distinct())), "id", "full")
-    vertices = materialize(vertices.withColumn("label", F.coalesce("label", "id")))
-    after = with_group_totals(vertices, "label", merged_id=(F.min, "id"), size_after=(F.sum, F.coalesce("size_before", F.lit(1))))
-    return after.where(F.col("size_before").isNotNull()).select(F.col("id").alias("component_id"), "size_before", "merged_id", "size_after")
+    # Tying each member of a team to one of them connects as much as linking them all.
+    stars = teams.select(F.array_min("byline").alias("src"), F.explode("byline").alias("dest"))
+    labels = component_labels(materialize(distinct_links(stars)))
+
+    before = stored.where(F.col("id") == F.col("component_id")).withColumnRenamed("component_size", "size_before")
+    vertices = materialize(before.join(labels, "id", "full").withColumn("label", F.coalesce("label", "id")))
+    size = F.coalesce("size_before", F.lit(1))
+    after = with_group_totals(vertices, "label", merged_id=(F.min, "id"), size_after=(F.sum, size))
+    return after.select("component_id", "size_before", "merged_id", "size_after").dropna()
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     """`id` and `label` for each vertex: where following least neighbours for a few links leads."""
 
-    def priority(vertex: str):
-        return F.col(vertex) if step < _STEPS_BY_ID else F.xxhash64(F.lit(step), vertex)
+    def priority(vertex: Column) -> Column:
+        return vertex if step < _STEPS_BY_ID else F.xxhash64(F.lit(step), vertex)
 
-    choices = both_ways(links).withColumn("choice", F.when(priority("v") < priority("u"), F.col("v")).otherwise(F.col("u")))
-    least = materialize(choices.groupBy(F.col("u").alias("id")).agg(F.min_by("choice", priority("choice")).alias("label")))
+    u, v = F.col("u"), F.col("v")
+    lesser = F.when(priority(v) < priority(u), v).otherwise(u)
+    least = materialize(both_ways(links).groupBy(u.alias("id")).agg(F.min_by(lesser, priority(lesser)).alias("label")))
     leaders = least
     for _ in range(_JUMPS):
-        leaders = leaders.join(least.toDF("label", "next"), "label").select("id", F.col("next").alias("label"))
+        leaders = _followed_by(leaders, least)
     return materialize(leaders)
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One renaming after another. A label that the second does not know stays."""
+    chained = first.join(second.toDF("label", "next"), "label", "left")
+    return chained.select("id", F.coalesce("next", "label").alias("label"))

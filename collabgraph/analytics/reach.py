@@ -22,7 +22,9 @@ def ball_sizes(network: Network, max_depth: int, sketch_bits: int = SKETCH_BITS)
     """
     closed_circles = network.arcs.select(F.col("u").alias("id"), "v").union(network.degrees.select("id", "id"))
     balls = closed_circles.groupBy("id").agg(
-        F.hll_sketch_agg("v", sketch_bits).alias("ball"), F.array(F.count("*") - 1).alias("within"), F.lit(True).alias("grew")
+        F.hll_sketch_agg("v", sketch_bits).alias("ball"),
+        F.array(F.count("*") - 1).alias("within"),
+        F.lit(True).alias("grew"),
     )
     for _ in range(1, max_depth):
         balls, stats = checkpoint_with(balls, growing=F.count_if("grew"))
@@ -32,7 +34,9 @@ def ball_sizes(network: Network, max_depth: int, sketch_bits: int = SKETCH_BITS)
         merged = (
             union_all([arrivals, balls.withColumn("before", F.hll_sketch_estimate("ball"))])
             .groupBy("id")
-            .agg(F.hll_union_agg("ball").alias("ball"), F.max("within").alias("within"), F.max("before").alias("before"))
+            .agg(
+                F.hll_union_agg("ball").alias("ball"), F.max("within").alias("within"), F.max("before").alias("before")
+            )
             .withColumn("size", F.hll_sketch_estimate("ball"))
         )
         within = F.array_append("within", F.greatest(F.col("size") - 1, F.element_at("within", -1)))
@@ -43,7 +47,9 @@ def ball_sizes(network: Network, max_depth: int, sketch_bits: int = SKETCH_BITS)
 def approx_reach(network: Network, depths: tuple[int, ...] = (2, 3)) -> DataFrame:
     """Each linked `id`'s exact `n_coauthors` and an estimate `within_<d>` for each of `depths`."""
     sizes = ball_sizes(network, max(depths))
-    return sizes.select("id", _within(1).alias("n_coauthors"), *(_within(depth).alias(f"within_{depth}") for depth in depths))
+    return sizes.select(
+        "id", _within(1).alias("n_coauthors"), *(_within(depth).alias(f"within_{depth}") for depth in depths)
+    )
 
 
 def approx_closeness(network: Network, max_depth: int = 10) -> DataFrame:

@@ -28,7 +28,9 @@ def distance_distribution(network: Network, max_depth: int = 10, n_sources: int
     size = F.col("component_size")
     sources = top_per(linked_components(network), ["component_id"], n_sources, F.xxhash64("id"), "id")
     stands_for = size / F.least(size, F.lit(n_sources))
-    sources, stats = materialize_with(sources.withColumn("stands_for", stands_for), n_pairs=F.sum(stands_for * (size - 1)))
+    sources, stats = materialize_with(
+        sources.withColumn("stands_for", stands_for), n_pairs=F.sum(stands_for * (size - 1))
+    )
     reached = flood(network, sources.select("stands_for", "id", (F.col("place") - 1).alias("slot")), max_depth)
     pairs = F.bit_count("bits") * F.col("stands_for")
     found = [F.sum(F.when(F.col("distance").between(1, depth), pairs)) for depth in range(1, max_depth + 1)]
@@ -46,6 +48,7 @@ def approx_betweenness(network: Network, n_pairs: int = 2_000) -> DataFrame:
     members = linked_components(network)
     totals = members.agg(F.count("*").alias("ids"), F.sum((F.col("component_size") - 1) / 2).alias("pairs")).first()
     sample = _sample_pairs(members, n_pairs / (totals.pairs or 1))
+    network.prepare()
     links = materialize(route_links(network, sample, count_type="double"))
     arriving = F.col("to_id") == F.col("target")
     routes = links.where(arriving).groupBy("source", "target").agg(F.sum("n_paths").alias("n_routes"))
@@ -84,7 +87,9 @@ def approx_pair_distances(graph: Graph, pairs: DataFrame, n_landmarks: int = WOR
     ]
     shortest = union_all(chains).groupBy(*pair).agg(F.min("distance").alias("distance"))
     estimate = F.when(F.col("id_1") == F.col("id_2"), 0).otherwise(F.col("distance"))
-    return pairs.join(shortest, pair, "left").select(*pairs.columns, estimate.isNotNull().alias("connected"), estimate.alias("estimate"))
+    return pairs.join(shortest, pair, "left").select(
+        *pairs.columns, estimate.isNotNull().alias("connected"), estimate.alias("estimate")
+    )
 
 
 def _sample_pairs(members: DataFrame, rate: float) -> DataFrame:
@@ -97,7 +102,9 @@ def _sample_pairs(members: DataFrame, rate: float) -> DataFrame:
     all_pairs = size * ((size - 1) / 2)
     quota = F.least(F.greatest(F.ceil(all_pairs * rate), F.lit(_MIN_PAIRS_PER_COMPONENT)), all_pairs).cast("long")
     shuffled = members.where(size > 2).withColumns({"lot": F.xxhash64("id"), "quota": quota})
-    seats = materialize(with_position(shuffled, "seat", ["lot", "id"], ["component_id"]).where(F.col("seat") <= F.col("quota")))
+    seats = materialize(
+        with_position(shuffled, "seat", ["lot", "id"], ["component_id"]).where(F.col("seat") <= F.col("quota"))
+    )
     laps = F.sequence(F.lit(1), F.ceil((F.col("quota") - F.col("seat")) / size))
     return (
         seats.where(F.col("seat") < F.col("quota"))

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.functions.names import family_name, folded_words, initial
@@ -20,37 +20,34 @@ def similar_authors(circles: Circles, min_jaccard: float = 0.8, min_size: int =
     connected member up, two that overlap this much must share a member near the front of both. Hubs sort last, so
     having one in common does not make a pair a candidate.
     """
-    top, bottom = Fraction(str(min_jaccard)).as_integer_ratio()
+    threshold = Fraction(str(min_jaccard))
+    sizes = F.col("size_1") + F.col("size_2")
 
-    def enough(overlap, size_1, size_2):
-        return overlap * (top + bottom) >= (size_1 + size_2) * top
+    def is_enough(overlap: Column) -> Column:
+        return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
-    one, other = F.col("item_1"), F.col("item_2")
-    candidates = materialize(
-        pairs_sharing(materialize(_fronts(circles, top, bottom, min_size)), "owner")
-        .where(enough(F.least(one["rest"], other["rest"]), one["size"], other["size"]))
-        .select(one["id"].alias("id_1"), other["id"].alias("id_2"), one["size"].alias("size_1"), other["size"].alias("size_2"))
-        .distinct()
-    )
-    shared, size_1, size_2 = F.col("shared"), F.col("size_1"), F.col("size_2")
-    return (
-        circles.shared_neighbours(candidates)
-        .where(enough(shared, size_1, size_2))
-        .select("id_1", "id_2", (shared / (size_1 + size_2 - shared)).alias("jaccard"))
-    )
+    fronts = materialize(_fronts(circles, 1 - threshold).where(F.col("owner.size") >= min_size))
+    met = pairs_sharing(fronts, "owner").select("item_1.*", "item_2.*")
+    met = met.toDF("id_1", "size_1", "rest_1", "id_2", "size_2", "rest_2")
+    candidates = materialize(met.where(is_enough(F.least("rest_1", "rest_2"))).drop("rest_1", "rest_2").distinct())
+    shared = F.col("shared")
+    similar = circles.shared_neighbours(candidates).where(is_enough(shared))
+    return similar.select("id_1", "id_2", (shared / (sizes - shared)).alias("jaccard"))
 
 
 def name_variant_pairs(graph: Graph) -> DataFrame:
     """Pairs of authors with the same family name and initial, accents and case aside, and a co-author in common.
 
-    Namesakes are compared only within the circle of one co-author, so every pair formed is part of the answer.
+    Look-alikes are compared only within the circle of one co-author, so every pair formed is part of the answer.
     """
-    words = graph.authors.select("id", folded_words("name").alias("words"))
-    spellings = materialize(words.select(F.col("id").alias("v"), F.when(F.size("words") > 1, F.concat(initial("words"), family_name("words"))).alias("spelling")))
-    arcs = materialize(graph.network.arcs.join(spellings.where(F.col("spelling").isNotNull()), "v"))
-    linked = graph.network.links.select(F.col("u").alias("id_1"), F.col("v").alias("id_2"), F.lit(True).alias("wrote_together"))
+    spellings = materialize(
+        graph.authors.withColumn("words", folded_words("name"))
+        .where(F.size("words") > 1)
+        .select(F.col("id").alias("v"), F.concat(initial("words"), family_name("words")).alias("spelling"))
+    )
+    linked = graph.network.links.toDF("id_1", "id_2").withColumn("wrote_together", F.lit(True))
     pairs = (
-        pairs_sharing(arcs, "v")
+        pairs_sharing(graph.network.arcs.join(spellings, "v"), "v")
         .groupBy(F.col("item_1").alias("id_1"), F.col("item_2").alias("id_2"))
         .agg(F.count("*").alias("shared_coauthors"))
         .join(linked, ["id_1", "id_2"], "left")
@@ -60,15 +57,15 @@ def name_variant_pairs(graph: Graph) -> DataFrame:
     return named.select("id_1", "id_2", "name_1", "name_2", "shared_coauthors", "wrote_together")
 
 
-def _fronts(circles: Circles, top: int, bottom: int, min_size: int) -> DataFrame:
-    """Each `member` at the front of a circle, with its `owner`: id, size and how many members are left from there."""
+def _fronts(circles: Circles, slack: Fraction) -> DataFrame:
+    """Each `member` at the front of a circle, with its `owner`: `id`, `size` and the `rest` from that member on."""
     network = circles.network
     members = circles.of_ordinary(network.arcs, "u").join(network.degrees.toDF("v", "degree"), "v")
     ordered = members.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("degree", "v")))["v"].alias("circle"))
     size = F.size("circle").cast("long")
-    front = F.slice("circle", 1, (F.floor(size * (bottom - top) / bottom) + 1).cast("int"))
+    front = F.slice("circle", 1, (size * slack.numerator / slack.denominator).cast("int") + 1)
     ordinary = ordered.select("u", size.alias("size"), F.posexplode(front).alias("skipped", "v"))
     # A hub's circle is not gathered and sorted; all of it counts as its front.
-    hubs = network.arcs.join(circles.hubs.toDF("u", "size"), "u").select("u", "size", F.lit(0), "v")
+    hubs = network.arcs.join(circles.hubs.toDF("u", "size"), "u").withColumn("skipped", F.lit(0))
     owner = F.struct(F.col("u").alias("id"), "size", (F.col("size") - F.col("skipped")).alias("rest"))
-    return ordinary.union(hubs).where(F.col("size") >= min_size).select(F.col("v").alias("member"), owner.alias("owner"))
+    return ordinary.union(hubs.select(*ordinary.columns)).select(F.col("v").alias("member"), owner.alias("owner"))

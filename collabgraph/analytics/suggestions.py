@@ -38,7 +38,9 @@ def suggest_coauthors(
     if not circles.max_hubs:
         return finalists[0]
     members = circles.signatures.join(circles.network.degrees, "id")
-    members = with_appeal(members.select(F.col("id").alias("candidate"), "hubs", (F.col("degree") + n + 1).alias("need")))
+    members = with_appeal(
+        members.select(F.col("id").alias("candidate"), "hubs", (F.col("degree") + n + 1).alias("need"))
+    )
     finalists.append(best(_unlinked(circles, _shortlisted(members, score))))
     # A shortlist understates a candidate who was also introduced by an ordinary co-author.
     merged = union_all(finalists).groupBy("id", "candidate")
@@ -96,7 +98,9 @@ def _shortlisted(members: DataFrame, score: Column) -> DataFrame:
         .join(by_hub.drop("need"), "hub")
         .groupBy("asking", "need", "hubs", "size")
         .agg(F.count("*").alias("shared"))
-        .select("asking", "shared", F.lit(0.0).alias("closeness"), "hubs", _below(F.least("need", "size")).alias("rank"))
+        .select(
+            "asking", "shared", F.lit(0.0).alias("closeness"), "hubs", _below(F.least("need", "size")).alias("rank")
+        )
         .join(members, ["hubs", "rank"])
         .select(F.col("asking").alias("hubs"), "candidate", "shared", score.alias("score"), (-score).alias("order"))
     )

@@ -68,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    entries, harvest = command("entries", _entries, "folder", "root"), command("harvest", _harvest, "pages", "harvests", "root")
+    entries, harvest = command("entries", _entries, "folder", "root"), command(
+        "harvest", _harvest, "pages", "harvests", "root"
+    )
     for reader in (entries, harvest):
         reader.add_argument("--strict", action="store_true", help="fail on an unreadable page")
     build = command("build", _build, "papers", "root")

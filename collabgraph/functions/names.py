@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 def folded_words(name: Column | str) -> Column:
     """The words of `name` in lower case and without accents: "Zoë  ÉLAN" gives ["zoe", "elan"]."""
     # Spark has no function for Unicode normalization, but it ships ICU, which has.
-    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.concat_ws("", name), F.lit(False))
+    decomposed = F.java_method(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.concat_ws("", name), F.lit(False)
+    )
     folded = F.lower(F.regexp_replace(decomposed, r"\p{M}+", ""))
     return F.regexp_extract_all(folded, F.lit(r"[^ \t\r\n]+"), 0)
 

@@ -54,7 +54,9 @@ def build_archive_graph(pages: DataFrame, root: str, strict: bool = False) -> Bu
     papers = write_table(archive_papers(screen_pages(pages, root, strict).accepted), f"{root}/papers")
     graph = save_graph(build_graph(papers), root)
     listed = count_rows(["name"], n_papers=papers.select(F.explode(F.array_distinct("authors")).alias("name")))
-    sides = count_rows(["id"], **{f"n_as_{side}": graph.collabs.select(F.col(side).alias("id")) for side in ("src", "dest")})
+    sides = count_rows(
+        ["id"], **{f"n_as_{side}": graph.collabs.select(F.col(side).alias("id")) for side in ("src", "dest")}
+    )
     report = graph.authors.join(listed, "name").join(sides, "id", "left").fillna(0)
     return Build(graph, report.select("name", "id", "n_papers", "n_as_src", "n_as_dest"))
 

@@ -36,7 +36,9 @@ def predict_categories(papers: DataFrame, from_year: int = 2022, n_features: int
         predicted, confidence = categories[F.col("prediction").cast("int")], F.array_max(vector_to_array("probability"))
     else:
         predicted, confidence = F.lit(None).cast("string"), F.lit(0.0)
-    judged = materialize(others.select("paper_id", predicted.alias("predicted"), confidence.alias("confidence"), "category"))
+    judged = materialize(
+        others.select("paper_id", predicted.alias("predicted"), confidence.alias("confidence"), "category")
+    )
     return Outcome(judged.drop("category"), success_report(judged, F.col("predicted") == F.col("category"), "accuracy"))
 
 

@@ -61,8 +61,12 @@ def _first_links(teams: DataFrame) -> DataFrame:
 
 def _activity(teams: DataFrame, year: int) -> DataFrame:
     """The features of each `candidate` as of the start of `year`."""
-    careers = teams.where(F.col("year") < year).select("year", F.explode("team").alias("candidate")).groupBy("candidate")
-    return careers.agg(F.log(F.count("*")).alias("log_papers"), F.log(year - F.max("year")).alias("log_idle_years"))
+    return (
+        teams.where(F.col("year") < year)
+        .select("year", F.explode("team").alias("candidate"))
+        .groupBy("candidate")
+        .agg(F.log(F.count("*")).alias("log_papers"), F.log(year - F.max("year")).alias("log_idle_years"))
+    )
 
 
 def _rehearse(teams: DataFrame, network: Network, year: int) -> LogisticModel:

@@ -35,10 +35,14 @@ def split_namesakes(papers: DataFrame, max_gap_years: int = 5) -> DataFrame:
     ties = with_group_totals(clues, "clue", first=(F.min, "id")).where(F.col("id") != F.col("first"))
     labels = component_labels(materialize(ties.select(F.col("first").alias("u"), F.col("id").alias("v")).distinct()))
 
-    labelled = materialize(signatures.join(labels, "id", "left").select("id", "paper_id", "name", F.coalesce("label", "id").alias("label")))
+    labelled = materialize(
+        signatures.join(labels, "id", "left").select("id", "paper_id", "name", F.coalesce("label", "id").alias("label"))
+    )
     persons = materialize(with_group_totals(labelled, "label", person_id=(F.min, "id")))
     founds_person = (F.col("id") == F.col("person_id")).cast("long")
-    return with_group_totals(persons, "name", n_persons=(F.sum, founds_person)).select("paper_id", "name", "person_id", "n_persons")
+    return with_group_totals(persons, "name", n_persons=(F.sum, founds_person)).select(
+        "paper_id", "name", "person_id", "n_persons"
+    )
 
 
 def _clue(kind: str, *parts: str):
@@ -48,9 +52,13 @@ def _clue(kind: str, *parts: str):
 def _coauthor_clues(signatures: DataFrame, n_signatures: int) -> DataFrame:
     """A clue for each co-author, except those on so many papers, like a consortium, that sharing them says nothing."""
     telling = F.col("n_signatures") <= max(100, n_signatures**0.5)
-    teams = signatures.groupBy("paper_id").agg(F.collect_list(F.struct("id", "name_id", telling.alias("telling"))).alias("team"))
+    teams = signatures.groupBy("paper_id").agg(
+        F.collect_list(F.struct("id", "name_id", telling.alias("telling"))).alias("team")
+    )
     one, other = F.col("item_1"), F.col("item_2")
-    views = F.array(*(F.struct(own.alias("own"), partner.alias("partner")) for own, partner in ((one, other), (other, one))))
+    views = F.array(
+        *(F.struct(own.alias("own"), partner.alias("partner")) for own, partner in ((one, other), (other, one)))
+    )
     met = pairs_in_list(teams.select("team"), "team").select(F.inline(views)).where("partner.telling")
     return met.select("own.id", _clue("with", "own.name_id", "partner.name_id"))
 
@@ -58,7 +66,9 @@ def _coauthor_clues(signatures: DataFrame, n_signatures: int) -> DataFrame:
 def _topic_clues(signatures: DataFrame, max_gap_years: int) -> DataFrame:
     """A clue for each category and spell of activity in it. The window sees one row per year."""
     key = ["name_id", "topic", "year"]
-    topics = signatures.where(F.col("year").isNotNull()).select("id", "name_id", "year", F.explode("topics").alias("topic"))
+    topics = signatures.where(F.col("year").isNotNull()).select(
+        "id", "name_id", "year", F.explode("topics").alias("topic")
+    )
     years = Window.partitionBy("name_id", "topic").orderBy("year")
     breaks = topics.select(*key).distinct().withColumn("gap", F.col("year") - F.lag("year").over(years))
     spells = breaks.select(*key, F.count_if(F.col("gap") > max_gap_years).over(years).alias("spell"))

@@ -48,7 +48,9 @@ def cap(papers: DataFrame, requested: int | None) -> DataFrame:
 
 def page(papers: DataFrame, start: int = 0, max_results: int = -1) -> DataFrame:
     """One page of results as the metadata service sizes it: 10 papers by default and 2,000 at most."""
-    return result_range(papers, max(start, 0), DEFAULT_PAGE_SIZE if max_results < 0 else min(max_results, MAX_PAGE_SIZE))
+    return result_range(
+        papers, max(start, 0), DEFAULT_PAGE_SIZE if max_results < 0 else min(max_results, MAX_PAGE_SIZE)
+    )
 
 
 def judge_papers(papers: DataFrame) -> DataFrame:

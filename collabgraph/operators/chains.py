@@ -16,7 +16,7 @@ from collabgraph.scratch import checkpoint_with, materialize
 
 @dataclass(frozen=True)
 class Cost:
-    """How the costs of two pieces of a chain `combine`, which must never lower either, and what an `empty` one costs."""
+    """How the costs of two pieces of a chain `combine`, never to less than either, and what an `empty` one costs."""
 
     combine: Callable[[Column, Column], Column]
     empty: float | int

@@ -47,11 +47,15 @@ class Circles:
     def side_by_side(self, pairs: DataFrame) -> DataFrame:
         """The `pairs` (`id_1`, `id_2`) of two ordinary vertices, with `circle_1` and `circle_2`."""
         ordinary = spread(self.of_ordinary(self.of_ordinary(pairs, "id_1"), "id_2"))
-        return ordinary.join(self.lists.toDF("id_1", "circle_1"), "id_1").join(self.lists.toDF("id_2", "circle_2"), "id_2")
+        return ordinary.join(self.lists.toDF("id_1", "circle_1"), "id_1").join(
+            self.lists.toDF("id_2", "circle_2"), "id_2"
+        )
 
     def shared_neighbours(self, pairs: DataFrame) -> DataFrame:
         """Those of the distinct `pairs` (`id_1`, `id_2`) that have neighbours in common, and how many: `shared`."""
-        counted = self.side_by_side(pairs).select(*pairs.columns, F.size(F.array_intersect("circle_1", "circle_2")).alias("shared"))
+        counted = self.side_by_side(pairs).select(
+            *pairs.columns, F.size(F.array_intersect("circle_1", "circle_2")).alias("shared")
+        )
         counted = counted.where(F.col("shared") > 0)
         return counted.unionByName(self._shared_with_hubs(pairs)) if self.max_hubs else counted
 
@@ -59,11 +63,12 @@ class Circles:
         """Walk the links of the end that has fewer, and look each neighbour up among those of the hub."""
         sized = pairs
         for end in (1, 2):
-            sized = sized.join(broadcast_if_small(self.hubs.toDF(f"id_{end}", f"_size_{end}"), self.max_hubs), f"id_{end}", "left")
-        ends = F.sort_array(F.array(*(F.struct(F.zeroifnull(f"_size_{end}").alias("size"), F.col(f"id_{end}").alias("id")) for end in (1, 2))))
-        walks = sized.where(F.coalesce("_size_1", "_size_2").isNotNull()).select(
-            *pairs.columns, ends[0]["id"].alias("u"), ends[1]["id"].alias("_hub")
-        )
+            sizes = broadcast_if_small(self.hubs.toDF(f"id_{end}", f"_hub_size_{end}"), self.max_hubs)
+            sized = sized.join(sizes, f"id_{end}", "left")
+        first_has_fewer = F.zeroifnull("_hub_size_1") < F.zeroifnull("_hub_size_2")
+        ends = F.when(first_has_fewer, F.array("id_1", "id_2")).otherwise(F.array("id_2", "id_1"))
+        with_hub = sized.dropna("all", subset=["_hub_size_1", "_hub_size_2"])
+        walks = with_hub.select(*pairs.columns, ends[0].alias("u"), ends[1].alias("_hub"))
         arcs = self.network.arcs.select("u", "v")
         return (
             walks.join(arcs, "u")

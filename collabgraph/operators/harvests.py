@@ -43,7 +43,9 @@ def first_page_papers(parsed: DataFrame) -> DataFrame:
 
 def archive_papers(parsed: DataFrame) -> DataFrame:
     """Each paper's first entry over all harvests. `seq` is the struct (`page_id`, `slot`) that orders them."""
-    entries = identified_entries(parsed).select(F.struct("page_id", "slot").alias("seq"), "paper_id", "title", "authors")
+    entries = identified_entries(parsed).select(
+        F.struct("page_id", "slot").alias("seq"), "paper_id", "title", "authors"
+    )
     return first_per(entries, ["paper_id"], "seq")
 
 
@@ -71,8 +73,10 @@ def harvest_progress(parsed: DataFrame, harvests: DataFrame) -> DataFrame:
         .groupBy("page_id")
         .agg(F.count("*").alias("n_new"))
     )
-    pages = parsed.select("harvest_id", *page, "n_entries").join(first_sightings, "page_id", "left").fillna(0, ["n_new"])
-    running = with_preceding(pages, page, ["harvest_id"], sums={"entries_before": "n_entries", "papers_before": "n_new"})
+    pages = parsed.select("harvest_id", *page, "n_entries").join(first_sightings, "page_id", "left").fillna(0)
+    running = with_preceding(
+        pages, page, ["harvest_id"], sums={"entries_before": "n_entries", "papers_before": "n_new"}
+    )
     running_papers = F.col("papers_before") + F.col("n_new")
     missing = F.col("wanted") - running_papers
     return running.join(materialize(wanted_results(parsed, harvests)), "harvest_id").select(
@@ -97,7 +101,9 @@ def harvest_gaps(parsed: DataFrame, harvests: DataFrame) -> DataFrame:
     )
     # An empty range at the end of what is wanted closes the last gap.
     closing = wanted.where(F.col("wanted").isNotNull()).select("harvest_id", "wanted", "wanted")
-    ranges = with_preceding(covered.union(closing).distinct(), ["start", "end"], ["harvest_id"], maxima={"reached": "end"})
+    ranges = with_preceding(
+        covered.union(closing).distinct(), ["start", "end"], ["harvest_id"], maxima={"reached": "end"}
+    )
     gap_start = F.greatest("reached", F.lit(0))
     gaps = (
         ranges.join(wanted, "harvest_id")

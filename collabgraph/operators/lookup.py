@@ -73,7 +73,9 @@ def incident_edges(collabs: DataFrame, chosen: DataFrame) -> DataFrame:
     """
 
     def seen_from(end: str, direction: str, other: str):
-        return F.struct(F.col(end).alias("author_id"), F.lit(direction).alias("direction"), F.col(other).alias("coauthor_id"))
+        return F.struct(
+            F.col(end).alias("author_id"), F.lit(direction).alias("direction"), F.col(other).alias("coauthor_id")
+        )
 
     views = F.when(F.col("src") == F.col("dest"), F.array(seen_from("src", "loop", "dest"))).otherwise(
         F.array(seen_from("src", "out", "dest"), seen_from("dest", "in", "src"))

@@ -35,7 +35,9 @@ def with_position(rows: DataFrame, name: str, order: Sequence[str], within: Sequ
     last_position = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice")) - 1
     shifts = slices.select(*within, "_slice", (last_position - F.col("_last_row")).alias("_shift"))
     shifts = broadcast_if_small(shifts, stats.n_rows if within else (stats.last_slice or 0) + 1)
-    return ordered.join(shifts, [*within, "_slice"]).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    return ordered.join(shifts, [*within, "_slice"]).select(
+        *rows.columns, (F.col("_row") + F.col("_shift")).alias(name)
+    )
 
 
 def with_preceding(

@@ -4,7 +4,7 @@ A list of k items has k(k-1)/2 pairs. Long lists are cut into blocks, and each p
 on its own, so the pairs of one long list are shared out among all tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.partitioning import spread
@@ -18,7 +18,6 @@ def pairs_in_list(rows: DataFrame, column: str, block: int = BLOCK) -> DataFrame
 
     `item_1` is the element at `place_1` and `item_2` the one at the later `place_2`; places count from 0.
     """
-    kept = [name for name in rows.columns if name != column]
     last, step = F.size(column) - 1, F.lit(block)
     tiles = (
         rows.where(F.size(column) > 1)
@@ -33,36 +32,39 @@ def pairs_in_list(rows: DataFrame, column: str, block: int = BLOCK) -> DataFrame
         .select("*", F.posexplode("_block_2").alias("_offset_2", "item_2"))
         .withColumns({f"place_{side}": F.col(f"_start_{side}") + F.col(f"_offset_{side}") for side in (1, 2)})
         .where(F.col("place_1") < F.col("place_2"))
-        .select(*kept, "place_1", "place_2", "item_1", "item_2")
+        .select(*rows.drop(column).columns, "place_1", "place_2", "item_1", "item_2")
     )
 
 
 def pairs_sharing(rows: DataFrame, item: str, block: int = BLOCK) -> DataFrame:
     """One row per two distinct `rows` that agree in all columns but `item`, with `item_1` below `item_2`.
 
-    A group is never gathered whole: one with more than `block` rows is hashed into blocks of about that size.
-    `rows` is read twice.
+    A group is never gathered whole: it is counted first, and hashed into blocks of about `block` rows. `rows` is
+    read twice.
     """
-    key = [name for name in rows.columns if name != item]
-    large = rows.groupBy(*key).agg(F.ceil(F.count("*") / block).alias("_blocks")).where(F.col("_blocks") > 1)
-    large, stats = materialize_with(large)
-    hashed = rows.join(large, key, "left").fillna(1, ["_blocks"]).withColumn("_block", F.pmod(F.xxhash64(item), "_blocks"))
-    blocks = spread(hashed, *key, "_block").groupBy(*key, "_block", "_blocks")
-    blocks = blocks.agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    key = rows.drop(item).columns
+    sizes = rows.groupBy(*key).count().where(F.col("count") > 1)
+    n_blocks = F.ceil(F.col("count") / block).alias("_n_blocks")
+    groups, stats = materialize_with(sizes.select(*key, n_blocks), n_split=F.count_if(F.col("_n_blocks") > 1))
+    hashed = spread(rows.join(groups, key).withColumn("_block", F.pmod(F.xxhash64(item), "_n_blocks")), *key, "_block")
+    blocks = hashed.groupBy(*key, "_block", "_n_blocks").agg(F.sort_array(F.collect_list(item)).alias("_items"))
     inside = pairs_in_list(blocks.select(*key, "_items"), "_items", block).select(*key, "item_1", "item_2")
-    if not stats.n_rows:
-        return inside
+    return inside.union(_across_blocks(blocks, key)) if stats.n_split else inside
 
-    def side(number: int, partners) -> DataFrame:
-        tile = F.array_sort(F.array("_block", "_partner")).alias("_tile")
-        copies = blocks.withColumn("_partner", F.explode(partners)).where(F.col("_partner") != F.col("_block"))
-        return spread(copies.select(*key, tile, F.col("_items").alias(f"_items_{number}")), *key, "_tile")
 
-    across = (
-        side(1, F.sequence("_block", F.col("_blocks") - 1))
-        .join(side(2, F.sequence(F.lit(0), "_block")).hint("merge"), [*key, "_tile"])
-        .withColumn("_one", F.explode("_items_1"))
-        .withColumn("_other", F.explode("_items_2"))
+def _across_blocks(blocks: DataFrame, key: list[str]) -> DataFrame:
+    """Each block is copied to the tiles that it is part of, where it meets exactly one other block."""
+
+    def copies(partners: Column, items: str) -> DataFrame:
+        copied = blocks.withColumn("_partner", F.explode(F.array_remove(partners, F.col("_block"))))
+        tile = F.sort_array(F.array("_block", "_partner")).alias("_tile")
+        return spread(copied.select(*key, tile, F.col("_items").alias(items)), *key, "_tile")
+
+    lower = copies(F.sequence("_block", F.col("_n_blocks") - 1), "_lower")
+    upper = copies(F.sequence(F.lit(0), "_block"), "_upper")
+    return (
+        lower.join(upper.hint("merge"), [*key, "_tile"])
+        .withColumn("_one", F.explode("_lower"))
+        .withColumn("_other", F.explode("_upper"))
         .select(*key, F.least("_one", "_other"), F.greatest("_one", "_other"))
     )
-    return inside.union(across)

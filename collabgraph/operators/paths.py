@@ -38,7 +38,9 @@ def evidence(graph: Graph, source: str | int, target: str | int, depth_max: int
     return path_evidence(graph, _found(graph, _one_pair(graph, source, target, depth_max)).select("path"))
 
 
-def distances_by_name(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH, with_path: bool = True) -> DataFrame:
+def distances_by_name(
+    graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH, with_path: bool = True
+) -> DataFrame:
     """Answer `requests` (`source_name`, `target_name`), adding their ids, `status`, `distance` and `path`.
 
     `status` is `unknown_author`, `found`, `depth_limit` (the search was still finding authors at the limit) or
@@ -73,9 +75,9 @@ def named_path(graph: Graph, answers: DataFrame) -> DataFrame:
 
 
 def path_evidence(graph: Graph, answers: DataFrame) -> DataFrame:
-    """One row per `hop` of each `path`, counted from 1, and edge behind it: `author_1`, `author_2`, `title`, `paper_id`.
+    """One row per `hop` of each `path`, counted from 1, and edge behind it, with its `title` and `paper_id`.
 
-    The names are in byline order, whichever way the path runs.
+    `author_1` and `author_2` are in byline order, whichever way the path runs.
     """
     kept = [name for name in answers.columns if name != "path"]
     hops = answers.select("*", F.posexplode(F.slice("path", 2, F.size("path"))).alias("_before", "_next")).select(
@@ -95,7 +97,9 @@ def with_depth(requests: DataFrame, default: int) -> DataFrame:
 
 def name_searches(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
     """Requests by name with the columns of `SEARCH_KEY`; `source` or `target` is null for an unknown author."""
-    resolved = resolve_names(graph.authors, with_depth(requests, depth_max), source_name="source_id", target_name="target_id")
+    resolved = resolve_names(
+        graph.authors, with_depth(requests, depth_max), source_name="source_id", target_name="target_id"
+    )
     return resolved.withColumns({"source": F.col("source_id"), "target": F.col("target_id")})
 
 
@@ -131,7 +135,9 @@ def _found(graph: Graph, searches: DataFrame) -> DataFrame:
 
 
 def _answer(graph: Graph, searches: DataFrame, with_path: bool) -> DataFrame:
-    search = TwoSidedSearch(graph.network, searches.select(*SEARCH_KEY), SMALLEST_PATH if with_path else NO_TRAIL, to_limit=True)
+    search = TwoSidedSearch(
+        graph.network, searches.select(*SEARCH_KEY), SMALLEST_PATH if with_path else NO_TRAIL, to_limit=True
+    )
     found = search.paths() if with_path else search.distances()
     status = (
         F.when(F.col("source").isNull() | F.col("target").isNull(), UNKNOWN_AUTHOR)

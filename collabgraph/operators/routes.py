@@ -8,7 +8,7 @@ from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
 from collabgraph.operators.paths import NAME_DEPTH, SEARCH_KEY, name_searches
 from collabgraph.operators.two_sided import TwoSidedSearch, path_count
-from collabgraph.scratch import materialize, materialize_with
+from collabgraph.scratch import broadcast_if_small, materialize, materialize_with
 
 
 def route_links_by_name(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
@@ -44,7 +44,11 @@ def route_links(network: Network, searches: DataFrame, count_type: str = "long")
         nearer = search.levels[depth - 1].select(
             "search", F.col("ahead").isNotNull().alias("to_source"), "id", F.coalesce("head", "tail").alias("ways")
         )
-        step = network.send(walkers, totals.n_rows + n_walking).join(nearer.hint("merge"), ["id", "search", "to_source"])
+        # Many walks share a vertex, above all a hub. Its links are fetched once and matched from their other end.
+        n_walkers = totals.n_rows + n_walking
+        ways_back = network.send(walkers.select("id").distinct(), n_walkers)
+        walkers = broadcast_if_small(walkers.withColumnRenamed("id", "sender"), n_walkers)
+        step = nearer.join(ways_back, "id").join(walkers, ["sender", "search", "to_source"])
         step, stats = materialize_with(step.withColumn("depth", F.col("depth") - 1))
         steps.append(step)
         n_walking = stats.n_rows

@@ -35,14 +35,16 @@ def match_searches(papers: DataFrame, searches: DataFrame, *columns: str) -> Dat
         non_null("categories").alias("_categories"),
     )
     words = F.split(F.concat_ws("", "_title", "_summary", "_authors"), " ")
-    candidates = lines.withColumn("_word", F.explode(F.array_union(words, "_categories"))).join(_clauses(searches), "_word")
+    keyed = lines.withColumn("_word", F.explode(F.array_union(words, "_categories")))
     satisfied = F.forall("_terms", lambda term: _holds(term) == term["expected"])
-    return candidates.where(satisfied).select("search_id", *columns)
+    return keyed.join(_clauses(searches), "_word").where(satisfied).select("search_id", *columns)
 
 
 def matching(papers: DataFrame, search_query: str) -> DataFrame:
     """The rows of `papers` that match one query."""
-    search = papers.sparkSession.range(1).select(F.col("id").alias("search_id"), F.lit(search_query).alias("search_query"))
+    search = papers.sparkSession.range(1).select(
+        F.col("id").alias("search_id"), F.lit(search_query).alias("search_query")
+    )
     return match_searches(papers, search, *papers.columns).drop("search_id")
 
 

@@ -73,7 +73,9 @@ def _in_both_tiers(searches: DataFrame) -> DataFrame:
 
 def _distance_per_tier(network: Network, searches: DataFrame, *names: str) -> DataFrame:
     """One search over all tiers side by side, with the distance in each under its name."""
-    columns = (F.min(F.when(F.col("max_tier") == tier, F.col("distance"))).alias(name) for tier, name in enumerate(names))
+    columns = (
+        F.min(F.when(F.col("max_tier") == tier, F.col("distance"))).alias(name) for tier, name in enumerate(names)
+    )
     return TwoSidedSearch(network, searches).distances().groupBy(*SEARCH_KEY).agg(*columns)
 
 

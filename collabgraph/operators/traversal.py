@@ -31,7 +31,9 @@ def breadth_first(network: Network, seeds: DataFrame, max_depth: int | None = No
         start["path"] = F.array("id")
         reached |= {"parent_id": F.element_at(F.min("path"), -1), "path": F.array_append(F.min("path"), F.col("id"))}
     is_new = F.col("distance").isNotNull()
-    return _levels(network, seeds.select(*key).distinct().withColumns(start), key, F.lit(True), reached, is_new, max_depth)
+    return _levels(
+        network, seeds.select(*key).distinct().withColumns(start), key, F.lit(True), reached, is_new, max_depth
+    )
 
 
 def flood(network: Network, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -93,7 +95,9 @@ def reach_profiles(graph: Graph, sources: DataFrame) -> DataFrame:
         .agg(F.sum("n_ids").alias("n_at"))
     )
     within = F.sum("n_at").over(Window.partitionBy("slot").orderBy("distance"))
-    return counts.join(seeds, "slot").select(F.col("id").alias("source_id"), "distance", "n_at", within.alias("n_within"))
+    return counts.join(seeds, "slot").select(
+        F.col("id").alias("source_id"), "distance", "n_at", within.alias("n_within")
+    )
 
 
 def _levels(

@@ -124,7 +124,9 @@ class TwoSidedSearch:
         arrivals = self._network.send(front, n_messages, repeats_ok=self._trail is NO_TRAIL)
         if "max_tier" in self._key:
             arrivals = arrivals.where(F.col("tier") <= F.col("max_tier"))
-        seen = union_all(recent).withColumnsRenamed({name: f"seen_{name}" for name in ("ahead", "behind", "head", "tail")})
+        seen = union_all(recent).withColumnsRenamed(
+            {name: f"seen_{name}" for name in ("ahead", "behind", "head", "tail")}
+        )
         return union_all([arrivals, seen]).groupBy(*self._key).agg(*self._merged).where("new").drop("new")
 
     @cached_property
@@ -174,6 +176,9 @@ class TwoSidedSearch:
         rules = {}
         for age in (0, 1):
             hopeful = (F.coalesce("ahead", "behind") + age) * 2 < F.col("depth_max")
-            stripped = {"search": F.when(hopeful, F.col("search")).otherwise(-1), "head": F.when(hopeful, F.col("head"))}
+            stripped = {
+                "search": F.when(hopeful, F.col("search")).otherwise(-1),
+                "head": F.when(hopeful, F.col("head")),
+            }
             rules[age] = hopeful | F.col("ahead").isNotNull(), stripped
         return rules

@@ -24,7 +24,8 @@ from collabgraph.scratch import fresh_folder
 from collabgraph.sources.graph_store import GraphStore, save_graph
 from collabgraph.sources.tables import Tables
 
-_NUMBERED = f"{FIRST_MENTIONS}, numbered AS (SELECT name, row_number() OVER (ORDER BY seq, place) - 1 AS id FROM first_mentions)"
+_NUMBERED = f"""{FIRST_MENTIONS},
+numbered AS (SELECT name, row_number() OVER (ORDER BY seq, place) - 1 AS id FROM first_mentions)"""
 _NUMBERED_PAIRS = "byline_pairs JOIN numbered a ON a.name = author_1 JOIN numbered b ON b.name = author_2"
 
 
@@ -184,5 +185,6 @@ WITH mapping AS (
 merged AS (
     SELECT coalesce(a.merged_id, src) AS u, coalesce(b.merged_id, dest) AS v
     FROM collabs LEFT JOIN mapping a ON a.id = src LEFT JOIN mapping b ON b.id = dest),
-degrees AS (SELECT u AS merged_id, count(*) AS n FROM (FROM merged UNION SELECT v, u FROM merged) WHERE u <> v GROUP BY u)
+degrees AS (
+    SELECT u AS merged_id, count(*) AS n FROM (FROM merged UNION SELECT v, u FROM merged) WHERE u <> v GROUP BY u)
 SELECT mapping.*, coalesce(n, 0) AS n_coauthors FROM mapping LEFT JOIN degrees USING (merged_id)"""

@@ -32,7 +32,9 @@ def path_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joint paper, with both names, for each hop of each request's shortest chain."""
     tables = Tables(spark, data_dir)
     with tables.graph() as graph:
-        return paths.path_evidence(graph, paths.paths_by_name(graph, tables.name_requests()).select("request_id", "path"))
+        return paths.path_evidence(
+            graph, paths.paths_by_name(graph, tables.name_requests()).select("request_id", "path")
+        )
 
 
 def named_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,9 @@ def first_connected(spark: SparkSession, data_dir: str) -> DataFrame:
 def strongest_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain of closest collaborators between the two authors of each request."""
     tables = Tables(spark, data_dir)
-    return _path_as_text(chains.strongest_chains(tables.graph(), tables.name_requests()).select("request_id", "cost", "path"))
+    return _path_as_text(
+        chains.strongest_chains(tables.graph(), tables.name_requests()).select("request_id", "cost", "path")
+    )
 
 
 def collaboration_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,9 @@ def neighborhood_export(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     with tables.graph() as graph:
         saved, members = export_neighbourhood(graph, _sources(tables), fresh_folder(spark, "neighbourhood"))
-    edges = saved.collabs.join(members.toDF("src", "src_distance"), "src").join(members.toDF("dest", "dest_distance"), "dest")
+    edges = saved.collabs.join(members.toDF("src", "src_distance"), "src").join(
+        members.toDF("dest", "dest_distance"), "dest"
+    )
     return edges.select(*saved.collabs.columns, "src_distance", "dest_distance")
 
 

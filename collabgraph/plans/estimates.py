@@ -39,6 +39,7 @@ def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pair of look-alike names is connected, and about how far apart."""
     tables = Tables(spark, data_dir)
-    pairs = resolve_names(tables.authors(), tables.name_labels(), name_1="id_1", name_2="id_2").dropna(subset=["id_1", "id_2"])
+    labels = resolve_names(tables.authors(), tables.name_labels(), name_1="id_1", name_2="id_2")
     with tables.graph() as graph:
-        return sampling.approx_pair_distances(graph, pairs).select("label_id", "connected", "estimate")
+        estimated = sampling.approx_pair_distances(graph, labels.dropna(subset=["id_1", "id_2"]))
+    return estimated.select("label_id", "connected", "estimate")

@@ -39,7 +39,9 @@ def harvest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result ranges that each stopped or damaged harvest still has to fetch."""
     tables = Tables(spark, data_dir)
-    return harvests.harvest_gaps(materialize(parse_pages(tables.feed_pages()).drop("body", "entries")), tables.harvests())
+    return harvests.harvest_gaps(
+        materialize(parse_pages(tables.feed_pages()).drop("body", "entries")), tables.harvests()
+    )
 
 
 def harvest_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ LEFT JOIN authors USING (name) WHERE name IS NOT NULL"""
 def author_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of every id in the requests; null if it is unknown."""
     tables = Tables(spark, data_dir)
-    return lookup.find_by_id(tables.authors(), lookup.distinct_values(tables.id_requests(), "id", "source_id", "target_id"))
+    return lookup.find_by_id(
+        tables.authors(), lookup.distinct_values(tables.id_requests(), "id", "source_id", "target_id")
+    )
 
 
 AUTHOR_BY_ID_SQL = """
@@ -44,7 +46,9 @@ AUTHORS_ID_RANGE_SQL = "SELECT id, name FROM authors WHERE id < 10"
 def incident_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """All collaborations of the requests' sources, with their direction."""
     tables = Tables(spark, data_dir)
-    return lookup.incident_edges(tables.collabs(), lookup.distinct_values(tables.id_requests(), "author_id", "source_id"))
+    return lookup.incident_edges(
+        tables.collabs(), lookup.distinct_values(tables.id_requests(), "author_id", "source_id")
+    )
 
 
 INCIDENT_EDGES_SQL = """
@@ -75,7 +79,9 @@ IN_EDGES_SQL = "SELECT src, dest, paper_id, title FROM collabs SEMI JOIN id_requ
 def joint_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges between the two ids of each request."""
     tables = Tables(spark, data_dir)
-    return lookup.joint_papers(tables.collabs(), tables.id_requests()).select("request_id", "src", "dest", "paper_id", "title")
+    return lookup.joint_papers(tables.collabs(), tables.id_requests()).select(
+        "request_id", "src", "dest", "paper_id", "title"
+    )
 
 
 JOINT_PAPERS_SQL = """
@@ -86,7 +92,9 @@ FROM id_requests JOIN collabs ON (src = source_id AND dest = target_id) OR (src
 def common_coauthors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone who could introduce the two authors of each request."""
     tables = Tables(spark, data_dir)
-    pairs = lookup.resolve_names(tables.authors(), tables.name_requests(), source_name="source_id", target_name="target_id")
+    pairs = lookup.resolve_names(
+        tables.authors(), tables.name_requests(), source_name="source_id", target_name="target_id"
+    )
     shared = lookup.common_coauthors(tables.graph(), pairs)
     return shared.select("request_id", "id", "name", "papers_with_source", "papers_with_target")
 
@@ -103,7 +111,9 @@ WHERE source_name <> target_name"""
 
 def named_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with both authors' names."""
-    return lookup.named_edges(Tables(spark, data_dir).graph()).select("src", "dest", "author_1", "author_2", "title", "paper_id")
+    return lookup.named_edges(Tables(spark, data_dir).graph()).select(
+        "src", "dest", "author_1", "author_2", "title", "paper_id"
+    )
 
 
 NAMED_EDGES_SQL = """

@@ -19,7 +19,8 @@ def _hits(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
 
 
 def _sql_has(text: str, phrase: str) -> str:
-    return rf"contains(' ' || array_to_string(regexp_extract_all(lower({text}), '[\pL\pN]+'), ' ') || ' ', ' {phrase} ')"
+    tokens = rf"regexp_extract_all(lower({text}), '[\pL\pN]+')"
+    return f"contains(' ' || array_to_string({tokens}, ' ') || ' ', ' {phrase} ')"
 
 
 def search_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +111,6 @@ def search_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of every saved search, with `|` between the names."""
     tables = Tables(spark, data_dir)
     listing = saved_searches.search_listing(unique_papers(tables.papers()), tables.searches())
-    return listing.select("search_id", "position", "paper_id", "title", F.array_join("authors", "|").alias("authors"), "published")
+    return listing.select(
+        "search_id", "position", "paper_id", "title", F.array_join("authors", "|").alias("authors"), "published"
+    )

@@ -136,7 +136,8 @@ def byline_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BYLINE_SIZE_PROFILE_SQL = f"""
 WITH {CATALOGUE},
-sizes AS (SELECT len(authors) AS k, count(*) AS n_papers, count(*) * (k * (k - 1) // 2) AS n_edges FROM catalogue GROUP BY k)
+sizes AS (
+    SELECT len(authors) AS k, count(*) AS n_papers, count(*) * (k * (k - 1) // 2) AS n_edges FROM catalogue GROUP BY k)
 SELECT k::INT AS byline_size, n_papers, n_edges,
        sum(n_edges) OVER (ORDER BY k) / nullif(sum(n_edges) OVER (), 0) AS edge_share_up_to
 FROM sizes"""

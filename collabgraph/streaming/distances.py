@@ -53,12 +53,16 @@ class CollaborationNumbers(StreamJob):
         changed = [] if batch else [self.origin]
         frontier = known
         for _ in range(self.radius):
-            frontier, stats = materialize_with(self._improved(frontier, links, union_all([known, *changed])), nearest=F.min("distance"))
+            frontier, stats = materialize_with(
+                self._improved(frontier, links, union_all([known, *changed])), nearest=F.min("distance")
+            )
             changed.append(frontier)
             if not stats.n_rows or stats.nearest == self.radius:
                 break
             links = self.links.read()
-        self.distances.add(union_all([*changed, self.origin]).groupBy("id").agg(F.min("distance").alias("distance")), batch)
+        self.distances.add(
+            union_all([*changed, self.origin]).groupBy("id").agg(F.min("distance").alias("distance")), batch
+        )
 
     def result(self) -> DataFrame:
         distances = self.distances.read() if self.distances.next_batch() else self.origin
@@ -66,7 +70,9 @@ class CollaborationNumbers(StreamJob):
 
     def _improved(self, frontier: DataFrame, links: DataFrame, known: DataFrame) -> DataFrame:
         inner = frontier.where(F.col("distance") < self.radius).withColumnRenamed("id", "u")
-        offers = both_ways(links).join(inner, "u").select(F.col("v").alias("id"), (F.col("distance") + 1).alias("distance"))
+        offers = both_ways(links).join(inner, "u").select(
+            F.col("v").alias("id"), (F.col("distance") + 1).alias("distance")
+        )
         return (
             union_all([offers, known.withColumnRenamed("distance", "known")])
             .groupBy("id")

@@ -19,7 +19,9 @@ class HarvestStatus(StatefulJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         counts = dict.fromkeys(["n_pages", "n_unreadable", "n_empty", "n_entries", "latest_total"], LONG)
-        self.output = self.table("status", table(harvest_id=LONG, **counts, last_fetched=TIMESTAMP), key=("harvest_id",))
+        self.output = self.table(
+            "status", table(harvest_id=LONG, **counts, last_fetched=TIMESTAMP), key=("harvest_id",)
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readable = F.col("reason").isNull()

@@ -22,7 +22,9 @@ class Data:
     def __init__(self, folder: str):
         self.folder = folder
         for name in TABLES:
-            setattr(self, name, [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()])
+            setattr(
+                self, name, [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+            )
         self.id_of = {author.name: author.id for author in self.authors}
         self.name_of = {author.id: author.name for author in self.authors}
         self.ids = {*self.name_of, *(end for edge in self.collabs for end in (edge.src, edge.dest))}
@@ -222,7 +224,9 @@ def feed_entries(data):
 
 
 def feed_page_stats(data):
-    return [(p.page_id, p.harvest_id, p.start_index, p.updated, p.total, len(p.entries)) for p in data.pages if not p.reason]
+    return [
+        (p.page_id, p.harvest_id, p.start_index, p.updated, p.total, len(p.entries)) for p in data.pages if not p.reason
+    ]
 
 
 def feed_quarantine(data):
@@ -349,7 +353,9 @@ def search_listing(data):
 
 def stream_search_alerts(data):
     papers = [paper for paper in data.papers if paper.paper_id is not None]
-    return {(search.search_id, hit.paper_id) for search in data.searches for hit in matches(search.search_query, papers)}
+    return {
+        (search.search_id, hit.paper_id) for search in data.searches for hit in matches(search.search_query, papers)
+    }
 
 
 def distance_by_name(data):
@@ -369,7 +375,11 @@ def stream_distance_answers(data):
 
 
 def named_path(data):
-    return [(n, step, vertex, data.name_of.get(vertex)) for n, path in data.found(data.by_name) for step, vertex in enumerate(path)]
+    return [
+        (n, step, vertex, data.name_of.get(vertex))
+        for n, path in data.found(data.by_name)
+        for step, vertex in enumerate(path)
+    ]
 
 
 def shortest_path(data):
@@ -410,8 +420,8 @@ def distance_added_category(data):
     def distances(codes):
         teams = [paper.names for paper in data.catalogue if set(codes) & set(present(paper.categories))]
         names, neighbours = {name for team in teams for name in team}, link(teams)
-        for request in data.name_requests:
-            yield within(neighbours, request.source_name, request.target_name, 10) if request.source_name in names else None
+        for source, target in ((request.source_name, request.target_name) for request in data.name_requests):
+            yield within(neighbours, source, target, 10) if source in names else None
 
     return zip((r.request_id for r in data.name_requests), distances(STATISTICS), distances([*STATISTICS, "math.ST"]))
 
@@ -459,7 +469,9 @@ def collaboration_number(data):
 
 def new_pair_distance(data):
     stored = {edge.paper_id for edge in data.collabs}
-    teams = (present(list(map(data.id_of.get, paper.names))) for paper in data.catalogue if paper.paper_id not in stored)
+    teams = (
+        present(list(map(data.id_of.get, paper.names))) for paper in data.catalogue if paper.paper_id not in stored
+    )
     pairs = Counter(pair for team in teams for pair in combinations(sorted(set(team)), 2))
     for one, its_pairs in grouped(pairs, lambda pair: pair[0]).items():
         ball = hops(data.neighbours, one, limit=2)

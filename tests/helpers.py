@@ -20,8 +20,8 @@ def rows_of(table) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     """Both have the same rows equally often, floats being compared to nine digits."""
     got, wanted = _bag(rows_of(actual)), _bag(expected)
-    missing, unexpected = list(wanted - got), list(got - wanted)
-    assert not (missing or unexpected), f"{len(missing)} missing: {missing[:3]}; {len(unexpected)} extra: {unexpected[:3]}"
+    missing, extra = list(wanted - got), list(got - wanted)
+    assert not (missing or extra), f"{len(missing)} missing: {missing[:3]}; {len(extra)} extra: {extra[:3]}"
 
 
 def graph_of(spark, links) -> Graph:

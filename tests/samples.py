@@ -115,7 +115,20 @@ _NAME_PAIRS = [
     ("Zed", "Zed"),
     ("Flo", "Flo"),
 ]
-_ID_PAIRS = [(0, 1), (1, 0), (7, 7), (0, 20), (20, 14), (77, 4), (0, 8), (6, 0), (12, 12), (404, 0), (None, 7), (7, None)]
+_ID_PAIRS = [
+    (0, 1),
+    (1, 0),
+    (7, 7),
+    (0, 20),
+    (20, 14),
+    (77, 4),
+    (0, 8),
+    (6, 0),
+    (12, 12),
+    (404, 0),
+    (None, 7),
+    (7, None),
+]
 _QUERIES = [
     "all",
     "ti:graph+AND+cat:stat.TH",
@@ -163,7 +176,9 @@ TABLES = {
     "id_requests": [(number, *pair, depth) for number, (pair, depth) in enumerate(product(_ID_PAIRS, [None, 0, 5]))],
     "searches": [
         (number, query, *page)
-        for number, (query, page) in enumerate(product(_QUERIES, [(None, None), (1, 2), (-3, 5000), (0, 0), (2**62, -1)]))
+        for number, (query, page) in enumerate(
+            product(_QUERIES, [(None, None), (1, 2), (-3, 5000), (0, 0), (2**62, -1)])
+        )
     ],
 }
 

@@ -3,7 +3,6 @@
 from collabgraph.plans import building, distances, feeds, lookups, searching, statistics, streams, structure
 from tests import brute_force
 from tests.helpers import about, assert_same_rows, rows_of
-from tests.samples import TABLES
 
 MODULES = [building, distances, feeds, lookups, searching, statistics, streams, structure]
 SQL = {

@@ -59,17 +59,21 @@ def test_short_distances_run_through_hubs_too(spark, circles):
 def test_an_index_built_in_many_blocks_answers_every_pair(spark, tmp_path):
     build_distance_index(graph_of(spark, [*LINKS, (200, 201)]), str(tmp_path), block_entries=300)
     pairs = [*PAIRS, (3, 3), (3, 200), (3, 404), (None, 3)]
-    found = indexed_distances(load_distance_index(spark, str(tmp_path)), frame(spark, pairs, "source_id long, target_id long"))
+    found = indexed_distances(
+        load_distance_index(spark, str(tmp_path)), frame(spark, pairs, "source_id long, target_id long")
+    )
     truths = {vertex: hops(NEIGHBOURS, vertex) for vertex in [*NEIGHBOURS, None]}
     assert_same_rows(found, [(a, b, truths[a].get(b)) for a, b in pairs])
 
 
 def test_a_long_chain_with_rising_ids_is_one_component(spark):
-    assert_same_rows(graph_components(graph_of(spark, pairwise(range(400)))), [(vertex, 0, 400) for vertex in range(400)])
+    assert_same_rows(
+        graph_components(graph_of(spark, pairwise(range(400)))), [(vertex, 0, 400) for vertex in range(400)]
+    )
 
 
 def test_a_vertex_on_every_link_is_spread_over_partitions(spark, monkeypatch):
     monkeypatch.setattr(network, "MAX_PARTITION_ROWS", 1_000)
-    with network.Network(spark.range(1, 4_001).select(F.lit(0).cast("long").alias("u"), F.col("id").alias("v"))) as star:
+    with graph_of(spark, [(0, leaf) for leaf in range(1, 4_001)]).network as star:
         sizes = [size for _, size in star.send(spark.range(1)).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4_000 and max(sizes) < 1_500

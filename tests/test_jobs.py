@@ -34,7 +34,9 @@ def test_a_strict_job_names_a_rejected_page_and_writes_nothing(handmade, tmp_pat
 def test_accepted_papers_are_unique_and_tidy(spark, handmade, root):
     intake.validate_papers(handmade.papers(), root)
     expected = [(p.paper_id, p.names, p.categories or []) for p in brute_force.Data(handmade.folder).catalogue]
-    assert_same_rows(spark.read.parquet(f"{root}/accepted_papers").select("paper_id", "authors", "categories"), expected)
+    assert_same_rows(
+        spark.read.parquet(f"{root}/accepted_papers").select("paper_id", "authors", "categories"), expected
+    )
     rejected = spark.read.parquet(f"{root}/rejected_papers").select("paper_id", "problems")
     assert_same_rows(rejected, [(None, ["no_paper_id", "repeated_row"]), ("p0v1", ["repeated_paper_id"])])
 
@@ -47,7 +49,9 @@ def test_each_harvest_loads_as_its_own_graph_and_a_rerun_overwrites(spark, handm
         papers = brute_force.papers_of_harvest(data, harvest)
         ids, graph = brute_force.numbering(papers), load_harvest_graph(spark, root, harvest.harvest_id)
         assert_same_rows(graph.authors, [(number, name) for name, number in ids.items()])
-        edges = [(ids[a], ids[b], paper.paper_id, paper.title) for paper in papers for a, b in combinations(paper.names, 2)]
+        edges = [
+            (ids[a], ids[b], paper.paper_id, paper.title) for paper in papers for a, b in combinations(paper.names, 2)
+        ]
         assert_same_rows(graph.collabs, edges)
 
 
@@ -71,7 +75,9 @@ def test_merging_spellings_keeps_every_edge(spark, handmade, root):
     merged, moved = load_graph(spark, root), {9: 0}
     assert_same_rows(merged.authors, [author for author in TABLES["authors"] if author[0] not in moved])
     assert_same_rows(merged.collabs, [(moved.get(a, a), moved.get(b, b), *paper) for a, b, *paper in TABLES["collabs"]])
-    assert_same_rows(spark.read.parquet(f"{root}/id_mapping").where("id != merged_id").select("id", "merged_id"), moved.items())
+    assert_same_rows(
+        spark.read.parquet(f"{root}/id_mapping").where("id != merged_id").select("id", "merged_id"), moved.items()
+    )
 
 
 def test_a_stopped_or_repeated_upsert_changes_nothing(handmade, root, monkeypatch):
@@ -93,7 +99,9 @@ def test_extending_the_authors_again_adds_nothing(handmade, root):
 
 
 @pytest.mark.parametrize("update", [updates.append_papers, updates.apply_revisions])
-def test_an_update_that_stops_between_its_writes_or_runs_twice_gives_the_same_graph(handmade, root, monkeypatch, update):
+def test_an_update_that_stops_between_its_writes_or_runs_twice_gives_the_same_graph(
+    handmade, root, monkeypatch, update
+):
     undisturbed, store = (GraphStore.create(handmade.graph(), f"{root}/{name}") for name in "ab")
     update(undisturbed, handmade.papers())
     authors, collabs = rows_of(undisturbed.load().authors), rows_of(undisturbed.load().collabs)
@@ -117,7 +125,10 @@ def test_namesakes_are_split_unless_coauthors_or_a_recent_topic_tie_them(spark):
         ("physicist", 2012, ["Cy", "Lee"], "phys.SK"),
         ("student", 2024, ["Lee", "Di"], "phys.SK"),
     ]
-    papers = [(n, f"{who} {n}", None, None, utc(year, 6, 1), names, [code]) for n, (who, year, names, code) in enumerate(careers)]
+    papers = [
+        (n, f"{who} {n}", None, None, utc(year, 6, 1), names, [code])
+        for n, (who, year, names, code) in enumerate(careers)
+    ]
     lees = split_namesakes(frame(spark, papers, schemas.PAPERS)).where("name = 'Lee'").collect()
     assert len({(row.paper_id.split()[0], row.person_id) for row in lees}) == 3
     assert {row.n_persons for row in lees} == {3}

@@ -74,7 +74,10 @@ def test_diameter_bounds_enclose_the_diameter(result, data):
 
 @about(structure.distance_index)
 def test_distance_index_gives_exact_distances(result, data):
-    labels = {vertex: {row[1]: row[2] for row in rows} for vertex, rows in grouped(rows_of(result), lambda row: row[0]).items()}
+    labels = {
+        vertex: {row[1]: row[2] for row in rows}
+        for vertex, rows in grouped(rows_of(result), lambda row: row[0]).items()
+    }
     assert labels.keys() == data.ids
     for source in random.Random(0).sample(sorted(labels), min(len(labels), 40)):
         own, truths = labels[source], hops(data.neighbours, source)
@@ -89,7 +92,12 @@ def test_category_author_estimates_are_within_five_percent(result, data):
     names = {}
     for paper in (paper for paper in data.papers if paper.published and present(paper.authors)):
         for category in present(paper.categories):
-            for group in [(category, paper.published.year), (category, None), (None, paper.published.year), (None, None)]:
+            for group in [
+                (category, paper.published.year),
+                (category, None),
+                (None, paper.published.year),
+                (None, None),
+            ]:
                 names.setdefault(group, set()).update(present(paper.authors))
     assert Counter(row[:2] for row in rows_of(result)) == Counter(set(names))
     for category, year, estimate in rows_of(result):
@@ -117,7 +125,9 @@ def test_distance_distribution_is_within_five_points(result, data):
     shells = sum(shell_sizes(data).values(), Counter())
     shares = [found for _, (found,) in sorted(by_id(result, range(1, 11)).items())]
     assert shares == sorted(shares) and 0 <= shares[0] and shares[-1] <= 1
-    assert shares == pytest.approx([ball_size(shells, depth) / (shells.total() or 1) for depth in range(1, 11)], abs=0.05)
+    assert shares == pytest.approx(
+        [ball_size(shells, depth) / (shells.total() or 1) for depth in range(1, 11)], abs=0.05
+    )
 
 
 @about(estimates.approx_betweenness)

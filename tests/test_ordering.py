@@ -18,7 +18,9 @@ GROUPS = {"hot": random.Random(1).sample(range(-(10**12), 10**12), 300), "pair":
 @pytest.fixture
 def rows(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
-    return frame(spark, [(group, key, key % 11) for group, keys in GROUPS.items() for key in keys], "g string, id long, n long")
+    return frame(
+        spark, [(group, key, key % 11) for group, keys in GROUPS.items() for key in keys], "g string, id long, n long"
+    )
 
 
 def largest_partition_share(rows) -> float:
@@ -76,6 +78,8 @@ def test_the_cap_is_exact_for_any_size(spark, requested, kept):
     assert_same_rows(capped, [(3 * number,) for number in range(kept)])
 
 
-@pytest.mark.parametrize("start, asked, size", [(0, -1, 10), (2, 4, 4), (1, 5_000, 2_000), (2_998, 10, 2), (10**9, 10, 0)])
+@pytest.mark.parametrize(
+    "start, asked, size", [(0, -1, 10), (2, 4, 4), (1, 5_000, 2_000), (2_998, 10, 2), (10**9, 10, 0)]
+)
 def test_pages_have_the_services_sizes(spark, start, asked, size):
     assert_same_rows(page(spark.range(3_000).toDF("seq"), start, asked), [(start + number,) for number in range(size)])

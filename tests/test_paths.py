@@ -73,4 +73,6 @@ def test_answers_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, m
     monkeypatch.setattr(two_sided, "TRACKED_SEARCHES", 0)
     monkeypatch.setattr(network, "FEW_MESSAGES", -1)
     monkeypatch.setattr(network, "MAX_PARTITION_ROWS", 8)
-    assert_all_pairs_are_right(spark, [*pairwise(range(6)), *((2, leaf) for leaf in range(4, 12)), (20, 21)], limits=[1, 4])
+    assert_all_pairs_are_right(
+        spark, [*pairwise(range(6)), *((2, leaf) for leaf in range(4, 12)), (20, 21)], limits=[1, 4]
+    )

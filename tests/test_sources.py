@@ -26,7 +26,9 @@ def test_page_files_are_numbered_by_their_path_or_their_header(spark, tmp_path):
     entries = store_entries_from_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     expected = [(7, 100, "a", ["Zoë"]), (7, 101, "b", []), (0, 5, "c", ["Bo", "Cy"])]
     assert_same_rows(entries.select("harvest_id", "seq", "paper_id", "authors"), expected)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out/rejected_pages")).select("page_id", "reason"), [(13, "malformed")])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out/rejected_pages")).select("page_id", "reason"), [(13, "malformed")]
+    )
 
 
 def test_instants_honour_offsets_and_reject_nonsense(spark):
@@ -42,7 +44,13 @@ def test_instants_honour_offsets_and_reject_nonsense(spark):
 
 
 def test_paper_ids_split_into_stem_and_version(spark):
-    cases = [("1.2v10", "1.2", 10), ("av1v02", "av1", 2), ("a", "a", 0), ("av", "av", 0), ("av1234567890", "av1234567890", 0)]
+    cases = [
+        ("1.2v10", "1.2", 10),
+        ("av1v02", "av1", 2),
+        ("a", "a", 0),
+        ("av", "av", 0),
+        ("av1234567890", "av1234567890", 0),
+    ]
     assert_same_rows(frame(spark, cases, "id string").select("id", stem("id"), version("id")), cases)
 
 
