@@ -1,4 +1,8 @@
-"""Research communities by the Louvain method, with all vertices moving at once."""
+"""Research communities by the Louvain method, with all vertices moving at once.
+
+A vertex's `volume` is the summed degree of the authors it stands for, and a community's `total` the summed volume
+of its vertices.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,50 +22,47 @@ def communities(network: Network, levels: int = 3, sweeps: int = 3) -> DataFrame
     modularity most; the communities then become the vertices of the next, much smaller level. Membership spreads
     only along links, so no community spans two components. The result is the same on every run.
     """
-    n_arcs = 2 * network.n_links
-    vertices = network.degrees.select("id", F.col("id").alias("community"), F.col("degree").alias("total"))
     links = network.links.select("u", "v", F.lit(1).alias("weight"))
-    membership = vertices.select("id", "community")
+    placed = network.degrees.select("id", "id", "degree").toDF("id", "community", "total")
+    membership = placed.drop("total")
     for level in range(levels):
-        with Network(_between_communities(links, vertices)) as coarse:
-            vertices = vertices.select("community", "total").distinct()
-            vertices = vertices.select(
-                F.col("community").alias("id"), F.col("total").alias("volume"), "community", "total"
-            )
+        with Network(_between_communities(links, placed)) as coarse:
+            links, placed = coarse.links, _each_alone(placed)
             for sweep in range(sweeps):
-                moved = materialize(_move(coarse, vertices, n_arcs, seed=level * sweeps + sweep))
-                vertices = with_group_totals(moved, "community", total=(F.sum, "volume"))
-            links = coarse.links
-        membership = membership.join(
-            moved.select(F.col("id").alias("community"), F.col("community").alias("next")), "community"
-        )
-        membership = membership.select("id", F.col("next").alias("community"))
-    sized = with_group_totals(
-        materialize(membership), "community", community_id=(F.min, "id"), community_size=(F.sum, F.lit(1))
-    )
-    return sized.drop("community")
+                moved = materialize(_best_moves(coarse, placed, 2 * network.n_links, seed=level * sweeps + sweep))
+                placed = with_group_totals(moved, "community", total=(F.sum, "volume"))
+        merges = moved.select("id", "community").toDF("part", "community")
+        membership = membership.toDF("id", "part").join(merges, "part").drop("part")
+    totals = {"community_id": (F.min, "id"), "community_size": (F.sum, F.lit(1))}
+    return with_group_totals(materialize(membership), "community", **totals).drop("community")
 
 
-def _between_communities(links: DataFrame, vertices: DataFrame) -> DataFrame:
+def _between_communities(links: DataFrame, placed: DataFrame) -> DataFrame:
     """The summed links between communities. `both_volumes` lets a message work out its receiver's volume."""
-    placed = vertices.select("id", "community", "total")
+    homes = placed.select("id", "community", "total")
     return (
-        links.join(placed.toDF("u", "a", "total_a"), "u")
-        .join(placed.toDF("v", "b", "total_b"), "v")
+        links.join(homes.toDF("u", "a", "total_a"), "u")
+        .join(homes.toDF("v", "b", "total_b"), "v")
         .where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
         .agg(F.sum("weight").alias("weight"), F.max(F.col("total_a") + F.col("total_b")).alias("both_volumes"))
     )
 
 
-def _move(network: Network, vertices: DataFrame, n_arcs: int, seed: int) -> DataFrame:
-    """One sweep. `volume` is a vertex's summed degree and `total` that of its community."""
+def _each_alone(placed: DataFrame) -> DataFrame:
+    """Every community as one vertex, in a community of its own."""
+    merged = placed.select("community", "total").distinct()
+    return merged.withColumns({"id": F.col("community"), "volume": F.col("total")})
+
+
+def _best_moves(network: Network, placed: DataFrame, n_arcs: int, seed: int) -> DataFrame:
+    """`id`, `volume` and `community` after one sweep."""
     offers = (
-        network.send(vertices)
+        network.send(placed)
         .where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT)
-        .select("id", (F.col("both_volumes") - F.col("volume")).alias("volume"), "community", "total", "weight")
+        .withColumn("volume", F.col("both_volumes") - F.col("volume"))
     )
-    staying = vertices.withColumns({"total": F.col("total") - F.col("volume"), "weight": F.lit(0)})
+    staying = placed.withColumns({"total": F.col("total") - F.col("volume"), "weight": F.lit(0)})
     gain = F.sum("weight") - F.col("volume") * (F.min("total") / n_arcs)
     return (
         union_all([offers, staying])

@@ -17,6 +17,9 @@ from collabgraph.operators.ordering import top_per, with_position
 from collabgraph.operators.partitioning import spread
 from collabgraph.scratch import materialize
 
+# Fractions are summed as whole numbers of this many parts, so that the order of the terms cannot break a tie.
+_WHOLE_SHARE = 2**32
+
 
 def suggest_coauthors(
     circles: Circles, n: int = 5, tie: Column | None = None, appeal: DataFrame | None = None
@@ -59,7 +62,7 @@ def _introduced(circles: Circles) -> list[DataFrame]:
     """`introduced`, in parts that are partitioned differently."""
     offers = circles.lists.where(F.size("circle") > 1).select(F.explode("circle"), "circle").toDF("id", "offered")
     # An ordinary vertex has its candidates counted inside its partition. A hub has too many, so they are shuffled.
-    local = spread(circles.of_ordinary(offers, "id"), "id").join(circles.lists, "id")
+    local = spread(circles.of_ordinary(offers, "id"), "id").join(circles.lists.hint("shuffle_hash"), "id")
     of_ordinary = _tally(local, F.array_except("offered", "circle"))
     if not circles.max_hubs:
         return [of_ordinary]
@@ -74,11 +77,12 @@ def _introduced(circles: Circles) -> list[DataFrame]:
 
 
 def _tally(offers: DataFrame, candidates: Column) -> DataFrame:
+    share = F.floor(_WHOLE_SHARE / F.size("offered"))
     return (
-        offers.select("id", (1 / F.size("offered")).alias("share"), F.explode(candidates).alias("candidate"))
+        offers.select("id", share.alias("share"), F.explode(candidates).alias("candidate"))
         .where(F.col("id") != F.col("candidate"))
         .groupBy("id", "candidate")
-        .agg(F.count("*").alias("shared"), F.sum("share").alias("closeness"))
+        .agg(F.count("*").alias("shared"), (F.sum("share") / _WHOLE_SHARE).alias("closeness"))
     )
 
 

@@ -48,4 +48,6 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, risin
         floors = [0.0 if name in rising else -math.inf for name in features]
         regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), floors))
     model = regression.fit(rows.withColumn("features", array_to_vector("values")))
-    return LogisticModel(model.intercept, dict(zip(features, map(float, model.coefficients))))
+    # The last digits depend on the order in which tasks finish.
+    intercept, *weights = (float(f"{value:.6f}") for value in (model.intercept, *model.coefficients))
+    return LogisticModel(intercept, dict(zip(features, weights)))

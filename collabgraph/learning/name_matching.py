@@ -19,21 +19,15 @@ def match_names(graph: Graph, labels: DataFrame) -> Outcome:
     verdicts. Every feature is symmetric, so the order of the two names does not matter.
     """
     features = _spelling_features() | _coauthor_features()
-    described = _with_coauthorship(graph, labels).withColumns(
-        {f"words_{end}": folded_words(f"name_{end}") for end in (1, 2)}
-    )
     rows = materialize(
-        described.select(
-            "label_id",
-            "same_person",
-            "held_out",
-            *(F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items()),
-        )
+        _with_coauthorship(graph, labels)
+        .withColumns({f"words_{end}": folded_words(f"name_{end}") for end in (1, 2)})
+        .withColumns({name: F.zeroifnull(value.cast("double")) for name, value in features.items()})
+        .select("label_id", "same_person", "held_out", *features)
     )
     training = rows.where(~F.col("held_out") & F.col("same_person").isNotNull())
-    judged = rows.where("held_out").withColumn(
-        "probability", fit_logistic(training, list(features), "same_person").probability()
-    )
+    model = fit_logistic(training, list(features), "same_person")
+    judged = rows.where("held_out").withColumn("probability", model.probability())
     judged = judged.withColumn("predicted", F.col("probability") >= 0.5)
     return Outcome(
         judged.select("label_id", "probability", "predicted"),

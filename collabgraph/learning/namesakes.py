@@ -1,25 +1,66 @@
-"""Telling apart the people who share one name, so that namesakes stop creating false short paths."""
+"""Telling apart the people who share one name, so that namesakes stop creating false short paths.
 
-from pyspark.sql import DataFrame, Window
+A signature is one name on one paper. Signatures of a name that share a clue are taken to be by one person, and
+persons are the connected groups of that evidence. Each signature is tied to the first one with the same clue, so a
+name's papers are never compared in pairs.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collabgraph.analytics.components import component_labels
 from collabgraph.functions.dates import utc_year
+from collabgraph.graph import Graph
+from collabgraph.operators.build import mentions
 from collabgraph.operators.catalogue import non_null
-from collabgraph.operators.frames import union_all, with_group_totals
+from collabgraph.operators.frames import with_group_totals
+from collabgraph.operators.network import both_ways, distinct_links
 from collabgraph.operators.ordering import with_position
 from collabgraph.operators.pairing import pairs_in_list
 from collabgraph.scratch import materialize, materialize_with
 
+# Sharing a co-author who is on very many papers, such as a consortium, says nothing. "Very many" is more than the
+# square root of the number of signatures, and never fewer than this.
+_MIN_UBIQUITOUS_PAPERS = 100
+
 
 def split_namesakes(papers: DataFrame, max_gap_years: int = 5) -> DataFrame:
     """One row per paper and name in it: `paper_id`, `name`, a `person_id`, and the name's `n_persons`.
 
-    Two papers under one name are taken to be by one person if they have another author in common, or if they have
-    a category in common in which that name never fell silent for over `max_gap_years` between them. Persons are
-    the connected groups of that evidence. Each paper is tied to one representative of each piece of evidence, so a
-    name's papers are never compared in pairs.
+    The clues are a co-author, and a category in which the name never fell silent for over `max_gap_years`.
     """
+    signatures, stats = materialize_with(_signatures(papers))
+    recurring = signatures.where(F.col("n_papers") > 1)
+    ubiquitous = max(_MIN_UBIQUITOUS_PAPERS, math.isqrt(stats.n_rows))
+    clues = materialize(_coauthor_clues(recurring, ubiquitous).union(_topic_clues(recurring, max_gap_years)))
+    ties = with_group_totals(clues, "clue", src=(F.min, "id")).withColumnRenamed("id", "dest")
+    labels = component_labels(materialize(distinct_links(ties)))
+
+    grouped = signatures.select("id", "paper_id", "name").join(labels, "id", "left")
+    grouped = materialize(grouped.withColumn("label", F.coalesce("label", "id")))
+    persons = materialize(with_group_totals(grouped, "label", person_id=(F.min, "id")))
+    is_first = (F.col("id") == F.col("person_id")).cast("long")
+    return with_group_totals(persons, "name", n_persons=(F.sum, is_first)).drop("id", "label")
+
+
+def person_graph(papers: DataFrame, persons: DataFrame) -> Graph:
+    """The graph of `papers` with a vertex per person of `split_namesakes`. Names repeat in it, so search it by id."""
+    bylines = (
+        mentions(papers, "paper_id")
+        .join(persons, ["paper_id", "name"])
+        .groupBy("paper_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "person_id")))["person_id"].alias("byline"))
+        .join(papers.select("paper_id", "title"), "paper_id")
+    )
+    edges = pairs_in_list(bylines, "byline").withColumnsRenamed({"item_1": "src", "item_2": "dest"})
+    authors = persons.select(F.col("person_id").alias("id"), "name").distinct()
+    return Graph(authors, edges.select("src", "dest", "paper_id", "title"))
+
+
+def _signatures(papers: DataFrame) -> DataFrame:
+    """Each signature with an `id` in catalogue order, and its name's `name_id` and `n_papers`."""
     signatures = papers.select(
         "seq",
         "paper_id",
@@ -28,48 +69,25 @@ def split_namesakes(papers: DataFrame, max_gap_years: int = 5) -> DataFrame:
         F.posexplode(F.array_distinct("authors")).alias("place", "name"),
     )
     numbered = materialize(with_position(signatures, "id", ["seq", "place"]))
-    signatures = with_group_totals(numbered, "name", name_id=(F.min, "id"), n_signatures=(F.sum, F.lit(1)))
-    signatures, stats = materialize_with(signatures)
-    recurring = signatures.where(F.col("n_signatures") > 1)
-    clues = materialize(union_all([_coauthor_clues(recurring, stats.n_rows), _topic_clues(recurring, max_gap_years)]))
-    ties = with_group_totals(clues, "clue", first=(F.min, "id")).where(F.col("id") != F.col("first"))
-    labels = component_labels(materialize(ties.select(F.col("first").alias("u"), F.col("id").alias("v")).distinct()))
-
-    labelled = materialize(
-        signatures.join(labels, "id", "left").select("id", "paper_id", "name", F.coalesce("label", "id").alias("label"))
-    )
-    persons = materialize(with_group_totals(labelled, "label", person_id=(F.min, "id")))
-    founds_person = (F.col("id") == F.col("person_id")).cast("long")
-    return with_group_totals(persons, "name", n_persons=(F.sum, founds_person)).select(
-        "paper_id", "name", "person_id", "n_persons"
-    )
-
+    return with_group_totals(numbered, "name", name_id=(F.min, "id"), n_papers=(F.sum, F.lit(1)))
 
-def _clue(kind: str, *parts: str):
-    return F.concat_ws(" ", F.lit(kind), *parts).alias("clue")
 
-
-def _coauthor_clues(signatures: DataFrame, n_signatures: int) -> DataFrame:
-    """A clue for each co-author, except those on so many papers, like a consortium, that sharing them says nothing."""
-    telling = F.col("n_signatures") <= max(100, n_signatures**0.5)
-    teams = signatures.groupBy("paper_id").agg(
-        F.collect_list(F.struct("id", "name_id", telling.alias("telling"))).alias("team")
-    )
-    one, other = F.col("item_1"), F.col("item_2")
-    views = F.array(
-        *(F.struct(own.alias("own"), partner.alias("partner")) for own, partner in ((one, other), (other, one)))
-    )
-    met = pairs_in_list(teams.select("team"), "team").select(F.inline(views)).where("partner.telling")
-    return met.select("own.id", _clue("with", "own.name_id", "partner.name_id"))
+def _coauthor_clues(signatures: DataFrame, ubiquitous: int) -> DataFrame:
+    member = F.struct("id", "name_id", (F.col("n_papers") <= ubiquitous).alias("telling"))
+    teams = signatures.groupBy("paper_id").agg(F.collect_list(member).alias("team"))
+    met = both_ways(pairs_in_list(teams, "team").select("item_1", "item_2").toDF("u", "v"))
+    return met.where("v.telling").select("u.id", _clue("with", "u.name_id", "v.name_id"))
 
 
 def _topic_clues(signatures: DataFrame, max_gap_years: int) -> DataFrame:
     """A clue for each category and spell of activity in it. The window sees one row per year."""
     key = ["name_id", "topic", "year"]
-    topics = signatures.where(F.col("year").isNotNull()).select(
-        "id", "name_id", "year", F.explode("topics").alias("topic")
-    )
+    topics = signatures.where(F.col("year").isNotNull()).withColumn("topic", F.explode("topics"))
     years = Window.partitionBy("name_id", "topic").orderBy("year")
-    breaks = topics.select(*key).distinct().withColumn("gap", F.col("year") - F.lag("year").over(years))
-    spells = breaks.select(*key, F.count_if(F.col("gap") > max_gap_years).over(years).alias("spell"))
+    gaps = topics.select(*key).distinct().withColumn("gap", F.col("year") - F.lag("year").over(years))
+    spells = gaps.select(*key, F.count_if(F.col("gap") > max_gap_years).over(years).alias("spell"))
     return topics.join(spells, key).select("id", _clue("in", "name_id", "spell", "topic"))
+
+
+def _clue(kind: str, *parts: str) -> Column:
+    return F.concat_ws(" ", F.lit(kind), *parts).alias("clue")

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collabgraph.operators.frames import computed_once
 from collabgraph.operators.network import Network
 from collabgraph.operators.partitioning import spread
 from collabgraph.scratch import broadcast_if_small, materialize
@@ -46,17 +47,15 @@ class Circles:
 
     def side_by_side(self, pairs: DataFrame) -> DataFrame:
         """The `pairs` (`id_1`, `id_2`) of two ordinary vertices, with `circle_1` and `circle_2`."""
-        ordinary = spread(self.of_ordinary(self.of_ordinary(pairs, "id_1"), "id_2"))
-        return ordinary.join(self.lists.toDF("id_1", "circle_1"), "id_1").join(
-            self.lists.toDF("id_2", "circle_2"), "id_2"
-        )
+        for end in (1, 2):
+            pairs = self.of_ordinary(pairs, f"id_{end}")
+        first, second = (self.lists.toDF(f"id_{end}", f"circle_{end}") for end in (1, 2))
+        return spread(pairs).join(first, "id_1").join(second, "id_2")
 
     def shared_neighbours(self, pairs: DataFrame) -> DataFrame:
         """Those of the distinct `pairs` (`id_1`, `id_2`) that have neighbours in common, and how many: `shared`."""
-        counted = self.side_by_side(pairs).select(
-            *pairs.columns, F.size(F.array_intersect("circle_1", "circle_2")).alias("shared")
-        )
-        counted = counted.where(F.col("shared") > 0)
+        overlap = computed_once(F.size(F.array_intersect("circle_1", "circle_2")))
+        counted = self.side_by_side(pairs).select(*pairs.columns, overlap.alias("shared")).where(F.col("shared") > 0)
         return counted.unionByName(self._shared_with_hubs(pairs)) if self.max_hubs else counted
 
     def _shared_with_hubs(self, pairs: DataFrame) -> DataFrame:

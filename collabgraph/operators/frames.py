@@ -17,6 +17,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return union_all(tables[:middle]).unionByName(union_all(tables[middle:]), allowMissingColumns=True)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly `value` for `withColumn`. Behind a generator, it is not copied into each filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def with_group_totals(rows: DataFrame, group: str, **totals: tuple[Callable, Column | str]) -> DataFrame:
     """Give each row aggregates over its whole `group`, such as `size=(F.sum, F.lit(1))`.
 

@@ -85,10 +85,6 @@ class Network:
         """`id` and `degree` of every vertex with a link."""
         return self._stored_degrees[0]
 
-    @property
-    def n_vertices(self) -> int:
-        return self._stored_degrees[1].n_rows
-
     @property
     def max_degree(self) -> int:
         return self._stored_degrees[1].max_degree or 0

@@ -29,15 +29,15 @@ def first_per(rows: DataFrame, group: Sequence[str], *order: Column | str) -> Da
 
 def with_position(rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add column `name`, which numbers the rows 0, 1, 2... by `order`, anew for each non-null group `within`."""
+    # Within a partition these ids are consecutive, so one shift per slice turns them into positions.
     ordered = _sliced(rows, order, within).withColumn("_row", F.monotonically_increasing_id())
     ordered, stats = materialize_with(ordered, last_slice=F.max("_slice"))
     slices = ordered.groupBy(*within, "_slice").agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
     last_position = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice")) - 1
     shifts = slices.select(*within, "_slice", (last_position - F.col("_last_row")).alias("_shift"))
     shifts = broadcast_if_small(shifts, stats.n_rows if within else (stats.last_slice or 0) + 1)
-    return ordered.join(shifts, [*within, "_slice"]).select(
-        *rows.columns, (F.col("_row") + F.col("_shift")).alias(name)
-    )
+    position = F.col("_row") + F.col("_shift")
+    return ordered.join(shifts, [*within, "_slice"]).select(*rows.columns, position.alias(name))
 
 
 def with_preceding(

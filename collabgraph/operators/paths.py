@@ -79,7 +79,7 @@ def path_evidence(graph: Graph, answers: DataFrame) -> DataFrame:
 
     `author_1` and `author_2` are in byline order, whichever way the path runs.
     """
-    kept = [name for name in answers.columns if name != "path"]
+    kept = answers.drop("path").columns
     hops = answers.select("*", F.posexplode(F.slice("path", 2, F.size("path"))).alias("_before", "_next")).select(
         F.struct(*kept, (F.col("_before") + 1).alias("hop")).alias("_answer"),
         F.get("path", "_before").alias("source_id"),
@@ -97,9 +97,8 @@ def with_depth(requests: DataFrame, default: int) -> DataFrame:
 
 def name_searches(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
     """Requests by name with the columns of `SEARCH_KEY`; `source` or `target` is null for an unknown author."""
-    resolved = resolve_names(
-        graph.authors, with_depth(requests, depth_max), source_name="source_id", target_name="target_id"
-    )
+    limited = with_depth(requests, depth_max)
+    resolved = resolve_names(graph.authors, limited, source_name="source_id", target_name="target_id")
     return resolved.withColumns({"source": F.col("source_id"), "target": F.col("target_id")})
 
 
@@ -116,11 +115,13 @@ def _one_pair(graph: Graph, source: str | int, target: str | int, depth_max: int
     by_name = isinstance(source, str)
     if by_name != isinstance(target, str):
         raise TypeError("Give two names or two ids.")
-    ends = "source_name string, target_name string" if by_name else "source_id long, target_id long"
-    request = graph.authors.sparkSession.range(1).select(
-        F.struct(F.lit(source), F.lit(target), F.lit(depth_max)).cast(f"struct<{ends}, depth_max int>").alias("pair")
+    kind, sql_type, resolve = ("name", "string", name_searches) if by_name else ("id", "long", id_searches)
+    request = graph.authors.sparkSession.range(1, numPartitions=1).select(
+        F.lit(source).cast(sql_type).alias(f"source_{kind}"),
+        F.lit(target).cast(sql_type).alias(f"target_{kind}"),
+        F.lit(depth_max).cast("int").alias("depth_max"),
     )
-    search = (name_searches if by_name else id_searches)(graph, request.select("pair.*"))
+    search = resolve(graph, request)
     resolved = search.first()
     unknown = [asked for asked, found in ((source, resolved.source), (target, resolved.target)) if found is None]
     if unknown:
@@ -135,9 +136,8 @@ def _found(graph: Graph, searches: DataFrame) -> DataFrame:
 
 
 def _answer(graph: Graph, searches: DataFrame, with_path: bool) -> DataFrame:
-    search = TwoSidedSearch(
-        graph.network, searches.select(*SEARCH_KEY), SMALLEST_PATH if with_path else NO_TRAIL, to_limit=True
-    )
+    trail = SMALLEST_PATH if with_path else NO_TRAIL
+    search = TwoSidedSearch(graph.network, searches.select(*SEARCH_KEY), trail, to_limit=True)
     found = search.paths() if with_path else search.distances()
     status = (
         F.when(F.col("source").isNull() | F.col("target").isNull(), UNKNOWN_AUTHOR)
@@ -148,7 +148,7 @@ def _answer(graph: Graph, searches: DataFrame, with_path: bool) -> DataFrame:
     return (
         searches.join(found, SEARCH_KEY, "left")
         .join(search.deep_sources().withColumn("_deep", F.lit(True)), ["source", "depth_max"], "left")
-        .select(*searches.columns, status.alias("status"), *found.columns[len(SEARCH_KEY) :])
+        .select(*searches.columns, status.alias("status"), *found.drop(*SEARCH_KEY).columns)
         .drop("source", "target")
     )
 

@@ -5,6 +5,8 @@ therefore needs only the last two levels to tell what is new, however much has b
 same aggregation that merges the arrivals, which makes a step one join and one shuffle.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,20 @@ from collabgraph.scratch import checkpoint_with, materialize
 WORD_BITS = 64
 
 
+class _Rule(NamedTuple):
+    """How a level follows from the last.
+
+    The arrivals are grouped by `key` together with the last two levels, whose rows hold only their `mark`, in a
+    column `seen`. The aggregates `reached` make a row of each group, which is kept if it `is_new`.
+    """
+
+    key: list[str]
+    mark: Column
+    reached: dict[str, Column]
+    is_new: Column
+    repeats_ok: bool = True
+
+
 def breadth_first(network: Network, seeds: DataFrame, max_depth: int | None = None, paths: bool = False) -> DataFrame:
     """Every vertex within `max_depth` links of the `id`s in `seeds`, with its `distance` and `parent_id`.
 
@@ -30,10 +46,8 @@ def breadth_first(network: Network, seeds: DataFrame, max_depth: int | None = No
     if paths:
         start["path"] = F.array("id")
         reached |= {"parent_id": F.element_at(F.min("path"), -1), "path": F.array_append(F.min("path"), F.col("id"))}
-    is_new = F.col("distance").isNotNull()
-    return _levels(
-        network, seeds.select(*key).distinct().withColumns(start), key, F.lit(True), reached, is_new, max_depth
-    )
+    rule = _Rule(key, F.lit(True), reached, is_new=F.col("distance").isNotNull(), repeats_ok=not paths)
+    return _levels(network, seeds.select(*key).distinct().withColumns(start), rule, max_depth)
 
 
 def flood(network: Network, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -49,7 +63,7 @@ def flood(network: Network, seeds: DataFrame, max_depth: int | None = None) -> D
     start = start.select(*key, F.lit(0).alias("distance"), bit.alias("bits"))
     unseen = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("seen"))))
     reached = {"distance": F.min("distance") + 1, "bits": unseen}
-    return _levels(network, start, key, F.col("bits"), reached, F.col("bits") != 0, max_depth)
+    return _levels(network, start, _Rule(key, F.col("bits"), reached, is_new=F.col("bits") != 0), max_depth)
 
 
 def distances_via(flooded: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -95,29 +109,20 @@ def reach_profiles(graph: Graph, sources: DataFrame) -> DataFrame:
         .agg(F.sum("n_ids").alias("n_at"))
     )
     within = F.sum("n_at").over(Window.partitionBy("slot").orderBy("distance"))
-    return counts.join(seeds, "slot").select(
-        F.col("id").alias("source_id"), "distance", "n_at", within.alias("n_within")
-    )
+    sources = seeds.withColumnRenamed("id", "source_id")
+    return sources.join(counts.withColumn("n_within", within), "slot").drop("slot")
 
 
-def _levels(
-    network: Network,
-    start: DataFrame,
-    key: list[str],
-    mark: Column,
-    reached: dict[str, Column],
-    is_new: Column,
-    max_depth: int | None,
-) -> DataFrame:
-    """All levels from `start` on. A step groups the arrivals by `key` together with the last two levels, whose rows
-    hold only `mark` in a column `seen`, computes the aggregates `reached` and keeps the rows where `is_new` holds.
-    """
-    aggregates, marked = [value.alias(name) for name, value in reached.items()], [*key, mark.alias("seen")]
+def _levels(network: Network, start: DataFrame, rule: _Rule, max_depth: int | None) -> DataFrame:
+    """All levels from `start` on, as one stored table."""
+    aggregates = [value.alias(name) for name, value in rule.reached.items()]
+    marked = [*rule.key, rule.mark.alias("seen")]
     level, stats = checkpoint_with(start)
     levels, seen = [level], [level.select(*marked)]
     while stats.n_rows and (max_depth is None or len(levels) <= max_depth):
-        arrivals = network.send(level, stats.n_rows, repeats_ok="path" not in reached)
-        level, stats = checkpoint_with(union_all([arrivals, *seen]).groupBy(*key).agg(*aggregates).where(is_new))
+        arrivals = network.send(level, stats.n_rows, rule.repeats_ok)
+        merged = union_all([arrivals, *seen]).groupBy(*rule.key).agg(*aggregates)
+        level, stats = checkpoint_with(merged.where(rule.is_new))
         levels.append(level)
         seen = [seen[-1], level.select(*marked)]
     return materialize(union_all(levels).hint("rebalance"))

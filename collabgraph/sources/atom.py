@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from collabgraph.functions.dates import iso_instant
 from collabgraph.functions.paper_ids import paper_id_of
+from collabgraph.operators.frames import computed_once
 from collabgraph.operators.partitioning import use_all_cores
 
 NO_BODY = "no_body"
@@ -77,8 +78,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     content = F.when(F.col("reason").isNull(), feed)
     return (
         use_all_cores(pages)
-        .withColumn("feed", _computed_once(F.from_xml(marked, _FEED_SCHEMA)))
-        .withColumn("reason", _computed_once(reason))
+        .withColumn("feed", computed_once(F.from_xml(marked, _FEED_SCHEMA)))
+        .withColumn("reason", computed_once(reason))
         .select(
             *pages.columns,
             "reason",
@@ -112,11 +113,6 @@ def page_entries(parsed: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """Behind a generator, an expression is not copied into each filter that uses it."""
-    return F.explode(F.array(value))
-
-
 def _text(value: Column) -> Column:
     return F.when(value != "", value)
 

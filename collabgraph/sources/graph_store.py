@@ -39,7 +39,7 @@ def read_graph(spark: SparkSession, authors: str, collabs: str, paper_id_column:
 
 
 def load_harvest_graph(spark: SparkSession, root: str, harvest_id: int) -> Graph:
-    """One harvest's graph out of tables that hold many. They are sorted by harvest, so little else is read."""
+    """One harvest's graph out of tables that hold many. Each file is sorted by harvest, so most of it is skipped."""
 
     def part(name: str, schema: StructType) -> DataFrame:
         table = read_table(spark, f"{root}/{name}", StructType([*schema]).add("harvest_id", schemas.LONG))

@@ -9,7 +9,7 @@ from collabgraph.operators.lookup import name_index, with_name
 from collabgraph.operators.network import both_ways, distinct_links
 from collabgraph.operators.paths import distances_by_name
 from collabgraph.schemas import INT, LONG, STRING, table
-from collabgraph.scratch import materialize_with
+from collabgraph.scratch import materialize, materialize_with
 from collabgraph.streaming.job import StreamJob
 
 
@@ -34,45 +34,42 @@ class DistanceAnswers(StreamJob):
 
 
 class CollaborationNumbers(StreamJob):
-    """From a stream of edges: everyone within `radius` links of the author named `root_name`, and how far.
+    """From a stream of edges: everyone within `radius` links of the author with that `name`, and how far.
 
     Distances only fall. A batch offers shorter ways over its new links, then follows each improvement outwards
     over all links received so far, and stores only the distances that changed.
     """
 
-    def __init__(self, authors: DataFrame, root_name: str, root: str, radius: int = 3):
+    def __init__(self, authors: DataFrame, name: str, root: str, radius: int = 3):
         super().__init__(authors.sparkSession, root)
         self.authors, self.radius = authors, radius
-        self.origin = name_index(authors.where(F.col("name") == root_name)).select("id", F.lit(0).alias("distance"))
+        followed = name_index(authors.where(F.col("name") == name))
+        self.origin = materialize(followed.select("id", F.lit(0).alias("distance")))
         self.links = self.table("links", table(u=LONG, v=LONG))
         self.distances = self.table("distances", table(id=LONG, distance=INT), key=("id",))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         links = self.links.add(distinct_links(rows), batch)
-        known = self.distances.read() if batch else self.origin
-        changed = [] if batch else [self.origin]
-        frontier = known
+        known = frontier = self._known()
+        changes = []
         for _ in range(self.radius):
-            frontier, stats = materialize_with(
-                self._improved(frontier, links, union_all([known, *changed])), nearest=F.min("distance")
-            )
-            changed.append(frontier)
-            if not stats.n_rows or stats.nearest == self.radius:
+            improved = self._improved(frontier, links, union_all([known, *changes]))
+            frontier, stats = materialize_with(improved, growing=F.count_if(F.col("distance") < self.radius))
+            changes.append(frontier)
+            if not stats.growing:
                 break
             links = self.links.read()
-        self.distances.add(
-            union_all([*changed, self.origin]).groupBy("id").agg(F.min("distance").alias("distance")), batch
-        )
+        self.distances.add(union_all(changes).groupBy("id").agg(F.min("distance").alias("distance")), batch)
 
     def result(self) -> DataFrame:
-        distances = self.distances.read() if self.distances.next_batch() else self.origin
-        return with_name(distances, self.authors, "id", "name").select("id", "name", "distance")
+        return with_name(self._known(), self.authors, "id", "name").select("id", "name", "distance")
+
+    def _known(self) -> DataFrame:
+        return self.distances.read().union(self.origin)
 
     def _improved(self, frontier: DataFrame, links: DataFrame, known: DataFrame) -> DataFrame:
         inner = frontier.where(F.col("distance") < self.radius).withColumnRenamed("id", "u")
-        offers = both_ways(links).join(inner, "u").select(
-            F.col("v").alias("id"), (F.col("distance") + 1).alias("distance")
-        )
+        offers = both_ways(links).join(inner, "u").select("v", F.col("distance") + 1).toDF("id", "distance")
         return (
             union_all([offers, known.withColumnRenamed("distance", "known")])
             .groupBy("id")

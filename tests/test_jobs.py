@@ -5,10 +5,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from collabgraph import in_category, load_graph, schemas, title_has, unique_papers
+from collabgraph import distance, in_category, load_graph, schemas, title_has, unique_papers
 from collabgraph.cli import main
 from collabgraph.jobs import builds, intake, updates
-from collabgraph.learning.namesakes import split_namesakes
+from collabgraph.learning.namesakes import person_graph, split_namesakes
 from collabgraph.sources.graph_store import GraphStore, load_harvest_graph
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_of, stop_at
@@ -129,9 +129,13 @@ def test_namesakes_are_split_unless_coauthors_or_a_recent_topic_tie_them(spark):
         (n, f"{who} {n}", None, None, utc(year, 6, 1), names, [code])
         for n, (who, year, names, code) in enumerate(careers)
     ]
-    lees = split_namesakes(frame(spark, papers, schemas.PAPERS)).where("name = 'Lee'").collect()
+    papers = frame(spark, papers, schemas.PAPERS)
+    persons = split_namesakes(papers)
+    lees = persons.where("name = 'Lee'").collect()
     assert len({(row.paper_id.split()[0], row.person_id) for row in lees}) == 3
     assert {row.n_persons for row in lees} == {3}
+    graph = person_graph(papers, persons)
+    assert [distance(graph, "Bo", other).first().status for other in ("Cy", "Ann")] == ["found", "unreachable"]
 
 
 def test_the_command_line_builds_and_answers(handmade, root, capsys, settings):
