@@ -4,6 +4,8 @@ Samples are drawn by hash, so they are the same on every run. Their error depend
 on that of the graph, and a component no larger than its sample is computed exactly.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,12 @@ def distance_distribution(network: Network, max_depth: int = 10, n_sources: int
     sources, stats = materialize_with(
         sources.withColumn("stands_for", stands_for), n_pairs=F.sum(stands_for * (size - 1))
     )
-    reached = flood(network, sources.select("stands_for", "id", (F.col("place") - 1).alias("slot")), max_depth)
-    pairs = F.bit_count("bits") * F.col("stands_for")
-    found = [F.sum(F.when(F.col("distance").between(1, depth), pairs)) for depth in range(1, max_depth + 1)]
+    seeds = sources.select("stands_for", "id", (F.col("place") - 1).alias("slot"))
+    reached = flood(network, seeds, max_depth, words_per_row=min(math.ceil(n_sources / WORD_BITS), 8))
+    shells = reached.groupBy("distance").agg(F.sum(F.bit_count("bits") * F.col("stands_for")).alias("pairs"))
+    found = [F.sum(F.when(F.col("distance").between(1, depth), F.rint("pairs"))) for depth in range(1, max_depth + 1)]
     share = F.least(F.zeroifnull("found") / (stats.n_pairs or 1), F.lit(1.0))
-    by_depth = reached.agg(F.array(*found).alias("found")).select(F.posexplode("found").alias("index", "found"))
+    by_depth = shells.agg(F.array(*found).alias("found")).select(F.posexplode("found").alias("index", "found"))
     return by_depth.select((F.col("index") + 1).alias("depth_max"), share.alias("share_found"))
 
 
@@ -83,7 +86,7 @@ def approx_pair_distances(graph: Graph, pairs: DataFrame, n_landmarks: int = WOR
     chains = [
         joined.join(network.arcs.toDF(*pair), pair, "left_semi").withColumn("distance", F.lit(1)),
         Circles(network).shared_neighbours(joined).withColumn("distance", F.lit(2)),
-        distances_via(flood(network, landmarks.select("id", (F.col("place") - 1).alias("slot"))), joined),
+        distances_via(network, landmarks.select("id", (F.col("place") - 1).alias("slot")), joined),
     ]
     shortest = union_all(chains).groupBy(*pair).agg(F.min("distance").alias("distance"))
     estimate = F.when(F.col("id_1") == F.col("id_2"), 0).otherwise(F.col("distance"))

@@ -10,7 +10,7 @@ from collabgraph.operators.frames import union_all
 from collabgraph.operators.lookup import name_index
 from collabgraph.operators.ordering import with_position
 from collabgraph.operators.pairing import pairs_in_list
-from collabgraph.operators.traversal import distances_via, flood
+from collabgraph.operators.traversal import distances_via
 from collabgraph.scratch import materialize
 
 
@@ -59,5 +59,5 @@ def short_distances(circles: Circles, pairs: DataFrame) -> DataFrame:
     found = [compared.where(F.col("distance").isNotNull()), three_apart.withColumn("distance", F.lit(3))]
     if circles.max_hubs:
         hubs = with_position(circles.hubs.select("id"), "slot", ["id"])
-        found.append(distances_via(flood(circles.network, hubs, max_depth=3), pairs).where(F.col("distance") <= 3))
+        found.append(distances_via(circles.network, hubs, pairs, max_depth=3).where(F.col("distance") <= 3))
     return union_all(found).groupBy("id_1", "id_2").agg(F.min("distance").alias("distance"))

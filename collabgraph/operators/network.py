@@ -144,13 +144,14 @@ class Network:
     @cached_property
     def _n_partitions(self) -> int:
         n_arcs, cores = 2 * self.n_links, self._source.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores, n_arcs // MIN_PARTITION_ROWS), math.ceil(n_arcs / MAX_PARTITION_ROWS))
+        # Spark would not join on a single partition as it lies, but shuffle it again.
+        return max(2, min(cores, n_arcs // MIN_PARTITION_ROWS), math.ceil(n_arcs / MAX_PARTITION_ROWS))
 
     @cached_property
     def _hot_vertices(self) -> tuple[list[int], int]:
         """The vertices with over a quarter of a partition's rows, of which there are at most four per partition."""
         shard_rows = math.ceil(2 * self.n_links / (4 * self._n_partitions))
-        if self._n_partitions == 1 or self.max_degree <= shard_rows:
+        if self.max_degree <= shard_rows:
             return [], 1
         hot = self.degrees.where(F.col("degree") > shard_rows).collect()
         return [vertex.id for vertex in hot], math.ceil(self.max_degree / shard_rows)

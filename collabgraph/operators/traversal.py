@@ -5,6 +5,8 @@ therefore needs only the last two levels to tell what is new, however much has b
 same aggregation that merges the arrivals, which makes a step one join and one shuffle.
 """
 
+import operator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,12 +24,12 @@ WORD_BITS = 64
 class _Rule(NamedTuple):
     """How a level follows from the last.
 
-    The arrivals are grouped by `key` together with the last two levels, whose rows hold only their `mark`, in a
-    column `seen`. The aggregates `reached` make a row of each group, which is kept if it `is_new`.
+    The arrivals are grouped by `key` together with the last two levels, whose rows hold only the columns `marks`.
+    The aggregates `reached` make a row of each group, which is kept if it `is_new`.
     """
 
     key: list[str]
-    mark: Column
+    marks: dict[str, Column]
     reached: dict[str, Column]
     is_new: Column
     repeats_ok: bool = True
@@ -46,36 +48,44 @@ def breadth_first(network: Network, seeds: DataFrame, max_depth: int | None = No
     if paths:
         start["path"] = F.array("id")
         reached |= {"parent_id": F.element_at(F.min("path"), -1), "path": F.array_append(F.min("path"), F.col("id"))}
-    rule = _Rule(key, F.lit(True), reached, is_new=F.col("distance").isNotNull(), repeats_ok=not paths)
-    return _levels(network, seeds.select(*key).distinct().withColumns(start), rule, max_depth)
+    rule = _Rule(key, {"seen": F.lit(True)}, reached, is_new=F.col("distance").isNotNull(), repeats_ok=not paths)
+    return _stored(_levels(network, seeds.select(*key).distinct().withColumns(start), rule, max_depth))
 
 
-def flood(network: Network, seeds: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Distances from many sources, 64 to a row.
+def flood(network: Network, seeds: DataFrame, max_depth: int | None = None, words_per_row: int = 1) -> DataFrame:
+    """Distances from many sources, 64 to a word.
 
     `seeds` gives each source `id` a `slot` counted from 0. A result row (`word`, `id`, `distance`, `bits`) says
     that the sources in slots 64 * `word` + b, for each set bit b, are at that distance from `id`. Sources in
-    different components may share a slot. Other columns of `seeds` are carried along as part of the key.
+    different components may share a slot. Other columns of `seeds` are carried along. Where most sources will
+    reach most vertices, several `words_per_row` travel more cheaply than a row each.
     """
-    key = [*(name for name in seeds.columns if name not in ("id", "slot")), "word", "id"]
+    carried = seeds.drop("slot").columns
+    key, lanes = [*carried, "first_word"], [f"bits_{lane}" for lane in range(words_per_row)]
+    word = F.floor(F.col("slot") / WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % WORD_BITS).cast("int"))
-    start = seeds.withColumn("word", F.floor(F.col("slot") / WORD_BITS))
-    start = start.select(*key, F.lit(0).alias("distance"), bit.alias("bits"))
-    unseen = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("seen"))))
-    reached = {"distance": F.min("distance") + 1, "bits": unseen}
-    return _levels(network, start, _Rule(key, F.col("bits"), reached, is_new=F.col("bits") != 0), max_depth)
-
-
-def distances_via(flooded: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For `pairs` (`id_1`, `id_2`), the `distance` of the shortest chain through a source of `flooded`, if any."""
+    start = {"first_word": word - word % words_per_row, "distance": F.lit(0)}
+    reached = {"distance": F.min("distance") + 1}
+    for lane, name in enumerate(lanes):
+        start[name] = F.when(word % words_per_row == lane, bit).otherwise(0)
+        reached[name] = F.bit_or(name).bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or(f"seen_{name}"))))
+    marks = {f"seen_{name}": F.col(name) for name in lanes}
+    rule = _Rule(key, marks, reached, is_new=reduce(operator.or_, (F.col(name) != 0 for name in lanes)))
+    return (
+        _levels(network, seeds.withColumns(start).drop("slot"), rule, max_depth)
+        .select("*", F.posexplode(F.array(*lanes)).alias("lane", "bits"))
+        .where(F.col("bits") != 0)
+        .select(*carried, (F.col("first_word") + F.col("lane")).alias("word"), "distance", "bits")
+    )
 
-    def end(number: int) -> DataFrame:
-        return flooded.select("word", *(F.col(name).alias(f"{name}_{number}") for name in ("id", "distance", "bits")))
 
+def distances_via(network: Network, seeds: DataFrame, pairs: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """For `pairs` (`id_1`, `id_2`), the `distance` of the shortest chain through any of the `seeds` of a `flood`."""
+    flooded = _stored(flood(network, seeds, max_depth).select("word", "id", "distance", "bits"))
     return (
         pairs.select("id_1", "id_2")
-        .join(end(1), "id_1")
-        .join(end(2), ["id_2", "word"])
+        .join(flooded.toDF("word", "id_1", "distance_1", "bits_1"), "id_1")
+        .join(flooded.toDF("word", "id_2", "distance_2", "bits_2"), ["id_2", "word"])
         .where(F.col("bits_1").bitwiseAND(F.col("bits_2")) != 0)
         .groupBy("id_1", "id_2")
         .agg(F.min(F.col("distance_1") + F.col("distance_2")).alias("distance"))
@@ -110,13 +120,13 @@ def reach_profiles(graph: Graph, sources: DataFrame) -> DataFrame:
     )
     within = F.sum("n_at").over(Window.partitionBy("slot").orderBy("distance"))
     sources = seeds.withColumnRenamed("id", "source_id")
-    return sources.join(counts.withColumn("n_within", within), "slot").drop("slot")
+    return sources.join(materialize(counts.withColumn("n_within", within)), "slot").drop("slot")
 
 
 def _levels(network: Network, start: DataFrame, rule: _Rule, max_depth: int | None) -> DataFrame:
-    """All levels from `start` on, as one stored table."""
+    """All levels from `start` on."""
     aggregates = [value.alias(name) for name, value in rule.reached.items()]
-    marked = [*rule.key, rule.mark.alias("seen")]
+    marked = [*rule.key, *(value.alias(name) for name, value in rule.marks.items())]
     level, stats = checkpoint_with(start)
     levels, seen = [level], [level.select(*marked)]
     while stats.n_rows and (max_depth is None or len(levels) <= max_depth):
@@ -125,4 +135,8 @@ def _levels(network: Network, start: DataFrame, rule: _Rule, max_depth: int | No
         level, stats = checkpoint_with(merged.where(rule.is_new))
         levels.append(level)
         seen = [seen[-1], level.select(*marked)]
-    return materialize(union_all(levels).hint("rebalance"))
+    return union_all(levels)
+
+
+def _stored(levels: DataFrame) -> DataFrame:
+    return materialize(levels.hint("rebalance"))

@@ -28,7 +28,8 @@ _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", d
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    Spark normally creates it at start-up. Only a single-machine session without that setting falls back to a
+    temporary folder.
     """
     context = spark.sparkContext
     if (folder := context.getCheckpointDir()) is not None:

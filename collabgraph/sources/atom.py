@@ -23,7 +23,7 @@ _FEED_SCHEMA = """
         id: string, title: string, summary: string, published: string,
         author: array<struct<name: string>>, category: array<struct<_term: string>>
     >>,
-    end_of_page string,
+    closing_tag string,
     _corrupt_record string
 """
 
@@ -31,9 +31,8 @@ _FEED_SCHEMA = """
 _MISC = r"[ \t\r\n]+|<!--.*?-->|<\?.*?\?>"
 _PROLOG = rf"(?s)\A\uFEFF?(?>{_MISC}|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*+"
 _EPILOG = rf"(?>{_MISC})*+\z"
-_ROOT_NAME = rf"{_PROLOG}<([^\s/>]+)"
-_CHILDLESS_ROOT = rf"""{_PROLOG}<(?>[^<>"'/]+|"[^"]*"|'[^']*')++/>{_EPILOG}"""
-_FINAL_TAG = rf"(?s)</[^<>]++>{_EPILOG}"
+_CHILDLESS_ROOT = rf"""{_PROLOG}<([^\s<>/]++)(?>[^<>"'/]+|"[^"]*"|'[^']*')*+/>{_EPILOG}"""
+_FINAL_TAG = rf"(?s)</([^<>]++)>{_EPILOG}"
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,14 +65,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     no header values and no entries, even if it was cut off after some complete ones.
     """
     body, feed = F.col("body"), F.col("feed")
-    # The parser stops where the root element closes. If it saw a marker placed before the final tag,
-    # nothing follows the root.
-    marked = F.regexp_replace(body, _FINAL_TAG, "<end_of_page>1</end_of_page>$0")
-    complete = feed["end_of_page"].isNotNull() | body.rlike(_CHILDLESS_ROOT)
+    # The parser does not name the root element, and stops where that closes. If it sees a marker placed before the
+    # final tag, that tag closes the root and nothing follows it.
+    marked = F.regexp_replace(body, _FINAL_TAG, "<closing_tag>$1</closing_tag>$0")
+    root = F.coalesce(feed["closing_tag"], F.regexp_extract(body, _CHILDLESS_ROOT, 1))
     reason = (
-        F.when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), NO_BODY)
-        .when(feed["_corrupt_record"].isNotNull() | ~complete, MALFORMED)
-        .when(F.regexp_extract(body, _ROOT_NAME, 1) != "feed", NOT_A_FEED)
+        F.when(feed["_corrupt_record"].isNull() & (root != ""), F.when(root != "feed", NOT_A_FEED))
+        .when(body.rlike(r"[^ \t\r\n]"), MALFORMED)
+        .otherwise(NO_BODY)
     )
     content = F.when(F.col("reason").isNull(), feed)
     return (

@@ -57,7 +57,7 @@ def test_short_distances_run_through_hubs_too(spark, circles):
 
 
 def test_an_index_built_in_many_blocks_answers_every_pair(spark, tmp_path):
-    build_distance_index(graph_of(spark, [*LINKS, (200, 201)]), str(tmp_path), block_entries=300)
+    build_distance_index(graph_of(spark, [*LINKS, (200, 201)]), str(tmp_path), block_entries=1_000)
     pairs = [*PAIRS, (3, 3), (3, 200), (3, 404), (None, 3)]
     found = indexed_distances(
         load_distance_index(spark, str(tmp_path)), frame(spark, pairs, "source_id long, target_id long")
