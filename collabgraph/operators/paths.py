@@ -137,7 +137,7 @@ def _found(graph: Graph, searches: DataFrame) -> DataFrame:
 
 def _answer(graph: Graph, searches: DataFrame, with_path: bool) -> DataFrame:
     trail = SMALLEST_PATH if with_path else NO_TRAIL
-    search = TwoSidedSearch(graph.network, searches.select(*SEARCH_KEY), trail, to_limit=True)
+    search = TwoSidedSearch(graph.network, searches.select(*SEARCH_KEY), trail, explain_misses=True)
     found = search.paths() if with_path else search.distances()
     status = (
         F.when(F.col("source").isNull() | F.col("target").isNull(), UNKNOWN_AUTHOR)

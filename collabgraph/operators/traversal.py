@@ -44,7 +44,7 @@ def breadth_first(network: Network, seeds: DataFrame, max_depth: int | None = No
     """
     key = ["id", *(name for name in seeds.columns if name != "id")]
     start = {"distance": F.lit(0), "parent_id": F.lit(None).cast("long")}
-    reached = {"distance": F.when(F.max("seen").isNull(), F.min("distance") + 1), "parent_id": F.min("sender")}
+    reached = {"distance": _distance_if_new(), "parent_id": F.min("sender")}
     if paths:
         start["path"] = F.array("id")
         reached |= {"parent_id": F.element_at(F.min("path"), -1), "path": F.array_append(F.min("path"), F.col("id"))}
@@ -52,6 +52,16 @@ def breadth_first(network: Network, seeds: DataFrame, max_depth: int | None = No
     return _stored(_levels(network, seeds.select(*key).distinct().withColumns(start), rule, max_depth))
 
 
+def resume(network: Network, level: DataFrame, seen: DataFrame) -> DataFrame:
+    """`level` and what lies beyond it, for searches that have come that far and whose last two levels are `seen`.
+
+    Rows have an `id`, its `distance`, the `depth_max` at which their search stops, and columns that tell it apart.
+    """
+    distance, key = F.col("distance"), level.drop("distance").columns
+    rule = _Rule(key, {"seen": F.lit(True)}, {"distance": _distance_if_new()}, is_new=distance.isNotNull())
+    return _levels(network, level, rule, F.col("depth_max"), seen)
+
+
 def flood(network: Network, seeds: DataFrame, max_depth: int | None = None, words_per_row: int = 1) -> DataFrame:
     """Distances from many sources, 64 to a word.
 
@@ -123,18 +133,25 @@ def reach_profiles(graph: Graph, sources: DataFrame) -> DataFrame:
     return sources.join(materialize(counts.withColumn("n_within", within)), "slot").drop("slot")
 
 
-def _levels(network: Network, start: DataFrame, rule: _Rule, max_depth: int | None) -> DataFrame:
-    """All levels from `start` on."""
+def _distance_if_new() -> Column:
+    return F.when(F.max("seen").isNull(), F.min("distance") + 1)
+
+
+def _levels(
+    network: Network, start: DataFrame, rule: _Rule, max_depth: Column | int | None, seen: DataFrame | None = None
+) -> DataFrame:
+    """All levels from `start` on. `seen` is what the first step must not return to, by default just `start`."""
     aggregates = [value.alias(name) for name, value in rule.reached.items()]
     marked = [*rule.key, *(value.alias(name) for name, value in rule.marks.items())]
-    level, stats = checkpoint_with(start)
-    levels, seen = [level], [level.select(*marked)]
-    while stats.n_rows and (max_depth is None or len(levels) <= max_depth):
-        arrivals = network.send(level, stats.n_rows, rule.repeats_ok)
-        merged = union_all([arrivals, *seen]).groupBy(*rule.key).agg(*aggregates)
-        level, stats = checkpoint_with(merged.where(rule.is_new))
+    grows = F.lit(True) if max_depth is None else F.col("distance") < max_depth
+    level, stats = checkpoint_with(start, growing=F.count_if(grows))
+    levels, recent = [level], [(level if seen is None else seen).select(*marked)]
+    while stats.growing:
+        arrivals = network.send(level.where(grows), stats.growing, rule.repeats_ok)
+        merged = union_all([arrivals, *recent]).groupBy(*rule.key).agg(*aggregates)
+        level, stats = checkpoint_with(merged.where(rule.is_new), growing=F.count_if(grows))
         levels.append(level)
-        seen = [seen[-1], level.select(*marked)]
+        recent = [recent[-1], level.select(*marked)]
     return union_all(levels)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import FEW_MESSAGES, Network
-from collabgraph.scratch import checkpoint_with, materialize, materialize_with
+from collabgraph.operators.traversal import resume
+from collabgraph.scratch import broadcast_if_small, checkpoint, checkpoint_with, materialize, materialize_with
 
 # Up to this many searches, the numbers of the open ones are gathered while a level is written, which saves a join.
 TRACKED_SEARCHES = 10_000
@@ -51,23 +52,23 @@ class TwoSidedSearch:
     `id`, the distance `ahead` of the source and `behind` the target (null for an end that has not reached it) and
     the trails `head` and `tail` to those ends.
 
-    If searches have a `max_tier`, they use only links whose `tier` is no higher. With `to_limit`, a search whose
-    ends fail to meet goes on from the source alone, to tell a target that is too far from one that is cut off.
+    If searches have a `max_tier`, they use only links whose `tier` is no higher. With `explain_misses`, a search
+    that cannot succeed is still taken half way, from where `deep_sources` can carry on.
     """
 
-    def __init__(self, network: Network, searches: DataFrame, trail: Trail = NO_TRAIL, to_limit: bool = False):
-        self._network, self._trail, self._to_limit = network, trail, to_limit
-        self._key = ["id", "search", "depth_max"]
-        if "max_tier" in searches.columns:
-            self._key.append("max_tier")
+    def __init__(self, network: Network, searches: DataFrame, trail: Trail = NO_TRAIL, explain_misses: bool = False):
+        self._network, self._trail = network, trail
+        self._key = ["id", "search", *(name for name in ("depth_max", "max_tier") if name in searches.columns)]
         ahead, behind, limit = F.col("ahead"), F.col("behind"), F.col("depth_max")
         self._length = ahead + behind
-        if to_limit:
-            self._key.append("source")
-            # Meeting one link beyond the limit is far cheaper than walking up to the limit from the source.
-            self._grows_ahead, self._grows_behind = ahead < limit, 2 * behind < limit
-        else:
-            self._grows_ahead, self._grows_behind = 2 * ahead < limit, 2 * behind + 1 < limit
+        # The cheapest way to explain a near miss is to let the ends meet one link beyond the limit.
+        self._grows = (2 * ahead < limit) | (2 * behind + (0 if explain_misses else 1) < limit)
+        # A search stays open while it has a row that is growing and one that is answering, and none that met.
+        self._signs = {
+            "growing": 2 * ahead < limit,
+            "answering": behind.isNotNull() | F.lit(explain_misses),
+            "met": self._length.isNotNull(),
+        }
 
         valid = searches.dropna(subset=["source", "target"]).where(limit >= 0).distinct()
         self.searches, stats = materialize_with(valid.withColumn("search", F.monotonically_increasing_id()))
@@ -95,9 +96,23 @@ class TwoSidedSearch:
         return self._described(best.select("search", "best.*"))
 
     def deep_sources(self) -> DataFrame:
-        """After a search `to_limit`: each `source` and `depth_max` shown to have a vertex exactly that far away."""
-        deep = (F.col("ahead") == F.col("depth_max")) | (self._length > F.col("depth_max"))
-        return materialize(union_all(self.levels).where(deep).select("source", "depth_max").distinct())
+        """Of the searches that missed, each `source` and `depth_max` with a vertex exactly that far from the source.
+
+        The rest of the way needs neither targets nor trails, so searches from one source share it.
+        """
+        limit, rows = F.col("depth_max"), union_all(self.levels)
+        met = rows.where(self._signs["met"]).groupBy("search").agg(F.min(self._length).alias("length"))
+        outcomes, stats = materialize_with(self.searches.join(met, "search", "left"))
+        unmet = broadcast_if_small(outcomes.where(F.col("length").isNull()).select("search", "source"), stats.n_rows)
+        last_two = checkpoint(
+            rows.where(2 * (F.col("ahead") + 1) >= limit)
+            .join(unmet, "search")
+            .select("id", "source", "depth_max", F.col("ahead").alias("distance"))
+            .distinct()
+        )
+        reached = resume(self._network, last_two.where(2 * F.col("distance") >= limit), seen=last_two)
+        deep = [outcomes.where(F.col("length") > limit), reached.where(F.col("distance") == limit)]
+        return materialize(union_all(deep).select("source", "depth_max").distinct())
 
     def _described(self, found: DataFrame) -> DataFrame:
         return materialize(self.searches.join(found, "search").drop("search"))
@@ -115,18 +130,13 @@ class TwoSidedSearch:
 
     def _next_level(self, is_open: Column, n_rows: int) -> DataFrame:
         """What the open searches reach from their last level and had not seen in their last two."""
-        last = self._past_halfway(self.levels[-1].where(is_open), age=0)
-        recent = [last]
-        if len(self.levels) > 1:
-            recent.append(self._past_halfway(self._past_halfway(self.levels[-2], age=0).where(is_open), age=1))
-        front = last.where(self._grows_ahead | self._grows_behind)
+        recent = [level.where(is_open) for level in self.levels[-2:]]
+        front = recent[-1].where(self._grows)
         n_messages = n_rows if n_rows <= FEW_MESSAGES or self._network.is_cached else front.count()
         arrivals = self._network.send(front, n_messages, repeats_ok=self._trail is NO_TRAIL)
         if "max_tier" in self._key:
             arrivals = arrivals.where(F.col("tier") <= F.col("max_tier"))
-        seen = union_all(recent).withColumnsRenamed(
-            {name: f"seen_{name}" for name in ("ahead", "behind", "head", "tail")}
-        )
+        seen = union_all(recent).toDF(*self._key, "seen_ahead", "seen_behind", "seen_head", "seen_tail")
         return union_all([arrivals, seen]).groupBy(*self._key).agg(*self._merged).where("new").drop("new")
 
     @cached_property
@@ -142,12 +152,6 @@ class TwoSidedSearch:
             (new_ahead | new_behind).alias("new"),
         ]
 
-    @cached_property
-    def _signs(self) -> dict[str, Column]:
-        """A search stays open while it has a row that is `growing` and one that is `answering`, and none that `met`."""
-        answering = F.lit(True) if self._to_limit else F.col("behind").isNotNull()
-        return {"growing": self._grows_ahead, "answering": answering, "met": self._length.isNotNull()}
-
     def _add_tracked_level(self, rows: DataFrame) -> tuple[Column, int]:
         """Store a level. Returns the test for an open search and the level's size, or 0 if no search is open."""
         numbers = {name: F.collect_set(F.when(sign, F.col("search"))) for name, sign in self._signs.items()}
@@ -163,22 +167,3 @@ class TwoSidedSearch:
         signs = level.groupBy("search").agg(*((F.count_if(sign) > 0).alias(name) for name, sign in self._signs.items()))
         still_open, counted = materialize_with(signs.where("growing AND answering AND NOT met").select("search"))
         return F.col("search").isin(still_open), stats.n_rows if counted.n_rows else 0
-
-    def _past_halfway(self, level: DataFrame, age: int) -> DataFrame:
-        """Strip the searches that can no longer meet, `age` steps after `level`, so that those of one source merge."""
-        if not self._to_limit:
-            return level
-        kept, stripped = self._stripping[age]
-        return level.where(kept).withColumns(stripped)
-
-    @cached_property
-    def _stripping(self) -> dict[int, tuple[Column, dict[str, Column]]]:
-        rules = {}
-        for age in (0, 1):
-            hopeful = (F.coalesce("ahead", "behind") + age) * 2 < F.col("depth_max")
-            stripped = {
-                "search": F.when(hopeful, F.col("search")).otherwise(-1),
-                "head": F.when(hopeful, F.col("head")),
-            }
-            rules[age] = hopeful | F.col("ahead").isNotNull(), stripped
-        return rules
