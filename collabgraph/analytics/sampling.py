@@ -28,11 +28,10 @@ def distance_distribution(network: Network, max_depth: int = 10, n_sources: int
     The standard error is at most 0.5 / sqrt(`n_sources`).
     """
     size = F.col("component_size")
-    sources = top_per(linked_components(network), ["component_id"], n_sources, F.xxhash64("id"), "id")
     stands_for = size / F.least(size, F.lit(n_sources))
-    sources, stats = materialize_with(
-        sources.withColumn("stands_for", stands_for), n_pairs=F.sum(stands_for * (size - 1))
-    )
+    members = linked_components(network).withColumn("stands_for", stands_for)
+    sources = top_per(members, ["component_id"], n_sources, F.xxhash64("id"), "id")
+    sources, stats = materialize_with(sources, n_pairs=F.rint(F.sum(stands_for * (size - 1))))
     seeds = sources.select("stands_for", "id", (F.col("place") - 1).alias("slot"))
     reached = flood(network, seeds, max_depth, words_per_row=min(math.ceil(n_sources / WORD_BITS), 8))
     shells = reached.groupBy("distance").agg(F.sum(F.bit_count("bits") * F.col("stands_for")).alias("pairs"))
@@ -90,9 +89,8 @@ def approx_pair_distances(graph: Graph, pairs: DataFrame, n_landmarks: int = WOR
     ]
     shortest = union_all(chains).groupBy(*pair).agg(F.min("distance").alias("distance"))
     estimate = F.when(F.col("id_1") == F.col("id_2"), 0).otherwise(F.col("distance"))
-    return pairs.join(shortest, pair, "left").select(
-        *pairs.columns, estimate.isNotNull().alias("connected"), estimate.alias("estimate")
-    )
+    connected = estimate.isNotNull().alias("connected")
+    return pairs.join(shortest, pair, "left").select(*pairs.columns, connected, estimate.alias("estimate"))
 
 
 def _sample_pairs(members: DataFrame, rate: float) -> DataFrame:
@@ -105,9 +103,8 @@ def _sample_pairs(members: DataFrame, rate: float) -> DataFrame:
     all_pairs = size * ((size - 1) / 2)
     quota = F.least(F.greatest(F.ceil(all_pairs * rate), F.lit(_MIN_PAIRS_PER_COMPONENT)), all_pairs).cast("long")
     shuffled = members.where(size > 2).withColumns({"lot": F.xxhash64("id"), "quota": quota})
-    seats = materialize(
-        with_position(shuffled, "seat", ["lot", "id"], ["component_id"]).where(F.col("seat") <= F.col("quota"))
-    )
+    ring = with_position(shuffled, "seat", ["lot", "id"], ["component_id"])
+    seats = materialize(ring.where(F.col("seat") <= F.col("quota")))
     laps = F.sequence(F.lit(1), F.ceil((F.col("quota") - F.col("seat")) / size))
     return (
         seats.where(F.col("seat") < F.col("quota"))

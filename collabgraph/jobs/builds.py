@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from collabgraph.graph import Graph
 from collabgraph.jobs.intake import screen_pages
 from collabgraph.operators.build import author_table, build_graph, collab_table
-from collabgraph.operators.catalogue import cap, unique_papers
+from collabgraph.operators.catalogue import cap, non_null, unique_hits
 from collabgraph.operators.frames import count_rows
 from collabgraph.operators.harvests import archive_papers, first_page_papers, harvested_papers
 from collabgraph.operators.saved_searches import matching
@@ -54,9 +54,7 @@ def build_archive_graph(pages: DataFrame, root: str, strict: bool = False) -> Bu
     papers = write_table(archive_papers(screen_pages(pages, root, strict).accepted), f"{root}/papers")
     graph = save_graph(build_graph(papers), root)
     listed = count_rows(["name"], n_papers=papers.select(F.explode(F.array_distinct("authors")).alias("name")))
-    sides = count_rows(
-        ["id"], **{f"n_as_{side}": graph.collabs.select(F.col(side).alias("id")) for side in ("src", "dest")}
-    )
+    sides = count_rows(["id"], **{f"n_as_{end}": graph.collabs.select(end).toDF("id") for end in ("src", "dest")})
     report = graph.authors.join(listed, "name").join(sides, "id", "left").fillna(0)
     return Build(graph, report.select("name", "id", "n_papers", "n_as_src", "n_as_dest"))
 
@@ -66,9 +64,9 @@ def build_search_graph(papers: DataFrame, search: Column | str, root: str, max_p
 
     `search` is a condition from `operators.search` or a query such as `ti:graph+AND+cat:stat.TH`.
     """
-    catalogue = unique_papers(papers)
-    matches = matching(catalogue, search) if isinstance(search, str) else catalogue.where(search)
-    chosen = materialize(cap(matches.select("seq", "paper_id", "title", "authors"), max_papers))
+    hits = matching(papers, search) if isinstance(search, str) else papers.where(search)
+    bylines = hits.select("seq", "paper_id", "title", non_null("authors").alias("authors"))
+    chosen = materialize(cap(unique_hits(bylines, papers), max_papers))
     graph = save_graph(build_graph(chosen), root)
     return Build(graph, count_rows([], n_papers=chosen, n_authors=graph.authors, n_edges=graph.collabs))
 
@@ -78,7 +76,7 @@ def export_neighbourhood(graph: Graph, sources: DataFrame, root: str, radius: in
 
     The report has each member's `id` and `distance` to the nearest source.
     """
-    members = materialize(breadth_first(graph.network, sources.select("id"), radius).select("id", "distance"))
+    members = breadth_first(graph.network, sources.select("id"), radius).select("id", "distance")
     collabs = graph.collabs
     for end in ("src", "dest"):
         collabs = collabs.join(members.select(F.col("id").alias(end)), end, "left_semi")
@@ -88,7 +86,8 @@ def export_neighbourhood(graph: Graph, sources: DataFrame, root: str, radius: in
 def _save_per_harvest(papers: DataFrame, root: str) -> Build:
     """All harvests share two tables sorted by `harvest_id`: a folder each would mean countless tiny files."""
     harvest = ["harvest_id"]
-    authors = write_table(author_table(papers, harvest).sortWithinPartitions("harvest_id", "id"), f"{root}/authors")
+    authors = author_table(papers, harvest).sortWithinPartitions("harvest_id", "id")
+    authors = write_table(authors, f"{root}/harvest_authors")
     edges = collab_table(papers, authors, harvest).sortWithinPartitions("harvest_id")
-    graph = Graph(authors, write_table(edges, f"{root}/collabs"))
+    graph = Graph(authors, write_table(edges, f"{root}/harvest_collabs"))
     return Build(graph, count_rows(harvest, n_papers=papers, n_authors=graph.authors, n_edges=graph.collabs))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collabgraph.operators.catalogue import judge_papers, non_null
+from collabgraph.operators.catalogue import check_papers, non_null
 from collabgraph.scratch import materialize
 from collabgraph.sources.atom import page_entries, parse_pages, read_page_files
 from collabgraph.sources.files import write_table
@@ -56,8 +56,10 @@ def validate_papers(papers: DataFrame, root: str) -> DataFrame:
 
     The accepted table has each id once, no null lists and no null names.
     """
-    judged = materialize(judge_papers(papers))
+    checked = materialize(check_papers(papers))
     tidied = {"authors": non_null("authors"), "categories": F.coalesce("categories", F.array())}
-    write_table(judged.where(~F.col("rejected")).withColumns(tidied).select(*papers.columns), f"{root}/accepted_papers")
-    write_table(judged.where("rejected").drop("rejected"), f"{root}/rejected_papers")
-    return judged.select("seq", F.explode("problems").alias("problem"), "paper_id", "rejected")
+    write_table(
+        checked.where(~F.col("rejected")).withColumns(tidied).select(*papers.columns), f"{root}/accepted_papers"
+    )
+    write_table(checked.where("rejected").drop("rejected"), f"{root}/rejected_papers")
+    return checked.select("seq", F.explode("problems").alias("problem"), "paper_id", "rejected")

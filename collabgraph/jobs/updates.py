@@ -77,10 +77,8 @@ def apply_revisions(store: GraphStore, papers: DataFrame) -> Graph:
     held = graph.collabs.select("paper_id", F.lit(True).alias("stored"))
     offered = papers.where(F.col("paper_id").isNotNull()).select("paper_id", F.lit(False))
     versions = materialize(held.union(offered).groupBy("paper_id").agg(F.max("stored").alias("stored")))
-    newest = versions.groupBy(stem("paper_id")).agg(
-        F.max(F.struct(version("paper_id"), "paper_id", "stored")).alias("top")
-    )
-    newest = materialize(newest.select("top.paper_id", "top.stored"))
+    top = F.max(F.struct(version("paper_id"), "paper_id", "stored")).alias("top")
+    newest = materialize(versions.groupBy(stem("paper_id")).agg(top).select("top.paper_id", "top.stored"))
     superseded = versions.where("stored").join(newest, "paper_id", "left_anti")
     incoming = materialize(_bylines(papers).join(newest.where(~F.col("stored")), "paper_id", "left_semi"))
     store.collabs.add(_admit(store, graph, incoming), deleting=superseded)
@@ -116,7 +114,5 @@ def _bylines(papers: DataFrame) -> DataFrame:
 def _admit(store: GraphStore, graph: Graph, papers: DataFrame) -> DataFrame:
     """Store the unseen names of `papers` under unused ids, and return the papers' edges."""
     store.authors.add(new_authors(papers, graph.authors, graph.next_id()))
-    listed = store.authors.read().join(
-        papers.select(F.explode("authors").alias("name")).distinct(), "name", "left_semi"
-    )
-    return collab_table(papers, materialize(name_index(listed)))
+    names = papers.select(F.explode("authors").alias("name")).distinct()
+    return collab_table(papers, materialize(name_index(store.authors.read().join(names, "name", "left_semi"))))

@@ -42,10 +42,10 @@ def predict_categories(papers: DataFrame, from_year: int = 2022) -> Outcome:
         predicted, confidence = categories[F.col("prediction").cast("int")], F.array_max(vector_to_array("probability"))
     else:
         predicted, confidence = F.lit(None).cast("string"), F.lit(0.0)
-    judged = materialize(
+    scored = materialize(
         others.select("paper_id", predicted.alias("predicted"), confidence.alias("confidence"), "category")
     )
-    return Outcome(judged.drop("category"), success_report(judged, F.col("predicted") == F.col("category"), "accuracy"))
+    return Outcome(scored.drop("category"), success_report(scored, F.col("predicted") == F.col("category"), "accuracy"))
 
 
 def _pipeline(n_features: int) -> Pipeline:

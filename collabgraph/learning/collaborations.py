@@ -19,7 +19,7 @@ _CANDIDATE_FEATURES = ["log_papers", "log_idle_years"]
 
 
 def predict_collaborations(papers: DataFrame, from_year: int = 2022, n: int = 10, training_years: int = 3) -> Outcome:
-    """Each author's `n` likeliest new co-authors, judged only by the papers published before `from_year`.
+    """Each author's `n` likeliest new co-authors, going only by the papers published before `from_year`.
 
     The model learns from a rehearsal: the graph as it stood `training_years` earlier, and who wrote together in
     the years between. It weighs how closely two people are tied and how active the candidate is, and ranks

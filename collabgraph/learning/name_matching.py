@@ -13,7 +13,7 @@ from collabgraph.scratch import materialize
 
 
 def match_names(graph: Graph, labels: DataFrame) -> Outcome:
-    """Train on the verdicts of `labels` that are not `held_out`, and judge the rows that are.
+    """Train on the verdicts of `labels` that are not `held_out`, and predict for the rows that are.
 
     Predictions have `label_id`, `probability` and `predicted`; the report has the `accuracy` on the held-out
     verdicts. Every feature is symmetric, so the order of the two names does not matter.
@@ -27,11 +27,11 @@ def match_names(graph: Graph, labels: DataFrame) -> Outcome:
     )
     training = rows.where(~F.col("held_out") & F.col("same_person").isNotNull())
     model = fit_logistic(training, list(features), "same_person")
-    judged = rows.where("held_out").withColumn("probability", model.probability())
-    judged = judged.withColumn("predicted", F.col("probability") >= 0.5)
+    scored = rows.where("held_out").withColumn("probability", model.probability())
+    scored = scored.withColumn("predicted", F.col("probability") >= 0.5)
     return Outcome(
-        judged.select("label_id", "probability", "predicted"),
-        success_report(judged, F.col("predicted") == F.col("same_person"), "accuracy"),
+        scored.select("label_id", "probability", "predicted"),
+        success_report(scored, F.col("predicted") == F.col("same_person"), "accuracy"),
     )
 
 

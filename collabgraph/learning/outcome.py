@@ -14,5 +14,5 @@ class Outcome(NamedTuple):
 
 
 def success_report(rows: DataFrame, success: Column, rate: str) -> DataFrame:
-    """`n_judged`, the rows for which `success` is not null, and under the name `rate` the share where it is true."""
-    return rows.agg(F.count(success).alias("n_judged"), F.avg(success.cast("double")).alias(rate))
+    """`n_scored`, the rows for which `success` is not null, and under the name `rate` the share where it is true."""
+    return rows.agg(F.count(success).alias("n_scored"), F.avg(success.cast("double")).alias(rate))

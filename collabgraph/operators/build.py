@@ -37,7 +37,11 @@ def authorships(papers: DataFrame, authors: DataFrame) -> DataFrame:
 
 
 def encode_bylines(papers: DataFrame, authors: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """`paper_id`, `title` and `byline`, the ids of the names in order, for papers with two or more names."""
+    """`paper_id`, `title` and `byline`, the ids of the names in order, for papers with two or more names.
+
+    The join is followed by a shuffle on another key, which leaves Spark free to split the partition of a hot name.
+    The list gathered for a paper is no longer than the byline it came from.
+    """
     # Only the first mention of a paper carries the title through the shuffles.
     title_once = F.when(F.col("place") == 0, F.col("title")).alias("title")
     return (

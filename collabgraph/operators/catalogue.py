@@ -33,6 +33,16 @@ def unique_papers(papers: DataFrame) -> DataFrame:
     return first.withColumn("authors", non_null("authors"))
 
 
+def unique_hits(hits: DataFrame, papers: DataFrame, *per: str) -> DataFrame:
+    """The `hits` of a search over all rows of `papers` that it would have had over `unique_papers`.
+
+    Searching first means that the texts are read where they lie, and only ids and hits are shuffled. A `seq` is kept
+    once for each value of the columns `per`.
+    """
+    firsts = _first_seqs(papers).select(F.col("first_seq").alias("seq"))
+    return hits.dropDuplicates(["seq", *per]).join(firsts, "seq", "left_semi")
+
+
 def result_range(papers: DataFrame, start: int, size: int) -> DataFrame:
     """The `size` papers from the 0-based position `start` on, in the order of `seq`."""
     if start + size <= _TOP_K_ROWS:
@@ -48,28 +58,29 @@ def cap(papers: DataFrame, requested: int | None) -> DataFrame:
 
 def page(papers: DataFrame, start: int = 0, max_results: int = -1) -> DataFrame:
     """One page of results as the metadata service sizes it: 10 papers by default and 2,000 at most."""
-    return result_range(
-        papers, max(start, 0), DEFAULT_PAGE_SIZE if max_results < 0 else min(max_results, MAX_PAGE_SIZE)
-    )
+    size = DEFAULT_PAGE_SIZE if max_results < 0 else min(max_results, MAX_PAGE_SIZE)
+    return result_range(papers, max(start, 0), size)
 
 
-def judge_papers(papers: DataFrame) -> DataFrame:
+def check_papers(papers: DataFrame) -> DataFrame:
     """One row per `seq`, with the list of its `problems` and whether they get it `rejected`.
 
     A row is rejected if it has no id or an earlier row has the same id. The other problems are warnings.
     """
-    content = [name for name in papers.columns if name != "seq"]
+    content = papers.drop("seq").columns
     rows = papers.groupBy("seq").agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in content))
-    repeated_ids = materialize(
-        papers.where(F.col("paper_id").isNotNull())
-        .groupBy("paper_id")
-        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-        .where(F.col("first_seq") < F.col("last_seq"))
+    # Worked out on ids alone, so that the texts are shuffled only once.
+    repeats = (
+        papers.select("paper_id", "seq")
+        .join(materialize(_first_seqs(papers).where(F.col("n_rows") > 1)), "paper_id")
+        .where(F.col("seq") > F.col("first_seq"))
+        .groupBy("seq")
+        .agg(F.min("first_seq").alias("first_seq"))
     )
     names = non_null("authors")
     fatal = {
         "no_paper_id": F.col("paper_id").isNull(),
-        "repeated_paper_id": F.col("seq") > F.coalesce("first_seq", "seq"),
+        "repeated_paper_id": F.col("first_seq").isNotNull(),
     }
     warnings = {
         "repeated_row": F.col("copies") > 1,
@@ -79,6 +90,11 @@ def judge_papers(papers: DataFrame) -> DataFrame:
         "repeated_author": F.size(F.array_distinct(names)) < F.size(names),
     }
     problems = F.array_compact(F.array(*(F.when(holds, name) for name, holds in (fatal | warnings).items())))
-    return rows.join(repeated_ids, "paper_id", "left").select(
+    return rows.join(repeats, "seq", "left").select(
         *papers.columns, problems.alias("problems"), F.greatest(*fatal.values()).alias("rejected")
     )
+
+
+def _first_seqs(papers: DataFrame) -> DataFrame:
+    identified = papers.where(F.col("paper_id").isNotNull())
+    return identified.groupBy("paper_id").agg(F.min("seq").alias("first_seq"), F.count("*").alias("n_rows"))

@@ -43,10 +43,8 @@ def first_page_papers(parsed: DataFrame) -> DataFrame:
 
 def archive_papers(parsed: DataFrame) -> DataFrame:
     """Each paper's first entry over all harvests. `seq` is the struct (`page_id`, `slot`) that orders them."""
-    entries = identified_entries(parsed).select(
-        F.struct("page_id", "slot").alias("seq"), "paper_id", "title", "authors"
-    )
-    return first_per(entries, ["paper_id"], "seq")
+    entries = identified_entries(parsed).withColumn("seq", F.struct("page_id", "slot"))
+    return first_per(entries.select("seq", "paper_id", "title", "authors"), ["paper_id"], "seq")
 
 
 def latest_entries(parsed: DataFrame) -> DataFrame:

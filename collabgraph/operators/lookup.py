@@ -4,7 +4,7 @@ The graph's tables are first narrowed to what was asked for. While the questions
 and only scans the graph; when they are many, the same joins are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.graph import Graph
@@ -72,15 +72,14 @@ def incident_edges(collabs: DataFrame, chosen: DataFrame) -> DataFrame:
     `direction` is `out` for a co-author listed later, `in` for one listed earlier and `loop` for a self-loop.
     """
 
-    def seen_from(end: str, direction: str, other: str):
-        return F.struct(
-            F.col(end).alias("author_id"), F.lit(direction).alias("direction"), F.col(other).alias("coauthor_id")
-        )
+    def seen_from(end: str, direction: str, other: str) -> Column:
+        fields = {"author_id": F.col(end), "direction": F.lit(direction), "coauthor_id": F.col(other)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    views = F.when(F.col("src") == F.col("dest"), F.array(seen_from("src", "loop", "dest"))).otherwise(
-        F.array(seen_from("src", "out", "dest"), seen_from("dest", "in", "src"))
-    )
-    return collabs.select(F.inline(views), "paper_id", "title").join(chosen, "author_id", "left_semi")
+    once = F.array(seen_from("src", "loop", "dest"))
+    from_both_ends = F.array(seen_from("src", "out", "dest"), seen_from("dest", "in", "src"))
+    views = F.inline(F.when(F.col("src") == F.col("dest"), once).otherwise(from_both_ends))
+    return collabs.select(views, "paper_id", "title").join(chosen, "author_id", "left_semi")
 
 
 def joint_papers(collabs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -105,8 +104,7 @@ def common_coauthors(graph: Graph, pairs: DataFrame) -> DataFrame:
         .groupBy("u", "v")
         .agg(F.count_distinct("paper_id").alias("n_papers"))
     )
-    shared = pairs.join(circles.toDF("source_id", "id", "papers_with_source"), "source_id").join(
-        circles.toDF("target_id", "id", "papers_with_target"), ["target_id", "id"]
-    )
+    of_source, of_target = (circles.toDF(f"{end}_id", "id", f"papers_with_{end}") for end in ("source", "target"))
+    shared = pairs.join(of_source, "source_id").join(of_target, ["target_id", "id"])
     coauthors = graph.authors.join(circles.select(F.col("v").alias("id")), "id", "left_semi")
     return with_name(shared, coauthors, "id", "name")

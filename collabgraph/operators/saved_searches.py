@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.functions.text import first_token, token_line
-from collabgraph.operators.catalogue import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, non_null
+from collabgraph.operators.catalogue import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, non_null, unique_hits, unique_papers
 from collabgraph.operators.ordering import with_position
+from collabgraph.operators.partitioning import use_all_cores
 from collabgraph.scratch import materialize
 
 _CONNECTIVE = r"\+(ANDNOT|AND|OR)\+"
@@ -27,7 +28,7 @@ _IN_EVERY_PAPER = ""
 
 def match_searches(papers: DataFrame, searches: DataFrame, *columns: str) -> DataFrame:
     """One row per search and matching row of `papers`: `search_id` and the paper's `columns`."""
-    lines = papers.select(
+    lines = use_all_cores(papers).select(
         *columns,
         token_line("title").alias("_title"),
         token_line("summary").alias("_summary"),
@@ -42,15 +43,13 @@ def match_searches(papers: DataFrame, searches: DataFrame, *columns: str) -> Dat
 
 def matching(papers: DataFrame, search_query: str) -> DataFrame:
     """The rows of `papers` that match one query."""
-    search = papers.sparkSession.range(1).select(
-        F.col("id").alias("search_id"), F.lit(search_query).alias("search_query")
-    )
+    search = papers.sparkSession.range(1).toDF("search_id").withColumn("search_query", F.lit(search_query))
     return match_searches(papers, search, *papers.columns).drop("search_id")
 
 
 def search_totals(papers: DataFrame, searches: DataFrame) -> DataFrame:
-    """`total_results`, the number of matching papers, for every `search_id`."""
-    totals = match_searches(papers, searches).groupBy("search_id").agg(F.count("*").alias("total_results"))
+    """`total_results`, the number of different matching papers, for every `search_id`."""
+    totals = _hits(papers, searches).groupBy("search_id").agg(F.count("*").alias("total_results"))
     return searches.select("search_id").join(totals, "search_id", "left").fillna(0, ["total_results"])
 
 
@@ -58,14 +57,19 @@ def search_listing(papers: DataFrame, searches: DataFrame) -> DataFrame:
     """The page of results that each search asks for with `start_index` and `max_results`.
 
     Returns `search_id`, the 0-based `position` in its result list and the paper's columns. Only (search, seq)
-    pairs are sorted; the papers on the pages are fetched afterwards, so `seq` must be unique.
+    pairs are sorted; the papers on the pages are fetched afterwards.
     """
     size = F.when(F.col("max_results") >= 0, F.least("max_results", F.lit(MAX_PAGE_SIZE))).otherwise(DEFAULT_PAGE_SIZE)
     pages = searches.select("search_id", F.greatest("start_index", F.lit(0)).alias("start"), size.alias("size"))
-    hits = with_position(materialize(match_searches(papers, searches, "seq")), "position", ["seq"], ["search_id"])
+    hits = with_position(_hits(papers, searches), "position", ["seq"], ["search_id"])
     listed = hits.join(pages, "search_id").where((F.col("position") - F.col("start")).between(0, F.col("size") - 1))
     listed = materialize(listed.select("search_id", "position", "seq"))
-    return listed.join(papers, "seq").select("search_id", "position", *papers.columns)
+    fetched = unique_papers(papers.join(listed, "seq", "left_semi"))
+    return listed.join(fetched, "seq").select("search_id", "position", *papers.columns)
+
+
+def _hits(papers: DataFrame, searches: DataFrame) -> DataFrame:
+    return unique_hits(match_searches(papers, searches, "seq"), papers, "search_id")
 
 
 def _clauses(searches: DataFrame) -> DataFrame:

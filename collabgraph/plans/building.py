@@ -35,7 +35,7 @@ def paper_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAPER_VALIDATION_SQL = """
-WITH judged AS (
+WITH checked AS (
     SELECT *, coalesce(list_filter(authors, lambda name: name IS NOT NULL), []) AS names,
            count(*) OVER (PARTITION BY seq) AS copies,
            paper_id IS NOT NULL AND seq > min(seq) OVER (PARTITION BY paper_id) AS seen
@@ -50,7 +50,7 @@ SELECT * FROM (
                    if(len(names) < len(authors), 'null_author', NULL),
                    if(len(list_distinct(names)) < len(names), 'repeated_author', NULL)]) AS problem,
            paper_id, paper_id IS NULL OR seen AS rejected
-    FROM judged)
+    FROM checked)
 WHERE problem IS NOT NULL"""
 
 

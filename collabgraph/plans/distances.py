@@ -121,9 +121,9 @@ def neighborhood_export(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     with tables.graph() as graph:
         saved, members = export_neighbourhood(graph, _sources(tables), fresh_folder(spark, "neighbourhood"))
-    edges = saved.collabs.join(members.toDF("src", "src_distance"), "src").join(
-        members.toDF("dest", "dest_distance"), "dest"
-    )
+    edges = saved.collabs
+    for end in ("src", "dest"):
+        edges = edges.join(members.toDF(end, f"{end}_distance"), end)
     return edges.select(*saved.collabs.columns, "src_distance", "dest_distance")
 
 

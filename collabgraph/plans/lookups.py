@@ -79,9 +79,8 @@ IN_EDGES_SQL = "SELECT src, dest, paper_id, title FROM collabs SEMI JOIN id_requ
 def joint_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges between the two ids of each request."""
     tables = Tables(spark, data_dir)
-    return lookup.joint_papers(tables.collabs(), tables.id_requests()).select(
-        "request_id", "src", "dest", "paper_id", "title"
-    )
+    edges = lookup.joint_papers(tables.collabs(), tables.id_requests())
+    return edges.select("request_id", "src", "dest", "paper_id", "title")
 
 
 JOINT_PAPERS_SQL = """
@@ -111,9 +110,8 @@ WHERE source_name <> target_name"""
 
 def named_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with both authors' names."""
-    return lookup.named_edges(Tables(spark, data_dir).graph()).select(
-        "src", "dest", "author_1", "author_2", "title", "paper_id"
-    )
+    edges = lookup.named_edges(Tables(spark, data_dir).graph())
+    return edges.select("src", "dest", "author_1", "author_2", "title", "paper_id")
 
 
 NAMED_EDGES_SQL = """

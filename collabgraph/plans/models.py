@@ -1,4 +1,4 @@
-"""Queries that learn a model. Those that can be judged on held-out data log how well they did."""
+"""Queries that learn a model. Those that can be scored on held-out data log how well they did."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from collabgraph.sources.tables import Tables
 
 
 def predict_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's ten likeliest first-time co-authors, judged by the papers before 2022."""
+    """Each author's ten likeliest first-time co-authors, going by the papers before 2022."""
     predictions, report = collaborations.predict_collaborations(unique_papers(Tables(spark, data_dir).papers()))
     log_report("Collaboration prediction", report)
     return predictions

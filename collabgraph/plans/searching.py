@@ -104,13 +104,13 @@ HARVEST_CAP_SQL = f"WITH {CATALOGUE} SELECT seq, paper_id, title FROM catalogue
 def search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of matches of every saved search."""
     tables = Tables(spark, data_dir)
-    return saved_searches.search_totals(unique_papers(tables.papers()), tables.searches())
+    return saved_searches.search_totals(tables.papers(), tables.searches())
 
 
 def search_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of every saved search, with `|` between the names."""
     tables = Tables(spark, data_dir)
-    listing = saved_searches.search_listing(unique_papers(tables.papers()), tables.searches())
+    listing = saved_searches.search_listing(tables.papers(), tables.searches())
     return listing.select(
         "search_id", "position", "paper_id", "title", F.array_join("authors", "|").alias("authors"), "published"
     )

@@ -42,19 +42,12 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     Without them a page belongs to harvest 0, is identified by a hash of its path and starts where its own header
     says. `fetched_at` is the file's modification time. Spark does not list files of zero bytes.
     """
-    path = F.col("_metadata.file_path")
+    return _as_pages(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
 
-    def labelled(label: str) -> Column:
-        return F.regexp_extract(path, rf".*[/_]{label}[-=](\d+)(?:[/_.]|$)", 1).try_cast("long")
 
-    stated_start = F.regexp_extract("value", r"<opensearch:startIndex[^>]*>\s*(\d+)", 1).try_cast("long")
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.coalesce(labelled("page(?:_id)?"), F.xxhash64(path)).alias("page_id"),
-        F.coalesce(labelled("harvest(?:_id)?"), F.lit(0)).alias("harvest_id"),
-        F.coalesce(labelled("start(?:_index)?"), stated_start, F.lit(0)).alias("start_index"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_page_files` as a stream of the files that arrive under `folder`."""
+    return _as_pages(spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -112,6 +105,22 @@ def page_entries(parsed: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
+def _as_pages(texts: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+
+    def labelled(label: str) -> Column:
+        return F.regexp_extract(path, rf".*[/_]{label}[-=](\d+)(?:[/_.]|$)", 1).try_cast("long")
+
+    stated_start = F.regexp_extract("value", r"<opensearch:startIndex[^>]*>\s*(\d+)", 1).try_cast("long")
+    return texts.select(
+        F.coalesce(labelled("page(?:_id)?"), F.xxhash64(path)).alias("page_id"),
+        F.coalesce(labelled("harvest(?:_id)?"), F.lit(0)).alias("harvest_id"),
+        F.coalesce(labelled("start(?:_index)?"), stated_start, F.lit(0)).alias("start_index"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def _text(value: Column) -> Column:
     return F.when(value != "", value)
 

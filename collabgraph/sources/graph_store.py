@@ -24,7 +24,10 @@ def save_graph(graph: Graph, root: str) -> Graph:
 
 
 def load_graph(spark: SparkSession, root: str) -> Graph:
-    """The graph saved under `root`."""
+    """The graph under `root`, whether it was saved whole or is kept up to date there."""
+    store = GraphStore(spark, root)
+    if store.authors.next_batch():
+        return store.load()
     return read_graph(spark, f"{root}/authors", f"{root}/collabs")
 
 
@@ -42,7 +45,7 @@ def load_harvest_graph(spark: SparkSession, root: str, harvest_id: int) -> Graph
     """One harvest's graph out of tables that hold many. Each file is sorted by harvest, so most of it is skipped."""
 
     def part(name: str, schema: StructType) -> DataFrame:
-        table = read_table(spark, f"{root}/{name}", StructType([*schema]).add("harvest_id", schemas.LONG))
+        table = read_table(spark, f"{root}/harvest_{name}", StructType([*schema]).add("harvest_id", schemas.LONG))
         return table.where(F.col("harvest_id") == harvest_id).drop("harvest_id")
 
     return Graph(part("authors", schemas.AUTHORS), part("collabs", schemas.COLLABS))

@@ -3,15 +3,16 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from collabgraph import schemas
+from collabgraph import load_graph, schemas
 from collabgraph.plans import streams
+from collabgraph.sources.atom import stream_page_files
 from collabgraph.streaming.distances import CollaborationNumbers, DistanceAnswers
 from collabgraph.streaming.ingest import GraphIngest
 from collabgraph.streaming.monitors import CategoryMonths, HarvestStatus, PairHistory, SearchAlerts
 from collabgraph.streaming.replay import read_arrivals
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, stop_at
-from tests.samples import TABLES, write_rows
+from tests.samples import TABLES, entry, feed, write_rows
 
 
 class Inbox:
@@ -79,6 +80,17 @@ def test_each_request_is_answered_once(handmade, tmp_path):
     assert_same_rows(job.result(), [(1, "found", 2), (2, "unknown_author", None), (3, "unreachable", None)])
 
 
+def test_ingest_follows_a_folder_of_page_files(spark, tmp_path):
+    folder, root = tmp_path / "pages", str(tmp_path / "out")
+    folder.mkdir()
+    for page, byline in [(2, ["Bo", "Ann"]), (1, ["Cy", "Ann"])]:
+        (folder / f"page-{page}.xml").write_text(feed(entry("1v1", *byline)))
+        GraphIngest(spark, root).start(stream_page_files(spark, str(folder))).awaitTermination()
+    graph = load_graph(spark, root)
+    assert_same_rows(graph.authors, enumerate(["Bo", "Ann", "Cy"]))
+    assert_same_rows(graph.collabs, [(2, 1, "1v1", "A title")])
+
+
 def test_ingest_keeps_ids_through_a_crash_and_lets_a_late_lower_page_win(spark, handmade, tmp_path, monkeypatch):
     inbox, data = Inbox(tmp_path, "feed_pages"), brute_force.Data(handmade.folder)
     job = GraphIngest(spark, inbox.root)
