@@ -178,6 +178,7 @@ def merge_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.merge_case_variants(Tables(spark, data_dir).graph(), fresh_folder(spark, "merged"))
 
 
+# DuckDB lower-cases letter by letter, so this differs from the query for a final sigma or a dotted capital I.
 MERGE_CASE_VARIANTS_SQL = """
 WITH mapping AS (
     SELECT id, name, min(id) OVER spelling AS merged_id, count(*) OVER spelling AS n_spellings

@@ -60,8 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return checkpoint_with(rows)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,8 +70,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def checkpoint_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
     """`checkpoint`, also returning `n_rows` and the given aggregates, all measured in the same pass."""
-    observed, observation = _observe(rows, metrics)
-    return checkpoint(observed), Row(**observation.get)
+    shared_folder(rows.sparkSession)
+    # A checkpoint remembers the filters that its rows have passed, and in a loop with unions that record doubles
+    # at every step. Columns that come out of a generator have no such history.
+    afresh = rows.select(F.inline(F.array(F.struct("*"))))
+    observed, observation = _observe(afresh, metrics)
+    return observed.checkpoint(), Row(**observation.get)
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:

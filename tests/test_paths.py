@@ -11,12 +11,14 @@ from collabgraph.operators import network, two_sided
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, graph_of
 
+REQUESTS = "source_id long, target_id long, depth_max int"
+
 
 def assert_all_pairs_are_right(spark, links, limits):
     neighbours, ids = brute_force.link(links), sorted({end for ends in links for end in ends})
     requests = list(product(ids, ids, limits))
     with graph_of(spark, links) as graph:
-        answers = distances_by_id(graph, frame(spark, requests, "source_id long, target_id long, depth_max int"))
+        answers = distances_by_id(graph, frame(spark, requests, REQUESTS))
     trees = {source: brute_force.smallest_paths(neighbours, source) for source in ids}
     assert_same_rows(answers, [(*asked, *brute_force.answer(trees[asked[0]], *asked[1:])) for asked in requests])
 
@@ -56,6 +58,12 @@ def test_the_smallest_path_is_not_the_one_through_the_smallest_parent(spark):
     assert distance(graph_of(spark, links), 5, 6).first().path == [5, 9, 30, 40, 6]
 
 
+def test_searches_that_close_one_after_another_can_go_very_deep(spark):
+    requests = [(0, target, 2**31 - 1) for target in range(41)]
+    answers = distances_by_id(graph_of(spark, pairwise(range(41))), frame(spark, requests, REQUESTS))
+    assert_same_rows(answers.select("target_id", "path"), [(target, list(range(target + 1))) for target in range(41)])
+
+
 @settings(
     max_examples=3,
     deadline=None,

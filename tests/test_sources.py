@@ -1,4 +1,4 @@
-"""Reading and writing: page files, saved graphs, batch tables and the shared folder."""
+"""Reading and writing: page files, saved graphs, batch tables and the shared folder. All input is made up."""
 
 from types import SimpleNamespace
 
