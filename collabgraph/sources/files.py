@@ -24,11 +24,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def reads_from(rows: DataFrame, folder: str) -> bool:
     """Whether computing `rows` reads a file under `folder`."""
-    system, path = _locate(rows.sparkSession, folder)
-    prefix = system.makeQualified(path).toUri().toString().rstrip("/") + "/"
+    prefix = full_uri(rows.sparkSession, folder) + "/"
     return any(_plain(name).startswith(_plain(prefix)) for name in rows.inputFiles())
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """`location` with its scheme and absolute path, so that it means the same on every machine."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toString().rstrip("/")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _locate(spark, location)
     return system.exists(path)
