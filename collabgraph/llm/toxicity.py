@@ -82,9 +82,9 @@ class ToxicityTrainer:
     max_examples: int = 4000
     max_bytes: int = 12 << 20
     dimensions: int = 8
-    epochs: int = 8
+    epochs: int = 4
     batch_size: int = 32
-    learning_rate: float = 1.0
+    learning_rate: float = 2.0
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """The model of the `sample`. It gives one half to every text if there are no labels."""
@@ -139,17 +139,17 @@ class ToxicityTrainer:
 
 
 def _separation(batches: list[tuple[SubwordBags, np.ndarray]]) -> np.ndarray:
-    """For each row, the squared log ratio of the shares of toxic and of clean texts that have it, smoothed."""
+    """For each row, the fourth power of the smoothed log ratio of the shares of toxic and clean texts that have it.
+
+    No word makes a text less offensive, so a row that is rarer in toxic texts gets only a small floor.
+    """
     holders, totals = np.zeros((2, 1 << ROW_BITS)), np.ones((2, 1))
     for bags, labels in batches:
         for label in (0, 1):
             holders[label, bags.rows] += bags.holders(np.flatnonzero(labels == label))
             totals[label] += np.count_nonzero(labels == label)
-    clean, toxic = np.log(holders / totals + PRIOR / totals.min())
-    return np.abs(toxic - clean) ** POWER
-
-
-PRIOR, POWER = 3, 2
+    clean, toxic = np.log(holders / totals + 1 / totals.min())
+    return np.maximum(toxic - clean, 0.1) ** 4
 
 
 def _toxic_share(margin: np.ndarray) -> np.ndarray:
