@@ -13,7 +13,7 @@ from collabgraph.operators.build import encode_bylines, new_authors
 from collabgraph.operators.frames import with_group_totals
 from collabgraph.operators.lookup import name_index
 from collabgraph.operators.network import Network, both_ways, distinct_links
-from collabgraph.scratch import materialize, materialize_with
+from collabgraph.scratch import discard, materialize, materialize_with
 
 # Ids by first appearance slope towards the well-connected, which contracts real graphs in a few steps. Whatever is
 # left after these is ordered by hash, which no numbering of the vertices can slow down.
@@ -27,7 +27,10 @@ def component_labels(links: DataFrame) -> DataFrame:
     while True:
         renaming = _leaders(links, step=len(renamings))
         renamed = links.join(renaming.toDF("u", "src"), "u").join(renaming.toDF("v", "dest"), "v")
-        links, stats = materialize_with(distinct_links(renamed))
+        contracted, stats = materialize_with(distinct_links(renamed))
+        if renamings:
+            discard(links)
+        links = contracted
         if not stats.n_rows:
             break
         renamings.append(renaming)
@@ -88,7 +91,9 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
     leaders = least
     for _ in range(_JUMPS):
         leaders = _followed_by(leaders, least)
-    return materialize(leaders)
+    leaders = materialize(leaders)
+    discard(least)
+    return leaders
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:

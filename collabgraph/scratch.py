@@ -8,10 +8,10 @@ There are two ways to cut a lineage:
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ BROADCAST_ROWS = 200_000
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. It lasts until the current `scratch_scope` or the application ends."""
-    return f"{(_scope_folder.get() or _application_folder(spark)).path}/{purpose}-{uuid.uuid4().hex}"
+    return _current_folder(spark).new_path(purpose)
 
 
 @contextmanager
@@ -65,7 +66,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a Parquet table."""
-    return write_table(rows, fresh_folder(rows.sparkSession, "table"))
+    folder = _current_folder(rows.sparkSession)
+    path = folder.new_path("table")
+    table = write_table(rows, path)
+    _tables[table] = folder, path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if table in _tables:
+            folder, path = _tables.pop(table)
+            folder.remove(path)
 
 
 def checkpoint_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
@@ -89,7 +102,14 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def in_one_task_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Have one task read narrow `rows` if their counted upper bound is small. Aggregates then need no shuffle."""
+    return rows.coalesce(1) if at_most <= BROADCAST_ROWS else rows
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scope_folder.get():
+        return scoped
     parent = shared_folder(spark)
     if parent not in _application_folders:
         _application_folders[parent] = TemporaryFolder(spark, parent)

@@ -53,6 +53,17 @@ class TemporaryFolder:
         self._system, self._own_folder = _locate(spark, self.path)
         self._system.mkdirs(self._own_folder)
         self._system.deleteOnExit(self._own_folder)
+        self._spark, self._handed_out = spark, set()
+
+    def new_path(self, purpose: str) -> str:
+        """An unused path inside the folder."""
+        self._handed_out.add(path := f"{self.path}/{purpose}-{uuid.uuid4().hex}")
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove a path that `new_path` gave out. Any other raises `KeyError`."""
+        self._handed_out.remove(path)
+        self._system.delete(_locate(self._spark, path)[1], True)
 
     def discard(self) -> None:
         self._system.cancelDeleteOnExit(self._own_folder)
