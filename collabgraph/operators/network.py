@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from collabgraph.scratch import materialize_with
+from collabgraph.scratch import broadcast_if_small, checkpoint, materialize_with
 
 # A partition of the cached table holds between these numbers of rows.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 4_000_000
 # Up to this many messages are broadcast instead of shuffled.
 FEW_MESSAGES = 50_000
+N_BUSIEST = 10_000
 
 
 def undirected(collabs: DataFrame, *columns: str) -> DataFrame:
@@ -85,6 +87,13 @@ class Network:
         """`id` and `degree` of every vertex with a link."""
         return self._stored_degrees[0]
 
+    @cached_property
+    def busiest(self) -> DataFrame:
+        """`id` and `n_edges` of the vertices with the most edges, repeats included. It only guides the order of work."""
+        arcs = _addressed(self.arcs) if self._repeated is None else self._repeated
+        counted = arcs.groupBy("id").agg(F.count("*").alias("n_edges"))
+        return F.broadcast(checkpoint(counted.orderBy(F.desc("n_edges"), "id").limit(N_BUSIEST)))
+
     @property
     def max_degree(self) -> int:
         return self._stored_degrees[1].max_degree or 0
@@ -107,10 +116,7 @@ class Network:
         messages = messages.withColumnRenamed("id", "sender")
         if not self.is_cached and at_most is not None and at_most <= FEW_MESSAGES:
             return self._arcs_for_few(messages, repeats_ok).join(F.broadcast(messages), "sender")
-        hot, n_shards = self._hot_vertices
-        if hot:
-            last_shard = F.when(F.col("sender").isin(hot), n_shards - 1).otherwise(0)
-            messages = messages.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
+        messages = self._with_shard(messages, lambda n_shards: F.explode(F.sequence(F.lit(0), n_shards - 1)))
         return self._layout().join(messages.hint("merge"), self._layout_key).drop("shard")
 
     def release(self) -> None:
@@ -148,24 +154,27 @@ class Network:
         return max(2, min(cores, n_arcs // MIN_PARTITION_ROWS), math.ceil(n_arcs / MAX_PARTITION_ROWS))
 
     @cached_property
-    def _hot_vertices(self) -> tuple[list[int], int]:
-        """The vertices with over a quarter of a partition's rows, of which there are at most four per partition."""
-        shard_rows = math.ceil(2 * self.n_links / (4 * self._n_partitions))
-        if self.max_degree <= shard_rows:
-            return [], 1
-        hot = self.degrees.where(F.col("degree") > shard_rows).collect()
-        return [vertex.id for vertex in hot], math.ceil(self.max_degree / shard_rows)
+    def _shard_rows(self) -> int:
+        """A vertex with more links is hot: it would fill over a quarter of a partition."""
+        return math.ceil(2 * self.n_links / (4 * self._n_partitions))
 
     @property
     def _layout_key(self) -> list[str]:
-        return ["sender", "shard"] if self._hot_vertices[0] else ["sender"]
+        return ["sender", "shard"] if self.max_degree > self._shard_rows else ["sender"]
+
+    def _with_shard(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
+        """Add the `shard` that follows from the sender's number of shards, if any vertex is hot."""
+        if "shard" not in self._layout_key:
+            return rows
+        n_shards = F.ceil(F.col("degree") / self._shard_rows).alias("n_shards")
+        hot = self.degrees.where(F.col("degree") > self._shard_rows).select(F.col("id").alias("sender"), n_shards)
+        counted = rows.join(broadcast_if_small(hot, 4 * self._n_partitions), "sender", "left")
+        return counted.withColumn("shard", shard(F.coalesce("n_shards", F.lit(1)))).drop("n_shards")
 
     def _layout(self) -> DataFrame:
         if self._cached is None:
-            arcs, key, (hot, n_shards) = _addressed(self.arcs), self._layout_key, self._hot_vertices
-            if hot:
-                salt = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")
-                arcs = arcs.withColumn("shard", F.when(F.col("sender").isin(hot), salt).otherwise(0))
+            arcs = self._with_shard(_addressed(self.arcs), lambda n_shards: F.pmod(F.xxhash64("id"), n_shards))
+            key = self._layout_key
             self._cached = arcs.repartition(self._n_partitions, *key).sortWithinPartitions(*key).persist()
         return self._cached
 

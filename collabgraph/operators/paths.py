@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.graph import Graph
+from collabgraph.operators.balls import NO_TRAIL, SMALLEST_PATH
 from collabgraph.operators.lookup import distinct_values, joint_papers, named_edges, resolve_names, with_name
-from collabgraph.operators.two_sided import NO_TRAIL, SMALLEST_PATH, TwoSidedSearch
+from collabgraph.operators.two_sided import TwoSidedSearch
 from collabgraph.scratch import materialize
 
 NAME_DEPTH = 3
@@ -35,7 +36,7 @@ def distance(graph: Graph, source: str | int, target: str | int, depth_max: int
 
 def evidence(graph: Graph, source: str | int, target: str | int, depth_max: int | None = None) -> DataFrame:
     """The joint papers along the shortest chain between two names or two ids, as `path_evidence` lists them."""
-    return path_evidence(graph, _found(graph, _one_pair(graph, source, target, depth_max)).select("path"))
+    return path_evidence(graph, found_paths(graph, _one_pair(graph, source, target, depth_max)).select("path"))
 
 
 def distances_by_name(
@@ -56,12 +57,19 @@ def distances_by_id(graph: Graph, requests: DataFrame, depth_max: int = ID_DEPTH
 
 def paths_by_name(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
     """Only the requests that are `found`, with `distance` and `path`. Not explaining the others is cheaper."""
-    return _found(graph, name_searches(graph, requests, depth_max))
+    return found_paths(graph, name_searches(graph, requests, depth_max))
 
 
 def paths_by_id(graph: Graph, requests: DataFrame, depth_max: int = ID_DEPTH) -> DataFrame:
     """`paths_by_name` for `source_id` and `target_id`."""
-    return _found(graph, id_searches(graph, requests, depth_max))
+    return found_paths(graph, id_searches(graph, requests, depth_max))
+
+
+def found_paths(graph: Graph, searches: DataFrame) -> DataFrame:
+    """The `searches` (`SEARCH_KEY` and any other columns) that succeed, with `distance` and `path` for their ends."""
+    search = TwoSidedSearch(graph.network, searches.select(*SEARCH_KEY), SMALLEST_PATH)
+    found = searches.join(search.paths(), SEARCH_KEY).select(*searches.columns, "distance", "path")
+    return materialize(found.drop("source", "target"))
 
 
 def path_steps(answers: DataFrame) -> DataFrame:
@@ -129,12 +137,6 @@ def _one_pair(graph: Graph, source: str | int, target: str | int, depth_max: int
     return search
 
 
-def _found(graph: Graph, searches: DataFrame) -> DataFrame:
-    search = TwoSidedSearch(graph.network, searches.select(*SEARCH_KEY), SMALLEST_PATH)
-    found = searches.join(search.paths(), SEARCH_KEY).select(*searches.columns, "distance", "path")
-    return materialize(found.drop("source", "target"))
-
-
 def _answer(graph: Graph, searches: DataFrame, with_path: bool) -> DataFrame:
     trail = SMALLEST_PATH if with_path else NO_TRAIL
     search = TwoSidedSearch(graph.network, searches.select(*SEARCH_KEY), trail, explain_misses=True)
@@ -142,12 +144,12 @@ def _answer(graph: Graph, searches: DataFrame, with_path: bool) -> DataFrame:
     status = (
         F.when(F.col("source").isNull() | F.col("target").isNull(), UNKNOWN_AUTHOR)
         .when(F.col("distance").isNotNull(), FOUND)
-        .when(F.col("_deep"), DEPTH_LIMIT)
+        .when(F.col("depth_max").between(0, F.col("farthest")), DEPTH_LIMIT)
         .otherwise(UNREACHABLE)
     )
     return (
         searches.join(found, SEARCH_KEY, "left")
-        .join(search.deep_sources().withColumn("_deep", F.lit(True)), ["source", "depth_max"], "left")
+        .join(search.deep_sources(), "source", "left")
         .select(*searches.columns, status.alias("status"), *found.drop(*SEARCH_KEY).columns)
         .drop("source", "target")
     )

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.graph import Graph
+from collabgraph.operators.balls import path_count
 from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
 from collabgraph.operators.paths import NAME_DEPTH, SEARCH_KEY, name_searches
-from collabgraph.operators.two_sided import TwoSidedSearch, path_count
-from collabgraph.scratch import broadcast_if_small, materialize, materialize_with
+from collabgraph.operators.two_sided import TwoSidedSearch
+from collabgraph.scratch import broadcast_if_small, materialize_with
 
 
 def route_links_by_name(graph: Graph, requests: DataFrame, depth_max: int = NAME_DEPTH) -> DataFrame:
@@ -28,34 +29,31 @@ def route_links(network: Network, searches: DataFrame, count_type: str = "long")
     to the ends, level by level, counting the ways `beyond` each vertex; a link's count is the product of the two.
     """
     search = TwoSidedSearch(network, searches, path_count(count_type))
-    met = materialize(search.middles().hint("rebalance"))
-    shortest = materialize(met.groupBy("search").agg(F.min("distance").alias("distance")))
-    walks = F.inline(F.array(_walk(True, depth="ahead", beyond="tail"), _walk(False, depth="behind", beyond="head")))
-    starts = met.join(shortest, ["search", "distance"], "left_semi").select("search", "distance", "id", walks)
+    walks = F.inline(F.array(_walk("ahead", beyond="behind"), _walk("behind", beyond="ahead")))
+    starts = search.middles().select("search", "distance", "id", walks).hint("rebalance")
     starts, totals = materialize_with(starts, depth=F.max("depth"))
 
     steps, n_walking = [], 0
     for depth in range(totals.depth or 1, 0, -1):
         walkers = (
             union_all([starts.where(F.col("depth") == depth), *steps[-1:]])
-            .groupBy("search", "distance", "to_source", "depth", "id")
+            .groupBy("search", "distance", "ball", "is_source", "depth", "id")
             .agg(F.sum("beyond").alias("beyond"))
         )
-        nearer = search.levels[depth - 1].select(
-            "search", F.col("ahead").isNotNull().alias("to_source"), "id", F.coalesce("head", "tail").alias("ways")
-        )
+        nearer = search.balls.rows().where(F.col("depth") == depth - 1)
+        nearer = nearer.select("ball", "id", F.col("trail").alias("ways"))
         # Many walks share a vertex, above all a hub. Its links are fetched once and matched from their other end.
         n_walkers = totals.n_rows + n_walking
         ways_back = network.send(walkers.select("id").distinct(), n_walkers)
         walkers = broadcast_if_small(walkers.withColumnRenamed("id", "sender"), n_walkers)
-        step = nearer.join(ways_back, "id").join(walkers, ["sender", "search", "to_source"])
+        step = nearer.join(ways_back, "id").join(walkers, ["sender", "ball"])
         step, stats = materialize_with(step.withColumn("depth", F.col("depth") - 1))
         steps.append(step)
         n_walking = stats.n_rows
 
-    to_source, depth = F.col("to_source"), F.col("depth")
-    return search.searches.join(union_all(steps), "search").select(
-        *searches.columns,
+    to_source, depth = F.col("is_source"), F.col("depth")
+    return union_all(steps).select(
+        "search.*",
         F.when(to_source, F.col("id")).otherwise(F.col("sender")).alias("from_id"),
         F.when(to_source, F.col("sender")).otherwise(F.col("id")).alias("to_id"),
         F.when(to_source, depth + 1).otherwise(F.col("distance") - depth).alias("hop"),
@@ -63,5 +61,5 @@ def route_links(network: Network, searches: DataFrame, count_type: str = "long")
     )
 
 
-def _walk(to_source: bool, depth: str, beyond: str) -> Column:
-    return F.struct(F.lit(to_source).alias("to_source"), F.col(depth).alias("depth"), F.col(beyond).alias("beyond"))
+def _walk(towards: str, beyond: str) -> Column:
+    return F.col(towards).dropFields("trail").withField("beyond", F.col(f"{beyond}.trail"))

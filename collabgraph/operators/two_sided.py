@@ -1,169 +1,97 @@
 """Breadth-first search from both ends of many pairs at once.
 
-Each step widens both ends of every open search by one link, and a search closes when its ends meet. A pair at
-distance d takes d/2 steps and visits two balls of half the radius, which in a small-world graph are a tiny part
-of the one ball that a search from the source would fill.
+Every distinct end has one ball, which all searches from or to it share. An open search has its cheaper ball widened,
+and closes when its two balls meet. A hub is thus mostly reached from both sides and never expanded. Where it is, that
+happens once for each distinct end, however many searches have that end.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collabgraph.operators.balls import NO_TRAIL, Balls, Trail
 from collabgraph.operators.frames import union_all
-from collabgraph.operators.network import FEW_MESSAGES, Network
+from collabgraph.operators.network import Network
+from collabgraph.operators.steering import meetings, steer_few, steer_many
 from collabgraph.operators.traversal import resume
-from collabgraph.scratch import broadcast_if_small, checkpoint, checkpoint_with, materialize, materialize_with
+from collabgraph.scratch import broadcast_if_small, in_one_task_if_small, materialize, materialize_with
 
-# Up to this many searches, the numbers of the open ones are gathered while a level is written, which saves a join.
+# Up to this many searches, the fronts of their balls are tracked in variables and not in a table.
 TRACKED_SEARCHES = 10_000
 
 
-@dataclass(frozen=True)
-class Trail:
-    """What a search remembers about the shortest ways between a vertex and one end.
-
-    A trail has a `start` at the end's own vertex. Those that arrive at a vertex together are `merge`d, and then
-    extended by that vertex: a head at its back, a tail at its front.
-    """
-
-    start: Callable[[Column], Column]
-    merge: Callable[[str], Column]
-    extend_head: Callable[[Column, Column], Column] = lambda trail, vertex: trail
-    extend_tail: Callable[[Column, Column], Column] = lambda trail, vertex: trail
-
-
-NO_TRAIL = Trail(start=lambda vertex: F.lit(True), merge=F.max)
-# Heads at one vertex are equally long, so its smallest head and its smallest tail make its smallest path.
-SMALLEST_PATH = Trail(start=F.array, merge=F.min, extend_head=F.array_append, extend_tail=F.array_prepend)
-
-
-def path_count(kind: str) -> Trail:
-    """Remember the number of shortest ways, as the numeric type `kind`."""
-    return Trail(start=lambda vertex: F.lit(1).cast(kind), merge=F.sum)
-
-
 class TwoSidedSearch:
     """Runs the distinct rows of `searches`: `source`, `target`, `depth_max` and any further columns.
 
-    `self.searches` gives each a number, `search`. `levels[k]` holds the vertices that it first reached at step k:
-    `id`, the distance `ahead` of the source and `behind` the target (null for an end that has not reached it) and
-    the trails `head` and `tail` to those ends.
-
     If searches have a `max_tier`, they use only links whose `tier` is no higher. With `explain_misses`, a search
-    that cannot succeed is still taken half way, from where `deep_sources` can carry on.
+    goes one link beyond its limit, which is the cheapest way for `deep_sources` to account for a near miss.
     """
 
     def __init__(self, network: Network, searches: DataFrame, trail: Trail = NO_TRAIL, explain_misses: bool = False):
-        self._network, self._trail = network, trail
-        self._key = ["id", "search", *(name for name in ("depth_max", "max_tier") if name in searches.columns)]
-        ahead, behind, limit = F.col("ahead"), F.col("behind"), F.col("depth_max")
-        self._length = ahead + behind
-        # The cheapest way to explain a near miss is to let the ends meet one link beyond the limit.
-        self._grows = (2 * ahead < limit) | (2 * behind + (0 if explain_misses else 1) < limit)
-        # A search stays open while it has a row that is growing and one that is answering, and none that met.
-        self._signs = {
-            "growing": 2 * ahead < limit,
-            "answering": behind.isNotNull() | F.lit(explain_misses),
-            "met": self._length.isNotNull(),
-        }
+        tiers = [name for name in searches.columns if name == "max_tier"]
+        roots = (
+            F.struct(F.col(end).cast("long").alias("id"), F.lit(end == "source").alias("is_source"), *tiers)
+            for end in ("source", "target")
+        )
+        valid = searches.dropna(subset=["source", "target"]).where(F.col("depth_max") >= 0).distinct()
+        numbered, stats = materialize_with(
+            valid.select(
+                F.struct("*").alias("search"),
+                F.monotonically_increasing_id().alias("number"),
+                (F.col("depth_max").cast("long") + int(explain_misses)).alias("reach"),
+                F.array(*roots).alias("roots"),
+            )
+        )
+        self._network, self._n_searches = network, stats.n_rows
+        steer = steer_few if stats.n_rows <= TRACKED_SEARCHES else steer_many
+        self.balls, self._outcomes = steer(numbered, stats.n_rows, partial(Balls, network, trail=trail))
+        self._found = self._outcomes.where(F.col("distance") <= F.col("search.depth_max"))
 
-        valid = searches.dropna(subset=["source", "target"]).where(limit >= 0).distinct()
-        self.searches, stats = materialize_with(valid.withColumn("search", F.monotonically_increasing_id()))
-        self.levels = [self._first_level()]
-        add_level = self._add_tracked_level if stats.n_rows <= TRACKED_SEARCHES else self._add_joined_level
-        is_open, n_rows = self._length.isNull(), 2 * stats.n_rows
-        while n_rows:
-            is_open, n_rows = add_level(self._next_level(is_open, n_rows))
+    def distances(self) -> DataFrame:
+        """The searches that found their target within their limit, with its `distance`."""
+        return self._found.select("search.*", "distance")
 
     def middles(self) -> DataFrame:
-        """The rows at which the two ends of a search met within its limit, with the `distance` through each.
+        """For each found `search` (a struct) with its `distance`, `id`s of which every shortest path has exactly one.
 
-        A search that closed at an odd distance may also have middles that are one link too long.
+        `ahead` and `behind` are the vertex as the source and the target have it: `ball`, `depth` and `trail`.
         """
-        return union_all(self.levels).where(self._length <= F.col("depth_max")).withColumn("distance", self._length)
-
-    def distances(self) -> DataFrame:
-        """The searches that found their target, with its `distance`."""
-        return self._described(self.middles().groupBy("search").agg(F.min("distance").alias("distance")))
+        met = meetings(self.balls, self._found, self._n_searches).where(F.col("length") == F.col("distance"))
+        sides = F.when(F.col("near.is_source"), F.array("near", "far")).otherwise(F.array("far", "near"))
+        return met.select("search", "distance", "id", sides[0].alias("ahead"), sides[1].alias("behind"))
 
     def paths(self) -> DataFrame:
         """`distances` with the smallest shortest `path`, for a search that kept `SMALLEST_PATH`."""
-        path = F.concat("head", F.slice("tail", 2, F.col("behind"))).alias("path")
-        best = self.middles().groupBy("search").agg(F.min(F.struct("distance", path)).alias("best"))
-        return self._described(best.select("search", "best.*"))
+        path = F.concat("ahead.trail", F.slice("behind.trail", 2, F.col("behind.depth")))
+        middles = in_one_task_if_small(self.middles(), self.balls.n_rows + self._n_searches)
+        best = middles.groupBy("search", "distance").agg(F.min(path).alias("path"))
+        return materialize(best.select("search.*", "distance", "path"))
 
     def deep_sources(self) -> DataFrame:
-        """Of the searches that missed, each `source` and `depth_max` with a vertex exactly that far from the source.
+        """Of the searches that missed, each `source` with `farthest`, a distance at which some vertex lies from it.
 
-        The rest of the way needs neither targets nor trails, so searches from one source share it.
+        It is at least a search's limit if any is. Where the search has not shown that much, the source's ball is
+        carried on, without trails and once for all its limits.
         """
-        limit, rows = F.col("depth_max"), union_all(self.levels)
-        met = rows.where(self._signs["met"]).groupBy("search").agg(F.min(self._length).alias("length"))
-        outcomes, stats = materialize_with(self.searches.join(met, "search", "left"))
-        unmet = broadcast_if_small(outcomes.where(F.col("length").isNull()).select("search", "source"), stats.n_rows)
-        last_two = checkpoint(
-            rows.where(2 * (F.col("ahead") + 1) >= limit)
-            .join(unmet, "search")
-            .select("id", "source", "depth_max", F.col("ahead").alias("distance"))
-            .distinct()
+        limit, length, shown = F.col("search.depth_max"), F.col("distance"), F.col("shown")
+        growing = F.col("ahead.size") > 0
+        deepest = F.greatest(length, F.col("ahead.depth") - F.when(growing, 0).otherwise(1))
+        missed = self._outcomes.where(length.isNull() | (length > limit))
+        sources = in_one_task_if_small(missed, self._n_searches).groupBy("search.source", "ahead.ball")
+        sources = sources.agg(
+            F.max(limit).alias("depth_max"),
+            F.max(deepest).alias("shown"),
+            F.when(F.min(growing), F.max("ahead.depth")).alias("front"),
         )
-        reached = resume(self._network, last_two.where(2 * F.col("distance") >= limit), seen=last_two)
-        deep = [outcomes.where(F.col("length") > limit), reached.where(F.col("distance") == limit)]
-        return materialize(union_all(deep).select("source", "depth_max").distinct())
-
-    def _described(self, found: DataFrame) -> DataFrame:
-        return materialize(self.searches.join(found, "search").drop("search"))
-
-    def _first_level(self) -> DataFrame:
-        at_source, at_target = F.col("id") == F.col("source"), F.col("id") == F.col("target")
-        trail = self._trail.start(F.col("id"))
-        return self.searches.withColumn("id", F.explode(F.array_distinct(F.array("source", "target")))).select(
-            *self._key,
-            F.when(at_source, 0).alias("ahead"),
-            F.when(at_target, 0).alias("behind"),
-            F.when(at_source, trail).alias("head"),
-            F.when(at_target, trail).alias("tail"),
-        )
-
-    def _next_level(self, is_open: Column, n_rows: int) -> DataFrame:
-        """What the open searches reach from their last level and had not seen in their last two."""
-        recent = [level.where(is_open) for level in self.levels[-2:]]
-        front = recent[-1].where(self._grows)
-        n_messages = n_rows if n_rows <= FEW_MESSAGES or self._network.is_cached else front.count()
-        arrivals = self._network.send(front, n_messages, repeats_ok=self._trail is NO_TRAIL)
-        if "max_tier" in self._key:
-            arrivals = arrivals.where(F.col("tier") <= F.col("max_tier"))
-        seen = union_all(recent).toDF(*self._key, "seen_ahead", "seen_behind", "seen_head", "seen_tail")
-        return union_all([arrivals, seen]).groupBy(*self._key).agg(*self._merged).where("new").drop("new")
-
-    @cached_property
-    def _merged(self) -> list[Column]:
-        trail, vertex = self._trail, F.col("id")
-        new_ahead = F.min("seen_ahead").isNull() & F.min("ahead").isNotNull()
-        new_behind = F.min("seen_behind").isNull() & F.min("behind").isNotNull()
-        return [
-            F.when(new_ahead, F.min("ahead") + 1).alias("ahead"),
-            F.coalesce(F.min("seen_behind"), F.min("behind") + 1).alias("behind"),
-            F.when(new_ahead, trail.extend_head(trail.merge("head"), vertex)).alias("head"),
-            F.coalesce(trail.merge("seen_tail"), trail.extend_tail(trail.merge("tail"), vertex)).alias("tail"),
-            (new_ahead | new_behind).alias("new"),
-        ]
-
-    def _add_tracked_level(self, rows: DataFrame) -> tuple[Column, int]:
-        """Store a level. Returns the test for an open search and the level's size, or 0 if no search is open."""
-        numbers = {name: F.collect_set(F.when(sign, F.col("search"))) for name, sign in self._signs.items()}
-        level, stats = checkpoint_with(rows, **numbers)
-        self.levels.append(level)
-        still_open = set(stats.growing).intersection(stats.answering).difference(stats.met)
-        return F.col("search").isin(still_open), stats.n_rows if still_open else 0
-
-    def _add_joined_level(self, rows: DataFrame) -> tuple[Column, int]:
-        """The same for any number of searches, with the open ones in a table."""
-        level, stats = checkpoint_with(rows)
-        self.levels.append(level)
-        signs = level.groupBy("search").agg(*((F.count_if(sign) > 0).alias(name) for name, sign in self._signs.items()))
-        still_open, counted = materialize_with(signs.where("growing AND answering AND NOT met").select("search"))
-        return F.col("search").isin(still_open), stats.n_rows if counted.n_rows else 0
+        unsure = F.col("front").isNotNull() & (shown < F.col("depth_max"))
+        sources, stats = materialize_with(sources, n_unsure=F.count_if(unsure))
+        known = sources.select("source", shown.alias("farthest"))
+        if not stats.n_unsure:
+            return known
+        rim = self.balls.rows().join(broadcast_if_small(sources.where(unsure), stats.n_unsure), "ball")
+        rim = rim.withColumnRenamed("depth", "distance")
+        front = rim.where("distance = front").select("id", "source", "depth_max", "distance")
+        reached = resume(self._network, front, seen=rim.where("distance IN (front, front - 1)"))
+        reached = reached.select("source", length.alias("farthest"))
+        return union_all([known, reached]).groupBy("source").agg(F.max("farthest").alias("farthest"))

@@ -6,8 +6,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 
-from collabgraph import Graph, UnknownAuthorError, distance, distances_by_id, evidence
-from collabgraph.operators import network, two_sided
+from collabgraph import Graph, UnknownAuthorError, distance, distances_by_id, evidence, scratch
+from collabgraph.operators import network, steering, two_sided
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, graph_of
 
@@ -77,10 +77,25 @@ def test_all_pairs_of_a_random_graph(spark, links):
     assert_all_pairs_are_right(spark, links, limits=range(5))
 
 
-def test_answers_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(two_sided, "TRACKED_SEARCHES", 0)
+@pytest.mark.parametrize("tracked", [0, 10_000])
+def test_answers_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch, tracked):
+    monkeypatch.setattr(two_sided, "TRACKED_SEARCHES", tracked)
+    monkeypatch.setattr(steering, "FREE_MESSAGES", 500)
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(network, "FEW_MESSAGES", -1)
     monkeypatch.setattr(network, "MAX_PARTITION_ROWS", 8)
     assert_all_pairs_are_right(
         spark, [*pairwise(range(6)), *((2, leaf) for leaf in range(4, 12)), (20, 21)], limits=[1, 4]
     )
+
+
+@pytest.mark.parametrize("source_of, length", [(lambda n: 0, 2), (lambda n: 5000 + n % 500 + 1, 4)], ids=["from", "through"])
+@pytest.mark.parametrize("tracked", [0, 10_000])
+def test_a_hub_is_not_expanded_once_per_request(spark, monkeypatch, source_of, length, tracked):
+    monkeypatch.setattr(two_sided, "TRACKED_SEARCHES", tracked)
+    links = [*((0, leaf) for leaf in range(1, 2001)), *((leaf, 5000 + leaf) for leaf in range(1, 501))]
+    requests = [(source_of(number), 5000 + number, 10) for number in range(1, 501)]
+    searches = frame(spark, requests, "source long, target long, depth_max int")
+    search = two_sided.TwoSidedSearch(graph_of(spark, links).network, searches)
+    assert_same_rows(search.distances(), [(*request, length) for request in requests])
+    assert max(level.count() for level in search.balls.levels) <= 2_500
