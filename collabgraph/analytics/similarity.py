@@ -6,19 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.functions.names import family_name, folded_words, initial
+from collabgraph.functions.sets import subsets
 from collabgraph.graph import Graph
 from collabgraph.operators.circles import Circles
 from collabgraph.operators.lookup import with_name
 from collabgraph.operators.pairing import pairs_sharing
 from collabgraph.scratch import materialize
 
+SMALL_CIRCLE = 10
+
 
 def similar_authors(circles: Circles, min_jaccard: float = 0.8, min_size: int = 3) -> DataFrame:
     """All pairs `id_1` below `id_2` whose circles have `min_size` members and a `jaccard` index of `min_jaccard`.
 
     The search is exact, by prefix filtering (Xiao, Wang, Lin and Yu): with circles sorted from their least
     connected member up, two that overlap this much must share a member near the front of both. Hubs sort last, so
-    having one in common does not make a pair a candidate.
+    having one in common does not make a pair a candidate. A small circle may have nothing but hubs to put in front.
+    It then offers each set of hubs that would be enough on its own, so it meets only those who have that whole set.
     """
     threshold = Fraction(str(min_jaccard))
     sizes = F.col("size_1") + F.col("size_2")
@@ -26,8 +30,14 @@ def similar_authors(circles: Circles, min_jaccard: float = 0.8, min_size: int =
     def is_enough(overlap: Column) -> Column:
         return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
-    fronts = materialize(_fronts(circles, 1 - threshold).where(F.col("owner.size") >= min_size))
-    met = pairs_sharing(fronts, "owner").select("item_1.*", "item_2.*")
+    fronts = _fronts(circles, 1 - threshold)
+    # An overlap of up to this many hubs and nothing else is enough only between small circles.
+    few = int(SMALL_CIRCLE * threshold)
+    keys = fronts.where((F.col("member.degree") <= circles.max_size) | (F.col("owner.rest") > few))
+    keys = keys.select(F.col("member.v").alias("key"), "owner")
+    if circles.max_hubs:
+        keys = keys.union(_hub_sets(circles, few, threshold))
+    met = pairs_sharing(materialize(keys.where(F.col("owner.size") >= min_size)), "owner").select("item_1.*", "item_2.*")
     met = met.toDF("id_1", "size_1", "rest_1", "id_2", "size_2", "rest_2")
     candidates = materialize(met.where(is_enough(F.least("rest_1", "rest_2"))).drop("rest_1", "rest_2").distinct())
     shared = F.col("shared")
@@ -59,13 +69,22 @@ def name_variant_pairs(graph: Graph) -> DataFrame:
 
 def _fronts(circles: Circles, slack: Fraction) -> DataFrame:
     """Each `member` at the front of a circle, with its `owner`: `id`, `size` and the `rest` from that member on."""
-    network = circles.network
-    members = circles.of_ordinary(network.arcs, "u").join(network.degrees.toDF("v", "degree"), "v")
-    ordered = members.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("degree", "v")))["v"].alias("circle"))
+    network, member = circles.network, F.struct("degree", "v").alias("member")
+    members = network.arcs.join(network.degrees.toDF("v", "degree"), "v").select("u", member)
+    ordered = circles.of_ordinary(members, "u").groupBy("u").agg(F.sort_array(F.collect_list("member")).alias("circle"))
     size = F.size("circle").cast("long")
     front = F.slice("circle", 1, (size * slack.numerator / slack.denominator).cast("int") + 1)
-    ordinary = ordered.select("u", size.alias("size"), F.posexplode(front).alias("skipped", "v"))
+    ordinary = ordered.select("u", size.alias("size"), F.posexplode(front).alias("skipped", "member"))
     # A hub's circle is not gathered and sorted; all of it counts as its front.
-    hubs = network.arcs.join(circles.hubs.toDF("u", "size"), "u").withColumn("skipped", F.lit(0))
+    hubs = members.join(circles.hubs.toDF("u", "size"), "u").withColumn("skipped", F.lit(0))
     owner = F.struct(F.col("u").alias("id"), "size", (F.col("size") - F.col("skipped")).alias("rest"))
-    return ordinary.union(hubs.select(*ordinary.columns)).select(F.col("v").alias("member"), owner.alias("owner"))
+    return ordinary.union(hubs.select(*ordinary.columns)).select("member", owner.alias("owner"))
+
+
+def _hub_sets(circles: Circles, at_most: int, threshold: Fraction) -> DataFrame:
+    """As `key`, each set of `at_most` hubs that makes up the `threshold` of a small circle, with its `owner`."""
+    small = circles.signatures.join(circles.network.degrees.where(F.col("degree") <= SMALL_CIRCLE), "id")
+    sets, size = small.withColumn("set", F.explode(subsets("hubs.id"))), F.size("set").cast("long")
+    enough = (size <= at_most) & (size * threshold.denominator >= F.col("degree") * threshold.numerator)
+    owner = F.struct("id", F.col("degree").alias("size"), size.alias("rest"))
+    return sets.where(enough).select(F.xxhash64("set").alias("key"), owner.alias("owner"))

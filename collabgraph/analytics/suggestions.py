@@ -1,24 +1,28 @@
-"""For each author, the best of all the people at distance two. Exact, hubs included.
+"""For each author, the best of all the people at distance two. Exact, and the same wherever hubs are said to begin.
 
 Listing everyone reachable through a hub would take the square of its degree. It is not needed: what two vertices
 share among hubs depends only on which hubs each is linked to, its signature. So candidates come from two places:
 
 * those who share an ordinary co-author, listed one by one and then credited with the hubs they share too;
-* for everyone else, one shortlist per signature, just long enough to leave `n` after any member of that signature
-  has struck out itself and its own co-authors.
+* for everyone else, shortlists just long enough to leave `n` after the asker has struck out itself and its own
+  co-authors. There is one for each set of hubs within a short signature, so those are never compared in pairs.
+
+Long signatures have too many subsets and are compared with the others, in tiles. A vertex does not ask at all if even
+a candidate with all its hubs could not displace the `n` that it has.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from collabgraph.operators.circles import Circles
-from collabgraph.operators.frames import union_all
+from collabgraph.functions.sets import subsets
+from collabgraph.operators.circles import Circles, as_closeness, share_of, summed_shares
+from collabgraph.operators.frames import computed_once, union_all
 from collabgraph.operators.ordering import top_per, with_position
+from collabgraph.operators.pairing import tiled_join
 from collabgraph.operators.partitioning import spread
 from collabgraph.scratch import materialize
 
-# Fractions are summed as whole numbers of this many parts, so that the order of the terms cannot break a tie.
-_WHOLE_SHARE = 2**32
+SHORT_SIGNATURE = 6
 
 
 def suggest_coauthors(
@@ -27,7 +31,8 @@ def suggest_coauthors(
     """Each `id`'s first `n` candidates by `score`, then by lowest `candidate` id, with `shared` and their `place`.
 
     The score is the strength of the `tie`, by default the number of `shared` co-authors, plus the candidate's own
-    `appeal` if a table (`candidate`, `appeal`) gives one. A tie must not weaken as `shared` or `closeness` rises.
+    `appeal` if a table (`candidate`, `appeal`) gives one. A tie may also use `closeness`, the sum of 1/degree over the
+    shared co-authors. It must not weaken as either rises.
     """
     score = (F.col("shared") if tie is None else tie) + F.col("appeal")
 
@@ -37,81 +42,109 @@ def suggest_coauthors(
     def best(rows: DataFrame) -> DataFrame:
         return top_per(rows.select("id", "candidate", "shared", "score"), ["id"], n, F.desc("score"), "candidate")
 
-    finalists = [best(with_appeal(listed).withColumn("score", score)) for listed in _introduced(circles)]
+    finalists = union_all(best(with_appeal(listed).withColumn("score", score)) for listed in _introduced(circles))
     if not circles.max_hubs:
-        return finalists[0]
-    members = circles.signatures.join(circles.network.degrees, "id")
-    members = with_appeal(
-        members.select(F.col("id").alias("candidate"), "hubs", (F.col("degree") + n + 1).alias("need"))
+        return finalists
+    finalists = materialize(finalists)
+    members = with_appeal(circles.signatures.withColumnRenamed("id", "candidate"))
+    top_appeal = 0 if appeal is None else members.agg(F.max("appeal")).first()[0]
+    to_beat = finalists.where(F.col("place") == n).select("id", F.col("score").alias("to_beat"))
+    askers = (
+        _sharing(circles.signatures, "hubs")
+        .withColumn("appeal", F.lit(top_appeal))
+        .join(to_beat, "id", "left")
+        .where(F.col("to_beat").isNull() | (score >= F.col("to_beat")))
+        .join(circles.network.degrees, "id")
+        .select("id", "hubs", (F.col("degree") + n + 1).alias("need"))
     )
-    finalists.append(best(_unlinked(circles, _shortlisted(members, score))))
+    shortlisted = best(_unlinked(circles, _shortlisted(materialize(askers), members, score)))
     # A shortlist understates a candidate who was also introduced by an ordinary co-author.
-    merged = union_all(finalists).groupBy("id", "candidate")
-    return best(merged.agg(F.max("shared").alias("shared"), F.max("score").alias("score")))
-
-
-def introduced(circles: Circles) -> DataFrame:
-    """Every `id` and unlinked `candidate` with an ordinary co-author in common.
-
-    `shared` counts all their common co-authors; `closeness` sums 1/degree over the ordinary ones.
-    """
-    return union_all(_introduced(circles))
+    return best(_at_their_best(finalists.union(shortlisted), "id"))
 
 
 def _introduced(circles: Circles) -> list[DataFrame]:
-    """`introduced`, in parts that are partitioned differently."""
+    """Every `id` and unlinked `candidate` with an ordinary co-author in common, in parts partitioned differently."""
     offers = circles.lists.where(F.size("circle") > 1).select(F.explode("circle"), "circle").toDF("id", "offered")
     # An ordinary vertex has its candidates counted inside its partition. A hub has too many, so they are shuffled.
     local = spread(circles.of_ordinary(offers, "id"), "id").join(circles.lists.hint("shuffle_hash"), "id")
-    of_ordinary = _tally(local, F.array_except("offered", "circle"))
-    if not circles.max_hubs:
-        return [of_ordinary]
-    of_hubs = _unlinked(circles, _tally(circles.of_hubs(offers, "id"), F.col("offered")))
-    shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "their_hubs")))
-    return [
-        listed.join(circles.signatures, "id", "left")
-        .join(circles.signatures.toDF("candidate", "their_hubs"), "candidate", "left")
-        .select("id", "candidate", (F.col("shared") + shared_hubs).alias("shared"), "closeness")
-        for listed in (of_ordinary, of_hubs)
-    ]
+    parts = [_tally(local, F.array_except("offered", "circle"))]
+    if circles.max_hubs:
+        parts.append(_unlinked(circles, _tally(circles.of_hubs(offers, "id"), F.col("offered"))))
+        parts = [_credited_with_hubs(circles, listed) for listed in parts]
+    return [listed.withColumn("closeness", as_closeness(F.col("share"))) for listed in parts]
 
 
 def _tally(offers: DataFrame, candidates: Column) -> DataFrame:
-    share = F.floor(_WHOLE_SHARE / F.size("offered"))
     return (
-        offers.select("id", share.alias("share"), F.explode(candidates).alias("candidate"))
+        offers.select("id", share_of(F.size("offered")).alias("share"), F.explode(candidates).alias("candidate"))
         .where(F.col("id") != F.col("candidate"))
         .groupBy("id", "candidate")
-        .agg(F.count("*").alias("shared"), (F.sum("share") / _WHOLE_SHARE).alias("closeness"))
+        .agg(F.count("*").alias("shared"), F.sum("share").alias("share"))
     )
 
 
+def _credited_with_hubs(circles: Circles, tallies: DataFrame) -> DataFrame:
+    theirs = circles.signatures.select("id", "hubs.id").toDF("candidate", "theirs")
+    both = F.filter("hubs", lambda hub: F.array_contains("theirs", hub.id))
+    credited = {
+        "shared": F.col("shared") + F.zeroifnull(F.array_size("both")),
+        "share": F.col("share") + F.zeroifnull(summed_shares("both")),
+    }
+    joined = tallies.join(circles.signatures, "id", "left").join(theirs, "candidate", "left")
+    return joined.withColumn("both", computed_once(both)).withColumns(credited).select(*tallies.columns)
+
+
 def _unlinked(circles: Circles, candidates: DataFrame) -> DataFrame:
     arcs = circles.network.arcs.select(F.col("u").alias("id"), F.col("v").alias("candidate"))
     return candidates.join(arcs, ["id", "candidate"], "left_anti")
 
 
-def _shortlisted(members: DataFrame, score: Column) -> DataFrame:
-    """For each of the `members` of a signature, as many of the best candidates by hubs alone as it may `need`."""
-    members = with_position(members.withColumn("order", -F.col("appeal")), "rank", ["order", "candidate"], ["hubs"])
-    members = materialize(members)
-    signatures = members.groupBy("hubs").agg(F.max("need").alias("need"), F.count("*").alias("size"))
-    by_hub = signatures.withColumn("hub", F.explode("hubs"))
+def _shortlisted(askers: DataFrame, members: DataFrame, score: Column) -> DataFrame:
+    """For each of the `askers`, as many of the best `members` by hubs alone as it may `need`.
+
+    A `pool` is a set of hubs. It holds the members with a short signature that includes it, or a long one that equals it.
+    """
+    is_short = F.size("hubs") <= SHORT_SIGNATURE
+    pools = F.explode(F.when(is_short, subsets("hubs")).otherwise(F.array("hubs"))).alias("pool")
+    pooled = members.select("candidate", "appeal", (-F.col("appeal")).alias("order"), pools)
+    pooled = materialize(with_position(pooled, "rank", ["order", "candidate"], ["pool"]))
+    sizes = materialize(pooled.groupBy("pool").agg(F.count("*").alias("size")))
+
+    asking = materialize(askers.groupBy("hubs").agg(F.max("need").alias("need")))
+    held = materialize(members.select("hubs").distinct())
+    sources = [
+        asking.where(is_short).select("*", pools),
+        _overlapping(asking.where(is_short), held.where(~is_short)),
+        _overlapping(asking.where(~is_short), held),
+    ]
     offers = (
-        by_hub.select("hub", F.col("hubs").alias("asking"), "need")
-        .join(by_hub.drop("need"), "hub")
-        .groupBy("asking", "need", "hubs", "size")
-        .agg(F.count("*").alias("shared"))
-        .select(
-            "asking", "shared", F.lit(0.0).alias("closeness"), "hubs", _below(F.least("need", "size")).alias("rank")
-        )
-        .join(members, ["hubs", "rank"])
-        .select(F.col("asking").alias("hubs"), "candidate", "shared", score.alias("score"), (-score).alias("order"))
+        _sharing(union_all(sources).withColumn("both", F.array_intersect("hubs", "pool")), "both")
+        .join(sizes, "pool")
+        .withColumn("rank", _below(F.least("need", "size")))
+        .join(pooled, ["pool", "rank"])
+        .withColumn("score", score)
     )
-    shortlists = materialize(with_position(offers, "position", ["order", "candidate"], ["hubs"]))
-    draws = members.select(F.col("candidate").alias("id"), "hubs", _below(F.col("need")).alias("position"))
+    offers = _at_their_best(offers, "hubs").withColumn("order", -F.col("score"))
+    shortlists = with_position(offers, "position", ["order", "candidate"], ["hubs"])
+    draws = askers.select("id", "hubs", _below(F.col("need")).alias("position"))
     return draws.join(shortlists, ["hubs", "position"]).where(F.col("id") != F.col("candidate"))
 
 
+def _overlapping(asking: DataFrame, held: DataFrame) -> DataFrame:
+    """Each of the `asking` signatures with each `held` one that has a hub in common with it, as `pool`."""
+    asking, held = (rows.withColumn("hub", F.explode("hubs.id")) for rows in (asking, held))
+    met = tiled_join(asking, held.withColumnRenamed("hubs", "pool"), "hub")
+    return met.where(F.col("hub") == F.array_min(F.array_intersect("hubs.id", "pool.id"))).drop("hub")
+
+
+def _sharing(rows: DataFrame, hubs: str) -> DataFrame:
+    """Add `shared` and `closeness` for a pair that has just these `hubs` in common."""
+    return rows.withColumns({"shared": F.size(hubs).cast("long"), "closeness": as_closeness(summed_shares(hubs))})
+
+
+def _at_their_best(offers: DataFrame, to: str) -> DataFrame:
+    return offers.groupBy(to, "candidate").agg(F.max("shared").alias("shared"), F.max("score").alias("score"))
+
+
 def _below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))

@@ -3,7 +3,7 @@
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.frames import computed_once
@@ -11,6 +11,22 @@ from collabgraph.operators.network import Network
 from collabgraph.operators.partitioning import spread
 from collabgraph.scratch import broadcast_if_small, materialize
 
+# Fractions are summed as whole numbers of this many parts, so that the order of the terms cannot break a tie.
+_WHOLE_SHARE = 2**32
+
+
+def share_of(degree: Column) -> Column:
+    """What a common neighbour of that degree adds to the closeness of a pair, before `as_closeness`."""
+    return F.floor(_WHOLE_SHARE / degree)
+
+
+def summed_shares(neighbours: Column | str) -> Column:
+    return F.aggregate(neighbours, F.lit(0).cast("long"), lambda total, neighbour: total + neighbour.share)
+
+
+def as_closeness(shares: Column) -> Column:
+    return shares / _WHOLE_SHARE
+
 
 class Circles:
     """The vertices of a network, split into hubs and ordinary ones.
@@ -38,12 +54,13 @@ class Circles:
     @cached_property
     def lists(self) -> DataFrame:
         """`id` and `circle`, the sorted array of its neighbours, for every ordinary vertex."""
-        return _gathered(self.of_ordinary(self.network.arcs, "u"), "circle")
+        return _gathered(self.of_ordinary(self.network.arcs, "u"), F.col("v"), "circle")
 
     @cached_property
     def signatures(self) -> DataFrame:
-        """`id` and `hubs`, the sorted array of the hubs among its neighbours, for every vertex that has any."""
-        return _gathered(self.of_hubs(self.network.arcs, "v"), "hubs")
+        """`id` and `hubs`, the sorted hubs among its neighbours as `id` and `share`, for every vertex that has any."""
+        to_hubs = self.network.arcs.join(broadcast_if_small(self.hubs.toDF("v", "degree"), self.max_hubs), "v")
+        return _gathered(to_hubs, F.struct(F.col("v").alias("id"), share_of(F.col("degree")).alias("share")), "hubs")
 
     def side_by_side(self, pairs: DataFrame) -> DataFrame:
         """The `pairs` (`id_1`, `id_2`) of two ordinary vertices, with `circle_1` and `circle_2`."""
@@ -56,9 +73,18 @@ class Circles:
         """Those of the distinct `pairs` (`id_1`, `id_2`) that have neighbours in common, and how many: `shared`."""
         overlap = computed_once(F.size(F.array_intersect("circle_1", "circle_2")))
         counted = self.side_by_side(pairs).select(*pairs.columns, overlap.alias("shared")).where(F.col("shared") > 0)
-        return counted.unionByName(self._shared_with_hubs(pairs)) if self.max_hubs else counted
-
-    def _shared_with_hubs(self, pairs: DataFrame) -> DataFrame:
+        if not self.max_hubs:
+            return counted
+        return counted.union(self._common_with_hubs(pairs).groupBy(*pairs.columns).count())
+
+    def ties(self, pairs: DataFrame) -> DataFrame:
+        """`shared_neighbours` with `closeness`, the sum of 1/degree over them."""
+        common = self.side_by_side(pairs).select(*pairs.columns, F.explode(F.array_intersect("circle_1", "circle_2")))
+        common = common.union(self._common_with_hubs(pairs)) if self.max_hubs else common
+        weighed = common.toDF(*pairs.columns, "id").join(self.network.degrees, "id").groupBy(*pairs.columns)
+        return weighed.agg(F.count("*").alias("shared"), as_closeness(F.sum(share_of(F.col("degree")))).alias("closeness"))
+
+    def _common_with_hubs(self, pairs: DataFrame) -> DataFrame:
         """Walk the links of the end that has fewer, and look each neighbour up among those of the hub."""
         sized = pairs
         for end in (1, 2):
@@ -72,13 +98,12 @@ class Circles:
         return (
             walks.join(arcs, "u")
             .join(self.of_hubs(arcs.toDF("_hub", "v"), "_hub"), ["_hub", "v"], "left_semi")
-            .groupBy(*pairs.columns)
-            .agg(F.count("*").alias("shared"))
+            .select(*pairs.columns, "v")
         )
 
     def _hub_ids(self, column: str) -> DataFrame:
         return broadcast_if_small(self.hubs.select(F.col("id").alias(column)), self.max_hubs)
 
 
-def _gathered(arcs: DataFrame, name: str) -> DataFrame:
-    return materialize(arcs.groupBy(F.col("u").alias("id")).agg(F.sort_array(F.collect_list("v")).alias(name)))
+def _gathered(arcs: DataFrame, member: Column, name: str) -> DataFrame:
+    return materialize(arcs.groupBy(F.col("u").alias("id")).agg(F.sort_array(F.collect_list(member)).alias(name)))

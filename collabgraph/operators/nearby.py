@@ -48,9 +48,10 @@ def short_distances(circles: Circles, pairs: DataFrame) -> DataFrame:
         )
     )
     far = compared.where(F.col("distance").isNull())
-    second_circles = circles.lists.select(F.explode("circle"), "circle").toDF("owner", "second_circle")
-    second_circles = circles.of_ordinary(second_circles, "owner")
-    second_circles = second_circles.join(far.select(F.col("smaller").alias("owner")).distinct(), "owner", "left_semi")
+    # Only the neighbours of the smaller end of a far pair fetch their circles.
+    owners = far.select(F.col("smaller").alias("id")).distinct()
+    neighbours = circles.lists.join(owners, "id", "left_semi").select("id", F.explode("circle")).toDF("owner", "id")
+    second_circles = circles.of_ordinary(neighbours, "id").join(circles.lists.toDF("id", "second_circle"), "id")
     three_apart = far.join(circles.lists.toDF("larger", "circle"), "larger").join(
         second_circles.hint("merge"),
         (F.col("smaller") == F.col("owner")) & F.arrays_overlap("second_circle", "circle"),

@@ -7,8 +7,9 @@ on its own, so the pairs of one long list are shared out among all tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from collabgraph.operators.frames import count_rows
 from collabgraph.operators.partitioning import spread
-from collabgraph.scratch import materialize_with
+from collabgraph.scratch import materialize, materialize_with
 
 BLOCK = 128
 
@@ -52,6 +53,23 @@ def pairs_sharing(rows: DataFrame, item: str, block: int = BLOCK) -> DataFrame:
     return inside.union(_across_blocks(blocks, key)) if stats.n_split else inside
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, block: int = 8 * BLOCK) -> DataFrame:
+    """The inner join on `key`, for keys with many rows on both sides. Both tables are read twice.
+
+    Each side of a key is hashed into blocks of about `block` rows, and every two blocks meet in a tile of their own.
+    """
+    counts = count_rows([key], _n_left=left, _n_right=right).where("_n_left > 0 AND _n_right > 0")
+    counts = materialize(counts.withColumns({name: F.ceil(F.col(name) / block) for name in ("_n_left", "_n_right")}))
+
+    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.join(counts, key).withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"_n{own}"))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)))
+        return spread(copied.drop("_n_left", "_n_right"), key, "_left", "_right")
+
+    met = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left").hint("merge"), [key, "_left", "_right"])
+    return met.drop("_left", "_right")
+
+
 def _across_blocks(blocks: DataFrame, key: list[str]) -> DataFrame:
     """Each block is copied to the tiles that it is part of, where it meets exactly one other block."""
 

@@ -1,12 +1,14 @@
 """Hubs, long chains and other awkward shapes give the same exact results as any graph."""
 
 import random
+import uuid
 from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from collabgraph.analytics import suggestions
 from collabgraph.analytics.components import graph_components
 from collabgraph.analytics.distance_index import build_distance_index, indexed_distances, load_distance_index
 from collabgraph.analytics.similarity import similar_authors
@@ -35,7 +37,9 @@ def circles(spark, request):
         yield Circles(graph.network, max_size=request.param)
 
 
-def test_suggestions_count_hubs_like_any_coauthor(circles):
+@pytest.mark.parametrize("short_signature", [1, suggestions.SHORT_SIGNATURE])
+def test_suggestions_count_hubs_like_any_coauthor(circles, monkeypatch, short_signature):
+    monkeypatch.setattr(suggestions, "SHORT_SIGNATURE", short_signature)
     expected = []
     for vertex, circle in NEIGHBOURS.items():
         shared = Counter(other for friend in circle for other in NEIGHBOURS[friend] - circle - {vertex})
@@ -56,6 +60,27 @@ def test_short_distances_run_through_hubs_too(spark, circles):
     assert_same_rows(found, [(a, b, balls[a][b]) for a, b in PAIRS if b in balls[a]])
 
 
+def rows_shuffled(spark, job) -> int:
+    """How many rows all stages of `job` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    job().write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+@pytest.mark.parametrize("operator", [suggest_coauthors, similar_authors])
+def test_twice_the_links_to_thirty_hubs_cost_about_twice_the_rows(spark, operator):
+    def cost(n_leaves: int) -> int:
+        links = [(hub, leaf) for leaf in range(30, n_leaves) for hub in random.Random(leaf).sample(range(30), 4)]
+        return rows_shuffled(spark, lambda: operator(Circles(graph_of(spark, links).network, max_size=50)))
+
+    assert cost(4_000) < 2.4 * cost(2_000)
+
+
 def test_an_index_built_in_many_blocks_answers_every_pair(spark, tmp_path):
     build_distance_index(graph_of(spark, [*LINKS, (200, 201)]), str(tmp_path), block_entries=1_000)
     pairs = [*PAIRS, (3, 3), (3, 200), (3, 404), (None, 3)]
