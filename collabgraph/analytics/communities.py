@@ -4,39 +4,60 @@ A vertex's `volume` is the summed degree of the authors it stands for, and a com
 of its vertices.
 """
 
+import itertools
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.frames import union_all, with_group_totals
 from collabgraph.operators.network import Network
-from collabgraph.scratch import materialize
+from collabgraph.scratch import discard, materialize, materialize_with
 
 # If everyone moved in the same sweep, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
 
 
-def communities(network: Network, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def communities(network: Network, min_gain: float = 0.002) -> DataFrame:
     """`id`, `community_id` (the lowest id in it) and `community_size` for every linked vertex.
 
-    On each of `levels` levels, vertices get `sweeps` chances to join the neighbouring community that raises
-    modularity most; the communities then become the vertices of the next, much smaller level. Membership spreads
-    only along links, so no community spans two components. The result is the same on every run.
+    In a sweep, vertices join the neighbouring community that raises modularity most. Once a sweep gains less than
+    `min_gain`, the communities become the vertices of the next, much smaller level, until a whole level gains less.
+    Membership spreads only along links, so no community spans two components. The result is the same on every run.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive.")
     links = network.links.select("u", "v", F.lit(1).alias("weight"))
     placed = network.degrees.select("id", "id", "degree").toDF("id", "community", "total")
-    membership = placed.drop("total")
-    for level in range(levels):
+    membership, seeds, gain = placed.drop("total"), itertools.count(), min_gain
+    while network.n_links and gain >= min_gain:
         with Network(_between_communities(links, placed)) as coarse:
-            links, placed = coarse.links, _each_alone(placed)
-            for sweep in range(sweeps):
-                moved = materialize(_best_moves(coarse, placed, 2 * network.n_links, seed=level * sweeps + sweep))
-                placed = with_group_totals(moved, "community", total=(F.sum, "volume"))
-        merges = moved.select("id", "community").toDF("part", "community")
+            links = coarse.links
+            placed, gain = _settled(coarse, materialize(_each_alone(placed)), 2 * network.n_links, min_gain, seeds)
+        merges = placed.select("id", "community").toDF("part", "community")
         membership = membership.toDF("id", "part").join(merges, "part").drop("part")
     totals = {"community_id": (F.min, "id"), "community_size": (F.sum, F.lit(1))}
     return with_group_totals(materialize(membership), "community", **totals).drop("community")
 
 
+def _settled(
+    network: Network, placed: DataFrame, n_arcs: int, min_gain: float, seeds: Iterator[int]
+) -> tuple[DataFrame, float]:
+    """The best placement that sweeps reach from `placed`, and the modularity that it gains. A sweep rates its input."""
+    best, best_gain = placed, -math.inf
+    while True:
+        moved, stats = materialize_with(_best_moves(network, placed, n_arcs, next(seeds)), gain=F.sum("staying"))
+        gain = round(stats.gain / n_arcs, 9)
+        if gain < best_gain + min_gain:
+            discard(moved)
+            return (placed, gain) if gain > best_gain else (best, best_gain)
+        superseded = [moved] if best is placed else [moved, best]
+        best, best_gain = placed, gain
+        placed = materialize(with_group_totals(moved.drop("staying"), "community", total=(F.sum, "volume")))
+        discard(*superseded)
+
+
 def _between_communities(links: DataFrame, placed: DataFrame) -> DataFrame:
     """The summed links between communities. `both_volumes` lets a message work out its receiver's volume."""
     homes = placed.select("id", "community", "total")
@@ -56,18 +77,16 @@ def _each_alone(placed: DataFrame) -> DataFrame:
 
 
 def _best_moves(network: Network, placed: DataFrame, n_arcs: int, seed: int) -> DataFrame:
-    """`id`, `volume` and `community` after one sweep."""
-    offers = (
-        network.send(placed)
-        .where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT)
-        .withColumn("volume", F.col("both_volumes") - F.col("volume"))
-    )
-    staying = placed.withColumns({"total": F.col("total") - F.col("volume"), "weight": F.lit(0)})
+    """`id`, `volume` and `community` after one sweep, and what `staying` would have gained over being alone."""
+    offers = network.send(placed).withColumn("volume", F.col("both_volumes") - F.col("volume"))
+    home = placed.withColumns({"total": F.col("total") - F.col("volume"), "weight": F.lit(0), "is_home": F.lit(True)})
     gain = F.sum("weight") - F.col("volume") * (F.min("total") / n_arcs)
+    best = F.min(F.struct(-F.col("gain"), "community"))["community"]
     return (
-        union_all([offers, staying])
+        union_all([offers, home])
         .groupBy("id", "volume", "community")
-        .agg(gain.alias("gain"))
+        .agg(gain.alias("gain"), F.max("is_home").alias("is_home"))
+        .where(F.col("is_home") | (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT))
         .groupBy("id", "volume")
-        .agg(F.min(F.struct(-F.col("gain"), "community"))["community"].alias("community"))
+        .agg(best.alias("community"), F.max(F.when(F.col("is_home"), F.col("gain"))).alias("staying"))
     )

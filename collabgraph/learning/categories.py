@@ -1,7 +1,5 @@
 """Predicting a paper's primary category from its title and abstract, by naive Bayes on hashed tokens."""
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, StringIndexer
@@ -15,15 +13,12 @@ from collabgraph.learning.outcome import Outcome, success_report
 from collabgraph.operators.catalogue import primary_category
 from collabgraph.scratch import materialize, materialize_with
 
-# The model is sent to every task. Tokens are hashed so that it has about this many weights over all categories.
-_MODEL_WEIGHTS = 2**20
-
 
-def predict_categories(papers: DataFrame, from_year: int = 2022) -> Outcome:
+def predict_categories(papers: DataFrame, from_year: int = 2022, n_features: int = 2**15) -> Outcome:
     """Train on the labelled papers published before `from_year`, and predict for all the others.
 
     Predictions have `paper_id`, `predicted` and `confidence`; the report has the `accuracy` on those of them that
-    have a label.
+    have a label. Tokens are hashed into `n_features` buckets, so the model has that many weights per category.
     """
     for_training = primary_category().isNotNull() & F.coalesce(utc_year("published") < from_year, F.lit(False))
     texts = papers.select(
@@ -32,11 +27,10 @@ def predict_categories(papers: DataFrame, from_year: int = 2022) -> Outcome:
         for_training.alias("for_training"),
         F.array_distinct(tokens(F.concat_ws(" ", "title", "summary"))).alias("tokens"),
     )
-    n_labels = F.approx_count_distinct(F.when(F.col("for_training"), F.col("category")))
-    texts, stats = materialize_with(texts, n_labels=n_labels)
+    texts, stats = materialize_with(texts, n_training=F.count_if("for_training"))
     others = texts.where(~F.col("for_training"))
-    if stats.n_labels:
-        model = _pipeline(n_features=math.ceil(_MODEL_WEIGHTS / stats.n_labels)).fit(texts.where("for_training"))
+    if stats.n_training:
+        model = _pipeline(n_features).fit(texts.where("for_training"))
         categories = F.lit(model.stages[0].labels)
         others = model.transform(others)
         predicted, confidence = categories[F.col("prediction").cast("int")], F.array_max(vector_to_array("probability"))

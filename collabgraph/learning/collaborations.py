@@ -1,9 +1,9 @@
 """Predicting first-time collaborations: friends of friends, ranked by a model of who went on to write together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from collabgraph.analytics.suggestions import introduced, suggest_coauthors
+from collabgraph.analytics.suggestions import suggest_coauthors
 from collabgraph.functions.dates import utc_year
 from collabgraph.learning.logistic import LogisticModel, fit_logistic
 from collabgraph.learning.outcome import Outcome, success_report
@@ -11,19 +11,27 @@ from collabgraph.operators.build import author_table, mentions
 from collabgraph.operators.circles import Circles
 from collabgraph.operators.lookup import with_name
 from collabgraph.operators.network import Network, both_ways
+from collabgraph.operators.ordering import with_position
 from collabgraph.operators.pairing import pairs_in_list
 from collabgraph.scratch import materialize
 
-_TIE_FEATURES = ["log_shared", "root_closeness"]
 _CANDIDATE_FEATURES = ["log_papers", "log_idle_years"]
 
 
-def predict_collaborations(papers: DataFrame, from_year: int = 2022, n: int = 10, training_years: int = 3) -> Outcome:
+def predict_collaborations(
+    papers: DataFrame,
+    from_year: int = 2022,
+    n: int = 10,
+    training_years: int = 3,
+    negatives_per_link: int = 4,
+    max_circle: int | None = None,
+) -> Outcome:
     """Each author's `n` likeliest new co-authors, going only by the papers published before `from_year`.
 
     The model learns from a rehearsal: the graph as it stood `training_years` earlier, and who wrote together in
     the years between. It weighs how closely two people are tied and how active the candidate is, and ranks
-    everyone at distance two.
+    everyone at distance two. It learns from every pair that came together, and from a weighted sample of the others:
+    `negatives_per_link` for each link and direction. `max_circle` is passed to `Circles`, and changes no result.
 
     Predictions have `name`, `place`, `candidate` and `score`. The report has the `hit_rate`: of the authors who
     gained a partner from `from_year` on, the share who had one among their candidates.
@@ -34,12 +42,11 @@ def predict_collaborations(papers: DataFrame, from_year: int = 2022, n: int = 10
     teams = materialize(_teams(past, authors))
     network = Network(_first_links(teams))
 
-    model = _rehearse(teams, network, from_year - training_years)
-    weights = model.weights
-    tie = weights["log_shared"] * F.log("shared") + weights["root_closeness"] * F.sqrt("closeness")
+    model = _rehearse(teams, network, from_year - training_years, negatives_per_link, max_circle)
+    tie = sum(model.weights[name] * feature for name, feature in _tie_features().items())
     appeal = _activity(teams, from_year).select("candidate", model.contribution(_CANDIDATE_FEATURES).alias("appeal"))
     chosen = materialize(
-        suggest_coauthors(Circles(network), n, tie, materialize(appeal))
+        suggest_coauthors(Circles(network, max_circle), n, tie, materialize(appeal))
         .select("id", "candidate", "place", model.probability(F.col("score")))
         .toDF("u", "v", "place", "score")
     )
@@ -69,19 +76,32 @@ def _activity(teams: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _rehearse(teams: DataFrame, network: Network, year: int) -> LogisticModel:
+def _tie_features() -> dict[str, Column]:
+    return {"log_shared": F.log("shared"), "root_closeness": F.sqrt("closeness")}
+
+
+def _rehearse(teams: DataFrame, network: Network, year: int, n_negatives: int, max_circle: int | None) -> LogisticModel:
     """Learn which friends of friends at the start of `year` went on to be linked in `network`."""
     earlier = Network(network.links.where(F.col("year") < year))
-    since = network.arcs.where(F.col("year") >= year).toDF("id", "candidate", "linked_in")
-    examples = (
-        introduced(Circles(earlier))
-        .join(since, ["id", "candidate"], "left")
-        .join(materialize(_activity(teams, year)), "candidate")
-        .withColumn("joined", F.col("linked_in").isNotNull())
-        # To two decimals, most examples are equal to many others.
-        .withColumns({"log_shared": F.log("shared"), "root_closeness": F.rint(F.sqrt("closeness") * 100) / 100})
-    )
-    return fit_logistic(examples, _TIE_FEATURES + _CANDIDATE_FEATURES, "joined", rising=_TIE_FEATURES)
+    apart = _sampled_friends_of_friends(earlier, n_negatives).join(network.arcs, ["u", "v"], "left_anti")
+    together = network.arcs.where(F.col("year") >= year).select("u", "v", F.lit(True))
+    pairs = materialize(together.union(apart.select("u", "v", F.lit(False))).toDF("id_1", "id_2", "joined"))
+    examples = Circles(earlier, max_circle).ties(pairs).withColumns(_tie_features()).withColumnRenamed("id_2", "candidate")
+    examples = examples.join(materialize(_activity(teams, year)), "candidate")
+    # Each common co-author draws a pair with a chance of about `n_negatives` over its degree.
+    stands_for = F.when(F.col("joined"), 1).otherwise(F.ceil(1 / (n_negatives * F.col("closeness"))))
+    ties = list(_tie_features())
+    return fit_logistic(examples, ties + _CANDIDATE_FEATURES, "joined", rising=ties, weight=stands_for)
+
+
+def _sampled_friends_of_friends(network: Network, per_arc: int) -> DataFrame:
+    """Each circle is seated on a ring in hash order, and every member `u` paired with the next `per_arc` as `v`."""
+    seats = with_position(network.arcs.select("u", "v", F.xxhash64("u", "v").alias("lot")), "seat", ["lot", "v"], ["u"])
+    seats = materialize(seats.select("u", "seat", "v").toDF("id", "seat", "u"))
+    onward = F.explode(F.sequence(F.lit(1), F.least(F.col("degree") - 1, F.lit(per_arc))))
+    looking = seats.join(network.degrees.where("degree > 1"), "id").withColumn("onward", onward)
+    looking = looking.withColumn("seat", (F.col("seat") + F.col("onward")) % F.col("degree"))
+    return looking.join(seats.withColumnRenamed("u", "v"), ["id", "seat"]).select("u", "v").distinct()
 
 
 def _hit_rate(chosen: DataFrame, network: Network, later_links: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from collabgraph.scratch import materialize_with
 
+_MAX_ITERATIONS = 1_000
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -28,13 +30,15 @@ class LogisticModel:
         return 1 / (1 + F.exp(-(total + self.intercept)))
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, rising: Sequence[str] = ()) -> LogisticModel:
-    """Learn the boolean `label` of `examples`. The features named in `rising` get no negative weight.
+def fit_logistic(
+    examples: DataFrame, features: Sequence[str], label: str, rising: Sequence[str] = (), weight: Column | None = None
+) -> LogisticModel:
+    """Learn the boolean `label` of `examples`, to convergence. The features named in `rising` get no negative weight.
 
     Equal examples are counted first, so the optimizer's many passes read each only once. Without examples of both
     outcomes there is nothing to tell apart, and the model gives their smoothed rate.
     """
-    counted = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
+    counted = examples.groupBy(*features, label).agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
     rows = counted.select(F.array(*features).cast("array<double>"), F.col(label).cast("double"), "weight")
     rows, stats = materialize_with(
         rows.toDF("values", "label", "weight"),
@@ -43,11 +47,13 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, risin
     )
     if not (stats.n_true and stats.n_false):
         return LogisticModel(math.log((stats.n_true + 1) / (stats.n_false + 1)), dict.fromkeys(features, 0.0))
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=_MAX_ITERATIONS, tol=1e-6)
     if rising:
         floors = [0.0 if name in rising else -math.inf for name in features]
         regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), floors))
     model = regression.fit(rows.withColumn("features", array_to_vector("values")))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The model of {label} did not converge in {_MAX_ITERATIONS} iterations.")
     # The last digits depend on the order in which tasks finish.
     intercept, *weights = (float(f"{value:.6f}") for value in (model.intercept, *model.coefficients))
     return LogisticModel(intercept, dict(zip(features, weights)))

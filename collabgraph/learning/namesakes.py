@@ -1,11 +1,12 @@
 """Telling apart the people who share one name, so that namesakes stop creating false short paths.
 
-A signature is one name on one paper. Signatures of a name that share a clue are taken to be by one person, and
-persons are the connected groups of that evidence. Each signature is tied to the first one with the same clue, so a
-name's papers are never compared in pairs.
-"""
+A signature is one name on one paper, and its clues are its co-authors and its fields. Groups of signatures merge when
+the clues that they share weigh enough together. A group is compared only with the largest one that has each of its
+clues, so a name's papers are never compared in pairs.
 
-import math
+Every clue counts. A co-author weighs less the smaller the share of their own papers that they wrote with the name, so
+a consortium says little. No weight depends on papers that have neither name.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,34 +16,38 @@ from collabgraph.functions.dates import utc_year
 from collabgraph.graph import Graph
 from collabgraph.operators.build import mentions
 from collabgraph.operators.catalogue import non_null
-from collabgraph.operators.frames import with_group_totals
+from collabgraph.operators.frames import union_all, with_group_totals
 from collabgraph.operators.network import both_ways, distinct_links
-from collabgraph.operators.ordering import with_position
+from collabgraph.operators.ordering import first_per, with_position
 from collabgraph.operators.pairing import pairs_in_list
-from collabgraph.scratch import materialize, materialize_with
+from collabgraph.scratch import materialize
 
-# Sharing a co-author who is on very many papers, such as a consortium, says nothing. "Very many" is more than the
-# square root of the number of signatures, and never fewer than this.
-_MIN_UBIQUITOUS_PAPERS = 100
+# Evidence is counted in points. This many prove that two groups are one person, and half as many place a lone paper.
+PROOF = 1_000
+SAME_FIELD = PROOF // 2
+# A co-author who wrote this share of their papers with the name is proof alone.
+TELLING_SHARE = 1 / 16
 
 
 def split_namesakes(papers: DataFrame, max_gap_years: int = 5) -> DataFrame:
     """One row per paper and name in it: `paper_id`, `name`, a `person_id`, and the name's `n_persons`.
 
-    The clues are a co-author, and a category in which the name never fell silent for over `max_gap_years`.
+    Co-authors first gather a name's papers into circles. Each circle may then join the one for which it has the most
+    evidence, now including a shared field: a category in which the name never fell silent for over `max_gap_years`.
+    A field alone places a lone paper, but does not merge two circles.
     """
-    signatures, stats = materialize_with(_signatures(papers))
+    signatures = materialize(_signatures(papers))
     recurring = signatures.where(F.col("n_papers") > 1)
-    ubiquitous = max(_MIN_UBIQUITOUS_PAPERS, math.isqrt(stats.n_rows))
-    clues = materialize(_coauthor_clues(recurring, ubiquitous).union(_topic_clues(recurring, max_gap_years)))
-    ties = with_group_totals(clues, "clue", src=(F.min, "id")).withColumnRenamed("id", "dest")
-    labels = component_labels(materialize(distinct_links(ties)))
-
-    grouped = signatures.select("id", "paper_id", "name").join(labels, "id", "left")
-    grouped = materialize(grouped.withColumn("label", F.coalesce("label", "id")))
-    persons = materialize(with_group_totals(grouped, "label", person_id=(F.min, "id")))
+    clues = materialize(union_all([_coauthor_clues(recurring), _topic_clues(recurring, max_gap_years)]))
+    points = F.col("points")
+
+    alone = signatures.select("id", "paper_id", "name", F.col("id").alias("person_id"), F.lit(1).alias("size"))
+    circles = _merged(alone, _evidence(alone, clues.where(points.isNotNull())).where(points >= PROOF))
+    enough = _evidence(circles, clues).where(points >= F.when(F.col("size") > 1, PROOF).otherwise(SAME_FIELD))
+    persons = _merged(circles, first_per(enough, ["src"], F.desc("points"), F.desc("their_size"), "dest"))
+
     is_first = (F.col("id") == F.col("person_id")).cast("long")
-    return with_group_totals(persons, "name", n_persons=(F.sum, is_first)).drop("id", "label")
+    return with_group_totals(persons, "name", n_persons=(F.sum, is_first)).drop("id", "size")
 
 
 def person_graph(papers: DataFrame, persons: DataFrame) -> Graph:
@@ -72,11 +77,30 @@ def _signatures(papers: DataFrame) -> DataFrame:
     return with_group_totals(numbered, "name", name_id=(F.min, "id"), n_papers=(F.sum, F.lit(1)))
 
 
-def _coauthor_clues(signatures: DataFrame, ubiquitous: int) -> DataFrame:
-    member = F.struct("id", "name_id", (F.col("n_papers") <= ubiquitous).alias("telling"))
-    teams = signatures.groupBy("paper_id").agg(F.collect_list(member).alias("team"))
+def _evidence(groups: DataFrame, clues: DataFrame) -> DataFrame:
+    """The `points` that tie each group `src` of some `size` to the groups `dest` that lead one of its clues."""
+    held = clues.join(groups, "id").select(F.col("person_id").alias("id"), "size", "clue", "points").distinct()
+    led = with_group_totals(materialize(held), "clue", leader=(F.max, F.struct("size", "id")))
+    pairs = led.where(F.col("id") != F.col("leader.id")).groupBy("id", "size", "leader.id", "leader.size")
+    fields = F.when(F.count_if(F.col("points").isNull()) > 0, SAME_FIELD).otherwise(0)
+    return pairs.agg(F.zeroifnull(F.sum("points")) + fields).toDF("src", "size", "dest", "their_size", "points")
+
+
+def _merged(groups: DataFrame, ties: DataFrame) -> DataFrame:
+    labels = component_labels(materialize(distinct_links(ties))).withColumnRenamed("id", "person_id")
+    labelled = groups.join(labels, "person_id", "left").withColumn("label", F.coalesce("label", "person_id"))
+    labelled = materialize(labelled.drop("person_id", "size"))
+    return materialize(with_group_totals(labelled, "label", person_id=(F.min, "id"), size=(F.sum, F.lit(1))).drop("label"))
+
+
+def _coauthor_clues(signatures: DataFrame) -> DataFrame:
+    """A clue for each co-author who shares another paper with the name, with the `points` that it is worth."""
+    teams = signatures.groupBy("paper_id").agg(F.collect_list(F.struct("id", "name_id", "n_papers")).alias("team"))
     met = both_ways(pairs_in_list(teams, "team").select("item_1", "item_2").toDF("u", "v"))
-    return met.where("v.telling").select("u.id", _clue("with", "u.name_id", "v.name_id"))
+    met = materialize(met.select("u.id", _clue("with", "u.name_id", "v.name_id"), "v.n_papers"))
+    counted = with_group_totals(met, "clue", n_joint=(F.sum, F.lit(1))).where(F.col("n_joint") > 1)
+    strength = F.least(F.col("n_joint") / F.col("n_papers") / TELLING_SHARE, F.lit(1))
+    return counted.select("id", "clue", F.floor(PROOF * strength).alias("points"))
 
 
 def _topic_clues(signatures: DataFrame, max_gap_years: int) -> DataFrame:
