@@ -3,6 +3,7 @@
 Pages are parsed in the JVM by `from_xml` with a declared schema, so a lone author or category is still a list.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,18 +37,31 @@ _FINAL_TAG = rf"(?s)</([^<>]++)>{_EPILOG}"
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under `folder`, with the columns of a page table.
+    """One row per file under `folder`, with the columns of a page table and its `path`.
 
     Numbers come from labels in the path, as in `harvest-7/page-12_start-100.xml` or `harvest_id=7/page_id=12/`.
     Without them a page belongs to harvest 0, is identified by a hash of its path and starts where its own header
-    says. `fetched_at` is the file's modification time. Spark does not list files of zero bytes.
+    says. `fetched_at` is the file's modification time. The `empty_page_files` are included.
     """
-    return _as_pages(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _as_pages(_with_metadata(texts)).union(empty_page_files(spark, folder))
 
 
 def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_page_files` as a stream of the files that arrive under `folder`."""
-    return _as_pages(spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True))
+    """`read_page_files` as a stream of the files that arrive under `folder`. It cannot carry `empty_page_files`."""
+    return _as_pages(_with_metadata(spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)))
+
+
+def empty_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, which failed downloads leave, as pages without a body or a time.
+
+    Spark lists them but gives them no row, so they are its listing less the files that a scan reports. No file is read.
+    """
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    path = F.regexp_replace("path", ":///", ":/").alias("path")
+    empty = listed.select(path).subtract(scan.select("_metadata.file_path").toDF("path").select(path))
+    return _as_pages(empty.withColumns({"value": F.lit(""), "modified": F.lit(None).cast("timestamp")}))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -105,8 +119,12 @@ def page_entries(parsed: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
+def _with_metadata(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("value", "_metadata.file_path AS path", "_metadata.file_modification_time AS modified")
+
+
 def _as_pages(texts: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
+    path = F.col("path")
 
     def labelled(label: str) -> Column:
         return F.regexp_extract(path, rf".*[/_]{label}[-=](\d+)(?:[/_.]|$)", 1).try_cast("long")
@@ -116,8 +134,9 @@ def _as_pages(texts: DataFrame) -> DataFrame:
         F.coalesce(labelled("page(?:_id)?"), F.xxhash64(path)).alias("page_id"),
         F.coalesce(labelled("harvest(?:_id)?"), F.lit(0)).alias("harvest_id"),
         F.coalesce(labelled("start(?:_index)?"), stated_start, F.lit(0)).alias("start_index"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("modified").alias("fetched_at"),
         F.col("value").alias("body"),
+        path,
     )
 
 

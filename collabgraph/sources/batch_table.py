@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from collabgraph.operators.ordering import first_per
+from collabgraph.scratch import broadcast_if_small, materialize_with
 from collabgraph.sources import files
 
-_BATCH_FOLDER = re.compile(r"(\d+)-(part|edit|whole)")
+_BATCH_FOLDER = re.compile(r"(\d+)-(part|edit|since-\d+|whole)")
 _BATCH = StructField("batch", LongType())
 
 
@@ -21,7 +22,7 @@ class BatchTable:
 
     * A `part` adds rows. If the table has a `key`, they take the place of earlier rows with the same key.
     * An `edit` adds rows too, and deletes the earlier rows whose `deleted_by` column is listed in its `gone` folder.
-    * A `whole` supersedes everything before it.
+    * A `since-N` stands for all batches from number N on, and a `whole` for everything before it.
 
     So a change costs only its own size. Finished folders are never touched again, which keeps readers safe; there
     can be one writer at a time.
@@ -43,17 +44,44 @@ class BatchTable:
         if deleting is None:
             return self._write(rows, batch, "part")
         if not self._is_finished(batch, "edit"):
-            self._save(deleting.select(self.deleted_by), batch, "gone")
+            self._save(_numbered(deleting.select(self.deleted_by), batch), batch, _gone("edit"))
         return self._write(rows, batch, "edit")
 
+    def like(self, rows: DataFrame, key: Sequence[str], n_keys: int) -> DataFrame:
+        """The stored rows that have one of the `n_keys` values of `key` in `rows`. For few, the table is only scanned."""
+        return self.read().join(broadcast_if_small(rows.select(*key), n_keys), [*key], "left_semi")
+
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One of `rows` for each value of `key` that the table does not have."""
+        rows, stats = materialize_with(rows.dropDuplicates([*key]))
+        return rows.join(self.like(rows, key, stats.n_rows), [*key], "left_anti")
+
+    def newest_first(self) -> Iterator[DataFrame]:
+        """The rows as they were added, folder by folder."""
+        return (self._scan([folder], self.schema) for folder in self._live())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, as the next batch. They may be computed from the table itself."""
         return self._write(rows, self.next_batch(), "whole")
 
     def compact(self) -> None:
-        """Rewrite the table as one folder without using up a batch number. Earlier folders are no longer read."""
-        if len(self._live()) > 1:
-            self._write(self.read(), self.next_batch() - 1, "whole")
+        """Merge the newest folders into one, without using up a batch number. They are then no longer read.
+
+        The merge goes back to the oldest folder that is at most twice as large as all newer ones together. A row is
+        thus rewritten a logarithmic number of times, and a large base not for the sake of a few small batches.
+        """
+        live = self._live()
+        sizes = [self._scan([folder], self.schema).count() for folder in live]
+        n_merged = max((place + 1 for place, size in enumerate(sizes) if size <= 2 * sum(sizes[:place])), default=0)
+        if n_merged < 2:
+            return
+        if n_merged == len(live):
+            self._write(self.read(), live[0][0], "whole")
+            return
+        merged, kind = live[:n_merged], f"since-{live[n_merged][0] + 1}"
+        if self._deletions(merged):
+            self._save(self._scan(self._deletions(merged), [self.schema[self.deleted_by]]), live[0][0], _gone(kind))
+        self._save(self._scan(merged, self.schema), live[0][0], kind)
 
     def read(self) -> DataFrame:
         """The table as of its last finished batch."""
@@ -67,7 +95,7 @@ class BatchTable:
             rows = self._scan(live[-1:], self.schema).join(changed_keys, [*self.key], "left_anti").unionByName(changes)
         else:
             rows = self._scan(live, self.schema)
-        if edits := [(batch, "gone") for batch, kind in live if kind == "edit"]:
+        if edits := self._deletions(live):
             gone = self._scan(edits, [self.schema[self.deleted_by]]).toDF("gone", "gone_in")
             is_gone = (F.col(self.deleted_by) == F.col("gone")) & (F.col("batch") < F.col("gone_in"))
             rows = rows.join(gone, is_gone, "left_anti")
@@ -75,15 +103,15 @@ class BatchTable:
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
-        return next((batch + 1 for batch, _ in self._finished_newest_first()), 0)
+        return next((batch + 1 for batch, _ in self._live()), 0)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> DataFrame:
         if not self._is_finished(batch, kind):
-            self._save(rows.to(self.schema), batch, kind)
+            self._save(_numbered(rows.to(self.schema), batch), batch, kind)
         return files.read_table(self.spark, self._folder(batch, kind), self.schema)
 
     def _save(self, rows: DataFrame, batch: int, kind: str) -> None:
-        writer = rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite")
+        writer = rows.write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch, kind))
 
     def _scan(self, batches: list[tuple[int, str]], fields: Sequence[StructField]) -> DataFrame:
@@ -91,21 +119,34 @@ class BatchTable:
         return self.spark.read.schema(StructType([*fields, _BATCH])).parquet(*folders)
 
     def _live(self) -> list[tuple[int, str]]:
-        """The finished batches back to the last whole one."""
+        """The finished folders that no other stands for, the newest first."""
+        names = filter(None, map(_BATCH_FOLDER.fullmatch, files.children(self.spark, self.path)))
+        folders = [(int(name[1]), name[2]) for name in names]
         live = []
-        for batch, kind in self._finished_newest_first():
-            live.append((batch, kind))
-            if kind == "whole":
-                break
+        for folder in sorted(folders, key=lambda folder: (-folder[0], _first_batch(*folder))):
+            if (not live or folder[0] < _first_batch(*live[-1])) and self._is_finished(*folder):
+                live.append(folder)
         return live
 
-    def _finished_newest_first(self) -> Iterator[tuple[int, str]]:
-        names = filter(None, map(_BATCH_FOLDER.fullmatch, files.children(self.spark, self.path)))
-        batches = sorted(((int(name[1]), name[2]) for name in names), reverse=True)
-        return (batch for batch in batches if self._is_finished(*batch))
+    def _deletions(self, folders: list[tuple[int, str]]) -> list[tuple[int, str]]:
+        lists = [(batch, _gone(kind)) for batch, kind in folders if kind not in ("part", "whole")]
+        return [folder for folder in lists if self._is_finished(*folder)]
 
     def _is_finished(self, batch: int, kind: str) -> bool:
         return files.exists(self.spark, f"{self._folder(batch, kind)}/_SUCCESS")
 
     def _folder(self, batch: int, kind: str) -> str:
         return f"{self.path}/{batch:08d}-{kind}"
+
+
+def _first_batch(batch: int, kind: str) -> int:
+    """The earliest batch that a folder stands for."""
+    return -1 if kind == "whole" else int(kind.partition("-")[2] or batch)
+
+
+def _gone(kind: str) -> str:
+    return "gone" if kind == "edit" else f"gone-{kind}"
+
+
+def _numbered(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch).cast("long"))

@@ -12,14 +12,17 @@ from collabgraph.sources.files import read_table, reads_from, write_table
 
 
 def save_graph(graph: Graph, root: str) -> Graph:
-    """Conform both tables to their schemas, write them in place of an earlier graph and return the saved graph."""
+    """Conform both tables to their schemas, write them in place of an earlier graph and return the saved graph.
+
+    Edges are sorted by `src` and `dest`, so that a lookup skips most files and row groups.
+    """
 
     def detached(rows: DataFrame) -> DataFrame:
         return materialize(rows) if reads_from(rows, root) else rows
 
     authors, collabs = detached(graph.authors.to(schemas.AUTHORS)), detached(graph.collabs.to(schemas.COLLABS))
     write_table(authors, f"{root}/authors")
-    write_table(collabs, f"{root}/collabs")
+    write_table(collabs.orderBy("src", "dest"), f"{root}/collabs")
     return load_graph(authors.sparkSession, root)
 
 
@@ -33,6 +36,8 @@ def load_graph(spark: SparkSession, root: str) -> Graph:
 
 def read_graph(spark: SparkSession, authors: str, collabs: str, paper_id_column: str = "paper_id") -> Graph:
     """A graph from two Parquet paths. Ids may be 32-bit, and the paper id column may have another name."""
+    _require_columns(spark, authors, "id", "name")
+    _require_columns(spark, collabs, "src", "dest", paper_id_column, "title")
     stored = schemas.table(src=schemas.LONG, dest=schemas.LONG, title=schemas.STRING)
     edges = read_table(spark, collabs, stored.add(paper_id_column, schemas.STRING))
     return Graph(
@@ -71,3 +76,10 @@ class GraphStore:
         # Updates write authors before edges, so listing in the other order never finds an edge without its author.
         collabs = self.collabs.read()
         return Graph(self.authors.read(), collabs)
+
+
+def _require_columns(spark: SparkSession, path: str, *names: str) -> None:
+    """A declared schema would read a missing column as nulls."""
+    stored = spark.read.parquet(path).columns
+    if missing := [name for name in names if name.lower() not in map(str.lower, stored)]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}. Its columns are {', '.join(stored)}.")

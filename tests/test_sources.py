@@ -2,15 +2,16 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from collabgraph import Graph, load_graph, save_graph, schemas
 from collabgraph.functions.dates import iso_instant
 from collabgraph.functions.paper_ids import stem, version
-from collabgraph.jobs.intake import store_entries_from_files
+from collabgraph.jobs.intake import UnreadablePageError, store_entries_from_files
 from collabgraph.schemas import INT, LONG, STRING, table
-from collabgraph.scratch import materialize, scratch_scope, shared_folder
+from collabgraph.scratch import discard, materialize, scratch_scope, shared_folder
 from collabgraph.sources.batch_table import BatchTable
 from collabgraph.sources.files import exists
 from collabgraph.sources.graph_store import read_graph
@@ -31,6 +32,17 @@ def test_page_files_are_numbered_by_their_path_or_their_header(spark, tmp_path):
     )
 
 
+def test_a_file_of_zero_bytes_is_set_aside_and_fails_a_strict_job(spark, tmp_path):
+    folder, root = tmp_path / "saved pägés", str(tmp_path / "out")
+    folder.mkdir()
+    (folder / "page-1.xml").write_text(feed(entry("a", "Bo")))
+    (folder / "page-2.xml").touch()
+    with pytest.raises(UnreadablePageError, match="Page 2 .* no_body"):
+        store_entries_from_files(spark, str(folder), root, strict=True)
+    assert store_entries_from_files(spark, str(folder), root).count() == 1
+    assert_same_rows(spark.read.parquet(f"{root}/rejected_pages").select("page_id", "reason"), [(2, "no_body")])
+
+
 def test_instants_honour_offsets_and_reject_nonsense(spark):
     cases = [
         ("2010-01-02T03:04:05Z", utc(2010, 1, 2, 3, 4, 5)),
@@ -60,6 +72,14 @@ def test_a_graph_with_32_bit_ids_and_another_id_column_loads(spark, tmp_path):
     graph = read_graph(spark, str(tmp_path / "a"), str(tmp_path / "c"), paper_id_column="eprint")
     assert (graph.authors.schema, graph.collabs.schema) == (schemas.AUTHORS, schemas.COLLABS)
     assert_same_rows(graph.collabs.where("src = 1"), [(1, 0, "p", "t")])
+    with pytest.raises(ValueError, match="no column paper_id.*eprint"):
+        read_graph(spark, str(tmp_path / "a"), str(tmp_path / "c"))
+
+
+def test_saved_edges_are_sorted_across_their_files(handmade, tmp_path):
+    save_graph(Graph(handmade.authors(), handmade.collabs().repartition(3)), str(tmp_path))
+    sources = pq.read_table(tmp_path / "collabs")["src"].to_pylist()
+    assert sources == sorted(edge[0] for edge in TABLES["collabs"])
 
 
 def test_an_empty_graph_replaces_a_saved_one_and_keeps_its_schemas(spark, handmade, tmp_path):
@@ -95,6 +115,20 @@ def test_batch_table_deletes_only_earlier_rows(spark, tmp_path):
     assert_same_rows(stored.read(), [(1, "with the deletion"), (1, "after it"), (2, "kept")])
 
 
+def test_compaction_leaves_a_large_base_alone_and_keeps_deletions(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), schemas.AUTHORS, deleted_by="id")
+    expected = dict.fromkeys(range(100), "base")
+    base = stored.add(frame(spark, list(expected.items()), stored.schema))
+    for step, number in enumerate([1, 2, 1, 3]):
+        changed = frame(spark, [(number, f"step {step}")], stored.schema)
+        stored.add(changed, deleting=changed)
+        stored.compact()
+        expected[number] = f"step {step}"
+        assert_same_rows(stored.read(), expected.items())
+    assert set(base.inputFiles()) < set(stored.read().inputFiles())
+    assert stored.next_batch() == 5 and len(list(stored.newest_first())) <= 3
+
+
 def test_batch_table_does_not_show_a_half_written_batch(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), schemas.AUTHORS)
     stored.add(frame(spark, [(1, "finished")], stored.schema))
@@ -117,6 +151,12 @@ def test_a_scope_discards_its_own_tables_and_no_others(spark):
     assert outer.count() == 3 and not any(exists(spark, name) for name in inner.inputFiles())
 
 
+def test_only_scratch_tables_can_be_discarded(spark, handmade):
+    table, given = materialize(spark.range(3)), handmade.authors()
+    discard(table, table, given)
+    assert not any(exists(spark, name) for name in table.inputFiles()) and given.count() == len(TABLES["authors"])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
