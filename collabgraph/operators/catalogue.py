@@ -57,9 +57,8 @@ def cap(papers: DataFrame, requested: int | None) -> DataFrame:
 
 
 def page(papers: DataFrame, start: int = 0, max_results: int = -1) -> DataFrame:
-    """One page of results as the metadata service sizes it: 10 papers by default and 2,000 at most."""
-    size = DEFAULT_PAGE_SIZE if max_results < 0 else min(max_results, MAX_PAGE_SIZE)
-    return result_range(papers, max(start, 0), size)
+    """One page of `max_results` papers, however many that is. A negative size stands for the default of 10."""
+    return result_range(papers, max(start, 0), DEFAULT_PAGE_SIZE if max_results < 0 else max_results)
 
 
 def check_papers(papers: DataFrame) -> DataFrame:

@@ -7,44 +7,67 @@ word `all`, which every paper matches, or one of `ti:` (title), `all:` (title or
 Read from left to right, a query holds exactly if for one of its OR terms (the first term counts as one) that term
 holds, every later AND term holds and no other later term does. So each OR term heads a clause, and a paper
 satisfies at most one clause of a search. Papers meet clauses in an equi-join on a word that the head term needs.
-No aggregation is involved, so the same join serves batches and streams.
+
+Few searches are broadcast to the papers, which then offer only the words that some head needs. With many, just `seq`
+and word meet the clauses, on a salted key, and each candidate's text is fetched once by `seq`.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.functions.text import first_token, token_line
 from collabgraph.operators.catalogue import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, non_null, unique_hits, unique_papers
+from collabgraph.operators.frames import SALTS
 from collabgraph.operators.ordering import with_position
 from collabgraph.operators.partitioning import use_all_cores
-from collabgraph.scratch import materialize
+from collabgraph.scratch import materialize, materialize_with
+
+# Searches whose clauses take up to this many bytes are broadcast.
+FEW_CLAUSE_BYTES = 2 << 20
 
 _CONNECTIVE = r"\+(ANDNOT|AND|OR)\+"
 _FIELD_AND_VALUE = r"(?s)\A(ti|all|au|cat):(.*)"
 
-# Splitting a token line at its spaces always yields the empty string, so every paper offers this join key.
+# Splitting a token line at its spaces always yields the empty string, so every paper has this word.
 _IN_EVERY_PAPER = ""
 
 
-def match_searches(papers: DataFrame, searches: DataFrame, *columns: str) -> DataFrame:
-    """One row per search and matching row of `papers`: `search_id` and the paper's `columns`."""
-    lines = use_all_cores(papers).select(
-        *columns,
-        token_line("title").alias("_title"),
-        token_line("summary").alias("_summary"),
-        F.array_join(F.transform("authors", token_line), "|").alias("_authors"),
-        non_null("categories").alias("_categories"),
-    )
-    words = F.split(F.concat_ws("", "_title", "_summary", "_authors"), " ")
-    keyed = lines.withColumn("_word", F.explode(F.array_union(words, "_categories")))
-    satisfied = F.forall("_terms", lambda term: _holds(term) == term["expected"])
-    return keyed.join(_clauses(searches), "_word").where(satisfied).select("search_id", *columns)
+class SavedSearches:
+    """A table of searches (`search_id`, `search_query`), taken apart once to be matched against any papers."""
+
+    def __init__(self, searches: DataFrame):
+        n_bytes = F.zeroifnull(F.sum(F.octet_length(F.to_json("_terms"))))
+        self._clauses, stats = materialize_with(_clauses(searches).dropna(subset=["_word"]), n_bytes=n_bytes)
+        self._heads = None
+        if stats.n_bytes <= FEW_CLAUSE_BYTES:
+            self._heads = {head for (head,) in self._clauses.select("_word").collect()}
+
+    def matches(self, papers: DataFrame, *columns: str) -> DataFrame:
+        """One row per search and matching row of `papers`: `search_id`, `seq` and the paper's `columns`."""
+        lines = use_all_cores(papers).select("seq", *columns, *_searched_fields())
+        words = F.concat(F.split(F.concat_ws("", "_title", "_summary", "_authors"), " "), "_categories")
+        if self._heads is None:
+            salt = F.pmod(F.hash("seq"), F.lit(SALTS)).alias("_salt")
+            offered = lines.select("seq", salt, F.explode(F.array_distinct(words)).alias("_word"))
+            salted = self._clauses.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            candidates = lines.join(offered.join(salted, ["_word", "_salt"]).distinct(), "seq")
+        else:
+            offered = F.explode(F.array_distinct(F.filter(words, lambda word: word.isin(self._heads))))
+            candidates = lines.withColumn("_word", offered).join(F.broadcast(self._clauses), "_word")
+        satisfied = F.forall("_terms", lambda term: _holds(term) == term["expected"])
+        return candidates.where(satisfied).select("search_id", "seq", *columns)
 
 
 def matching(papers: DataFrame, search_query: str) -> DataFrame:
     """The rows of `papers` that match one query."""
-    search = papers.sparkSession.range(1).toDF("search_id").withColumn("search_query", F.lit(search_query))
-    return match_searches(papers, search, *papers.columns).drop("search_id")
+    first, *rest = re.split(_CONNECTIVE, search_query)
+    matches = _holds(_term(F.lit(first), F.lit("OR")))
+    for connective, text in zip(rest[::2], rest[1::2]):
+        holds = _holds(_term(F.lit(text), F.lit(connective)))
+        matches = {"AND": matches & holds, "OR": matches | holds, "ANDNOT": matches & ~holds}[connective]
+    return use_all_cores(papers).select("*", *_searched_fields()).where(matches).select(*papers.columns)
 
 
 def search_totals(papers: DataFrame, searches: DataFrame) -> DataFrame:
@@ -69,7 +92,16 @@ def search_listing(papers: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _hits(papers: DataFrame, searches: DataFrame) -> DataFrame:
-    return unique_hits(match_searches(papers, searches, "seq"), papers, "search_id")
+    return unique_hits(SavedSearches(searches).matches(papers), papers, "search_id")
+
+
+def _searched_fields() -> list[Column]:
+    return [
+        token_line("title").alias("_title"),
+        token_line("summary").alias("_summary"),
+        F.array_join(F.transform("authors", token_line), "|").alias("_authors"),
+        non_null("categories").alias("_categories"),
+    ]
 
 
 def _clauses(searches: DataFrame) -> DataFrame:

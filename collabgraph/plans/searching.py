@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collabgraph.operators import saved_searches
-from collabgraph.operators.catalogue import MAX_PAGE_SIZE, cap, page, unique_papers
+from collabgraph.operators.catalogue import MAX_PAGE_SIZE, cap, page, unique_hits, unique_papers
 from collabgraph.operators.search import STATISTICS, by_author, in_category, text_has, title_has
 from collabgraph.plans.common import CATALOGUE, IS_STATISTICS
 from collabgraph.sources.tables import Tables
@@ -83,8 +83,8 @@ SEARCH_ANDNOT_SQL = f"{SEARCH_TITLE_SQL} AND NOT {_IS_THEORY}"
 
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of a search: four papers outside statistical theory with "graph" in their title, from the third on."""
-    matches = unique_papers(Tables(spark, data_dir).papers()).where(title_has("graph") & ~in_category("stat.TH"))
-    return page(matches.select(*_HIT), start=2, max_results=4)
+    matches = _hits(spark, data_dir, title_has("graph") & ~in_category("stat.TH"))
+    return page(unique_hits(matches, Tables(spark, data_dir).papers()), start=2, max_results=4)
 
 
 SEARCH_PAGE_SQL = f"""

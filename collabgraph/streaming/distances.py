@@ -26,7 +26,7 @@ class DistanceAnswers(StreamJob):
         self.answers = self.table("answers", table(request_id=LONG, status=STRING, distance=INT))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        unanswered = rows.dropDuplicates(["request_id"]).join(self.answers.read(), "request_id", "left_anti")
+        unanswered = materialize(self.answers.unseen(rows, ["request_id"]))
         self.answers.add(distances_by_name(self.graph, unanswered, with_path=False), batch)
 
     def result(self) -> DataFrame:

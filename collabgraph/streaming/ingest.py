@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from collabgraph.graph import Graph, next_id
 from collabgraph.operators.build import new_authors, placed_edges
+from collabgraph.operators.frames import union_all
 from collabgraph.operators.harvests import archive_papers
 from collabgraph.operators.lookup import named_edges
 from collabgraph.schemas import AUTHORS, BOOLEAN, INT, LONG, STRING, STRINGS, table
-from collabgraph.sources.atom import parse_pages
+from collabgraph.scratch import materialize, materialize_with
+from collabgraph.sources.atom import empty_page_files, parse_pages, stream_page_files
 from collabgraph.streaming.job import StreamJob
 
 _REJECTED_PAGES = table(page_id=LONG, harvest_id=LONG, start_index=LONG, reason=STRING, body=STRING)
@@ -20,7 +23,8 @@ class GraphIngest(StreamJob):
     """From a stream of pages: the author and edge tables of all papers on them.
 
     A paper counts by its first entry on its lowest page. If a lower page arrives late, its entry `replaces` the
-    stored one, edges and all. Authors are only ever added, so an id never changes.
+    stored one, edges and all. Authors are only ever added, so an id never changes. A small batch scans the stored names
+    and paper ids once, and shuffles only those that it mentions.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -29,6 +33,12 @@ class GraphIngest(StreamJob):
         self.papers = self.table("papers", _PAPERS)
         self.authors = self.table("authors", AUTHORS)
         self.collabs = self.table("collabs", _PLACED_EDGES, deleted_by="paper_id")
+        self._page_folder: str | None = None
+
+    def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """`start` on the page files that arrive under `folder`. Files of zero bytes are set aside too."""
+        self._page_folder = folder
+        return self.start(stream_page_files(self.spark, folder), every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_pages(stream).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
@@ -36,13 +46,19 @@ class GraphIngest(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
         try:
-            self.rejected_pages.add(rows.where(F.col("reason").isNotNull()), batch)
-            papers = self.papers.add(self._winning(archive_papers(rows)), batch)
+            self.rejected_pages.add(self._rejected(rows), batch)
+            entries, stats = materialize_with(archive_papers(rows), n_names=F.zeroifnull(F.sum(F.size("authors"))))
         finally:
             rows.unpersist()
-        known = self.authors.read()
-        self.authors.add(new_authors(papers, known, next_id(known)), batch)
-        self.collabs.add(placed_edges(papers, self.authors.read()), batch, deleting=papers.where("replaces"))
+        papers = self.papers.add(self._winning(entries, stats.n_rows), batch)
+        # Ids rise from batch to batch, so the newest folder with any author has the highest.
+        first_id = next(filter(None, map(next_id, self.authors.newest_first())), 0)
+        is_replay = batch < self.authors.next_batch()
+        names = papers.select(F.explode("authors").alias("name"))
+        known = materialize(self.authors.like(names, ["name"], stats.n_names))
+        if not is_replay:
+            known = known.unionByName(self.authors.add(new_authors(papers, known, first_id), batch))
+        self.collabs.add(placed_edges(papers, known), batch, deleting=papers.where("replaces"))
 
     def graph(self) -> Graph:
         """The graph as of the last batch whose edges were written. Its edges also have `place_1` and `place_2`."""
@@ -52,9 +68,16 @@ class GraphIngest(StreamJob):
     def result(self) -> DataFrame:
         return named_edges(self.graph())
 
-    def _winning(self, entries: DataFrame) -> DataFrame:
+    def _rejected(self, rows: DataFrame) -> DataFrame:
+        unreadable = [rows.where(F.col("reason").isNotNull())]
+        if self._page_folder:
+            empty = parse_pages(empty_page_files(self.spark, self._page_folder))
+            unreadable.append(self.rejected_pages.unseen(empty, ["harvest_id", "page_id"]))
+        return union_all(unreadable)
+
+    def _winning(self, entries: DataFrame, n_entries: int) -> DataFrame:
         """The `entries` of papers that are new or were so far known only from a later entry."""
-        stored = self.papers.read().join(entries.select("paper_id"), "paper_id", "left_semi")
+        stored = self.papers.like(entries, ["paper_id"], n_entries)
         earliest = stored.groupBy("paper_id").agg(F.min("seq").alias("stored_seq"))
         compared = entries.join(earliest, "paper_id", "left").withColumn("replaces", F.col("stored_seq").isNotNull())
         return compared.where(~F.col("replaces") | (F.col("seq") < F.col("stored_seq")))

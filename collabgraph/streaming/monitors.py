@@ -1,4 +1,4 @@
-"""Live tables over arriving pages and papers, kept by Spark's own stateful operators."""
+"""Live tables over arriving pages and papers. Aggregates are kept by Spark's own stateful operators."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +7,10 @@ from pyspark.sql.types import DateType
 from collabgraph.functions.dates import utc_date
 from collabgraph.operators.build import name_pairs
 from collabgraph.operators.catalogue import non_null
-from collabgraph.operators.saved_searches import match_searches
+from collabgraph.operators.saved_searches import SavedSearches
 from collabgraph.schemas import LONG, STRING, TIMESTAMP, table
 from collabgraph.sources.atom import parse_pages
-from collabgraph.streaming.job import StatefulJob
+from collabgraph.streaming.job import StatefulJob, StreamJob
 
 
 class HarvestStatus(StatefulJob):
@@ -70,13 +70,17 @@ class CategoryMonths(StatefulJob):
         return listings.dropDuplicates().groupBy("month_start", "category").agg(F.count("*").alias("n_papers"))
 
 
-class SearchAlerts(StatefulJob):
+class SearchAlerts(StreamJob):
     """From a stream of papers: each `search_id` and `paper_id` that matches it, recorded once."""
 
     def __init__(self, searches: DataFrame, root: str):
         super().__init__(searches.sparkSession, root)
-        self.searches = searches
-        self.output = self.table("alerts", table(search_id=LONG, paper_id=STRING))
+        self.searches = SavedSearches(searches)
+        self.alerts = self.table("alerts", table(search_id=LONG, paper_id=STRING))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return match_searches(stream.where(F.col("paper_id").isNotNull()), self.searches, "paper_id").dropDuplicates()
+    def store(self, rows: DataFrame, batch: int) -> None:
+        hits = self.searches.matches(rows.where(F.col("paper_id").isNotNull()), "paper_id")
+        self.alerts.add(self.alerts.unseen(hits.drop("seq"), ["search_id", "paper_id"]), batch)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()

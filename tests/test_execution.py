@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from collabgraph import Graph, build_graph, unique_papers
+from collabgraph import Graph, build_graph, schemas, unique_papers
+from collabgraph.operators import saved_searches
+from collabgraph.operators.catalogue import page
 from collabgraph.operators.lookup import named_edges
 from collabgraph.plans import building, feeds, lookups, searching
 from collabgraph.scratch import materialize
+from collabgraph.sources.batch_table import BatchTable
+from tests import brute_force
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture
@@ -76,3 +81,28 @@ def test_an_author_on_a_third_of_the_edges_is_split_when_they_are_named(spark, p
     collabs = ids.select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")), "id", "name", "name")
     graph = Graph(materialize(ids), materialize(collabs.toDF("src", "dest", "paper_id", "title")))
     assert "skew=true" in plan_of(named_edges(graph))
+
+
+def test_few_searches_and_a_single_one_shuffle_nothing_by_word(handmade, plan_of, as_if_large):
+    assert "hashpartitioning" not in plan_of(saved_searches.SavedSearches(handmade.searches()).matches(handmade.papers()))
+    assert not re.search("Join|Generate", plan_of(saved_searches.matching(handmade.papers(), "ti:graph+OR+all")))
+
+
+def test_many_searches_meet_only_ids_on_a_salted_word(spark, handmade, capsys, as_if_large, monkeypatch):
+    monkeypatch.setattr(saved_searches, "FEW_CLAUSE_BYTES", -1)
+    totals = searching.search_totals(spark, handmade.folder)
+    totals.explain("formatted")
+    by_word = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\((.*_word.*)", capsys.readouterr().out)
+    assert by_word and all("_salt" in key and not re.search("title|summary", columns) for columns, key in by_word)
+    assert_same_rows(totals, brute_force.search_totals(brute_force.Data(handmade.folder)))
+
+
+def test_a_page_is_filtered_before_titles_are_shuffled_and_has_any_size(spark, handmade, plan_of):
+    assert re.search(r"Filter .*graph.*\n(.*ColumnarToRow\n)?.*FileScan", plan_of(searching.search_page(spark, handmade.folder)))
+    assert page(spark.range(6_000).toDF("seq"), max_results=5_000).count() == 5_000
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_table(handmade, tmp_path, plan_of, as_if_large):
+    stored = BatchTable(handmade.spark, str(tmp_path), schemas.AUTHORS)
+    stored.add(handmade.authors())
+    assert "hashpartitioning" not in plan_of(stored.like(handmade.authors().where("id < 2"), ["name"], 2))

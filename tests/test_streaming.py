@@ -5,7 +5,6 @@ from pyspark.errors import StreamingQueryException
 
 from collabgraph import load_graph, schemas
 from collabgraph.plans import streams
-from collabgraph.sources.atom import stream_page_files
 from collabgraph.streaming.distances import CollaborationNumbers, DistanceAnswers
 from collabgraph.streaming.ingest import GraphIngest
 from collabgraph.streaming.monitors import CategoryMonths, HarvestStatus, PairHistory, SearchAlerts
@@ -83,9 +82,11 @@ def test_each_request_is_answered_once(handmade, tmp_path):
 def test_ingest_follows_a_folder_of_page_files(spark, tmp_path):
     folder, root = tmp_path / "pages", str(tmp_path / "out")
     folder.mkdir()
+    (folder / "page-9.xml").touch()
     for page, byline in [(2, ["Bo", "Ann"]), (1, ["Cy", "Ann"])]:
         (folder / f"page-{page}.xml").write_text(feed(entry("1v1", *byline)))
-        GraphIngest(spark, root).start(stream_page_files(spark, str(folder))).awaitTermination()
+        GraphIngest(spark, root).follow(str(folder)).awaitTermination()
+    assert_same_rows(GraphIngest(spark, root).rejected_pages.read().select("page_id", "reason"), [(9, "no_body")])
     graph = load_graph(spark, root)
     assert_same_rows(graph.authors, enumerate(["Bo", "Ann", "Cy"]))
     assert_same_rows(graph.collabs, [(2, 1, "1v1", "A title")])
