@@ -1,31 +1,41 @@
 """The command line: the everyday jobs, with Parquet paths in and out."""
 
 import argparse
+import csv
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from collabgraph import schemas
 from collabgraph.analytics.graph_stats import audit
+from collabgraph.graph import Graph
 from collabgraph.jobs.builds import build_harvest_graphs, build_search_graph
+from collabgraph.jobs.harvest_distances import harvest_distances
 from collabgraph.jobs.intake import store_entries_from_files
-from collabgraph.operators.paths import UnknownAuthorError, distance, path_evidence
+from collabgraph.operators.paths import UnknownAuthorError, distance, named_path, path_evidence
 from collabgraph.session import session_builder
 from collabgraph.sources.files import read_table, write_table
-from collabgraph.sources.graph_store import load_graph
-
-_SHOWN_ROWS = 1_000
+from collabgraph.sources.graph_store import load_graph, load_harvest_graph
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         for report in options.run(session_builder().getOrCreate(), options):
-            report.show(_SHOWN_ROWS, truncate=False)
+            _print_whole(report)
     except UnknownAuthorError as error:
         raise SystemExit(str(error)) from error
 
 
+def _print_whole(report: DataFrame) -> None:
+    """Print every row, tab-separated. Only one partition is held at a time."""
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(report.columns)
+    lines.writerows(report.toLocalIterator())
+    print()
+
+
 def _entries(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Turn a folder of saved pages into a table of entries."""
     return [store_entries_from_files(spark, options.folder, options.root, options.strict).groupBy().count()]
@@ -45,16 +55,39 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     return [build_search_graph(papers, options.search, options.root, options.max_papers).report]
 
 
+def _ask_harvests(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Build the graph of every harvest, and answer a table of requests by name in each."""
+    pages = read_table(spark, options.pages, schemas.FEED_PAGES)
+    harvests = read_table(spark, options.harvests, schemas.HARVESTS)
+    requests = read_table(spark, options.requests, schemas.NAME_REQUESTS)
+    answers = harvest_distances(pages, harvests, requests, options.root, options.strict).answers
+    return [answers.groupBy("distance").count().orderBy("distance")]
+
+
 def _distance(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Show how far apart two authors are, and through which papers."""
-    with load_graph(spark, options.root) as graph:
-        answer = distance(graph, options.source, options.target, options.depth)
-        return [answer, path_evidence(graph, answer.select("path")).orderBy("hop", "paper_id")]
+    """Show how far apart two authors are, along which chain of names and through which papers."""
+    ends = map(int if options.ids else str, (options.source, options.target))
+    with _open_graph(spark, options) as graph:
+        answer = distance(graph, *ends, options.depth)
+        reports = {
+            "distance": answer,
+            "chain": named_path(graph, answer.select("path")).orderBy("step"),
+            "evidence": path_evidence(graph, answer.select("path")).orderBy("hop", "paper_id"),
+        }
+    if options.output is None:
+        return list(reports.values())
+    return [write_table(report, f"{options.output}/{name}") for name, report in reports.items()][:1]
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Count the defects of a saved graph."""
-    return [audit(load_graph(spark, options.root))]
+    return [audit(_open_graph(spark, options))]
+
+
+def _open_graph(spark: SparkSession, options: argparse.Namespace) -> Graph:
+    if options.harvest is None:
+        return load_graph(spark, options.root)
+    return load_harvest_graph(spark, options.root, options.harvest)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,14 +101,19 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    entries, harvest = command("entries", _entries, "folder", "root"), command(
-        "harvest", _harvest, "pages", "harvests", "root"
-    )
-    for reader in (entries, harvest):
+    for reader in (
+        command("entries", _entries, "folder", "root"),
+        command("harvest", _harvest, "pages", "harvests", "root"),
+        command("ask-harvests", _ask_harvests, "pages", "harvests", "requests", "root"),
+    ):
         reader.add_argument("--strict", action="store_true", help="fail on an unreadable page")
     build = command("build", _build, "papers", "root")
     build.add_argument("--search", default="all", help="for example ti:graph+AND+cat:stat.TH")
     build.add_argument("--max-papers", type=int, help="use only the first matches")
-    command("distance", _distance, "root", "source", "target").add_argument("--depth", type=int, help="default 3")
-    command("audit", _audit, "root")
+    pair = command("distance", _distance, "root", "source", "target")
+    pair.add_argument("--ids", action="store_true", help="source and target are author ids, not names")
+    pair.add_argument("--depth", type=int, help="default 3 for names and 10 for ids")
+    pair.add_argument("--output", help="write the distance, the chain and the evidence as tables under this folder")
+    for asker in (pair, command("audit", _audit, "root")):
+        asker.add_argument("--harvest", type=int, help="use this harvest's graph, under the root of a harvest job")
     return parser

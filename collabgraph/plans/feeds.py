@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collabgraph.jobs import builds, intake, updates
+from collabgraph.jobs.harvest_distances import harvest_distances
 from collabgraph.operators import harvests
 from collabgraph.operators.lookup import named_edges
 from collabgraph.scratch import fresh_folder, materialize
@@ -55,6 +56,14 @@ def harvest_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return builds.build_harvest_graphs(tables.feed_pages(), tables.harvests(), fresh_folder(spark, "harvests")).report
 
 
+def harvest_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and save the graph of every harvest, and answer in each the requests whose two names it has."""
+    tables, root = Tables(spark, data_dir), fresh_folder(spark, "harvests")
+    answers = harvest_distances(tables.feed_pages(), tables.harvests(), tables.name_requests(), root).answers
+    path = F.array_join(F.col("path").cast("array<string>"), ">")
+    return answers.withColumns({"path": path, "chain": F.array_join("chain", "|")})
+
+
 def first_page_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save a graph from each harvest's first page, and list the saved edges with names."""
     build = builds.build_first_page_graphs(Tables(spark, data_dir).feed_pages(), fresh_folder(spark, "first-pages"))

@@ -274,6 +274,18 @@ def harvest_graph(data):
         yield harvest.harvest_id, label, len(papers), len(numbering(papers)), n_edges
 
 
+def harvest_distance(data):
+    for harvest in data.harvests:
+        papers = papers_of_harvest(data, harvest)
+        ids = numbering(papers)
+        names, neighbours = list(ids), link([ids[name] for name in paper.names] for paper in papers)
+        for asked in (r for r in data.name_requests if r.source_name in ids and r.target_name in ids):
+            tree = smallest_paths(neighbours, ids[asked.source_name])
+            _, length, path = answer(tree, ids[asked.target_name], limit_of(asked, 3))
+            chain = path and "|".join(names[vertex] for vertex in path)
+            yield harvest.harvest_id, asked.request_id, length, as_text(path), chain
+
+
 def first_page_graph(data):
     for harvest_id, pages in data.pages_of.items():
         papers = firsts(max((page.entries for page in pages if page.start_index == 0), key=len, default=[]))

@@ -5,9 +5,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from collabgraph import distance, in_category, load_graph, schemas, title_has, unique_papers
+from collabgraph import Graph, distance, evidence, in_category, load_graph, save_graph, schemas, title_has, unique_papers
 from collabgraph.cli import main
 from collabgraph.jobs import builds, intake, updates
+from collabgraph.jobs.harvest_distances import harvest_distances
 from collabgraph.learning.namesakes import person_graph, split_namesakes
 from collabgraph.sources.graph_store import GraphStore, load_harvest_graph
 from tests import brute_force
@@ -145,3 +146,26 @@ def test_the_command_line_builds_and_answers(handmade, root, capsys, settings):
     assert "LSTM forecasts" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="Flo"):
         main(["distance", root, "Ann", "Flo"])
+
+
+def test_the_command_line_prints_or_writes_all_evidence(spark, root, capsys, settings):
+    settings({"spark.sql.session.timeZone": "UTC"})
+    collabs = frame(spark, [(0, 1, f"p{number}", "Joint work") for number in range(1_200)], schemas.COLLABS)
+    save_graph(Graph(frame(spark, [(0, "Ann"), (1, "Bo")], schemas.AUTHORS), collabs), root)
+    main(["distance", root, "Ann", "Bo"])
+    assert capsys.readouterr().out.count("Joint work") == 1_200
+    main(["distance", root, "1", "0", "--ids", "--output", f"{root}/answer"])
+    assert spark.read.parquet(f"{root}/answer/evidence").count() == 1_200
+    assert_same_rows(spark.read.parquet(f"{root}/answer/chain"), [(0, 1, "Bo"), (1, 0, "Ann")])
+
+
+def test_asking_all_harvests_writes_the_evidence_that_asking_one_gives(spark, handmade, root, capsys, settings):
+    settings({"spark.sql.session.timeZone": "UTC"})
+    written = harvest_distances(handmade.feed_pages(), handmade.harvests(), handmade.name_requests(), root)
+    longest = written.answers.orderBy(F.desc("distance"), "harvest_id", "request_id").first()
+    own = written.evidence.where(f"harvest_id = {longest.harvest_id} AND request_id = {longest.request_id}")
+    expected = rows_of(evidence(load_harvest_graph(spark, root, longest.harvest_id), longest.chain[0], longest.chain[-1]))
+    assert expected
+    assert_same_rows(own.drop("harvest_id", "request_id"), expected)
+    main(["distance", root, longest.chain[0], longest.chain[-1], "--harvest", str(longest.harvest_id)])
+    assert f"found\t{longest.distance}\t{longest.path}" in capsys.readouterr().out
