@@ -66,10 +66,12 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | str |
         document_key().alias("key"),
         whole_text().alias("text"),
     )
-    found = ranked.select("rank", "key.*", "text").mapInArrow(occurrences, _OCCURRENCES)
+    order = "rank", F.asc_nulls_last("doc_id"), "text_hash"
+    # Sorted, a partition falls into the same batches when a lost task is repeated, and so yields the same rows.
+    found = ranked.select("rank", "key.*", "text").sortWithinPartitions(*order).mapInArrow(occurrences, _OCCURRENCES)
     # Each batch enters only its own earliest occurrence into a group. The others are settled, and are scattered.
     scatter = F.when(F.col("outranked"), F.hash("text_hash", "doc_id", "start"))
-    group = Window.partitionBy("high", "low", scatter).orderBy("rank", F.asc_nulls_last("doc_id"), "text_hash", "start")
+    group = Window.partitionBy("high", "low", scatter).orderBy(*order, "start")
     placed = found.withColumn("place", F.rank().over(group))
     return placed.where(F.col("outranked") | (F.col("place") > 1)).select("doc_id", "text_hash", "start", "end")
 
@@ -88,11 +90,12 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str |
     touched = F.col("spans").isNotNull()
     cut = F.arrow_udf(_cut_out, f"text string, removed {_SPANS}")(F.when(touched, whole_text("row.text")), "spans")
     row = F.col("row").withField("text", F.when(touched, F.col("cut.text")).otherwise(F.col("row.text")))
-    return joined.withColumn("cut", cut).select(row.withField("removed", F.col("cut.removed")).alias("row")).select("row.*")
+    row = row.withField("removed", F.col("cut.removed"))
+    return joined.withColumn("cut", cut).select(row.alias("row")).select("row.*")
 
 
 def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    batch = batch.sort_by([(name, "ascending") for name in ("rank", "doc_id", "text_hash")])
+    """The units of documents in rank order. One is `outranked` if this batch has it earlier."""
     seen_documents, seen_digests = set(), set()
     places, digests, outranked = [], bytearray(), []
     for row, key in enumerate(zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())):
