@@ -28,6 +28,8 @@ _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 # This many links take some 50 MB in a task. More are contracted by joins, with the same result.
 LINKS_PER_TASK = 500_000
 
+_ENTRIES = "key long, open_bits long, fingerprint long"
+
 
 def group_labels(fingerprints: DataFrame, max_distance: int, max_bucket: int = 1024) -> DataFrame:
     """`fingerprint` and `label` for those of the distinct `fingerprints` that have a link. A group has one label."""
@@ -48,23 +50,22 @@ def group_labels(fingerprints: DataFrame, max_distance: int, max_bucket: int = 1
                 yield _spanning_links(Ragged.of_lists(batch["members"][rows]), max_distance)
 
     decoder = GolayDecoder()
-    entries, small = fingerprints.mapInArrow(keyed, "key long, open_bits long, fingerprint long"), []
+    entries, buckets = fingerprints.mapInArrow(keyed, _ENTRIES), []
     while True:
         entries = materialize(entries)
-        sizes = entries.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        sizes, found = materialize_with(sizes, n_crowded=F.count_if(F.col("size") > max_bucket))
-        shared = entries.join(sizes.where(F.col("size") <= max_bucket), "key")
-        # The join is stored where it has hot keys, so that Spark is free to split them.
-        shared = materialize(shared) if found.n_crowded else shared
-        small.append(shared.groupBy("key").agg(F.collect_list("fingerprint").alias("members")))
-        if not found.n_crowded:
+        crowded, counted = materialize_with(entries.groupBy("key").count().where(F.col("count") > max_bucket))
+        crowded = broadcast_if_small(crowded, counted.n_rows)
+        small = entries.join(crowded, "key", "left_anti").groupBy("key")
+        buckets.append(small.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
+        if not counted.n_rows:
             break
-        crowded = entries.join(sizes.where(F.col("size") > max_bucket), "key", "left_semi")
-        parts = crowded.mapInArrow(split, "key long, open_bits long, fingerprint long")
-        fixed = F.col("fingerprint").bitwiseAND(F.bitwise_not("open_bits"))
-        entries = parts.withColumn("key", F.xxhash64("key", "open_bits", fixed))
+        parts = entries.join(crowded, "key", "left_semi").mapInArrow(split, _ENTRIES)
+        closed_bits = F.col("fingerprint").bitwiseAND(F.bitwise_not("open_bits"))
+        entries = parts.withColumn("key", F.xxhash64("key", "open_bits", closed_bits))
 
-    links, counted = materialize_with(union_all(small).select("members").mapInArrow(verified, "u long, v long").distinct())
+    # A repeated task may span the same groups with other links, so they are stored before they are shuffled.
+    links = materialize(union_all(buckets).select("members").mapInArrow(verified, "u long, v long"))
+    links, counted = materialize_with(links.distinct())
     if counted.n_rows > LINKS_PER_TASK:
         return component_labels(links).toDF("fingerprint", "label")
     return materialize(links.coalesce(1).mapInArrow(_label_links, "fingerprint long, label long"))
