@@ -44,7 +44,7 @@ def top_inner_products(
     Shorter vectors are padded with zeros. Vectors so long that a score might not fit 64 bits fail the job.
     """
     queries, vectors = _usable(queries), _usable(vectors)
-    n_blocks, n_shards = (max(1, math.ceil(rows.count() / n)) for rows, n in [(queries, block_size), (vectors, shard_size)])
+    n_blocks, n_shards = queries.count() // block_size + 1, vectors.count() // shard_size + 1
 
     def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
         dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))

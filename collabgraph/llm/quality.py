@@ -58,16 +58,14 @@ class QualityRules:
         """The rows of `docs` that `judge` keeps, unchanged."""
         identity = F.struct("key", "stratum").alias("identity")
         rejected = self._verdicts(docs, labels).where(~F.col("kept")).select(identity)
-        rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), F.col(self.stratum).alias("stratum"))
+        rows = docs.select(F.struct("*"), document_key(), self.stratum).toDF("row", "key", "stratum")
         return rows.select("row", identity).join(rejected, "identity", "left_anti").select("row.*")
 
     def measure(self, docs: DataFrame) -> DataFrame:
         """A stored table of each document's `key`, `stratum`, counts and `base_failed`."""
-        counted = docs.select(
-            document_key().alias("key"), F.col(self.stratum).alias("stratum"), computed_once(text_counts()).alias("counts")
-        )
+        counted = docs.select(document_key(), self.stratum, computed_once(text_counts()))
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
-        measured = counted.select("key", "key.doc_id", "stratum", "counts.*")
+        measured = counted.toDF("key", "stratum", "counts").select("key", "key.doc_id", "stratum", "counts.*")
         return materialize(measured.withColumn("base_failed", (F.col("n_words") < self.min_words) | repetitive))
 
     def calibrate(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
@@ -77,8 +75,8 @@ class QualityRules:
         several do. A rule that gains nothing in a stratum has no row.
         """
         verdicts = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-        examples = measured.where(~F.col("base_failed")).join(verdicts, "doc_id")
-        examples = examples.groupBy("stratum", "key.text_hash", _steps().alias("steps")).agg(F.min("quality").alias("good"))
+        examples = measured.where(~F.col("base_failed")).join(verdicts, "doc_id").withColumn("steps", _steps())
+        examples = examples.groupBy("stratum", "key.text_hash", "steps").agg(F.min("quality").alias("good"))
         histogram = examples.select("stratum", "good", F.inline("steps")).groupBy("stratum", "rule", "step")
         histogram = materialize(histogram.agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
 
@@ -103,8 +101,8 @@ class QualityRules:
         certified = candidates.join(broadcast_if_small(tolerated, counted.n_rows), "n")
         certified = certified.where((F.col("good_rejected") <= F.col("max_errors")) & (gain > 0))
         best = certified.withColumn("is_best", gain == F.max(gain).over(rule)).where("is_best")
-        cutoff = (F.col("step") / GRID_STEPS).alias("cutoff")
-        ties = F.sort_array(F.collect_list(F.struct(cutoff, F.col("n").alias("n_good"), "good_rejected", "bad_rejected")))
+        best = best.withColumns({"cutoff": F.col("step") / GRID_STEPS, "n_good": F.col("n")})
+        ties = F.sort_array(F.collect_list(F.struct("cutoff", "n_good", "good_rejected", "bad_rejected")))
         chosen = best.groupBy("stratum", "rule").agg(ties[F.shiftright(F.size(ties), 1)].alias("middle"))
         return chosen.select("stratum", "rule", "middle.*")
 
@@ -142,5 +140,5 @@ def tolerated_errors(trials: DataFrame, rate: float, level: float) -> DataFrame:
 
 def _steps() -> Column:
     """Each `rule` with the least `step` of the grid at which a measured document passes it."""
-    steps = {rule: F.ceil(GRID_STEPS * F.col(part) / F.greatest(whole, F.lit(1))) for rule, (part, whole) in RULES.items()}
-    return F.array(*(F.struct(F.lit(rule).alias("rule"), step.alias("step")) for rule, step in steps.items()))
+    steps = (F.ceil(GRID_STEPS * F.col(part) / F.greatest(whole, F.lit(1))) for part, whole in RULES.values())
+    return F.array(*(F.struct(F.lit(rule).alias("rule"), step.alias("step")) for rule, step in zip(RULES, steps)))

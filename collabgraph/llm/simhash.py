@@ -45,7 +45,7 @@ def fingerprint(text: Column | str = "text", shingle_words: int = 3) -> Column:
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """Documents are linked if their fingerprints differ in at most `max_distance` bits. A group is all that links reach.
+    """Documents link if their fingerprints differ in at most `max_distance` bits. A group is all that links reach.
 
     Texts without words have fingerprint zero and are linked like any other. A null id is the last choice to stand for a
     group. Columns other than `doc_id` and `text` play no part.
@@ -74,5 +74,6 @@ class NearDuplicates:
         labels = group_labels(copies.select("fingerprint").distinct(), self.max_distance)
         labelled = copies.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
         labelled = materialize(labelled)
-        firsts = labelled.drop("first").join(extreme_per_salt(labelled, "label", F.min, "first", "first"), ["label", "salt"])
-        return printed.join(firsts, ["fingerprint", "salt"]).select("key", "fingerprint", F.col("first.key").alias("first"))
+        leaders = extreme_per_salt(labelled, "label", F.min, "first", "leader")
+        firsts = labelled.join(leaders, ["label", "salt"]).selectExpr("fingerprint", "salt", "leader.key AS first")
+        return printed.join(firsts, ["fingerprint", "salt"]).select("key", "fingerprint", "first")

@@ -102,7 +102,8 @@ class ToxicityTrainer:
         sized = keyed.select("doc_id", "key", F.octet_length("text").alias("size")).distinct().join(verdicts, "doc_id")
         sized = materialize(sized.where(F.col("size") <= self.max_bytes).withColumn("draw", F.xxhash64("key")))
 
-        drawn = union_all(sized.where(sized.toxic == label).orderBy("draw").limit(self.max_examples) for label in (0, 1))
+        classes = (sized.where(F.col("toxic") == label) for label in (0, 1))
+        drawn = union_all(members.orderBy("draw").limit(self.max_examples) for members in classes)
         within = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")) <= self.max_bytes
         chosen = drawn.withColumn("within", within).where("within").select("key", "toxic", "draw")
         return keyed.join(F.broadcast(chosen), "key").select("text", "toxic", "draw").distinct()

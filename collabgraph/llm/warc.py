@@ -170,7 +170,8 @@ def _record(page: dict, payload: bytes, date: str) -> bytes:
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    block = _header_lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    described = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    block = _header_lines("HTTP/1.1 200 OK", described)
     if page["refers_to"] is None:
         block += payload
     else:

@@ -5,6 +5,7 @@ import random
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import frame
@@ -54,6 +55,11 @@ def documents(spark, rows):
     return table(spark, "documents", rows)
 
 
+def cluttered(rows, *names: str):
+    """`rows` with extra columns that all hold "mine", under names that an operator might use itself."""
+    return rows.withColumns(dict.fromkeys(names, F.lit("mine")))
+
+
 def data_folder(folder, **tables) -> str:
     """Write the given tables, and the others as empty ones."""
     for name, schema in SCHEMAS.items():

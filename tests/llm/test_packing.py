@@ -20,7 +20,7 @@ from collabgraph.llm.ragged import Ragged
 from collabgraph.llm.word_tokens import TextTokenizer
 from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.samples import ODD_TEXTS, documents, prose, stored_rows
+from tests.llm.samples import ODD_TEXTS, cluttered, documents, prose, stored_rows
 
 
 @cache
@@ -73,7 +73,7 @@ def test_index_scores_are_bm25():
 
 
 def test_a_window_holds_documents_of_one_topic(spark):
-    topics = ["cat dog horse sheep goat", "red green blue yellow pink", "oak pine elm birch ash", "rain snow hail fog sun"]
+    topics = ["cat dog cow sheep goat", "red green blue grey pink", "oak pine elm birch ash", "rain snow hail fog sun"]
     texts = [" ".join(random.Random(number).choices(topics[number % 4].split(), k=15)) for number in range(64)]
     pieces = pack_documents(documents(spark, enumerate(texts)), tokenizer_file(PACKING_TOKENIZER), END_ID, window=64)
     mixes = pieces.groupBy("sequence_id").agg(F.count_distinct(F.col("doc_id") % 4), F.count("*")).drop("sequence_id")
@@ -82,8 +82,8 @@ def test_a_window_holds_documents_of_one_topic(spark):
 
 def test_copies_spread_over_shards_whatever_the_partitioning_and_other_columns(spark):
     docs = documents(spark, [(number, prose(0 if number % 3 else number, 25)) for number in range(600)])
-    cluttered = docs.withColumns(dict.fromkeys(["ids", "shard", "start", "length", "size"], F.lit("mine"))).repartition(5)
-    one, other = (pack_documents(rows, tokenizer_file(PACKING_TOKENIZER), END_ID, 128, 50) for rows in (docs, cluttered))
+    inputs = docs, cluttered(docs, "ids", "shard", "start", "length", "size").repartition(5)
+    one, other = (pack_documents(rows, tokenizer_file(PACKING_TOKENIZER), END_ID, 128, 50) for rows in inputs)
     assert_same_rows(one, rows_of(other))
     sizes = [size for _, size in one.where("start = 0").groupBy(F.shiftright("sequence_id", 32)).count().collect()]
     assert len(sizes) == math.ceil(600 / 50) and max(sizes) < 75

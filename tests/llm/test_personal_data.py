@@ -15,6 +15,8 @@ from tests.helpers import assert_same_rows
 from tests.llm.samples import documents, stored_rows
 
 SCANNER = Scanner()
+FRAGMENTS = [*"@.+- ()a19é😀\n", "a.b", "@c.d", "1.2", ".255", ".256", "+1", "0000", "4111 1111 "]
+ANCHOR_RUNS = ["a", "@", "a@", "1", "1.", "1:", "+1 ", "://a", "token=", "token: a", " Road", "(at)"]
 
 
 def is_card(digits: str) -> bool:
@@ -45,7 +47,7 @@ def test_the_query_agrees_with_regular_expressions(spark, corpus):
 
 
 @settings(max_examples=2000, derandomize=True, deadline=None)
-@given(st.lists(st.sampled_from([*"@.+- ()a19é😀\n", "a.b", "@c.d", "1.2", ".255", ".256", "+1", "0000", "4111 1111 "]), min_size=8))
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=8))
 def test_anchors_find_what_regular_expressions_find(parts):
     text = "".join(parts)
     assert [span for span in SCANNER.spans(text) if span[0] in BASE_KINDS] == by_patterns(text)
@@ -79,7 +81,7 @@ def test_look_alikes_are_left_alone():
     assert SCANNER.spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "@", "a@", "1", "1.", "1:", "+1 ", "://a", "token=", "token: a", " Road", "(at)"])
+@pytest.mark.parametrize("unit", ANCHOR_RUNS)
 def test_time_stays_linear_on_texts_made_of_anchors(unit):
     started = time.process_time()
     SCANNER.spans(unit * 100_000 + "@")

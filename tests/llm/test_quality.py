@@ -13,7 +13,7 @@ from collabgraph.llm.quality import RULES, QualityRules, tolerated_errors
 from collabgraph.llm.queries import quality_verdicts
 from collabgraph.llm.text_signals import text_counts
 from tests.helpers import assert_same_rows, frame, rows_of
-from tests.llm.samples import documents, given_folder, prose, stored_rows, table
+from tests.llm.samples import cluttered, documents, given_folder, prose, stored_rows, table
 
 
 def base_counts(text: str) -> tuple:
@@ -28,7 +28,8 @@ def base_counts(text: str) -> tuple:
 
 
 def test_with_few_labels_only_the_base_rules_decide(spark, corpus):
-    counted = [(doc_id, *base_counts(text or "")) for doc_id, text in stored_rows(corpus, "documents", "doc_id", "text")]
+    docs = stored_rows(corpus, "documents", "doc_id", "text")
+    counted = [(doc_id, *base_counts(text or "")) for doc_id, text in docs]
     assert_same_rows(quality_verdicts(spark, corpus), [(*row, not row[-1], "") for row in counted])
 
 
@@ -69,7 +70,8 @@ def test_a_cutoff_stops_where_the_guarantee_would_end_and_each_stratum_has_its_o
 
 def test_junk_that_the_labels_did_not_show_is_rejected(spark):
     docs, labels = (spark.read.parquet(f"{given_folder('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
-    judged = QualityRules().judge(docs.join(labels, "doc_id", "left_semi").repartition(8), labels.where("doc_id % 10 > 0"))
+    labelled = docs.join(labels, "doc_id", "left_semi").repartition(8)
+    judged = QualityRules().judge(labelled, labels.where("doc_id % 10 > 0"))
     unseen = judged.join(labels.where("doc_id % 10 = 0"), "doc_id")
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.95 and kept[0] < 0.15
@@ -77,5 +79,5 @@ def test_junk_that_the_labels_did_not_show_is_rejected(spark):
 
 def test_kept_rows_come_back_unchanged(spark):
     rows = [(1, prose(1)), (1, prose(1)), (1, "too short"), (None, prose(2)), (None, None)]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["key", "row", "kept", "stratum", "n_words"], F.lit("mine")))
+    docs = cluttered(documents(spark, rows), "key", "row", "kept", "stratum", "n_words")
     assert_same_rows(QualityRules().keep(docs, table(spark, "labels", [])), rows_of(docs.where("length(text) > 20")))

@@ -28,10 +28,11 @@ def test_the_query_agrees_with_one_pass_in_id_order(spark, corpus):
 
 
 def test_lines_match_in_normal_form_and_offsets_are_those_of_the_original(spark):
-    docs = [(2, "😀 one\nALL  rights are ｒeserved here \nYes."), (1, f"{FOOTER}\nYes.\n{FOOTER}"), (3, None), (4, "")]
+    docs = [(2, "😀 one\nALL  rights are ｒeserved here \nYes."), (1, f"{FOOTER}\nYes.\n{FOOTER}")]
+    docs += [(3, None), (4, "")]
     cut = remove_repeats(documents(spark, docs).repartition(3)).select("doc_id", "text", "removed.start", "removed.end")
-    expected = [(1, f"{FOOTER}\nYes.\n", [34], [62]), (2, "😀 one\nYes.", [6], [37]), (3, None, [], []), (4, "", [], [])]
-    assert_same_rows(cut, expected)
+    expected = [(1, f"{FOOTER}\nYes.\n", [34], [62]), (2, "😀 one\nYes.", [6], [37])]
+    assert_same_rows(cut, [*expected, (3, None, [], []), (4, "", [], [])])
 
 
 def test_a_passage_pasted_into_a_line_goes_and_sentences_that_recur_by_chance_stay(spark):
@@ -42,7 +43,8 @@ def test_a_passage_pasted_into_a_line_goes_and_sentences_that_recur_by_chance_st
 
 
 def test_the_best_ranked_of_very_many_copies_stays(spark):
-    docs = documents(spark, [(number, FOOTER, None, None, {700: 1, 900: 1, 5: 2}.get(number)) for number in range(3000)])
+    ranks = {700: 1, 900: 1, 5: 2}
+    docs = documents(spark, [(number, FOOTER, None, None, ranks.get(number)) for number in range(3000)])
     kept = remove_repeats(docs.repartition(7), rank="n_chars").where("text != ''")
     assert_same_rows(kept.select("doc_id"), [(700,)])
 

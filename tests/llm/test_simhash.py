@@ -51,13 +51,14 @@ def test_words_of_every_coset_share_a_codeword_with_all_within_two_bits():
 
 
 @pytest.mark.parametrize("max_distance, max_bucket, links_per_task", [(2, 1024, 10**6), (2, 40, 0), (5, 1024, 10**6)])
-def test_no_link_is_lost_in_crowded_buckets_or_long_chains(spark, monkeypatch, max_distance, max_bucket, links_per_task):
+def test_no_link_is_lost_in_crowded_buckets_or_chains(spark, monkeypatch, max_distance, max_bucket, links_per_task):
     monkeypatch.setattr(hamming_groups, "LINKS_PER_TASK", links_per_task)
     draw, prints = random.Random(0), []
     for _ in range(60):
         prints.append(draw.getrandbits(64))
         for _ in range(10):
-            prints.append(prints[-1] ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, max_distance + 1))))
+            flipped = draw.sample(range(64), draw.randint(1, max_distance + 1))
+            prints.append(prints[-1] ^ sum(1 << bit for bit in flipped))
     prints += [prints[0] ^ sum(1 << bit for bit in draw.sample(range(40, 64), 5)) for _ in range(500)]
     prints = {value - 2**63 for value in prints}
 

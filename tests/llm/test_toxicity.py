@@ -38,7 +38,8 @@ def test_held_out_documents_are_told_apart(spark):
 
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     flipped = [(doc_id, None, toxic ^ is_held_out(doc_id)) for doc_id, _, toxic in LABELS]
-    one, other = (data_folder(tmp_path_factory.mktemp("data"), documents=DOCS, labels=rows) for rows in (LABELS, flipped))
+    one = data_folder(tmp_path_factory.mktemp("one"), documents=DOCS, labels=LABELS)
+    other = data_folder(tmp_path_factory.mktemp("other"), documents=DOCS, labels=flipped)
     assert_same_rows(toxicity_scores(spark, one), rows_of(toxicity_scores(spark, other)))
 
 
@@ -52,7 +53,8 @@ def test_unseen_misspellings_are_caught_and_empty_texts_are_not(spark):
 
 def test_the_sample_keeps_within_both_bounds(spark):
     docs, labels = documents(spark, DOCS + DOCS), table(spark, "labels", LABELS)
-    by_count, by_size = (ToxicityTrainer(*bounds).sample(docs, labels).groupBy("toxic") for bounds in [(20,), (99, 2000)])
+    by_count = ToxicityTrainer(max_examples=20).sample(docs, labels).groupBy("toxic")
+    by_size = ToxicityTrainer(max_bytes=2000).sample(docs, labels).groupBy("toxic")
     assert_same_rows(by_count.count(), [(0, 20), (1, 20)])
     assert [1700 < size <= 2000 for _, size in by_size.agg(F.sum(F.octet_length("text"))).collect()] == [True, True]
 

@@ -46,7 +46,8 @@ def test_the_longest_of_many_rules_wins(spark, rules_per_pass):
         expected.append((number, *max(fits, default=(0, "unlisted", None))[1:]))
 
     pages = table(spark, "pages", [(number, f"http://{host}{path}") for number, (host, path) in enumerate(places)])
-    listed = frame(spark, [*rules, ("maybe", "a", ""), ("block", None, "/")], "verdict string, host string, path string")
+    ignored = [("maybe", "a", ""), ("block", None, "/")]
+    listed = frame(spark, rules + ignored, "verdict string, host string, path string")
     judged = judge_urls(pages, listed, "unlisted", rules_per_pass)
     assert_same_rows(judged.select("page_id", "verdict", "rule"), expected)
 

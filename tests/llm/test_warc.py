@@ -41,7 +41,7 @@ def test_the_files_read_from_start_to_end_without_the_index(archives):
     by_id = {record["WARC-Record-ID"]: record for record in records}
     referred = [by_id[record["WARC-Refers-To"]] for record in records if record["WARC-Type"] == "revisit"]
     assert len(files) > 5 and len(by_id) == 90
-    assert [(record["WARC-Type"], record["WARC-Target-URI"]) for record in referred] == [("response", PAGES[87][1])] * 29
+    assert [(one["WARC-Type"], one["WARC-Target-URI"]) for one in referred] == [("response", PAGES[87][1])] * 29
 
 
 @pytest.mark.parametrize("max_gap", [0, 1 << 20])
