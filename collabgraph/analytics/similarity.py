@@ -37,7 +37,8 @@ def similar_authors(circles: Circles, min_jaccard: float = 0.8, min_size: int =
     keys = keys.select(F.col("member.v").alias("key"), "owner")
     if circles.max_hubs:
         keys = keys.union(_hub_sets(circles, few, threshold))
-    met = pairs_sharing(materialize(keys.where(F.col("owner.size") >= min_size)), "owner").select("item_1.*", "item_2.*")
+    keys = materialize(keys.where(F.col("owner.size") >= min_size))
+    met = pairs_sharing(keys, "owner").select("item_1.*", "item_2.*")
     met = met.toDF("id_1", "size_1", "rest_1", "id_2", "size_2", "rest_2")
     candidates = materialize(met.where(is_enough(F.least("rest_1", "rest_2"))).drop("rest_1", "rest_2").distinct())
     shared = F.col("shared")

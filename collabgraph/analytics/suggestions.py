@@ -102,7 +102,7 @@ def _unlinked(circles: Circles, candidates: DataFrame) -> DataFrame:
 def _shortlisted(askers: DataFrame, members: DataFrame, score: Column) -> DataFrame:
     """For each of the `askers`, as many of the best `members` by hubs alone as it may `need`.
 
-    A `pool` is a set of hubs. It holds the members with a short signature that includes it, or a long one that equals it.
+    A `pool` is a set of hubs. It holds the members whose short signature includes it or whose long one equals it.
     """
     is_short = F.size("hubs") <= SHORT_SIGNATURE
     pools = F.explode(F.when(is_short, subsets("hubs")).otherwise(F.array("hubs"))).alias("pool")

@@ -45,9 +45,10 @@ def harvest_distances(
         found = found_paths(graph, asked)
 
     plain = Graph(graph.authors.select("id", "name"), graph.collabs)
-    steps = named_path(plain, found).groupBy(*_QUESTION, "distance")
-    steps = steps.agg(F.sort_array(F.collect_list(F.struct("step", F.expr("id - first_id AS id"), "name"))).alias("steps"))
-    answers = asked.join(steps, _QUESTION, "left").selectExpr(*_QUESTION, "distance", "steps.id AS path", "steps.name AS chain")
+    steps = named_path(plain, found).withColumn("id", F.col("id") - F.col("first_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("step", "id", "name")))
+    chains = steps.groupBy(*_QUESTION, "distance").agg(in_order["id"].alias("path"), in_order["name"].alias("chain"))
+    answers = asked.select(*_QUESTION).join(chains, _QUESTION, "left")
     evidence = path_evidence(plain, found.select(*_QUESTION, "path"))
     return HarvestDistances(write_table(answers, f"{root}/distances"), write_table(evidence, f"{root}/evidence"))
 

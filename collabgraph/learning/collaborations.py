@@ -86,8 +86,8 @@ def _rehearse(teams: DataFrame, network: Network, year: int, n_negatives: int, m
     apart = _sampled_friends_of_friends(earlier, n_negatives).join(network.arcs, ["u", "v"], "left_anti")
     together = network.arcs.where(F.col("year") >= year).select("u", "v", F.lit(True))
     pairs = materialize(together.union(apart.select("u", "v", F.lit(False))).toDF("id_1", "id_2", "joined"))
-    examples = Circles(earlier, max_circle).ties(pairs).withColumns(_tie_features()).withColumnRenamed("id_2", "candidate")
-    examples = examples.join(materialize(_activity(teams, year)), "candidate")
+    examples = Circles(earlier, max_circle).ties(pairs).withColumns(_tie_features())
+    examples = examples.withColumnRenamed("id_2", "candidate").join(materialize(_activity(teams, year)), "candidate")
     # Each common co-author draws a pair with a chance of about `n_negatives` over its degree.
     stands_for = F.when(F.col("joined"), 1).otherwise(F.ceil(1 / (n_negatives * F.col("closeness"))))
     ties = list(_tie_features())

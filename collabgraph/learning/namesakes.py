@@ -90,7 +90,8 @@ def _merged(groups: DataFrame, ties: DataFrame) -> DataFrame:
     labels = component_labels(materialize(distinct_links(ties))).withColumnRenamed("id", "person_id")
     labelled = groups.join(labels, "person_id", "left").withColumn("label", F.coalesce("label", "person_id"))
     labelled = materialize(labelled.drop("person_id", "size"))
-    return materialize(with_group_totals(labelled, "label", person_id=(F.min, "id"), size=(F.sum, F.lit(1))).drop("label"))
+    merged = with_group_totals(labelled, "label", person_id=(F.min, "id"), size=(F.sum, F.lit(1)))
+    return materialize(merged.drop("label"))
 
 
 def _coauthor_clues(signatures: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def _coauthor_clues(signatures: DataFrame) -> DataFrame:
 
 
 def _topic_clues(signatures: DataFrame, max_gap_years: int) -> DataFrame:
-    """A clue for each category and spell of activity in it. The window sees one row per year."""
+    """A clue without points for each category and spell of activity in it. The window sees one row per year."""
     key = ["name_id", "topic", "year"]
     topics = signatures.where(F.col("year").isNotNull()).withColumn("topic", F.explode("topics"))
     years = Window.partitionBy("name_id", "topic").orderBy("year")

@@ -82,7 +82,8 @@ class Circles:
         common = self.side_by_side(pairs).select(*pairs.columns, F.explode(F.array_intersect("circle_1", "circle_2")))
         common = common.union(self._common_with_hubs(pairs)) if self.max_hubs else common
         weighed = common.toDF(*pairs.columns, "id").join(self.network.degrees, "id").groupBy(*pairs.columns)
-        return weighed.agg(F.count("*").alias("shared"), as_closeness(F.sum(share_of(F.col("degree")))).alias("closeness"))
+        closeness = as_closeness(F.sum(share_of(F.col("degree"))))
+        return weighed.agg(F.count("*").alias("shared"), closeness.alias("closeness"))
 
     def _common_with_hubs(self, pairs: DataFrame) -> DataFrame:
         """Walk the links of the end that has fewer, and look each neighbour up among those of the hub."""

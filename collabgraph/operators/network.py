@@ -89,7 +89,7 @@ class Network:
 
     @cached_property
     def busiest(self) -> DataFrame:
-        """`id` and `n_edges` of the vertices with the most edges, repeats included. It only guides the order of work."""
+        """`id` and `n_edges` of the vertices with the most edges, repeats included. No result depends on it."""
         arcs = _addressed(self.arcs) if self._repeated is None else self._repeated
         counted = arcs.groupBy("id").agg(F.count("*").alias("n_edges"))
         return F.broadcast(checkpoint(counted.orderBy(F.desc("n_edges"), "id").limit(N_BUSIEST)))

@@ -102,7 +102,8 @@ def steer_many(searches: DataFrame, n_searches: int, start: Callable[[DataFrame,
     while True:
         measured = balls.levels[-1].groupBy("ball").agg(F.count("*").alias("size"), F.sum("cost").alias("cost"))
         front = _front(F.col("depth"), F.zeroifnull("size"), F.zeroifnull("cost")).alias("front")
-        fronts = broadcast_if_small(materialize(chosen.join(measured, "ball", "left").select("ball", front)), 2 * n_open)
+        fronts = materialize(chosen.join(measured, "ball", "left").select("ball", front))
+        fronts = broadcast_if_small(fronts, 2 * n_open)
         for end in ("ahead", "behind"):
             state = state.withColumn("ball", F.col(end).ball).join(fronts, "ball", "left")
             state = state.withColumn(end, F.coalesce("front", end)).drop("ball", "front")
@@ -117,7 +118,7 @@ def steer_many(searches: DataFrame, n_searches: int, start: Callable[[DataFrame,
         cheaper = F.when(ahead.cost <= behind.cost, ahead).otherwise(behind)
         chosen = state.select(F.inline(F.when(both, F.array(ahead, behind)).otherwise(F.array(cheaper))))
         chosen, stats = materialize_with(chosen.distinct(), n_messages=F.sum("size"))
-        rows = balls.rows().join(broadcast_if_small(chosen.select("ball", "depth").toDF("ball", "front"), 2 * n_open), "ball")
+        rows = balls.rows().join(broadcast_if_small(chosen.selectExpr("ball", "depth AS front"), stats.n_rows), "ball")
         balls.widen(rows.where("depth = front").drop("front"), rows.where("depth >= front - 1"), stats.n_messages)
         chosen = chosen.select("ball", (F.col("depth") + 1).alias("depth"))
 

@@ -48,7 +48,7 @@ class BatchTable:
         return self._write(rows, batch, "edit")
 
     def like(self, rows: DataFrame, key: Sequence[str], n_keys: int) -> DataFrame:
-        """The stored rows that have one of the `n_keys` values of `key` in `rows`. For few, the table is only scanned."""
+        """The stored rows with one of the `n_keys` values of `key` in `rows`. For few, the table is only scanned."""
         return self.read().join(broadcast_if_small(rows.select(*key), n_keys), [*key], "left_semi")
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

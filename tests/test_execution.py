@@ -84,7 +84,8 @@ def test_an_author_on_a_third_of_the_edges_is_split_when_they_are_named(spark, p
 
 
 def test_few_searches_and_a_single_one_shuffle_nothing_by_word(handmade, plan_of, as_if_large):
-    assert "hashpartitioning" not in plan_of(saved_searches.SavedSearches(handmade.searches()).matches(handmade.papers()))
+    searches = saved_searches.SavedSearches(handmade.searches())
+    assert "hashpartitioning" not in plan_of(searches.matches(handmade.papers()))
     assert not re.search("Join|Generate", plan_of(saved_searches.matching(handmade.papers(), "ti:graph+OR+all")))
 
 
@@ -98,7 +99,8 @@ def test_many_searches_meet_only_ids_on_a_salted_word(spark, handmade, capsys, a
 
 
 def test_a_page_is_filtered_before_titles_are_shuffled_and_has_any_size(spark, handmade, plan_of):
-    assert re.search(r"Filter .*graph.*\n(.*ColumnarToRow\n)?.*FileScan", plan_of(searching.search_page(spark, handmade.folder)))
+    plan = plan_of(searching.search_page(spark, handmade.folder))
+    assert re.search(r"Filter .*graph.*\n(.*ColumnarToRow\n)?.*FileScan", plan)
     assert page(spark.range(6_000).toDF("seq"), max_results=5_000).count() == 5_000
 
 

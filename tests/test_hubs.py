@@ -69,7 +69,7 @@ def rows_shuffled(spark, job) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in filter(tracker.getStageInfo, stages))
 
 
 @pytest.mark.parametrize("operator", [suggest_coauthors, similar_authors])

@@ -5,12 +5,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from collabgraph import Graph, distance, evidence, in_category, load_graph, save_graph, schemas, title_has, unique_papers
+from collabgraph import Graph, distance, evidence, in_category, schemas, title_has, unique_papers
 from collabgraph.cli import main
 from collabgraph.jobs import builds, intake, updates
 from collabgraph.jobs.harvest_distances import harvest_distances
 from collabgraph.learning.namesakes import person_graph, split_namesakes
-from collabgraph.sources.graph_store import GraphStore, load_harvest_graph
+from collabgraph.sources.graph_store import GraphStore, load_graph, load_harvest_graph, save_graph
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_of, stop_at
 from tests.samples import BIG_ID, TABLES, utc
@@ -164,7 +164,8 @@ def test_asking_all_harvests_writes_the_evidence_that_asking_one_gives(spark, ha
     written = harvest_distances(handmade.feed_pages(), handmade.harvests(), handmade.name_requests(), root)
     longest = written.answers.orderBy(F.desc("distance"), "harvest_id", "request_id").first()
     own = written.evidence.where(f"harvest_id = {longest.harvest_id} AND request_id = {longest.request_id}")
-    expected = rows_of(evidence(load_harvest_graph(spark, root, longest.harvest_id), longest.chain[0], longest.chain[-1]))
+    graph = load_harvest_graph(spark, root, longest.harvest_id)
+    expected = rows_of(evidence(graph, longest.chain[0], longest.chain[-1]))
     assert expected
     assert_same_rows(own.drop("harvest_id", "request_id"), expected)
     main(["distance", root, longest.chain[0], longest.chain[-1], "--harvest", str(longest.harvest_id)])

@@ -64,7 +64,8 @@ def test_namesakes_in_one_field_and_one_consortium_are_split_by_their_circles(sp
             owners.append(person)
             bylines.append([f"Lee {person % 100}", *draw.sample(circle, 2), *["Consortium"] * (draw.random() < 0.4)])
     persons = split_namesakes(papers_of(spark, bylines, utc(2020, 1, 1), ["stat.ML"])).where("name LIKE 'Lee %'")
-    pairs = [pair for rows in grouped(persons.collect(), lambda row: row.name).values() for pair in combinations(rows, 2)]
+    by_name = grouped(persons.collect(), lambda row: row.name)
+    pairs = [pair for rows in by_name.values() for pair in combinations(rows, 2)]
     joined = {pair for pair in pairs if pair[0].person_id == pair[1].person_id}
     true = {pair for pair in pairs if owners[int(pair[0].paper_id)] == owners[int(pair[1].paper_id)]}
     assert len(joined & true) >= 0.98 * len(joined) and len(joined & true) >= 0.98 * len(true)

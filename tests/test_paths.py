@@ -89,7 +89,7 @@ def test_answers_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, m
     )
 
 
-@pytest.mark.parametrize("source_of, length", [(lambda n: 0, 2), (lambda n: 5000 + n % 500 + 1, 4)], ids=["from", "through"])
+@pytest.mark.parametrize("source_of, length", [(lambda n: 0, 2), (lambda n: 5000 + n % 500 + 1, 4)])
 @pytest.mark.parametrize("tracked", [0, 10_000])
 def test_a_hub_is_not_expanded_once_per_request(spark, monkeypatch, source_of, length, tracked):
     monkeypatch.setattr(two_sided, "TRACKED_SEARCHES", tracked)
