@@ -37,23 +37,21 @@ def path_count(kind: str) -> Trail:
 
 
 class Balls:
-    """One ball for each of at most `n_roots` rows of `roots`: its number `ball`, the root `id` and `is_source`.
+    """One ball for each row of `roots`: its number `ball`, the root `id` and `is_source`.
 
     A ball with a `max_tier` uses only links whose `tier` is no higher. `levels[k]` holds the vertices that step k
-    added, each with its `depth` in the ball, its `trail`, and as `cost` about how many links it has.
+    added, each with its `depth` in the ball, its `trail`, and as `cost` about how many links it has. `rows` are
+    those of all levels.
     """
 
-    def __init__(self, network: Network, roots: DataFrame, n_roots: int, trail: Trail):
+    def __init__(self, network: Network, roots: DataFrame, trail: Trail):
         self._network, self._key, self._repeats_ok = network, roots.columns, trail.repeats_ok
         merged, vertex = trail.merge("trail"), F.col("id")
         extended = F.when(F.col("is_source"), trail.extend_head(merged, vertex))
         extended = extended.otherwise(trail.extend_tail(merged, vertex))
         self._reached = (F.min("depth") + 1).alias("depth"), extended.alias("trail"), F.max("seen").alias("seen")
-        self.levels = [self._priced(roots.withColumns({"depth": F.lit(0), "trail": trail.start(vertex)}))]
-        self.n_rows = n_roots
-
-    def rows(self) -> DataFrame:
-        return union_all(self.levels)
+        self.levels, self.n_rows = [], 0
+        self._add_level(roots.withColumns({"depth": F.lit(0), "trail": trail.start(vertex)}))
 
     def widen(self, fronts: DataFrame, last_two: DataFrame, at_most: int) -> None:
         """Add a level: what the `fronts` of some balls reach, beyond the `last_two` depths of those balls."""
@@ -62,10 +60,10 @@ class Balls:
             arrivals = arrivals.where(F.col("tier") <= F.col("max_tier"))
         seen = last_two.select(*self._key, F.lit(True).alias("seen"))
         reached = union_all([arrivals, seen]).groupBy(*self._key).agg(*self._reached)
-        level, stats = checkpoint_with(self._priced(reached.where(F.col("seen").isNull()).drop("seen")))
-        self.levels.append(level)
-        self.n_rows += stats.n_rows
+        self._add_level(reached.where("seen IS NULL"))
 
-    def _priced(self, vertices: DataFrame) -> DataFrame:
+    def _add_level(self, vertices: DataFrame) -> None:
         known = vertices.join(self._network.busiest, "id", "left")
-        return known.select(*vertices.columns, F.coalesce("n_edges", F.lit(1)).alias("cost"))
+        level, stats = checkpoint_with(known.selectExpr(*self._key, "depth", "trail", "coalesce(n_edges, 1) AS cost"))
+        self.levels.append(level)
+        self.rows, self.n_rows = union_all(self.levels), self.n_rows + stats.n_rows

@@ -40,7 +40,7 @@ def route_links(network: Network, searches: DataFrame, count_type: str = "long")
             .groupBy("search", "distance", "ball", "is_source", "depth", "id")
             .agg(F.sum("beyond").alias("beyond"))
         )
-        nearer = search.balls.rows().where(F.col("depth") == depth - 1)
+        nearer = search.balls.rows.where(F.col("depth") == depth - 1)
         nearer = nearer.select("ball", "id", F.col("trail").alias("ways"))
         # Many walks share a vertex, above all a hub. Its links are fetched once and matched from their other end.
         n_walkers = totals.n_rows + n_walking

@@ -46,13 +46,13 @@ class _Front(NamedTuple):
     cost: int
 
 
-def steer_few(searches: DataFrame, n_searches: int, start: Callable[[DataFrame, int], Balls]) -> Finished:
+def steer_few(searches: DataFrame, start: Callable[[DataFrame], Balls]) -> Finished:
     """Run stored `searches` (`search`, `number`, `reach`, and the `roots` of both ends) of a bounded count."""
     asked = searches.select("number", "reach", "roots").collect()
     ball_of = {root: ball for ball, root in enumerate(dict.fromkeys(root for row in asked for root in row.roots))}
     listed = _constant([root.asDict() for root in ball_of], searches.schema["roots"].dataType)
     roots = searches.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("ball", "root"))
-    balls = start(roots.select(F.col("ball").cast("long"), "root.*"), 2 * n_searches)
+    balls = start(roots.select(F.col("ball").cast("long"), "root.*"))
 
     still_open = {row.number: (row.reach, *map(ball_of.get, row.roots)) for row in asked}
     fronts, outcomes = [_Front(ball, 0, 1, 0) for ball in range(len(ball_of))], []
@@ -77,7 +77,7 @@ def steer_few(searches: DataFrame, n_searches: int, start: Callable[[DataFrame,
         if chosen:
             inside = _steps_inside(fronts, chosen)
             n_messages = sum(fronts[ball].size for ball in chosen)
-            balls.widen(balls.rows().where(inside == 0), balls.rows().where(inside <= 1), n_messages)
+            balls.widen(balls.rows.where(inside == 0), balls.rows.where(inside <= 1), n_messages)
         for ball in chosen:
             # Until it is measured, the cost of the old front stands in for the size of the new one.
             fronts[ball] = _Front(ball, fronts[ball].depth + 1, fronts[ball].cost, 0)
@@ -85,11 +85,11 @@ def steer_few(searches: DataFrame, n_searches: int, start: Callable[[DataFrame,
     return Finished(balls, searches.join(F.broadcast(closed), "number"))
 
 
-def steer_many(searches: DataFrame, n_searches: int, start: Callable[[DataFrame, int], Balls]) -> Finished:
+def steer_many(searches: DataFrame, n_searches: int, start: Callable[[DataFrame], Balls]) -> Finished:
     """`steer_few` for any number of searches."""
     roots = searches.select(F.explode("roots").alias("root")).distinct()
     roots = materialize(roots.withColumn("ball", F.monotonically_increasing_id()))
-    balls = start(roots.select("ball", "root.*"), 2 * n_searches)
+    balls = start(roots.select("ball", "root.*"))
     state = searches
     for place, end in enumerate(("ahead", "behind")):
         state = state.withColumn("root", F.col("roots")[place]).join(roots, "root").drop("root")
@@ -118,7 +118,7 @@ def steer_many(searches: DataFrame, n_searches: int, start: Callable[[DataFrame,
         cheaper = F.when(ahead.cost <= behind.cost, ahead).otherwise(behind)
         chosen = state.select(F.inline(F.when(both, F.array(ahead, behind)).otherwise(F.array(cheaper))))
         chosen, stats = materialize_with(chosen.distinct(), n_messages=F.sum("size"))
-        rows = balls.rows().join(broadcast_if_small(chosen.selectExpr("ball", "depth AS front"), stats.n_rows), "ball")
+        rows = balls.rows.join(broadcast_if_small(chosen.selectExpr("ball", "depth AS front"), stats.n_rows), "ball")
         balls.widen(rows.where("depth = front").drop("front"), rows.where("depth >= front - 1"), stats.n_messages)
         chosen = chosen.select("ball", (F.col("depth") + 1).alias("depth"))
 
@@ -132,8 +132,8 @@ def meetings(balls: Balls, searches: DataFrame, n_searches: int) -> DataFrame:
     ends = ends.otherwise(F.array("behind", "ahead"))
     probes = searches.withColumns({"ball": ends[0].ball, "depth": ends[0].depth, "other": ends[1].ball})
     entry = F.struct("ball", "is_source", "depth", "trail")
-    near = balls.rows().select("ball", "depth", "id", entry.alias("near"))
-    far = balls.rows().select(F.col("ball").alias("other"), "id", entry.alias("far"))
+    near = balls.rows.select("ball", "depth", "id", entry.alias("near"))
+    far = balls.rows.select(F.col("ball").alias("other"), "id", entry.alias("far"))
     met = near.join(broadcast_if_small(probes, n_searches), ["ball", "depth"])
     met = met.join(broadcast_if_small(far, balls.n_rows), ["other", "id"])
     return met.withColumn("length", F.col("near.depth") + F.col("far.depth"))
@@ -148,8 +148,8 @@ def _measure(balls: Balls, fronts: list[_Front], still_open: dict[int, tuple]) -
     probes = _constant(probes, "array<array<struct<number: long, ball: long>>>")[F.col("ball").cast("int")]
     inside = _steps_inside(fronts, {ball for _, *ends in still_open.values() for ball in ends})
 
-    visits = balls.rows().where(inside == 0).select("id", "depth", F.inline(probes))
-    hosts = balls.rows().where(inside <= 1).select("id", "ball", F.col("depth").alias("own_depth"))
+    visits = balls.rows.where(inside == 0).select("id", "depth", F.inline(probes))
+    hosts = balls.rows.where(inside <= 1).select("id", "ball", F.col("depth").alias("own_depth"))
     visitors = F.collect_list(F.when(F.col("number").isNotNull(), F.struct("number", "depth"))).alias("visitors")
     shared = in_one_task_if_small(union_all([visits, hosts]), balls.n_rows).groupBy("ball", "id")
     met = shared.agg(F.min("own_depth").alias("own_depth"), visitors).dropna().select("own_depth", F.inline("visitors"))

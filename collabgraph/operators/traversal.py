@@ -52,17 +52,9 @@ def breadth_first(network: Network, seeds: DataFrame, max_depth: int | None = No
     return _stored(_levels(network, seeds.select(*key).distinct().withColumns(start), rule, max_depth))
 
 
-def resume(network: Network, level: DataFrame, seen: DataFrame) -> DataFrame:
-    """`level` and what lies beyond it, for searches that have come that far and whose last two levels are `seen`.
-
-    Rows have an `id`, its `distance`, the `depth_max` at which their search stops, and columns that tell it apart.
-    """
-    distance, key = F.col("distance"), level.drop("distance").columns
-    rule = _Rule(key, {"seen": F.lit(True)}, {"distance": _distance_if_new()}, is_new=distance.isNotNull())
-    return _levels(network, level, rule, F.col("depth_max"), seen)
-
-
-def flood(network: Network, seeds: DataFrame, max_depth: int | None = None, words_per_row: int = 1) -> DataFrame:
+def flood(
+    network: Network, seeds: DataFrame, max_depth: Column | int | None = None, words_per_row: int = 1
+) -> DataFrame:
     """Distances from many sources, 64 to a word.
 
     `seeds` gives each source `id` a `slot` counted from 0. A result row (`word`, `id`, `distance`, `bits`) says
@@ -89,6 +81,13 @@ def flood(network: Network, seeds: DataFrame, max_depth: int | None = None, word
     )
 
 
+def each_slot(words: DataFrame) -> DataFrame:
+    """Rows with a `word` and its `bits`, once for the `slot` of each bit that is set."""
+    bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+    slots = bits.where(F.bit_get("bits", "bit") == 1).withColumn("slot", F.col("word") * WORD_BITS + F.col("bit"))
+    return slots.drop("word", "bits", "bit")
+
+
 def distances_via(network: Network, seeds: DataFrame, pairs: DataFrame, max_depth: int | None = None) -> DataFrame:
     """For `pairs` (`id_1`, `id_2`), the `distance` of the shortest chain through any of the `seeds` of a `flood`."""
     flooded = _stored(flood(network, seeds, max_depth).select("word", "id", "distance", "bits"))
@@ -119,15 +118,8 @@ def collaboration_numbers(graph: Graph) -> DataFrame:
 def reach_profiles(graph: Graph, sources: DataFrame) -> DataFrame:
     """For each known `id` in `sources` and each `distance`, how many ids lie at it (`n_at`) and within it."""
     seeds = with_position(graph.ids(among=sources), "slot", ["id"])
-    counts = (
-        flood(graph.network, seeds)
-        .groupBy("word", "distance", "bits")
-        .agg(F.count("*").alias("n_ids"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where(F.bit_get("bits", "bit") == 1)
-        .groupBy((F.col("word") * WORD_BITS + F.col("bit")).alias("slot"), "distance")
-        .agg(F.sum("n_ids").alias("n_at"))
-    )
+    shells = flood(graph.network, seeds).groupBy("word", "distance", "bits").agg(F.count("*").alias("n_ids"))
+    counts = each_slot(shells).groupBy("slot", "distance").agg(F.sum("n_ids").alias("n_at"))
     within = F.sum("n_at").over(Window.partitionBy("slot").orderBy("distance"))
     sources = seeds.withColumnRenamed("id", "source_id")
     return sources.join(materialize(counts.withColumn("n_within", within)), "slot").drop("slot")
@@ -137,15 +129,13 @@ def _distance_if_new() -> Column:
     return F.when(F.max("seen").isNull(), F.min("distance") + 1)
 
 
-def _levels(
-    network: Network, start: DataFrame, rule: _Rule, max_depth: Column | int | None, seen: DataFrame | None = None
-) -> DataFrame:
-    """All levels from `start` on. `seen` is what the first step must not return to, by default just `start`."""
+def _levels(network: Network, start: DataFrame, rule: _Rule, max_depth: Column | int | None) -> DataFrame:
+    """All levels from `start` on."""
     aggregates = [value.alias(name) for name, value in rule.reached.items()]
     marked = [*rule.key, *(value.alias(name) for name, value in rule.marks.items())]
     grows = F.lit(True) if max_depth is None else F.col("distance") < max_depth
     level, stats = checkpoint_with(start, growing=F.count_if(grows))
-    levels, recent = [level], [(level if seen is None else seen).select(*marked)]
+    levels, recent = [level], [level.select(*marked)]
     while stats.growing:
         arrivals = network.send(level.where(grows), stats.growing, rule.repeats_ok)
         merged = union_all([arrivals, *recent]).groupBy(*rule.key).agg(*aggregates)

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.balls import NO_TRAIL, Balls, Trail
-from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
 from collabgraph.operators.steering import meetings, steer_few, steer_many
-from collabgraph.operators.traversal import resume
-from collabgraph.scratch import broadcast_if_small, in_one_task_if_small, materialize, materialize_with
+from collabgraph.operators.traversal import each_slot, flood
+from collabgraph.scratch import broadcast_if_small, in_one_task_if_small, materialize_with
 
 # Up to this many searches, the fronts of their balls are tracked in variables and not in a table.
 TRACKED_SEARCHES = 10_000
@@ -44,8 +43,11 @@ class TwoSidedSearch:
             )
         )
         self._network, self._n_searches = network, stats.n_rows
-        steer = steer_few if stats.n_rows <= TRACKED_SEARCHES else steer_many
-        self.balls, self._outcomes = steer(numbered, stats.n_rows, partial(Balls, network, trail=trail))
+        start = partial(Balls, network, trail=trail)
+        if stats.n_rows <= TRACKED_SEARCHES:
+            self.balls, self._outcomes = steer_few(numbered, start)
+        else:
+            self.balls, self._outcomes = steer_many(numbered, stats.n_rows, start)
         self._found = self._outcomes.where(F.col("distance") <= F.col("search.depth_max"))
 
     def distances(self) -> DataFrame:
@@ -66,32 +68,30 @@ class TwoSidedSearch:
         path = F.concat("ahead.trail", F.slice("behind.trail", 2, F.col("behind.depth")))
         middles = in_one_task_if_small(self.middles(), self.balls.n_rows + self._n_searches)
         best = middles.groupBy("search", "distance").agg(F.min(path).alias("path"))
-        return materialize(best.select("search.*", "distance", "path"))
+        return best.select("search.*", "distance", "path")
 
     def deep_sources(self) -> DataFrame:
         """Of the searches that missed, each `source` with `farthest`, a distance at which some vertex lies from it.
 
         It is at least a search's limit if any is. Where the search has not shown that much, the source's ball is
-        carried on, without trails and once for all its limits.
+        carried on without trails, once for all its limits and 64 sources to a row.
         """
-        limit, length, shown = F.col("search.depth_max"), F.col("distance"), F.col("shown")
-        growing = F.col("ahead.size") > 0
-        deepest = F.greatest(length, F.col("ahead.depth") - F.when(growing, 0).otherwise(1))
-        missed = self._outcomes.where(length.isNull() | (length > limit))
-        sources = in_one_task_if_small(missed, self._n_searches).groupBy("search.source", "ahead.ball")
-        sources = sources.agg(
+        limit, length, growing = F.col("search.depth_max"), F.col("distance"), F.col("ahead.size") > 0
+        missed = in_one_task_if_small(self._outcomes.where(length.isNull() | (length > limit)), self._n_searches)
+        sources = missed.groupBy("search.source", "ahead.ball").agg(
             F.max(limit).alias("depth_max"),
-            F.max(deepest).alias("shown"),
+            F.max(F.greatest(length, F.col("ahead.depth") - F.when(growing, 0).otherwise(1))).alias("farthest"),
             F.when(F.min(growing), F.max("ahead.depth")).alias("front"),
         )
-        unsure = F.col("front").isNotNull() & (shown < F.col("depth_max"))
-        sources, stats = materialize_with(sources, n_unsure=F.count_if(unsure))
-        known = sources.select("source", shown.alias("farthest"))
+        steps = F.when(F.col("farthest") < F.col("depth_max"), F.col("depth_max") - F.col("front"))
+        sources = sources.withColumns({"steps": steps, "slot": F.monotonically_increasing_id()})
+        sources, stats = materialize_with(sources, n_unsure=F.count("steps"))
         if not stats.n_unsure:
-            return known
-        rim = self.balls.rows().join(broadcast_if_small(sources.where(unsure), stats.n_unsure), "ball")
-        rim = rim.withColumnRenamed("depth", "distance")
-        front = rim.where("distance = front").select("id", "source", "depth_max", "distance")
-        reached = resume(self._network, front, seen=rim.where("distance IN (front, front - 1)"))
-        reached = reached.select("source", length.alias("farthest"))
-        return union_all([known, reached]).groupBy("source").agg(F.max("farthest").alias("farthest"))
+            return sources.select("source", "farthest")
+
+        unsure = broadcast_if_small(sources.where("steps IS NOT NULL"), stats.n_unsure)
+        seeds = self.balls.rows.join(unsure, "ball").where("depth <= front").select("id", "steps", "slot")
+        shells = flood(self._network, seeds, F.col("steps")).groupBy("word", "distance")
+        reached = each_slot(shells.agg(F.bit_or("bits").alias("bits")))
+        farthest = F.max(F.greatest("farthest", F.col("front") + length)).alias("farthest")
+        return sources.join(reached, "slot", "left").groupBy("source").agg(farthest)
