@@ -18,7 +18,9 @@ from xxhash import xxh3_128_digest
 
 from collabgraph.llm.documents import document_key, whole_text
 
-_SENTENCE_END = re.compile(r"[.!?。！？](?:\s+|(?<![.!?]))")
+# The end of a clause, or with a stop that of a sentence. Full-width marks need no space after them.
+_MARK = re.compile(r"[,;:.!?，；。！？](?:\s+|(?<![,;:.!?]))")
+_STOPS = ".!?。！？"
 _SPANS = "array<struct<start: int, end: int>>"
 _OCCURRENCES = "rank double, doc_id long, text_hash long, start int, end int, high long, low long, outranked boolean"
 
@@ -28,29 +30,45 @@ class Units:
     """How a text is cut into the units that are compared.
 
     Short units recur by chance. A line under `min_line_words` is therefore never removed, and a sentence under
-    `min_sentence_words` is hashed with as many of the line's preceding words as make up that number.
+    `min_sentence_words` is hashed with as many of the line's preceding words as make up that number. In a sentence
+    that runs on beyond `min_clause_words`, each further clause is a unit as well, and is filled up likewise.
     """
 
     min_line_words: int = 4
     min_sentence_words: int = 8
+    min_clause_words: int = 24
     sentences: bool = True
 
     def of(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Start, end and normal form of each unit. A line includes its line break, a sentence the space after it."""
+        """Start, end and normal form of each unit. A line includes its line break, a part of it the space after it."""
         start = 0
         for line in text.split("\n"):
-            ends = [found.end() for found in _SENTENCE_END.finditer(line)] if self.sentences else []
-            words, sentences = [], []
-            for first, last in zip([0, *ends], [*ends, len(line)]):
-                own = unicodedata.normalize("NFKC", line[first:last]).casefold().split()
-                words += own
-                if own and len(words) >= self.min_sentence_words:
-                    sentences.append((start + first, start + last, words[-max(len(own), self.min_sentence_words) :]))
+            words, parts = self._parts(line) if self.sentences else (_normal_words(line), [])
             if len(words) >= max(self.min_line_words, 1):
                 yield start, min(start + len(line) + 1, len(text)), " ".join(words)
-                yield from ((first, last, " ".join(part)) for first, last, part in sentences if len(part) < len(words))
+            for first, last, hashed in parts:
+                if len(hashed) < len(words):
+                    yield start + first, start + last, " ".join(hashed)
             start += len(line) + 1
 
+    def _parts(self, line: str) -> tuple[list[str], list[tuple[int, int, list[str]]]]:
+        """The words of a line, and its sentences and late clauses with their bounds and the words to hash."""
+        words, parts = [], []
+        clause_start = sentence_start = words_before = 0
+        marks = [(mark.end(), mark[0][0] in _STOPS) for mark in _MARK.finditer(line)]
+        for end, closes in [*marks, (len(line), True)]:
+            clause = _normal_words(line[clause_start:end])
+            words += clause
+            in_sentence, in_clause = len(words) - words_before, max(len(clause), self.min_clause_words)
+            if clause and in_sentence > in_clause:
+                parts.append((clause_start, end, words[-in_clause:]))
+            if closes:
+                if in_sentence and len(words) >= self.min_sentence_words:
+                    parts.append((sentence_start, end, words[-max(in_sentence, self.min_sentence_words) :]))
+                sentence_start, words_before = end, len(words)
+            clause_start = end
+        return words, parts
+
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
     """`doc_id`, `text_hash`, `start` and `end` of every unit that has an earlier occurrence.
@@ -94,6 +112,10 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str |
     return joined.withColumn("cut", cut).select(row.alias("row")).select("row.*")
 
 
+def _normal_words(text: str) -> list[str]:
+    return unicodedata.normalize("NFKC", text).casefold().split()
+
+
 def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     """The units of documents in rank order. One is `outranked` if this batch has it earlier."""
     seen_documents, seen_digests = set(), set()

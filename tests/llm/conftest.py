@@ -35,11 +35,11 @@ _EMBEDDINGS = [
 ]
 
 
-@pytest.fixture(scope="session", params=["odd", "empty", "given"])
-def corpus(request, spark, tmp_path_factory) -> str:
-    """A data folder: with odd rows in every table, with none at all, and the smallest of the given ones."""
-    if request.param == "given":
-        return given_folder()
+@pytest.fixture(scope="session")
+def corpus(spark, data_set, tmp_path_factory) -> str:
+    """A data folder: with odd rows in every table, with none at all, or one of the given ones."""
+    if data_set not in ("handmade", "empty"):
+        return given_folder(data_set)
     labels = [(11, 1, 0), (11, 0, 1), (12, None, None), (None, 1, 1), (50, 1, 0), (0, 0, 1), (404, 1, 0)]
     odd = {"documents": ODD_DOCS, "labels": labels, "pages": _PAGES, "embeddings": _EMBEDDINGS}
-    return data_folder(tmp_path_factory.mktemp(request.param), **(odd if request.param == "odd" else {}))
+    return data_folder(tmp_path_factory.mktemp("corpus"), **(odd if data_set == "handmade" else {}))

@@ -42,6 +42,12 @@ def test_a_passage_pasted_into_a_line_goes_and_sentences_that_recur_by_chance_st
     assert remove_repeats(docs, Units(sentences=False)).where(F.size("removed") > 0).isEmpty()
 
 
+def test_a_run_on_sentence_is_cut_from_the_clause_that_shows_it_to_be_a_copy(spark):
+    clauses = [prose(number, 10).lower().replace(".", ",") for number in range(6)]
+    docs = documents(spark, [(1, " ".join(["Ann wrote", *clauses])), (2, " ".join(["Bo quotes", *clauses, "too."]))])
+    assert remove_repeats(docs).where("doc_id = 2").first().text == " ".join(["Bo quotes", *clauses[:2], "too."])
+
+
 def test_the_best_ranked_of_very_many_copies_stays(spark):
     ranks = {700: 1, 900: 1, 5: 2}
     docs = documents(spark, [(number, FOOTER, None, None, ranks.get(number)) for number in range(3000)])
