@@ -7,6 +7,7 @@ pair one at a time, the leftmost among equals.
 
 import heapq
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ _NO_MERGE = _WORD_END - 1
 _STALE = _GONE = -1
 # A round costs as much as the open words are long, so a giant word would take quadratic time.
 _ROUNDS = 128
+# The working arrays of this many symbols stay in the processor's cache from round to round.
+_BLOCK_SYMBOLS = 1 << 16
 
 
 class MergeTable:
@@ -36,9 +39,14 @@ class MergeTable:
 
     def merge(self, words: Ragged) -> Ragged:
         """Each of `words` once no pair of its symbols can merge any more."""
+        cuts = np.searchsorted(words.offsets[:-1], range(_BLOCK_SYMBOLS, len(words.values), _BLOCK_SYMBOLS))
+        blocks = (words.rows(first, last) for first, last in pairwise([0, *np.unique(cuts), len(words)]))
+        return Ragged.stacked([self._merge_block(block) for block in blocks])
+
+    def _merge_block(self, words: Ragged) -> Ragged:
         symbols, sizes = words.values.astype(np.int64), words.lengths.copy()
         open_words = np.flatnonzero(sizes)
-        place = np.arange(len(symbols), dtype=np.int32)
+        place = np.arange(len(symbols))
         rank = self._rank[self._find(symbols, np.roll(symbols, -1))]
         rank[words.offsets[open_words + 1] - 1] = _WORD_END
 
@@ -67,7 +75,7 @@ class MergeTable:
         merged = Ragged(symbols, words.offsets)
         for word in open_words:
             sizes[word] = self._finish(merged[word])
-        return Ragged(symbols[symbols != _GONE].astype(np.int32), offsets_of(sizes))
+        return Ragged.of_lengths(symbols.compress(symbols != _GONE).astype(np.int32), sizes)
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place of each pair in the table, or -1."""

@@ -41,6 +41,11 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls.of_lengths(np.concatenate([part.values for part in parts]), lengths)
+
     def __len__(self) -> int:
         return len(self.lengths)
 
@@ -51,9 +56,21 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self), dtype=dtype), self.lengths)
 
+    def rows(self, first: int, last: int) -> "Ragged":
+        """The rows from `first` to before `last`, without copying their values."""
+        offsets = self.offsets[first : last + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    def distinct_parts(self, opens: np.ndarray) -> tuple["Ragged", "Ragged"]:
+        """Cut rows of bytes wherever one `opens` a part. Returns the distinct parts, and the rows as lists of them."""
+        opens[self.offsets[:-1][self.lengths > 0]] = True
+        bounds = np.append(np.flatnonzero(opens), len(opens))
+        parts = Ragged(self.values, bounds).to_binary().dictionary_encode()
+        return Ragged.of_bytes(parts.dictionary), Ragged(parts.indices.to_numpy(), bounds.searchsorted(self.offsets))
+
     def take(self, rows: np.ndarray) -> "Ragged":
-        lengths = self.lengths[rows]
-        return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+        """The given `rows`. Arrow copies each whole, where NumPy would need an index for every value."""
+        return Ragged.of_bytes(self._as_arrow().take(pa.array(rows)), self.values.dtype)
 
     def spell(self, sentences: "Ragged") -> "Ragged":
         """For each of `sentences`, which list rows of this table, the values of those rows end to end."""
@@ -75,8 +92,11 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
 
     def to_binary(self) -> pa.Array:
+        return self._as_arrow().cast(pa.binary())
+
+    def _as_arrow(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 
 def offsets_of(lengths) -> np.ndarray:

@@ -79,11 +79,8 @@ class PieceModel:
         # A word is a run of spaces and what follows them, for no piece has a space after another character.
         opens = text.values == _SPACE
         opens[1:] &= text.values[:-1] != _SPACE
-        opens[text.offsets[:-1][text.lengths > 0]] = True
-        bounds = np.append(np.flatnonzero(opens), len(opens))
-        words = Ragged(text.values, bounds).to_binary().dictionary_encode()
-        merged = self._merges.merge(self._symbols(Ragged.of_bytes(words.dictionary)))
-        return merged.spell(Ragged(words.indices.to_numpy(), np.searchsorted(bounds, text.offsets)))
+        words, worded = text.distinct_parts(opens)
+        return self._merges.merge(self._symbols(words)).spell(worded)
 
     def decode_ids(self, ids: Ragged) -> pa.Array:
         if not 0 <= ids.values.min(initial=0) <= ids.values.max(initial=0) < len(self._surfaces):

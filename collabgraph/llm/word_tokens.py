@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from collabgraph.llm.merge_rounds import MergeTable
-from collabgraph.llm.ragged import Ragged, distinct_words, offsets_of
+from collabgraph.llm.ragged import Ragged, distinct_words
 
 # The settings of a lower-casing BPE tokenizer with word ends, as its file states them.
 _WORD_END = "</w>"
@@ -53,10 +53,8 @@ class TextTokenizer:
         words, worded = distinct_words(texts)
         plain = self._plain_words.among(words)
         parts = self._plain_words.encode(words.filter(plain)), self._by_library(words.filter(~plain))
-        lengths = np.concatenate([part.lengths for part in parts])
-        spellings = Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
         row = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        return spellings.spell(Ragged(row[worded.values], worded.offsets))
+        return Ragged.stacked(parts).spell(Ragged(row[worded.values], worded.offsets))
 
     def _by_library(self, texts: pa.Array) -> Ragged:
         if len(texts) and self._loaded is None:
@@ -94,13 +92,10 @@ class _PlainWords:
         """Runs of letters, runs of signs and single digits are merged apart from each other."""
         lowered = Ragged.of_bytes(pc.utf8_lower(words))
         kind = _BYTE_KINDS[lowered.values]
-        opens = (kind == _DIGIT) | (kind != np.roll(kind, 1))
-        opens[lowered.offsets[:-1]] = True
-        bounds = np.append(np.flatnonzero(opens), len(opens))
-        symbols = self._inner_ids[lowered.values]
-        symbols[bounds[1:] - 1] = self._final_ids[lowered.values[bounds[1:] - 1]]
-        runs = self._merges.merge(Ragged(symbols, bounds))
-        return Ragged(runs.values, runs.offsets[np.searchsorted(bounds, lowered.offsets)])
+        runs, in_runs = lowered.distinct_parts((kind == _DIGIT) | (kind != np.roll(kind, 1)))
+        symbols, last = self._inner_ids[runs.values], runs.offsets[1:] - 1
+        symbols[last] = self._final_ids[runs.values[last]]
+        return self._merges.merge(Ragged(symbols, runs.offsets)).spell(in_runs)
 
 
 def _has_word_ends(settings: dict) -> bool:
