@@ -52,8 +52,11 @@ class PieceModel:
         letters = {ord(piece): piece_id for piece, piece_id in pieces.items() if len(piece) == 1}
         self._letters, self._letter_ids = pd.Index(letters.keys()), np.array([*letters.values(), -1], np.int32)
         self._merges = _merge_table(pieces, library)
-        if self.encode_texts(pa.array([_PROBE])).values.tolist() != library.encode(_PROBE):
-            raise ValueError(f"{path} is not a BPE model with byte fallback and identity normalisation.")
+        # User-defined symbols have no score, and must come out whole too.
+        probe = _PROBE + "".join(piece for piece, piece_id in pieces.items() if not library.get_score(piece_id))
+        spans_words = any(" " in piece.lstrip(" ") for piece in pieces)
+        if spans_words or self.encode_texts(pa.array([probe])).values.tolist() != library.encode(probe):
+            raise ValueError(f"{path} is not a word-wise BPE model with byte fallback and identity normalisation.")
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, without begin and end ids."""
