@@ -12,7 +12,7 @@ from collabgraph.llm.quality import QualityRules
 from collabgraph.llm.queries import corpus_table, packed_pieces
 from collabgraph.llm.repeats import remove_repeats
 from collabgraph.llm.simhash import NearDuplicates
-from collabgraph.scratch import materialize
+from collabgraph.scratch import discard, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -55,7 +55,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the folder's documents. Each result is written to the shared folder and read again."""
     rows = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+        result = materialize(stage(spark, rows, sf_dir))
+        discard(rows)
+        rows = result
     return rows
 
 
