@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from collabgraph.llm.documents import whole_text
 from collabgraph.llm.ragged import SLICE_SIZE, Ragged, offsets_of, ranges, slices
@@ -23,7 +24,11 @@ from collabgraph.scratch import materialize_with
 # The usual BM25 parameters: saturation of term frequency, and strength of length normalisation.
 K1, B = 1.2, 0.75
 
-_PASSAGES = "doc_id long, start long, doc_tokens long, length long, min_hash int, ids binary"
+# A row is either a passage, or a term with the number of passages that hold it among those of one task.
+_TOKENISED = pa.schema(
+    dict.fromkeys(["doc_id", "start", "doc_tokens", "length", "min_hash", "term", "holders"], pa.int64())
+    | {"ids": pa.binary()}
+)
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
@@ -48,19 +53,18 @@ def pack_documents(
     tokenizer = TextTokenizer(tokenizer_path)
     n_ids = max(tokenizer.n_ids, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1)
-    passages, corpus = materialize_with(
-        _passages(docs, tokenizer, end_id, window, n_ids), mean_length=F.avg("length")
-    )
-    frequency = _passage_frequencies(passages, n_ids)
-    rarity = np.log1p((corpus.n_rows - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    mean_length = corpus.mean_length
+    tokenised = _tokenised(docs, tokenizer, end_id, window, n_ids)
+    tokenised, corpus = materialize_with(tokenised, n_passages=F.count("length"), mean_length=F.avg("length"))
+    rarity, mean_length = _rarity(tokenised, corpus.n_passages, n_ids), corpus.mean_length
+    passages = tokenised.where(F.col("length").isNotNull())
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
         tokens = Ragged.of_bytes(shard["ids"].combine_chunks(), id_type)
         passage, skipped, length = _fill_windows(tokens, window, rarity, mean_length, query_terms)
         before = offsets_of(length)
-        piece_ids = tokens.values[ranges(tokens.offsets[passage] + skipped, length)].astype("<u4")
+        # The two pieces of a cut passage follow each other, so the ids are those of whole passages end to end.
+        piece_ids = tokens.take(passage[skipped == 0]).values.astype("<u4")
         return pa.table(
             {
                 "doc_id": shard["doc_id"].take(passage),
@@ -144,49 +148,47 @@ def _postings(passages: Ragged, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.
     return keys >> shift, keys & (1 << shift) - 1, counts.astype(np.float32)
 
 
-def _passages(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, window: int, n_ids: int) -> DataFrame:
+def _tokenised(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, window: int, n_ids: int) -> DataFrame:
+    """The passages of `docs`, and their term counts from the same pass."""
     shuffled = np.random.RandomState(0).permutation(n_ids).astype(np.int32)
     # Nearly every passage has the end id, so it must never be the least.
     shuffled[end_id] = n_ids
 
+    def as_rows(n_rows: int, **columns) -> pa.RecordBatch:
+        return pa.record_batch([columns.get(name, pa.nulls(n_rows)) for name in _TOKENISED.names], schema=_TOKENISED)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], 2 * SLICE_SIZE):
-                encoded = tokenizer.encode(batch["text"][rows])
-                ids = np.insert(encoded.values.astype(np.min_scalar_type(n_ids - 1)), encoded.offsets[1:], end_id)
-                doc_tokens = encoded.lengths + 1
-                n_passages = -(-doc_tokens // window)
-                doc = np.repeat(np.arange(len(encoded)), n_passages)
-                start = ranges(np.zeros_like(n_passages), n_passages) * window
-                passages = Ragged(ids, offsets_of(np.minimum(window, doc_tokens[doc] - start)))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows].take(doc),
-                        "start": start,
-                        "doc_tokens": doc_tokens[doc],
-                        "length": passages.lengths,
-                        "min_hash": passages.reduce(np.minimum, shuffled[ids]),
-                        "ids": passages.to_binary(),
-                    }
-                )
-
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, _PASSAGES)
-
-
-def _passage_frequencies(passages: DataFrame, n_ids: int) -> np.ndarray:
-    """For each id of the vocabulary, the number of passages in the corpus that have it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(n_ids, np.int64)
-        for batch in batches:
-            for rows in slices(batch["ids"]):
-                tokens = Ragged.of_bytes(batch["ids"][rows], np.min_scalar_type(n_ids - 1))
-                holders += np.bincount(_postings(tokens, n_ids)[0], minlength=n_ids)
-        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
-
-    counted = passages.select("ids").mapInArrow(count, "term long, holders long")
-    totals = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
-    return np.bincount(totals["term"].to_numpy(), totals["holders"].to_numpy(), n_ids)
+        for some in (batch[rows] for batch in batches for rows in slices(batch["text"], 2 * SLICE_SIZE)):
+            encoded = tokenizer.encode(some["text"])
+            ids = np.insert(encoded.values.astype(np.min_scalar_type(n_ids - 1)), encoded.offsets[1:], end_id)
+            doc_tokens = encoded.lengths + 1
+            n_passages = -(-doc_tokens // window)
+            doc = np.repeat(np.arange(len(encoded)), n_passages)
+            start = ranges(np.zeros_like(n_passages), n_passages) * window
+            passages = Ragged.of_lengths(ids, np.minimum(window, doc_tokens[doc] - start))
+            holders += np.bincount(_postings(passages, n_ids)[0], minlength=n_ids)
+            yield as_rows(
+                len(passages),
+                doc_id=some["doc_id"].take(doc),
+                start=start,
+                doc_tokens=doc_tokens[doc],
+                length=passages.lengths,
+                min_hash=passages.reduce(np.minimum, shuffled[ids]),
+                ids=passages.to_binary(),
+            )
+        terms = np.flatnonzero(holders)
+        yield as_rows(len(terms), term=terms, holders=holders[terms])
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(cut, from_arrow_schema(_TOKENISED))
+
+
+def _rarity(tokenised: DataFrame, n_passages: int, n_ids: int) -> np.ndarray:
+    """The inverse document frequency of each id of the vocabulary, over all passages."""
+    totals = tokenised.dropna(subset=["term"]).groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+    holders = np.bincount(totals["term"].to_numpy(), totals["holders"].to_numpy(), n_ids)
+    return np.log1p((n_passages - holders + 0.5) / (holders + 0.5)).astype(np.float32)
 
 
 def _with_shards(passages: DataFrame, shard_passages: int) -> DataFrame:
