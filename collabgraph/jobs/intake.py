@@ -20,14 +20,19 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def screen_pages(pages: DataFrame, root: str, strict: bool = False, keep_bodies: bool = False) -> Screened:
+def screen_pages(
+    pages: DataFrame, root: str, strict: bool = False, keep_bodies: bool = False, keep_summaries: bool = False
+) -> Screened:
     """Parse `pages` once, and write the unreadable ones with body and `reason` to `<root>/rejected_pages`.
 
     The accepted pages are returned parsed. With `strict`, an unreadable page fails the job before anything is
-    written under `root`.
+    written under `root`. Their bodies and abstracts, which no graph needs, are null unless they are to be kept.
     """
     unreadable = F.col("reason").isNotNull()
     parsed = parse_pages(pages)
+    if not keep_summaries:
+        no_text = F.lit(None).cast("string")
+        parsed = parsed.withColumn("entries", F.transform("entries", lambda entry: entry.withField("summary", no_text)))
     parsed = materialize(parsed if keep_bodies else parsed.withColumn("body", F.when(unreadable, F.col("body"))))
     rejected = parsed.where(unreadable).select(*pages.columns, "reason")
     if strict and (first := rejected.select("page_id", "harvest_id", "reason").orderBy("page_id").first()):
@@ -43,7 +48,8 @@ def quarantine_pages(pages: DataFrame, root: str, strict: bool = False) -> Scree
 
 def store_entries(pages: DataFrame, root: str, strict: bool = False) -> DataFrame:
     """Write one typed row per entry of the readable `pages` to `<root>/entries`, and return that table."""
-    return write_table(page_entries(screen_pages(pages, root, strict).accepted), f"{root}/entries")
+    readable = screen_pages(pages, root, strict, keep_summaries=True).accepted
+    return write_table(page_entries(readable), f"{root}/entries")
 
 
 def store_entries_from_files(spark: SparkSession, folder: str, root: str, strict: bool = False) -> DataFrame:

@@ -34,7 +34,8 @@ def split_namesakes(papers: DataFrame, max_gap_years: int = 5) -> DataFrame:
 
     Co-authors first gather a name's papers into circles. Each circle may then join the one for which it has the most
     evidence, now including a shared field: a category in which the name never fell silent for over `max_gap_years`.
-    A field alone places a lone paper, but does not merge two circles.
+    A field alone places a lone paper, but does not merge two circles. Most names are one person's, so a paper that is
+    still alone goes to the name's largest person, unless it reopens a field after such a silence.
     """
     signatures = materialize(_signatures(papers))
     recurring = signatures.where(F.col("n_papers") > 1)
@@ -45,6 +46,7 @@ def split_namesakes(papers: DataFrame, max_gap_years: int = 5) -> DataFrame:
     circles = _merged(alone, _evidence(alone, clues.where(points.isNotNull())).where(points >= PROOF))
     enough = _evidence(circles, clues).where(points >= F.when(F.col("size") > 1, PROOF).otherwise(SAME_FIELD))
     persons = _merged(circles, first_per(enough, ["src"], F.desc("points"), F.desc("their_size"), "dest"))
+    persons = _without_strays(persons, clues.where(F.col("spell") > 0).select("id").distinct())
 
     is_first = (F.col("id") == F.col("person_id")).cast("long")
     return with_group_totals(persons, "name", n_persons=(F.sum, is_first)).drop("id", "size")
@@ -94,6 +96,14 @@ def _merged(groups: DataFrame, ties: DataFrame) -> DataFrame:
     return materialize(merged.drop("label"))
 
 
+def _without_strays(groups: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """Give each lone signature that is not among the `newcomers` to the largest group of its name."""
+    marked = with_group_totals(groups, "name", main=(F.max, F.struct("size", -F.col("person_id"), "person_id")))
+    marked = marked.join(newcomers.withColumn("is_new", F.lit(True)), "id", "left")
+    adopted = F.when((F.col("size") == 1) & F.col("is_new").isNull(), F.col("main.person_id"))
+    return materialize(marked.withColumn("person_id", F.coalesce(adopted, "person_id")).select(*groups.columns))
+
+
 def _coauthor_clues(signatures: DataFrame) -> DataFrame:
     """A clue for each co-author who shares another paper with the name, with the `points` that it is worth."""
     teams = signatures.groupBy("paper_id").agg(F.collect_list(F.struct("id", "name_id", "n_papers")).alias("team"))
@@ -111,7 +121,7 @@ def _topic_clues(signatures: DataFrame, max_gap_years: int) -> DataFrame:
     years = Window.partitionBy("name_id", "topic").orderBy("year")
     gaps = topics.select(*key).distinct().withColumn("gap", F.col("year") - F.lag("year").over(years))
     spells = gaps.select(*key, F.count_if(F.col("gap") > max_gap_years).over(years).alias("spell"))
-    return topics.join(spells, key).select("id", _clue("in", "name_id", "spell", "topic"))
+    return topics.join(spells, key).select("id", "spell", _clue("in", "name_id", "spell", "topic"))
 
 
 def _clue(kind: str, *parts: str) -> Column:

@@ -1,19 +1,21 @@
 """What the models may not depend on, and how well namesakes are told apart. All people here are made up."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from collabgraph import schemas, unique_papers
+from collabgraph.analytics.communities import communities
+from collabgraph.learning import categories, logistic
 from collabgraph.learning.categories import predict_categories
 from collabgraph.learning.collaborations import predict_collaborations
 from collabgraph.learning.name_matching import match_names
 from collabgraph.learning.namesakes import split_namesakes
 from collabgraph.sources.tables import Tables
-from tests.brute_force import grouped
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.brute_force import grouped, link, modularity
+from tests.helpers import assert_same_rows, frame, graph_of, rows_of
 from tests.samples import utc
 
 
@@ -44,6 +46,29 @@ def test_predicted_categories_do_not_depend_on_the_labels_of_later_papers(tables
     assert_same_rows(predict_categories(altered).predictions, rows_of(predict_categories(papers).predictions))
 
 
+def test_the_number_of_token_features_does_not_depend_on_the_number_of_labels(handmade, monkeypatch):
+    asked, pipeline = [], categories._pipeline
+    monkeypatch.setattr(categories, "_pipeline", lambda n_features: asked.append(n_features) or pipeline(n_features))
+    for label in (F.lit("only"), F.col("paper_id")):
+        predict_categories(unique_papers(handmade.papers()).withColumn("categories", F.array(label)))
+    assert asked[0] == asked[1]
+
+
+def test_a_regression_that_has_not_converged_is_refused(spark, monkeypatch):
+    examples = spark.range(200).selectExpr("id AS x", "id % 7 AS y", "id + id % 7 * 20 + id % 3 * 30 > 180 AS label")
+    assert min(logistic.fit_logistic(examples, ["x", "y"], "label").weights.values()) > 0
+    monkeypatch.setattr(logistic, "_MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        logistic.fit_logistic(examples, ["x", "y"], "label")
+
+
+def test_communities_grow_for_as_many_levels_as_pay(spark):
+    chain = list(pairwise(range(2_500)))
+    found = dict(communities(graph_of(spark, chain).network).select("id", "community_id").collect())
+    # The best partition of a chain of n links has a modularity of about 1 - 2 / sqrt(n).
+    assert modularity(link(chain), found) > 0.95
+
+
 def test_name_matches_do_not_depend_on_held_out_verdicts(tables):
     flipped = tables.name_labels().withColumn("same_person", F.col("same_person") != F.col("held_out"))
     expected = rows_of(match_names(tables.graph(), tables.name_labels()).predictions)
