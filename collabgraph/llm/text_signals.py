@@ -46,8 +46,10 @@ def text_counts(text: Column | str = "text") -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
+    """Windows are sorted so that equal ones are neighbours. Most texts repeat none, which hashes show more cheaply."""
+
+    def placed(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)).alias("window"), start.alias("start"))
 
     def has_twin(ordered: Column) -> Column:
         def twinned(entry: Column, place: Column) -> Column:
@@ -61,14 +63,11 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(ascending, gain), F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda words, start: F.struct(words.alias("window"), start.alias("start")))
-        # Most texts repeat no window, and are spared the sort.
-        all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_distinct, 0).otherwise(_let(_let(F.sort_array(placed), has_twin), covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    return F.when(F.size(words) > WINDOW_WORDS, _let(F.transform(starts, window), count)).otherwise(0)
+    n_windows = F.size(words) - WINDOW_WORDS + 1
+    starts = F.sequence(F.lit(1), n_windows)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
+    count = _let(_let(F.sort_array(F.transform(starts, placed)), has_twin), covered)
+    return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(count)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
