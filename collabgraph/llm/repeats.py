@@ -73,7 +73,8 @@ class Units:
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
     """`doc_id`, `text_hash`, `start` and `end` of every unit that has an earlier occurrence.
 
-    Documents are ordered by the number `rank`, lowest first, and then by id. Nulls come last in both.
+    Documents are ordered by the number `rank`, lowest first, and then by id. Nulls come last in both. The rows of
+    one document must agree in their rank.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
