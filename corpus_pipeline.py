@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the last return
-documents again.
+documents again. As a script: `spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from collabgraph.llm.queries import corpus_table, packed_pieces
 from collabgraph.llm.repeats import remove_repeats
 from collabgraph.llm.simhash import NearDuplicates
 from collabgraph.scratch import discard, materialize
+from collabgraph.session import session_builder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the table of packed pieces")
+    options = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
