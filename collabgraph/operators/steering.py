@@ -145,13 +145,14 @@ def _measure(balls: Balls, fronts: list[_Front], still_open: dict[int, tuple]) -
     for number, (_, *ends) in still_open.items():
         near, far = sorted(ends, key=lambda ball: fronts[ball].size)
         probes[near].append({"number": number, "ball": far})
+    at_most = balls.n_rows * (1 + max(map(len, probes)))
     probes = _constant(probes, "array<array<struct<number: long, ball: long>>>")[F.col("ball").cast("int")]
     inside = _steps_inside(fronts, {ball for _, *ends in still_open.values() for ball in ends})
 
     visits = balls.rows.where(inside == 0).select("id", "depth", F.inline(probes))
     hosts = balls.rows.where(inside <= 1).select("id", "ball", F.col("depth").alias("own_depth"))
     visitors = F.collect_list(F.when(F.col("number").isNotNull(), F.struct("number", "depth"))).alias("visitors")
-    shared = in_one_task_if_small(union_all([visits, hosts]), balls.n_rows).groupBy("ball", "id")
+    shared = in_one_task_if_small(union_all([visits, hosts]), at_most).groupBy("ball", "id")
     met = shared.agg(F.min("own_depth").alias("own_depth"), visitors).dropna().select("own_depth", F.inline("visitors"))
     lengths = met.groupBy("number").agg(F.min(F.col("depth") + F.col("own_depth")).alias("length"))
     newest = in_one_task_if_small(balls.levels[-1], balls.n_rows).groupBy("ball")

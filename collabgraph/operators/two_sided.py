@@ -66,8 +66,7 @@ class TwoSidedSearch:
     def paths(self) -> DataFrame:
         """`distances` with the smallest shortest `path`, for a search that kept `SMALLEST_PATH`."""
         path = F.concat("ahead.trail", F.slice("behind.trail", 2, F.col("behind.depth")))
-        middles = in_one_task_if_small(self.middles(), self.balls.n_rows + self._n_searches)
-        best = middles.groupBy("search", "distance").agg(F.min(path).alias("path"))
+        best = self.middles().groupBy("search", "distance").agg(F.min(path).alias("path"))
         return best.select("search.*", "distance", "path")
 
     def deep_sources(self) -> DataFrame:
