@@ -79,7 +79,7 @@ def test_the_cap_is_exact_for_any_size(spark, requested, kept):
 
 
 @pytest.mark.parametrize(
-    "start, asked, size", [(0, -1, 10), (2, 4, 4), (1, 5_000, 2_000), (2_998, 10, 2), (10**9, 10, 0)]
+    "start, asked, size", [(0, -1, 10), (2, 4, 4), (1, 2_500, 2_500), (1, 5_000, 2_999), (2_998, 10, 2), (10**9, 10, 0)]
 )
-def test_pages_have_the_services_sizes(spark, start, asked, size):
+def test_pages_have_the_size_asked_for_or_the_default(spark, start, asked, size):
     assert_same_rows(page(spark.range(3_000).toDF("seq"), start, asked), [(start + number,) for number in range(size)])
