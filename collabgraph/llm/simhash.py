@@ -60,9 +60,11 @@ class NearDuplicates:
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """One row of `docs` for each group, unchanged: that with the smallest id, and once even if it is repeated."""
-        firsts = self._with_first(docs).where(F.col("key") == F.col("first")).select("key")
+        is_first = F.col("key") == F.col("first")
+        firsts = self._with_first(docs).where(is_first).select("first").distinct()
         rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-        return rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+        # Spark knows that the joined rows lie by the stored key, so the texts are shuffled only once.
+        return rows.join(firsts, is_first).dropDuplicates(["first"]).select("row.*")
 
     def _with_first(self, docs: DataFrame) -> DataFrame:
         """Each row's document `key` and `fingerprint`, with the key of the `first` document of its group."""

@@ -75,3 +75,10 @@ def test_one_row_of_each_group_stays_as_it_was(spark):
     docs = docs.withColumns(dict.fromkeys(["key", "row", "salt", "first", "fingerprint"], F.lit("mine")))
     expected = [(*row, "mine") for row in (rows[1], rows[3], rows[6], (None, prose(3)))]
     assert_same_rows(NearDuplicates().keep_one(docs).select("doc_id", "text", "fingerprint"), expected)
+
+
+def test_texts_are_shuffled_once(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    NearDuplicates().keep_one(documents(spark, [(1, prose(1)), (2, prose(2))])).explain("formatted")
+    shuffled = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1
