@@ -41,7 +41,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and sentences that stand earlier in the corpus, and where they were."""
+    """Every document without the lines and passages that stand earlier in the corpus, and where they were."""
     cleaned = remove_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     spans = _listed(F.col("removed"), "start", "end")

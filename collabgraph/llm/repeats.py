@@ -1,13 +1,13 @@
-"""Removing text that already stands earlier in the corpus, by hashing lines and the sentences within them.
+"""Removing text that already stands earlier in the corpus, by hashing lines and runs of sentences.
 
 Each unit is normalised (NFKC, case folded, white space collapsed) and hashed to 128 bits. Equal digests are grouped
 over the whole corpus; the earliest occurrence stays and all others go. Lines are often whole paragraphs, and a copied
-passage seldom begins at a line break, so by default the sentences of a line are units too.
+passage seldom begins at a line break, so by default long enough runs of sentences are units too.
 """
 
-import re
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +18,17 @@ from xxhash import xxh3_128_digest
 
 from collabgraph.llm.documents import document_key, whole_text
 
-# The end of a clause, or with a stop that of a sentence. Full-width marks need no space after them.
-_MARK = re.compile(r"[,;:.!?，；。！？](?:\s+|(?<![,;:.!?]))")
-_STOPS = ".!?。！？"
+# Words end at white space and at full-width marks, which need no space after them. All lie below code point 65,535.
+_LETTER, _WIDE_MARK, _SPACE, _LINE_BREAK = range(4)
+_CLASSES = np.array([_SPACE if chr(point).isspace() else _LETTER for point in range(1 << 16)], np.int8)
+_CLASSES[list(map(ord, "，；。！？"))], _CLASSES[ord("\n")] = _WIDE_MARK, _LINE_BREAK
+# How good a place for a cut the end of a word is, by its last byte. Lower is better, and a sum of lots breaks ties.
+_SENTENCE_END, _CLAUSE_END, _WORD_END = range(3)
+_ENDINGS = np.full(256, _WORD_END, np.int64)
+_ENDINGS[list(b".!?")], _ENDINGS[list(b",;:")] = _SENTENCE_END, _CLAUSE_END
+_LOTS = np.random.RandomState(0).randint(1 << 32, size=256, dtype=np.uint32)
+
+Unit = tuple[int, int, bytes]
 _SPANS = "array<struct<start: int, end: int>>"
 _OCCURRENCES = "rank double, doc_id long, text_hash long, start int, end int, high long, low long, outranked boolean"
 
@@ -29,45 +37,59 @@ _OCCURRENCES = "rank double, doc_id long, text_hash long, start int, end int, hi
 class Units:
     """How a text is cut into the units that are compared.
 
-    Short units recur by chance. A line under `min_line_words` is therefore never removed, and a sentence under
-    `min_sentence_words` is hashed with as many of the line's preceding words as make up that number. In a sentence
-    that runs on beyond `min_clause_words`, each further clause is a unit as well, and is filled up likewise.
+    Short units recur by chance. A line is therefore a unit only from `min_line_words` on, and `sentences` only in runs
+    of at least `min_run_words`, so a stock phrase stays in the prose around it. A sentence of over `max_piece_words`
+    counts as several, divided at commas or else at words chosen by their hash.
+
+    Those cuts depend only on the words nearby, however the lines are broken. Two copies of a passage of `sure_words`
+    thus always share a unit, with or without punctuation.
     """
 
     min_line_words: int = 4
-    min_sentence_words: int = 8
-    min_clause_words: int = 24
+    min_run_words: int = 24
+    max_piece_words: int = 13
     sentences: bool = True
 
-    def of(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Start, end and normal form of each unit. A line includes its line break, a part of it the space after it."""
+    @property
+    def sure_words(self) -> int:
+        return self.min_run_words + 2 * self.max_piece_words
+
+    def of(self, text: str) -> Iterator[Unit]:
+        """Start, end and normal form of each unit. A line includes its line break, a run the space after it."""
         start = 0
         for line in text.split("\n"):
-            words, parts = self._parts(line) if self.sentences else (_normal_words(line), [])
+            words = _normalised(line).split()
             if len(words) >= max(self.min_line_words, 1):
-                yield start, min(start + len(line) + 1, len(text)), " ".join(words)
-            for first, last, hashed in parts:
-                if len(hashed) < len(words):
-                    yield start + first, start + last, " ".join(hashed)
+                yield start, min(start + len(line) + 1, len(text)), f"{' '.join(words)}\n".encode()
             start += len(line) + 1
-
-    def _parts(self, line: str) -> tuple[list[str], list[tuple[int, int, list[str]]]]:
-        """The words of a line, and its sentences and late clauses with their bounds and the words to hash."""
-        words, parts = [], []
-        clause_start = sentence_start = words_before = 0
-        marks = [(mark.end(), mark[0][0] in _STOPS) for mark in _MARK.finditer(line)]
-        for end, closes in [*marks, (len(line), True)]:
-            clause = _normal_words(line[clause_start:end])
-            words += clause
-            in_sentence, in_clause = len(words) - words_before, max(len(clause), self.min_clause_words)
-            if clause and in_sentence > in_clause:
-                parts.append((clause_start, end, words[-in_clause:]))
-            if closes:
-                if in_sentence and len(words) >= self.min_sentence_words:
-                    parts.append((sentence_start, end, words[-max(in_sentence, self.min_sentence_words) :]))
-                sentence_start, words_before = end, len(words)
-            clause_start = end
-        return words, parts
+        if self.sentences:
+            yield from self._runs(text)
+
+    def _runs(self, text: str) -> Iterable[Unit]:
+        starts, ends, normal = _words(text)
+        if len(starts) < max(self.min_run_words, 1):
+            return ()
+        letters = np.frombuffer(normal, np.uint8)
+        places = np.concatenate([[0], np.flatnonzero(letters == ord("\n")) + 1])
+        lots = np.add.reduceat(_LOTS.take(letters), places[:-1], dtype=np.uint32)
+        first, last = self._run_bounds(_ENDINGS[letters[places[1:] - 2]], lots)
+        forms = [normal[low:high] for low, high in zip(places[first].tolist(), places[last].tolist())]
+        runs = zip(starts[first].tolist(), ends[last - 1].tolist(), forms)
+        return runs if len(set(forms)) == len(forms) else _apart_from_their_equals(runs)
+
+    def _run_bounds(self, endings: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shortest run from each cut and that up to each sentence end, as ascending counts of words before."""
+        n_words, shortest = len(endings), max(self.min_run_words, 1)
+        is_cut = np.concatenate([[True], endings[:-1] == _SENTENCE_END, [True]])
+        lasts = np.flatnonzero(is_cut[shortest:]) + shortest
+        stretches = np.lib.stride_tricks.sliding_window_view(endings << 32 | lots, min(self.max_piece_words, n_words))
+        is_cut[stretches.argmin(axis=1) + np.arange(1, len(stretches) + 1)] = True
+
+        cuts = np.flatnonzero(is_cut)
+        firsts = cuts[cuts + shortest <= n_words]
+        onward = firsts << 32 | cuts[cuts.searchsorted(firsts + shortest)]
+        backward = cuts[cuts.searchsorted(lasts - shortest, "right") - 1] << 32 | lasts
+        return np.divmod(np.union1d(onward, backward), 1 << 32)
 
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
@@ -113,29 +135,53 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str |
     return joined.withColumn("cut", cut).select(row.alias("row")).select("row.*")
 
 
-def _normal_words(text: str) -> list[str]:
-    return unicodedata.normalize("NFKC", text).casefold().split()
+def _normalised(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
+
+
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Where each word starts, where it ends with the space after it, and all their normal forms, one to a line."""
+    padded = np.frombuffer(f"\n{text}\n".encode("utf-32-le"), np.uint32)
+    classes = _CLASSES.take(padded, mode="clip")
+    inside, glued = classes < _SPACE, (classes[:-1] == _WIDE_MARK) & (classes[1:] == _LETTER)
+    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1] | glued), np.flatnonzero(inside[:-1] & ~inside[1:] | glued)
+
+    listed, wanted = np.where(inside, padded, ord("\n"))[1:], inside[1:] | inside[:-1]
+    if len(gaps := np.flatnonzero(glued)):
+        listed, wanted = np.insert(listed, gaps, ord("\n")), np.insert(wanted, gaps, True)
+    normal = _normalised(listed[wanted].tobytes().decode("utf-32-le")).replace("。", ".")
+    return starts, ends + (classes[ends + 1] == _SPACE), normal.encode()
+
+
+def _apart_from_their_equals(runs: Iterable[Unit]) -> Iterator[Unit]:
+    """In periodic text a run overlaps its own repeat. That one is left out, as cutting it would damage the first."""
+    taken_until = {}
+    for start, end, normal in runs:
+        if start >= taken_until.get(normal, 0):
+            taken_until[normal] = end
+            yield start, end, normal
 
 
 def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     """The units of documents in rank order. One is `outranked` if this batch has it earlier."""
-    seen_documents, seen_digests = set(), set()
-    places, digests, outranked = [], bytearray(), []
-    for row, key in enumerate(zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())):
-        if key in seen_documents:
-            continue
-        seen_documents.add(key)
-        for start, end, normal in units.of(batch["text"][row].as_py()):
-            digest = xxh3_128_digest(normal.encode())
-            places += row, start, end
-            digests += digest
-            outranked.append(digest in seen_digests)
-            seen_digests.add(digest)
-    row, start, end = np.array(places, np.int32).reshape(-1, 3).T
+    keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
+    seen, rows, starts, ends, digests = set(), array("i"), array("i"), array("i"), bytearray()
+    for row, (key, text) in enumerate(zip(keys, batch["text"])):
+        if key not in seen and (found := list(units.of(text.as_py()))):
+            own_starts, own_ends, forms = zip(*found)
+            rows.extend([row] * len(found))
+            starts.extend(own_starts)
+            ends.extend(own_ends)
+            digests += b"".join(map(xxh3_128_digest, forms))
+        seen.add(key)
+
+    # Digests are numbered in the order in which they first occur, so only a new one raises the highest number.
+    numbers = pa.Array.from_buffers(pa.binary(16), len(rows), [None, pa.py_buffer(digests)]).dictionary_encode().indices
+    outranked = np.diff(np.maximum.accumulate(numbers.to_numpy()), prepend=-1) == 0
+    row, start, end = map(np.asarray, (rows, starts, ends))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     owners = {name: batch[name].take(row) for name in ("rank", "doc_id", "text_hash")}
-    found = {"start": start, "end": end, "high": high, "low": low, "outranked": np.array(outranked, bool)}
-    return pa.record_batch(owners | found)
+    return pa.record_batch(owners | {"start": start, "end": end, "high": high, "low": low, "outranked": outranked})
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

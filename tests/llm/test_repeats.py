@@ -1,5 +1,9 @@
-"""Cutting repeated lines and sentences."""
+"""Cutting repeated lines and passages."""
 
+import unicodedata
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from collabgraph.llm.queries import without_repeated_text
@@ -42,10 +46,47 @@ def test_a_passage_pasted_into_a_line_goes_and_sentences_that_recur_by_chance_st
     assert remove_repeats(docs, Units(sentences=False)).where(F.size("removed") > 0).isEmpty()
 
 
-def test_a_run_on_sentence_is_cut_from_the_clause_that_shows_it_to_be_a_copy(spark):
-    clauses = [prose(number, 10).lower().replace(".", ",") for number in range(6)]
-    docs = documents(spark, [(1, " ".join(["Ann wrote", *clauses])), (2, " ".join(["Bo quotes", *clauses, "too."]))])
-    assert remove_repeats(docs).where("doc_id = 2").first().text == " ".join(["Bo quotes", *clauses[:2], "too."])
+def test_a_run_on_sentence_is_cut_from_its_first_whole_copied_clause(spark):
+    clauses = [prose(number, 12).lower().replace(".", "") + "," for number in range(6)]
+    docs = documents(spark, [(1, " ".join(["Ann", *clauses])), (2, " ".join(["Bo", *clauses]))])
+    assert remove_repeats(docs).where("doc_id = 2").first().text == f"Bo {clauses[0]} "
+
+
+def test_a_stock_sentence_stays_in_prose_of_its_own(spark):
+    docs = [(number, f"{prose(number)} {prose(99, 20)} {prose(-number - 50)}") for number in range(1, 4)]
+    assert_same_rows(remove_repeats(documents(spark, docs)).select("doc_id", "text"), docs)
+
+
+def test_copies_go_whole_even_in_short_lines_or_without_spaces(spark):
+    listed, unspaced = prose(1).replace(" ", "\n"), "".join(f"漢{number}字。" for number in range(30))
+    docs = documents(spark, [(1, prose(1)), (2, listed), (3, f"一。{unspaced}"), (4, f"二。{unspaced}三")])
+    assert_same_rows(remove_repeats(docs).where("doc_id IN (2, 4)").select("doc_id", "text"), [(2, ""), (4, "二。三")])
+
+
+def test_periodic_text_keeps_its_first_run(spark):
+    assert remove_repeats(documents(spark, [(1, "la " * 240)])).first().text == "la " * Units().min_run_words
+
+
+WORDS = st.builds(str.__add__, st.text("abé😀", min_size=1, max_size=3), st.sampled_from([""] * 12 + [",", "."]))
+SURE = Units().sure_words
+
+
+@settings(deadline=None)
+@given(st.lists(WORDS, min_size=SURE, max_size=SURE), *[st.lists(WORDS, max_size=30)] * 4)
+def test_copies_of_any_long_passage_share_a_unit_in_any_setting(passage, before, after, other_before, other_after):
+    texts = " ".join(before + passage + after), "\n".join(other_before + passage + other_after).upper()
+    one, other = ({normal for _, _, normal in Units().of(text)} for text in texts)
+    assert one & other
+
+
+@settings(deadline=None)
+@given(st.text("aÉﬁ¨.,。，😀 \t\r\n\u3000"))
+def test_a_unit_is_the_normal_form_of_the_text_at_its_offsets(text):
+    def bare(part: str) -> str:
+        return "".join(unicodedata.normalize("NFKC", part).casefold().replace("。", ".").split())
+
+    units = Units(min_line_words=1, min_run_words=2, max_piece_words=3).of(text)
+    assert all(bare(text[start:end]) == bare(normal.decode()) for start, end, normal in units)
 
 
 def test_the_best_ranked_of_very_many_copies_stays(spark):
