@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines and sentences that stand earlier in the corpus. Every row stays, even if no text is left."""
+    """Cut the lines and passages that stand earlier in the corpus. Every row stays, even if no text is left."""
     return _recounted(remove_repeats(docs.select(DOCUMENT_COLUMNS)))
 
 
