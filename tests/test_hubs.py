@@ -91,6 +91,16 @@ def test_an_index_built_in_many_blocks_answers_every_pair(spark, tmp_path):
     assert_same_rows(found, [(a, b, truths[a].get(b)) for a, b in pairs])
 
 
+def test_a_team_on_the_fringe_shares_its_gates_and_has_no_labels(spark, tmp_path):
+    links = [*combinations(range(1, 5), 2), (4, 5), (8, 9)]
+    index = build_distance_index(graph_of(spark, links), str(tmp_path))
+    teams = [(vertex, team, "team") for vertex, team in {1: 1, 2: 1, 3: 1, 5: 5, 8: 8, 9: 8}.items()]
+    assert_same_rows(index.drop("distance"), [*teams, (1, 4, "gate"), (5, 4, "gate"), (4, 4, "hub")])
+    answers = [(2, 2, 0), (2, 3, 1), (3, 4, 1), (5, 3, 2), (9, 8, 1), (1, 8, None)]
+    pairs = frame(spark, [answer[:2] for answer in answers], "source_id long, target_id long")
+    assert_same_rows(indexed_distances(index, pairs), answers)
+
+
 def test_a_long_chain_with_rising_ids_is_one_component(spark):
     assert_same_rows(
         graph_components(graph_of(spark, pairwise(range(400)))), [(vertex, 0, 400) for vertex in range(400)]

@@ -74,15 +74,19 @@ def test_diameter_bounds_enclose_the_diameter(result, data):
 
 @about(structure.distance_index)
 def test_distance_index_gives_exact_distances(result, data):
-    labels = {
-        vertex: {row[1]: row[2] for row in rows}
-        for vertex, rows in grouped(rows_of(result), lambda row: row[0]).items()
-    }
+    entries = {kind: {} for kind in ("hub", "team", "gate")}
+    for vertex, hub, distance, kind in rows_of(result):
+        entries[kind].setdefault(vertex, {})[hub] = distance
+    labels = dict(entries["hub"])
+    for vertex, (team,) in entries["team"].items():
+        borrowed = (entry for gate in entries["gate"].get(team, ()) for entry in labels[gate].items())
+        labels[vertex] = {hub: distance + 1 for hub, distance in sorted(borrowed, reverse=True)} | {team: 0}
     assert labels.keys() == data.ids
     for source in random.Random(0).sample(sorted(labels), min(len(labels), 40)):
         own, truths = labels[source], hops(data.neighbours, source)
         for target, label in labels.items():
-            assert min((own[hub] + label[hub] for hub in own.keys() & label.keys()), default=None) == truths.get(target)
+            lengths = (max(own[hub] + label[hub], 1) * (source != target) for hub in own.keys() & label.keys())
+            assert min(lengths, default=None) == truths.get(target)
     if len(labels) > 300:
         assert result.num_rows < len(labels) ** 2 / 10
 
