@@ -27,6 +27,22 @@ ACCOUNT_CUES = ("account", "acct", "konto", "compte", "cuenta", "routing", "pass
 SECRET_CUES = ("password", "passwd", "passwort", "secret", "token", "api_key", "api-key", "apikey", "access_key")
 STREET_TYPES = ("Street", "St.", "Avenue", "Ave.", "Road", "Rd.", "Boulevard", "Blvd.", "Lane", "Drive")
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "xoxb-", "xoxp-")
+# The length of an IBAN in countries of the Single Euro Payments Area. These are found without the cue word.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE VA",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
 
 _MAILBOX_CHARS = frozenset(ascii_letters + digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,7 +51,12 @@ _THREE_PARTS = re.compile(r"(?:\.[0-9]+){3}")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*[0-9A-Fa-f]")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[ :#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+_ANNOUNCED_IBAN = re.compile(r"[ :#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+_IBAN_OF = {
+    country: re.compile(rf"\b([A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}})\b")
+    for length, countries in IBAN_COUNTRIES.items()
+    for country in countries.split()
+}
 _ACCOUNT = re.compile(r"(?i: (?:number|no\.?|nr\.?|id))?(?: is)?[ :#=]{1,3}([A-Z]{0,2}[0-9](?:[ -]?[0-9]){5,19})\b")
 _ASSIGNED = re.compile(r"""["']? {0,3}[:=] {0,3}["']?([^\s"',;]{6,})""")
 _KEY = re.compile(r"\b(?:A[KS]IA[A-Z0-9]{16}\b|ghp_[A-Za-z0-9]{36}\b|xox[bp]-[A-Za-z0-9-]{10,})")
@@ -106,10 +127,13 @@ def _phone(text: str, start: int, end: int, floor: int) -> Item | None:
 
 
 def _iban(text: str, start: int, end: int, floor: int) -> Item | None:
-    if not (found := _IBAN.match(text, end)):
+    """The anchor is the cue word or a country. Where the cue's guess at the end is wrong, the country's may hold."""
+    of_country = _IBAN_OF.get(text[start : start + 2])
+    if not (found := of_country.match(text, start) if of_country else _ANNOUNCED_IBAN.match(text, end)):
         return None
     code = found[1].replace(" ", "")
-    return Item(*found.span(1), int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1)
+    remainder = int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97
+    return Item(*found.span(1)) if remainder == 1 else None
 
 
 def _account(text: str, start: int, end: int, floor: int) -> Item | None:
@@ -150,7 +174,7 @@ KINDS: dict[str, tuple[set[str], Callable[[str, int, int, int], Item | None]]] =
     "phone": ({"+" + digit for digit in digits}, _phone),
     "spelled_email": (_spellings("[at]", "(at)"), _spelled_email),
     "ipv6": ({digit + ":" for digit in digits}, _ipv6),
-    "iban": (_spellings("iban"), _iban),
+    "iban": (_spellings("iban") | {country + digit for country in _IBAN_OF for digit in digits}, _iban),
     "account": (_spellings(*ACCOUNT_CUES), _account),
     "address": ({" " + word for word in STREET_TYPES}, _address),
     "url_login": ({"://"}, _url_login),

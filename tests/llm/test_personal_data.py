@@ -92,3 +92,17 @@ def test_masking_keeps_nulls_repeated_rows_and_other_columns(spark):
     docs = documents(spark, [(1, None), (2, ""), (None, "a@b.c"), (None, "a@b.c")]).withColumn("spans", F.lit(7))
     expected = [(1, None, 7), (2, "", 7), (None, "[EMAIL]", 7), (None, "[EMAIL]", 7)]
     assert_same_rows(docs.select("doc_id", mask_personal_data(), "spans"), expected)
+
+
+# Published specimen numbers, in sentences made up for the test.
+@pytest.mark.parametrize(
+    "text, masked",
+    [
+        ("Pay DE89370400440532013000 today", "Pay [IBAN] today"),
+        ("IBAN: ES91 2100 0418 4502 0005 1332 BIC follows", "IBAN: [IBAN] BIC follows"),
+        ("NO93 8601 1117 947, GB82 WEST 1234 5698 7654 32.", "[IBAN], [IBAN]."),
+        ("DE88370400440532013000 XDE89370400440532013000 DE893704004405320130001", None),
+    ],
+)
+def test_an_iban_needs_no_cue_and_ends_at_the_length_of_its_country(text, masked):
+    assert "".join(Scanner().masked(text)) == (masked or text)
