@@ -60,7 +60,8 @@ def test_a_stock_sentence_stays_in_prose_of_its_own(spark):
 def test_copies_go_whole_even_in_short_lines_or_without_spaces(spark):
     listed, unspaced = prose(1).replace(" ", "\n"), "".join(f"漢{number}字。" for number in range(30))
     docs = documents(spark, [(1, prose(1)), (2, listed), (3, f"一。{unspaced}"), (4, f"二。{unspaced}三")])
-    assert_same_rows(remove_repeats(docs).where("doc_id IN (2, 4)").select("doc_id", "text"), [(2, ""), (4, "二。三")])
+    copies = remove_repeats(docs).where("doc_id IN (2, 4)")
+    assert_same_rows(copies.select("doc_id", "text"), [(2, ""), (4, "二。三")])
 
 
 def test_periodic_text_keeps_its_first_run(spark):
