@@ -1,14 +1,16 @@
 """Packing documents into training sequences together with their lexical neighbours.
 
-Documents are tokenised once and cut into passages of at most one window. Passages are dealt to shards of a fixed
-size by a min-hash of their tokens, so the more vocabulary two of them share the likelier they meet. Each shard has an
-inverted index with BM25 weights, from frequencies counted over the whole corpus. A seed opens a window, and the best
-unused neighbours that the index returns fill it. The one that overflows is cut, and its rest is the next seed.
+Documents are tokenised once and cut into passages of at most one window. A seed opens a window, and its best unused
+BM25 neighbours in the whole corpus fill it. The one that overflows is cut, and its rest is the seed of a new window.
 
-Terms are token ids. All corpus statistics thus have one entry per id of the vocabulary, whatever the corpus size.
+Many seeds search at once on the executors. Their lists are then served in turn, so that no passage is placed twice,
+and a seed whose list is used up asks again for a longer one. That bookkeeping is central and takes some 50 bytes for
+each passage. The time of the search grows with the square of the corpus.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,142 +19,151 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from collabgraph.llm.documents import whole_text
-from collabgraph.llm.ragged import SLICE_SIZE, Ragged, offsets_of, ranges, slices
+from collabgraph.llm.neighbours import CorpusIndex, postings
+from collabgraph.llm.ragged import SLICE_SIZE, Ragged, apply_in_slices, ranges, slices
 from collabgraph.llm.word_tokens import TextTokenizer
-from collabgraph.scratch import materialize_with
+from collabgraph.operators.frames import union_all
+from collabgraph.scratch import materialize, materialize_with
 
-# The usual BM25 parameters: saturation of term frequency, and strength of length normalisation.
-K1, B = 1.2, 0.75
+# These bound the memory of one search. A seed that they hold back, or whose list is too short, asks in the next.
+_SEEDS_PER_SEARCH, _HITS_PER_SEARCH, _FIRST_DEPTH = 8192, 1 << 21, 128
+_PLACEMENTS_PER_TABLE = 1 << 20
 
 # A row is either a passage, or a term with the number of passages that hold it among those of one task.
 _TOKENISED = pa.schema(
-    dict.fromkeys(["doc_id", "start", "doc_tokens", "length", "min_hash", "term", "holders"], pa.int64())
-    | {"ids": pa.binary()}
+    dict.fromkeys(["doc_id", "start", "doc_tokens", "length", "term", "holders"], pa.int64()) | {"ids": pa.binary()}
 )
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
+_PLACEMENT = "key", "skipped", "length", "sequence", "offset"
 
 
 def pack_documents(
-    docs: DataFrame,
-    tokenizer_path: str,
-    end_id: int,
-    window: int = 2048,
-    shard_passages: int = 2048,
-    query_terms: int = 32,
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, shard_passages: int = 2048
 ) -> DataFrame:
-    """Pack all tokens of `docs` into sequences of `window` ids. Only the last sequence of a shard can be shorter.
+    """Pack all tokens of `docs` into sequences of `window` ids. Only the last sequence can be shorter.
 
     Returns one row per piece: `doc_id`, `start` in the document, `length`, `doc_tokens`, `sequence_id`, `offset` in
     the sequence and `token_ids` (little-endian unsigned 32-bit). The result does not depend on partitioning.
 
     Every document ends with `end_id`, which is all that a null or empty text has. A long one fills whole sequences
     first. Repeated rows are each packed, a null id is carried along, and other columns are ignored. A seed asks with
-    its `query_terms` most telling terms, then with the next ones for as long as its window has room. Ties go to the
-    smaller id.
+    all the terms of its passage. Ties go to the smaller id.
+
+    A task indexes `shard_passages` passages at a time, and the upper 32 bits of `sequence_id` divide the sequences
+    into shards of as many passages on average. That size has no effect on what a sequence holds.
     """
-    tokenizer = TextTokenizer(tokenizer_path)
+    spark, tokenizer = docs.sparkSession, TextTokenizer(tokenizer_path)
     n_ids = max(tokenizer.n_ids, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1)
     tokenised = _tokenised(docs, tokenizer, end_id, window, n_ids)
-    tokenised, corpus = materialize_with(tokenised, n_passages=F.count("length"), mean_length=F.avg("length"))
-    rarity, mean_length = _rarity(tokenised, corpus.n_passages, n_ids), corpus.mean_length
+    tokenised = tokenised.withColumns({"key": F.monotonically_increasing_id(), "digest": F.xxhash64("ids")})
+    tokenised, corpus = materialize_with(tokenised, n_passages=F.count("length"), n_tokens=F.sum("length"))
+    rarity, n_tokens = _rarity(tokenised, corpus.n_passages, n_ids), corpus.n_tokens or 0
     passages = tokenised.where(F.col("length").isNotNull())
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
-        tokens = Ragged.of_bytes(shard["ids"].combine_chunks(), id_type)
-        passage, skipped, length = _fill_windows(tokens, window, rarity, mean_length, query_terms)
-        before = offsets_of(length)
-        # The two pieces of a cut passage follow each other, so the ids are those of whole passages end to end.
-        piece_ids = tokens.take(passage[skipped == 0]).values.astype("<u4")
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(passage),
-                "start": shard["start"].to_numpy()[passage] + skipped,
-                "length": length,
-                "doc_tokens": shard["doc_tokens"].take(passage),
-                "sequence_id": (shard["shard"][0].as_py() << 32) + before[:-1] // window,
-                "offset": before[:-1] % window,
-                "token_ids": Ragged(piece_ids, before).to_binary(),
-            }
-        )
-
-    return _with_shards(passages, shard_passages).groupBy("shard").applyInArrow(pack_shard, _PIECES)
-
-
-class InvertedIndex:
-    """The BM25 index of one shard's `passages`, which hands out each passage once."""
-
-    def __init__(self, passages: Ragged, rarity: np.ndarray, mean_length: float):
-        self._passages, self._rarity = passages, rarity
-        self._unused = np.ones(len(passages), bool)
-        term, self._holder, count = _postings(passages, len(rarity))
-        self._n_holders = np.bincount(term, minlength=len(rarity))
-        self._first_posting = offsets_of(self._n_holders)
-        damping = (K1 * (1 - B + B * passages.lengths / mean_length)).astype(np.float32)
-        self._weight = count * (K1 + 1) / (count + damping[self._holder])
-
-    def scores(self, terms: np.ndarray) -> np.ndarray:
-        """The BM25 score of every passage for a query of distinct `terms`."""
-        postings = ranges(self._first_posting[terms], self._n_holders[terms])
-        weights = self._weight[postings] * np.repeat(self._rarity[terms], self._n_holders[terms])
-        return np.bincount(self._holder[postings], weights, len(self._passages))
-
-    def take_neighbours(self, seed: int, query_terms: int) -> Iterator[int]:
-        """Hand out the unused passages: those that share terms with `seed`, the best first, and then the others."""
-        terms, counts = np.unique(self._passages[seed], return_counts=True)
-        telling = self._rarity[terms] * counts / (counts + K1) * (self._n_holders[terms] > 1)
-        terms = terms[np.argsort(-telling, kind="stable")]
-        for first in range(0, len(terms), query_terms):
-            scores = self.scores(terms[first : first + query_terms]) * self._unused
-            while scores[best := int(scores.argmax())] > 0:
-                scores[best], self._unused[best] = 0, False
-                yield best
-        yield from self.take_any()
-
-    def take_any(self) -> Iterator[int]:
-        while self._unused.any():
-            self._unused[first := int(self._unused.argmax())] = False
-            yield first
-
-
-def _fill_windows(tokens: Ragged, window: int, rarity: np.ndarray, mean_length: float, query_terms: int) -> np.ndarray:
-    """The pieces of a shard in sequence order, as three arrays: passage, ids skipped in it, and length."""
-    pieces = [(passage, 0, window) for passage in np.flatnonzero(tokens.lengths == window)]
-    short = np.flatnonzero(tokens.lengths < window)
-    index, lengths = InvertedIndex(tokens.take(short), rarity, mean_length), tokens.lengths[short].tolist()
-
-    def fill(seed: int, skipped: int) -> tuple[int, int] | None:
-        """Fill one window. Returns the neighbour that was cut, if any, and how many of its ids are placed."""
-        pieces.append((short[seed], skipped, lengths[seed] - skipped))
-        room = window - (lengths[seed] - skipped)
-        for neighbour in index.take_neighbours(seed, query_terms):
-            pieces.append((short[neighbour], 0, min(room, lengths[neighbour])))
-            if lengths[neighbour] >= room:
-                return (neighbour, room) if lengths[neighbour] > room else None
-            room -= lengths[neighbour]
-        return None
-
-    for fresh in index.take_any():
-        seed = fresh, 0
-        while seed:
-            seed = fill(*seed)
-    return np.array(pieces, np.int64).T
-
-
-def _postings(passages: Ragged, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, passage and count for each term of each passage, sorted by term."""
-    shift = len(passages).bit_length()
-    key_type = np.uint32 if n_ids << shift <= 1 << 32 else np.int64
-    keys, counts = np.unique(passages.values.astype(key_type) << shift | passages.owners(key_type), return_counts=True)
-    return keys >> shift, keys & (1 << shift) - 1, counts.astype(np.float32)
+    in_order = passages.orderBy(F.asc_nulls_last("doc_id"), "start", "doc_tokens", "digest")
+    keys, lengths = (column.to_numpy() for column in in_order.select("key", "length").toArrow().columns)
+    short = passages.where(F.col("length") < window)
+    index = CorpusIndex(short, keys, rarity, n_tokens / max(len(keys), 1), shard_passages)
+    placements = _Packer(lengths, window).placements(index)
+    tables = [spark.range(0).select(*(F.col("id").alias(name) for name in _PLACEMENT))]
+    while len(some := np.fromiter(islice(placements, _PLACEMENTS_PER_TABLE), (np.int64, len(_PLACEMENT)))):
+        some[:, 0] = keys[some[:, 0]]
+        tables.append(materialize(spark.createDataFrame(pa.table(dict(zip(_PLACEMENT, some.T))))))
+
+    def widened(ids: pa.Array) -> pa.Array:
+        narrow = Ragged.of_bytes(ids, id_type)
+        return Ragged(narrow.values.astype("<u4"), narrow.offsets).to_binary()
+
+    n_shards, n_sequences = -(-len(keys) // shard_passages), max(-(-n_tokens // window), 1)
+    shard = F.floor(F.col("sequence") * n_shards / n_sequences)
+    own_ids = F.col("ids").substr(F.col("skipped") * id_type.itemsize + 1, F.col("length") * id_type.itemsize)
+    pieces = passages.drop("length").join(union_all(tables).hint("shuffle_hash"), "key")
+    return pieces.select(
+        "doc_id",
+        (F.col("start") + F.col("skipped")).alias("start"),
+        "length",
+        "doc_tokens",
+        (F.shiftleft(shard, 32) + F.col("sequence")).alias("sequence_id"),
+        "offset",
+        apply_in_slices(widened, own_ids, "binary").alias("token_ids"),
+    )
+
+
+@dataclass
+class _Window:
+    """A sequence in the making. It has no number until its seed is placed."""
+
+    seed: int
+    sequence: int | None = None
+    filled: int = 0
+    room: int = 0
+    depth: int = _FIRST_DEPTH
+
+
+class _Packer:
+    """Deals passages of the given `lengths` to just as many windows as their tokens need.
+
+    Once all of those are open, the rest of a cut passage cannot be a seed, and stays a candidate for the others.
+    """
+
+    def __init__(self, lengths: np.ndarray, window: int):
+        self._lengths, self._left, self._window = lengths, lengths.copy(), window
+        self._without_window, self._n_opened = int(lengths.sum()), 0
+        self._waiting: list[_Window] = []
+
+    def placements(self, index: CorpusIndex) -> Iterator[tuple]:
+        """For each piece: its passage, the ids skipped in it, its length, its sequence and its offset there."""
+        for whole in np.flatnonzero(self._lengths == self._window):
+            yield self._open(_Window(whole))
+        # If most windows opened at once, few of them would be left for the rests.
+        n_seeds = min(-(-self._without_window // (8 * self._window)), _SEEDS_PER_SEARCH)
+        while (unused := self._left > 0).any():
+            asking = self._next_to_ask(n_seeds, unused)
+            seeds, depths = np.array([(window.seed, window.depth) for window in asking]).T
+            for window, neighbours in zip(asking, index.best(seeds, depths, unused)):
+                if window.sequence is None and self._left[window.seed] and self._without_window:
+                    yield self._open(window)
+                if window.room:
+                    yield from self._fill(window, neighbours)
+
+    def _next_to_ask(self, n_seeds: int, unused: np.ndarray) -> list[_Window]:
+        """The windows that wait, and then unused passages in their order, as far as one search can serve them."""
+        candidates = np.flatnonzero(unused)
+        n_fresh = min(n_seeds - len(self._waiting), -(-self._without_window // self._window))
+        windows = [*self._waiting, *map(_Window, candidates[:n_fresh].tolist())]
+        n_hits = np.cumsum([min(window.depth, len(candidates)) for window in windows])
+        n_served = n_hits.searchsorted(_HITS_PER_SEARCH, "right")
+        self._waiting = self._waiting[n_served:]
+        # Short lists are the first to be used up by others, so they are served first.
+        return sorted(windows[:n_served], key=lambda window: window.depth)
+
+    def _fill(self, window: _Window, neighbours: np.ndarray) -> Iterator[tuple]:
+        for neighbour in neighbours[self._left[neighbours] > 0]:
+            yield self._place(window, neighbour)
+            if self._left[neighbour] and self._without_window:
+                yield self._open(following := _Window(neighbour))
+                if following.room:
+                    self._waiting.append(following)
+            if not window.room:
+                return
+        window.depth = min(4 * window.depth, _HITS_PER_SEARCH)
+        self._waiting.append(window)
+
+    def _open(self, window: _Window) -> tuple:
+        window.sequence, window.room = self._n_opened, min(self._window, self._without_window)
+        self._n_opened += 1
+        self._without_window -= window.room
+        return self._place(window, window.seed)
+
+    def _place(self, window: _Window, passage: int) -> tuple:
+        left, offset = int(self._left[passage]), window.filled
+        length = min(left, window.room)
+        self._left[passage], window.filled, window.room = left - length, offset + length, window.room - length
+        return passage, self._lengths[passage] - left, length, window.sequence, offset
 
 
 def _tokenised(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, window: int, n_ids: int) -> DataFrame:
     """The passages of `docs`, and their term counts from the same pass."""
-    shuffled = np.random.RandomState(0).permutation(n_ids).astype(np.int32)
-    # Nearly every passage has the end id, so it must never be the least.
-    shuffled[end_id] = n_ids
 
     def as_rows(n_rows: int, **columns) -> pa.RecordBatch:
         return pa.record_batch([columns.get(name, pa.nulls(n_rows)) for name in _TOKENISED.names], schema=_TOKENISED)
@@ -167,14 +178,13 @@ def _tokenised(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, window: i
             doc = np.repeat(np.arange(len(encoded)), n_passages)
             start = ranges(np.zeros_like(n_passages), n_passages) * window
             passages = Ragged.of_lengths(ids, np.minimum(window, doc_tokens[doc] - start))
-            holders += np.bincount(_postings(passages, n_ids)[0], minlength=n_ids)
+            holders += np.bincount(postings(passages, n_ids)[0], minlength=n_ids)
             yield as_rows(
                 len(passages),
                 doc_id=some["doc_id"].take(doc),
                 start=start,
                 doc_tokens=doc_tokens[doc],
                 length=passages.lengths,
-                min_hash=passages.reduce(np.minimum, shuffled[ids]),
                 ids=passages.to_binary(),
             )
         terms = np.flatnonzero(holders)
@@ -189,12 +199,3 @@ def _rarity(tokenised: DataFrame, n_passages: int, n_ids: int) -> np.ndarray:
     totals = tokenised.dropna(subset=["term"]).groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.bincount(totals["term"].to_numpy(), totals["holders"].to_numpy(), n_ids)
     return np.log1p((n_passages - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-
-
-def _with_shards(passages: DataFrame, shard_passages: int) -> DataFrame:
-    """Line the passages up by min-hash and cut the line into shards. A frequent min-hash spans many of them."""
-    groups = passages.groupBy("min_hash").agg(F.count("*").alias("size")).toArrow().sort_by("min_hash")
-    groups = groups.append_column("before", pa.array(offsets_of(groups["size"].to_numpy())[:-1]))
-    lined_up = passages.join(F.broadcast(passages.sparkSession.createDataFrame(groups)), "min_hash")
-    place = F.col("before") + F.pmod(F.xxhash64("doc_id", "start", "ids"), F.col("size"))
-    return lined_up.select("doc_id", "start", "doc_tokens", "ids", F.floor(place / shard_passages).alias("shard"))

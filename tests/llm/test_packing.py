@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from collabgraph.llm.packing import K1, B, InvertedIndex, pack_documents
+from collabgraph.llm.neighbours import K1, B, InvertedIndex
+from collabgraph.llm.packing import pack_documents
 from collabgraph.llm.queries import END_ID, PACKING_TOKENIZER, packed_sequences, tokenizer_file
 from collabgraph.llm.ragged import Ragged
 from collabgraph.llm.word_tokens import TextTokenizer
@@ -87,3 +88,35 @@ def test_copies_spread_over_shards_whatever_the_partitioning_and_other_columns(s
     assert_same_rows(one, rows_of(other))
     sizes = [size for _, size in one.where("start = 0").groupBy(F.shiftright("sequence_id", 32)).count().collect()]
     assert len(sizes) == math.ceil(600 / 50) and max(sizes) < 75
+
+
+def bm25_of_all_pairs(texts: list[str]) -> np.ndarray:
+    counts = [Counter([*both_tokenizers()[1](text), END_ID]) for text in texts]
+    terms = sorted(set().union(*counts))
+    table = np.array([[own[term] for term in terms] for own in counts])
+    holders, lengths = (table > 0).sum(axis=0), table.sum(axis=1, keepdims=True)
+    rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
+    return (table > 0) @ (rarity * table * (K1 + 1) / (table + K1 * (1 - B + B * lengths / lengths.mean()))).T
+
+
+def packed_ids(spark, texts: list[str], *sizes: int) -> list[list[int]]:
+    """The documents of each sequence, in order."""
+    pieces = pack_documents(documents(spark, enumerate(texts)), tokenizer_file(PACKING_TOKENIZER), END_ID, *sizes)
+    sequences = grouped(pieces.orderBy("sequence_id", "offset").collect(), lambda piece: piece.sequence_id)
+    return [[piece.doc_id for piece in own] for own in sequences.values()]
+
+
+def test_every_seed_gets_its_best_unused_neighbours_from_all_shards(spark):
+    words = "cat dog cow sheep goat red green blue grey pink oak pine elm birch ash rain snow hail fog sun".split()
+    texts = [" ".join(random.Random(number).choices(words, k=15)) for number in range(240)]
+    scores, unused = bm25_of_all_pairs(texts), set(range(len(texts)))
+    for seed, *neighbours in packed_ids(spark, texts, 64, 16):
+        unused.remove(seed)
+        for neighbour in neighbours:
+            assert scores[seed, neighbour] == pytest.approx(scores[seed, list(unused)].max())
+            unused.remove(neighbour)
+    assert not unused
+
+
+def test_a_seed_asks_again_until_its_window_is_full_and_ties_go_to_the_smaller_id(spark):
+    assert packed_ids(spark, [""] * 1500, 1000, 150) == [list(range(1000)), list(range(1000, 1500))]
