@@ -71,15 +71,15 @@ FROM parts p LEFT JOIN LATERAL (
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    """Where each piece of `docs` lies in sequences of 2,048 tokens, with its `token_ids` and their checksum."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `packed_pieces` of all documents."""
-    return packed_pieces(corpus_table(spark, data_dir, "documents"))
+    """The `packed_pieces` of all documents, with only the checksum of their ids."""
+    return packed_pieces(corpus_table(spark, data_dir, "documents")).drop("token_ids")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def mask_private_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, and return one row per piece. A null or empty text is just its end id."""
+    """Pack every row, and return one row per piece with its `token_ids`. A null or empty text is just its end id."""
     return packed_pieces(docs)
 
 

@@ -1,8 +1,13 @@
 """The stages of the corpus pipeline, one after another."""
 
+import zlib
+
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from collabgraph.llm.queries import END_ID, PACKING_TOKENIZER, tokenizer_file
 from collabgraph.scratch import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.samples import ODD_DOCS, data_folder, documents, prose, stored_rows
@@ -46,3 +51,11 @@ def test_a_run_packs_documents_of_its_input(spark, corpus):
     ids = {doc_id for (doc_id,) in stored_rows(corpus, "documents", "doc_id")}
     packed = {piece.doc_id for piece in corpus_pipeline.run(spark, corpus).collect()}
     assert packed <= ids and len(packed) >= len(ids) / 5
+
+
+def test_the_last_stage_returns_the_tokens_to_train_on(spark, tmp_path):
+    text = prose(1, 1500)
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, [(1, text)]), str(tmp_path)).sort("start").collect()
+    ids = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4").tolist() == [*ids, END_ID]
+    assert all(zlib.crc32(piece.token_ids) == piece.ids_crc32 for piece in pieces)
