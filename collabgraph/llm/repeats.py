@@ -2,9 +2,11 @@
 
 Each unit is normalised (NFKC, case folded, white space collapsed) and hashed to 128 bits. Equal digests are grouped
 over the whole corpus; the earliest occurrence stays and all others go. Lines are often whole paragraphs, and a copied
-passage seldom begins at a line break, so by default long enough runs of sentences are units too.
+passage seldom begins at a line break, so by default long enough runs of sentences are units too. A line too short
+to be a unit is cut in the same way once enough documents share it.
 """
 
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from collabgraph.llm.documents import document_key, whole_text
+from collabgraph.scratch import broadcast_if_small, materialize, materialize_with
 
 # Words end at white space and at full-width marks, which need no space after them. All lie below code point 65,535.
 _LETTER, _WIDE_MARK, _SPACE, _LINE_BREAK = range(4)
@@ -27,10 +30,16 @@ _SENTENCE_END, _CLAUSE_END, _WORD_END = range(3)
 _ENDINGS = np.full(256, _WORD_END, np.int64)
 _ENDINGS[list(b".!?")], _ENDINGS[list(b",;:")] = _SENTENCE_END, _CLAUSE_END
 _LOTS = np.random.RandomState(0).randint(1 << 32, size=256, dtype=np.uint32)
+# Without spaces, a word is about two Han or kana signs, or four of Thai, Lao, Tibetan, Burmese or Khmer.
+_HAN_AND_KANA = "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_UNSPACED_LETTERS = "\u0e00-\u109f\u1780-\u17ff"
+_WORD = re.compile(f"[{_HAN_AND_KANA}]{{1,2}}|[{_UNSPACED_LETTERS}]{{1,4}}|[^{_HAN_AND_KANA}{_UNSPACED_LETTERS}]+")
 
 Unit = tuple[int, int, bytes]
 _SPANS = "array<struct<start: int, end: int>>"
-_OCCURRENCES = "rank double, doc_id long, text_hash long, start int, end int, high long, low long, outranked boolean"
+_PLACE = "rank double, doc_id long, text_hash long, start int, end int"
+_OCCURRENCES = f"{_PLACE}, high long, low long, outranked boolean"
+_SHORT_LINES = f"{_PLACE}, digest binary"
 
 
 @dataclass(frozen=True)
@@ -43,12 +52,16 @@ class Units:
 
     Those cuts depend only on the words nearby, however the lines are broken. Two copies of a passage of `sure_words`
     thus always share a unit, with or without punctuation.
+
+    A shorter line is no chance if `min_short_line_docs` documents have it. In scripts without spaces, the words of a
+    line are reckoned from its characters.
     """
 
     min_line_words: int = 4
     min_run_words: int = 24
     max_piece_words: int = 13
     sentences: bool = True
+    min_short_line_docs: int = 10
 
     @property
     def sure_words(self) -> int:
@@ -56,15 +69,28 @@ class Units:
 
     def of(self, text: str) -> Iterator[Unit]:
         """Start, end and normal form of each unit. A line includes its line break, a run the space after it."""
-        start = 0
-        for line in text.split("\n"):
-            words = _normalised(line).split()
-            if len(words) >= max(self.min_line_words, 1):
-                yield start, min(start + len(line) + 1, len(text)), f"{' '.join(words)}\n".encode()
-            start += len(line) + 1
+        yield from self._lines(text, short=False)
         if self.sentences:
             yield from self._runs(text)
 
+    def short_lines(self, text: str) -> Iterator[Unit]:
+        """The same for the lines that are too short to be units, except blank ones."""
+        return self._lines(text, short=True)
+
+    def _lines(self, text: str, short: bool) -> Iterator[Unit]:
+        end = 0
+        for line in text.split("\n"):
+            start, end = end, min(end + len(line) + 1, len(text))
+            # Normalising never joins words, so most lines are known to be long without it.
+            if short and len(line.split(maxsplit=self.min_line_words)) >= self.min_line_words:
+                continue
+            if (words := _normalised(line).split()) and self._is_short(words) == short:
+                yield start, end, f"{' '.join(words)}\n".encode()
+
+    def _is_short(self, words: list[str]) -> bool:
+        sizes = (1 if word.isascii() else len(_WORD.findall(word)) for word in words)
+        return len(words) < self.min_line_words and sum(sizes) < self.min_line_words
+
     def _runs(self, text: str) -> Iterable[Unit]:
         starts, ends, normal = _words(text)
         if len(starts) < max(self.min_run_words, 1):
@@ -93,7 +119,7 @@ class Units:
 
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
-    """`doc_id`, `text_hash`, `start` and `end` of every unit that has an earlier occurrence.
+    """`doc_id`, `text_hash`, `start` and `end` of every unit or common short line that has an earlier occurrence.
 
     Documents are ordered by the number `rank`, lowest first, and then by id. Nulls come last in both. The rows of
     one document must agree in their rank.
@@ -114,7 +140,8 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | str |
     scatter = F.when(F.col("outranked"), F.hash("text_hash", "doc_id", "start"))
     group = Window.partitionBy("high", "low", scatter).orderBy(*order, "start")
     placed = found.withColumn("place", F.rank().over(group))
-    return placed.where(F.col("outranked") | (F.col("place") > 1)).select("doc_id", "text_hash", "start", "end")
+    later = placed.where(F.col("outranked") | (F.col("place") > 1)).select("doc_id", "text_hash", "start", "end")
+    return later.unionByName(_repeated_short_lines(ranked.select("rank", "key.*", "text"), units))
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
@@ -135,6 +162,27 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str |
     return joined.withColumn("cut", cut).select(row.alias("row")).select("row.*")
 
 
+def _repeated_short_lines(ranked: DataFrame, units: Units) -> DataFrame:
+    """All but the earliest occurrence of each short line that enough documents of the whole corpus share."""
+
+    def short_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, *line) for row, text in enumerate(batch["text"]) for line in units.short_lines(text.as_py())]
+            if found:
+                *places, forms = zip(*found)
+                row, start, end = np.array(places, np.int32)
+                owners = {name: batch[name].take(row) for name in ("rank", "doc_id", "text_hash")}
+                yield pa.record_batch(owners | {"start": start, "end": end, "digest": [*map(xxh3_128_digest, forms)]})
+
+    lines = materialize(ranked.mapInArrow(short_lines, _SHORT_LINES))
+    place = F.struct("rank", F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "start")
+    by_document = lines.groupBy("digest", "doc_id", "text_hash").agg(F.min(place).alias("first"))
+    counted = by_document.groupBy("digest").agg(F.min("first").alias("first"), F.count("*").alias("n_docs"))
+    common, stats = materialize_with(counted.where(F.col("n_docs") >= units.min_short_line_docs))
+    later = lines.join(broadcast_if_small(common, stats.n_rows), "digest").where(place > F.col("first"))
+    return later.select("doc_id", "text_hash", "start", "end")
+
+
 def _normalised(text: str) -> str:
     return unicodedata.normalize("NFKC", text).casefold()
 

@@ -1,6 +1,7 @@
 """Cutting repeated lines and passages."""
 
 import unicodedata
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,9 +17,12 @@ FOOTER = "All rights are reserved here"
 
 def cut_one_by_one(docs) -> dict:
     seen, left = set(), {}
+    short = {doc: list(Units().short_lines(doc[1] or "")) for doc in docs}
+    n_docs = Counter(normal for lines in short.values() for normal in {line[2] for line in lines})
     for doc_id, text in sorted(set(docs), key=lambda doc: (doc[0] is None, doc[0] or 0)):
         gone = set()
-        for start, end, normal in Units().of(text or ""):
+        common = [line for line in short[doc_id, text] if n_docs[line[2]] >= Units().min_short_line_docs]
+        for start, end, normal in [*Units().of(text or ""), *common]:
             gone.update(range(start, end) if normal in seen else ())
             seen.add(normal)
         left[doc_id, text] = text and "".join(sign for place, sign in enumerate(text) if place not in gone), len(gone)
@@ -39,6 +43,20 @@ def test_lines_match_in_normal_form_and_offsets_are_those_of_the_original(spark)
     assert_same_rows(cut, [*expected, (3, None, [], []), (4, "", [], [])])
 
 
+def test_a_short_line_goes_once_ten_documents_share_it(spark):
+    docs = [(number, f"Page {number}\n\nAll rights reserved.\nYes.") for number in range(9)]
+    docs += [docs[0], (None, "ALL  rights reserved.\n\nAll rights reserved.")]
+    cut = remove_repeats(documents(spark, docs).repartition(5)).select("doc_id", "text")
+    expected = [(number, f"Page {number}\n\nYes.") for number in range(1, 9)]
+    assert_same_rows(cut, [docs[0], docs[0], *expected, (None, "\n")])
+
+
+def test_a_line_without_spaces_is_sized_by_its_characters(spark):
+    text = "本网站保留所有权利\nสงวนลิขสิทธิ์ทั้งหมด\n是的\nÜbereinstimmung"
+    cut = remove_repeats(documents(spark, [(1, text), (2, text)])).select("doc_id", "text")
+    assert_same_rows(cut, [(1, text), (2, "是的\nÜbereinstimmung")])
+
+
 def test_a_passage_pasted_into_a_line_goes_and_sentences_that_recur_by_chance_stay(spark):
     passage, before, after = f"{prose(1, 30)} It is. {prose(2, 30)}", f"{prose(3)} It is.", prose(4)
     docs = documents(spark, [(1, f"{prose(5)} {passage}"), (2, f"{before} {passage} {after}")])
