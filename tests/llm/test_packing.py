@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from functools import cache
@@ -120,3 +121,13 @@ def test_every_seed_gets_its_best_unused_neighbours_from_all_shards(spark):
 
 def test_a_seed_asks_again_until_its_window_is_full_and_ties_go_to_the_smaller_id(spark):
     assert packed_ids(spark, [""] * 1500, 1000, 150) == [list(range(1000)), list(range(1000, 1500))]
+
+
+def test_many_common_terms_of_a_seed_outweigh_one_rare_term(spark):
+    vocabulary = sorted(Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).get_vocab())
+    stems = sorted({match[0] for token in vocabulary if (match := re.search("[a-z]{6,}", token))})
+    words = [word for word in stems[:1000] if len(both_tokenizers()[1](f"{word} {word}")) == 2]
+    rare, common, other = words[:32], words[32:72], words[72:111]
+    texts = [" ".join(own) for own in (rare + common, rare[1:], rare[:1] + other, common, common)]
+    ranking = np.argsort(-bm25_of_all_pairs(texts)[0], kind="stable").tolist()
+    assert ranking[-1] == 2 and packed_ids(spark, texts) == [ranking]
