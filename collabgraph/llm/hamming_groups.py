@@ -25,8 +25,6 @@ from collabgraph.scratch import broadcast_if_small, materialize, materialize_wit
 MAX_DISTANCE = 5
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
-# This many links take some 50 MB in a task. More are contracted by joins, with the same result.
-LINKS_PER_TASK = 500_000
 
 _ENTRIES = "key long, open_bits long, fingerprint long"
 
@@ -65,10 +63,7 @@ def group_labels(fingerprints: DataFrame, max_distance: int, max_bucket: int = 1
 
     # A repeated task may span the same groups with other links, so they are stored before they are shuffled.
     links = materialize(union_all(buckets).select("members").mapInArrow(verified, "u long, v long"))
-    links, counted = materialize_with(links.distinct())
-    if counted.n_rows > LINKS_PER_TASK:
-        return component_labels(links).toDF("fingerprint", "label")
-    return materialize(links.coalesce(1).mapInArrow(_label_links, "fingerprint long, label long"))
+    return component_labels(materialize(links.distinct())).toDF("fingerprint", "label")
 
 
 def fuzzy_keys(fingerprints: np.ndarray, max_distance: int, decoder: GolayDecoder) -> Iterator[pa.RecordBatch]:
@@ -124,10 +119,3 @@ def _spanning_links(buckets: Ragged, max_distance: int) -> pa.RecordBatch:
         links.append(pairs[:, np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= max_distance])
     ends, least = least_reachable(*np.hstack(links))
     return pa.record_batch({"u": least[least != ends], "v": ends[least != ends]})
-
-
-def _label_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
-        ends, least = least_reachable(links["u"].to_numpy(), links["v"].to_numpy())
-        yield pa.record_batch({"fingerprint": ends, "label": least})

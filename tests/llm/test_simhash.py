@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -50,9 +51,8 @@ def test_words_of_every_coset_share_a_codeword_with_all_within_two_bits():
         assert len(np.unique(shared >> 12)) == len(words)
 
 
-@pytest.mark.parametrize("max_distance, max_bucket, links_per_task", [(2, 1024, 10**6), (2, 40, 0), (5, 1024, 10**6)])
-def test_no_link_is_lost_in_crowded_buckets_or_chains(spark, monkeypatch, max_distance, max_bucket, links_per_task):
-    monkeypatch.setattr(hamming_groups, "LINKS_PER_TASK", links_per_task)
+@pytest.mark.parametrize("max_distance, max_bucket", [(2, 1024), (2, 40), (5, 1024)])
+def test_no_link_is_lost_in_crowded_buckets_or_chains(spark, max_distance, max_bucket):
     draw, prints = random.Random(0), []
     for _ in range(60):
         prints.append(draw.getrandbits(64))
@@ -68,6 +68,13 @@ def test_no_link_is_lost_in_crowded_buckets_or_chains(spark, monkeypatch, max_di
     assert sorted(sorted(value for value, _ in group) for group in labelled.values()) == sorted(map(sorted, expected))
 
 
+def test_even_a_few_links_are_labelled_by_distributed_contraction(spark, monkeypatch):
+    monkeypatch.setattr(hamming_groups, "component_labels", contraction := Mock(wraps=hamming_groups.component_labels))
+    labels = hamming_groups.group_labels(frame(spark, [(0,), (3,), (15,), (-1,)], "fingerprint long"), 2)
+    assert_same_rows(labels, [(0, 0), (3, 0), (15, 0)])
+    contraction.assert_called_once()
+
+
 def test_one_row_of_each_group_stays_as_it_was(spark):
     long = prose(1, 5000)
     rows = [(9, long), (4, long + " more"), (None, long.upper()), (7, prose(2)), (7, prose(2)), (8, None), (6, " ")]
