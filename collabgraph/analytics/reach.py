@@ -4,14 +4,17 @@ The ball around a vertex is the union of the balls one link smaller around its n
 HyperLogLog sketch of fixed size, so a step costs the same however large the balls have grown.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
-from collabgraph.scratch import checkpoint_with, materialize
+from collabgraph.operators.vertex_values import Arrays, VertexValues
 
-# 2^10 registers give a standard error of about 3%, and small balls are counted exactly.
+# 2^10 registers give a standard error of about 3%, and of about 2% for small balls.
 SKETCH_BITS = 10
 
 
@@ -20,28 +23,11 @@ def ball_sizes(network: Network, max_depth: int, sketch_bits: int = SKETCH_BITS)
 
     The first is exact and none is below the one before it. The array ends early if all balls have stopped growing.
     """
-    closed_circles = network.arcs.select(F.col("u").alias("id"), "v").union(network.degrees.select("id", "id"))
-    balls = closed_circles.groupBy("id").agg(
-        F.hll_sketch_agg("v", sketch_bits).alias("ball"),
-        F.array(F.count("*") - 1).alias("within"),
-        F.lit(True).alias("grew"),
-    )
-    for _ in range(1, max_depth):
-        balls, stats = checkpoint_with(balls, growing=F.count_if("grew"))
-        if not stats.growing:
+    balls = VertexValues(network, partial(_each_alone, sketch_bits), 1 << sketch_bits, lot=F.xxhash64("id", F.lit(0)))
+    for depth in range(1, max_depth + 1):
+        if not balls.step(np.maximum, partial(_grow, depth, max_depth)):
             break
-        arrivals = network.send(balls.where("grew").select("id", "ball"))
-        merged = (
-            union_all([arrivals, balls.withColumn("before", F.hll_sketch_estimate("ball"))])
-            .groupBy("id")
-            .agg(
-                F.hll_union_agg("ball").alias("ball"), F.max("within").alias("within"), F.max("before").alias("before")
-            )
-            .withColumn("size", F.hll_sketch_estimate("ball"))
-        )
-        within = F.array_append("within", F.greatest(F.col("size") - 1, F.element_at("within", -1)))
-        balls = merged.select("id", "ball", within.alias("within"), (F.col("size") != F.col("before")).alias("grew"))
-    return materialize(balls.select("id", "within"))
+    return balls.finish("within", "array<long>")
 
 
 def approx_reach(network: Network, depths: tuple[int, ...] = (2, 3)) -> DataFrame:
@@ -60,3 +46,36 @@ def approx_closeness(network: Network, max_depth: int = 10) -> DataFrame:
 
 def _within(depth: int) -> Column:
     return F.element_at("within", F.least(F.lit(depth), F.size("within")))
+
+
+def _each_alone(sketch_bits: int, vertices: pa.Table) -> Arrays:
+    """The low bits of a vertex's `lot` choose its register, which holds the place of the lowest one in the rest."""
+    lots = vertices["lot"].to_numpy()
+    rest = lots >> sketch_bits | 1 << 64 - sketch_bits
+    registers = np.zeros((len(lots), 1 << sketch_bits), np.uint8)
+    registers[np.arange(len(lots)), lots % (1 << sketch_bits)] = np.frexp(rest & -rest)[1]
+    return {"value": registers, "within": vertices["degree"].to_numpy()[:, None]}
+
+
+def _grow(depth: int, max_depth: int, balls: Arrays, arrived: np.ndarray) -> bool:
+    """Unite the `balls` with those of their neighbours, and tell whether any grew."""
+    grew = (arrived > balls["value"]).any(axis=1)
+    registers = np.maximum(balls.pop("value"), arrived, out=arrived)
+    if depth > 1:
+        sizes = balls["within"][:, -1].copy()
+        sizes[grew] = np.maximum(sizes[grew], _estimates(registers[grew]) - 1)
+        balls["within"] = np.column_stack([balls["within"], sizes])
+    if depth < max_depth:
+        balls["value"] = registers
+    return grew.any()
+
+
+def _estimates(registers: np.ndarray) -> np.ndarray:
+    """The size of each sketch by Ertl's estimator, which needs no correction for small or middling sets."""
+    width = registers.shape[1]
+    weights = np.append(0, 0.5 ** np.arange(1, 65)).astype(np.float32)
+    parts = np.array_split(registers, len(registers) // 256 + 1)
+    filled = np.concatenate([weights.take(part).sum(axis=1) for part in parts])
+    empty = 1 - np.count_nonzero(registers, axis=1) / width
+    unfilled = empty + sum(empty ** (2**power) * 2 ** (power - 1) for power in range(1, width.bit_length() + 6))
+    return np.rint(width**2 / (2 * np.log(2)) / (width * unfilled + filled)).astype(np.int64)

@@ -7,6 +7,7 @@ There are two ways to cut a lineage:
   inside a loop whose joins are all hinted.
 """
 
+import gc
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from collabgraph.sources.files import TemporaryFolder, write_table
 
 # Narrow rows of ids; this many of them make a hash table of a few megabytes.
 BROADCAST_ROWS = 200_000
+# The shuffle files of fewer rows are not worth a garbage collection.
+_ROWS_WORTH_FREEING = 1_000_000
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -81,6 +84,16 @@ def discard(*tables: DataFrame) -> None:
             folder.remove(path)
 
 
+def free_shuffles(spark: SparkSession, n_rows: int) -> None:
+    """Let Spark drop the shuffle files of a loop's finished steps, if each shuffles many rows.
+
+    Spark does so only when their plans are garbage collected, which may not happen before the disks are full.
+    """
+    if n_rows >= _ROWS_WORTH_FREEING:
+        gc.collect()
+        spark._jvm.System.gc()
+
+
 def checkpoint_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
     """`checkpoint`, also returning `n_rows` and the given aggregates, all measured in the same pass."""
     shared_folder(rows.sparkSession)
