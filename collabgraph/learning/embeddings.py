@@ -1,10 +1,12 @@
 """Author vectors in which collaborators lie close together."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.network import Network
-from collabgraph.scratch import checkpoint
+from collabgraph.operators.vertex_values import Arrays, VertexValues
 
 
 def author_embeddings(network: Network, dimensions: int = 32, steps: int = 4, seed: int = 0) -> DataFrame:
@@ -12,17 +14,25 @@ def author_embeddings(network: Network, dimensions: int = 32, steps: int = 4, se
 
     Every vertex starts in a random direction and repeatedly turns towards the mean of itself and its neighbours.
     That is power iteration on the random-walk matrix, stopped early: differences within a circle fade first, and
-    those between communities remain. Each coordinate is a column, so a step is an ordinary partial aggregation.
+    those between communities remain.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
+    direction = F.array(*(F.xxhash64("id", F.lit(seed), F.lit(axis)).cast("float") for axis in range(dimensions)))
+    vectors = VertexValues(network, _start, 4 * dimensions, direction=direction)
+    for _ in range(steps):
+        vectors.step(np.add, _turn)
+    return vectors.finish("value", "array<float>").toDF("id", "embedding")
 
-    def unit_length(vectors: DataFrame) -> DataFrame:
-        length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
-        return vectors.withColumn("length", length).selectExpr("id", *(f"{axis} / length AS {axis}" for axis in axes))
 
-    random_start = (f"double(xxhash64(id, {seed}, {number})) AS {axis}" for number, axis in enumerate(axes))
-    vectors = unit_length(network.degrees.selectExpr("id", *random_start))
-    for _ in range(steps):
-        sums = network.send(vectors).drop("sender").unionByName(vectors).groupBy("id").sum(*axes)
-        vectors = checkpoint(unit_length(sums.toDF("id", *axes)))
-    return vectors.select("id", F.array(*axes).cast("array<float>").alias("embedding"))
+def _start(vertices: pa.Table) -> Arrays:
+    # The squares of unscaled hashes would overflow single precision.
+    directions = vertices["direction"].combine_chunks().flatten().to_numpy() / np.float32(2**63)
+    return {"value": _unit_length(directions.reshape(len(vertices), -1))}
+
+
+def _turn(vectors: Arrays, neighbours: np.ndarray) -> float:
+    vectors["value"] = _unit_length(vectors["value"] + neighbours)
+    return 0
+
+
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
