@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.operators.frames import union_all, with_group_totals
+from collabgraph.operators.inboxes import Inboxes
 from collabgraph.operators.network import Network
-from collabgraph.scratch import discard, materialize, materialize_with
+from collabgraph.scratch import discard, free_shuffles, materialize, materialize_with
 
 # If everyone moved in the same sweep, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
@@ -32,30 +33,39 @@ def communities(network: Network, min_gain: float = 0.002) -> DataFrame:
     placed = network.degrees.select("id", "id", "degree").toDF("id", "community", "total")
     membership, seeds, gain = placed.drop("total"), itertools.count(), min_gain
     while network.n_links and gain >= min_gain:
-        with Network(_between_communities(links, placed)) as coarse:
-            links = coarse.links
-            placed, gain = _settled(coarse, materialize(_each_alone(placed)), 2 * network.n_links, min_gain, seeds)
+        coarse = Network(_between_communities(links, placed))
+        links = coarse.links
+        if not coarse.n_links:
+            break
+        with Inboxes(coarse) as inboxes:
+            placed, gain = _settled(inboxes, _each_alone(placed), 2 * network.n_links, min_gain, seeds)
+        placed = materialize(placed)
         merges = placed.select("id", "community").toDF("part", "community")
-        membership = membership.toDF("id", "part").join(merges, "part").drop("part")
+        # A community without links to others takes no part in a level, and stays as it is.
+        merged = membership.toDF("id", "part").join(merges, "part", "left")
+        membership = merged.select("id", F.coalesce("community", "part").alias("community"))
     totals = {"community_id": (F.min, "id"), "community_size": (F.sum, F.lit(1))}
     return with_group_totals(materialize(membership), "community", **totals).drop("community")
 
 
 def _settled(
-    network: Network, placed: DataFrame, n_arcs: int, min_gain: float, seeds: Iterator[int]
+    inboxes: Inboxes, placed: DataFrame, n_arcs: int, min_gain: float, seeds: Iterator[int]
 ) -> tuple[DataFrame, float]:
     """The best placement that sweeps reach from `placed`, and the modularity that it gains. A sweep rates its input."""
-    best, best_gain = placed, -math.inf
+    best, best_gain, stored = placed, -math.inf, []
     while True:
-        moved, stats = materialize_with(_best_moves(network, placed, n_arcs, next(seeds)), gain=F.sum("staying"))
+        seed = next(seeds)
+        moves = union_all(_best_moves(offers, n_arcs, seed) for offers in inboxes.send(placed))
+        moved, stats = materialize_with(moves, gain=F.sum("staying"))
         gain = round(stats.gain / n_arcs, 9)
         if gain < best_gain + min_gain:
             discard(moved)
             return (placed, gain) if gain > best_gain else (best, best_gain)
-        superseded = [moved] if best is placed else [moved, best]
         best, best_gain = placed, gain
-        placed = materialize(with_group_totals(moved.drop("staying"), "community", total=(F.sum, "volume")))
-        discard(*superseded)
+        placed = with_group_totals(moved.drop("staying"), "community", total=(F.sum, "volume"))
+        stored.append(moved)
+        discard(*stored[:-2])
+        free_shuffles(moved.sparkSession, stats.n_rows)
 
 
 def _between_communities(links: DataFrame, placed: DataFrame) -> DataFrame:
@@ -76,17 +86,21 @@ def _each_alone(placed: DataFrame) -> DataFrame:
     return merged.withColumns({"id": F.col("community"), "volume": F.col("total")})
 
 
-def _best_moves(network: Network, placed: DataFrame, n_arcs: int, seed: int) -> DataFrame:
+def _best_moves(offers: DataFrame, n_arcs: int, seed: int) -> DataFrame:
     """`id`, `volume` and `community` after one sweep, and what `staying` would have gained over being alone."""
-    offers = network.send(placed).withColumn("volume", F.col("both_volumes") - F.col("volume"))
-    home = placed.withColumns({"total": F.col("total") - F.col("volume"), "weight": F.lit(0), "is_home": F.lit(True)})
-    gain = F.sum("weight") - F.col("volume") * (F.min("total") / n_arcs)
+    is_home, volume, total = F.col("sender") == F.col("id"), F.col("volume"), F.col("total")
+    as_received = {
+        "volume": F.when(is_home, volume).otherwise(F.col("both_volumes") - volume),
+        "total": F.when(is_home, total - volume).otherwise(total),
+    }
+    gain = F.zeroifnull(F.sum("weight")) - volume * (F.min("total") / n_arcs)
     best = F.min(F.struct(-F.col("gain"), "community"))["community"]
     return (
-        union_all([offers, home])
-        .groupBy("id", "volume", "community")
-        .agg(gain.alias("gain"), F.max("is_home").alias("is_home"))
+        offers.withColumns(as_received)
+        .groupBy("block", "id", "volume", "community")
+        .agg(gain.alias("gain"), F.max(is_home).alias("is_home"))
         .where(F.col("is_home") | (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT))
-        .groupBy("id", "volume")
+        .groupBy("block", "id", "volume")
         .agg(best.alias("community"), F.max(F.when(F.col("is_home"), F.col("gain"))).alias("staying"))
+        .drop("block")
     )

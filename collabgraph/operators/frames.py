@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
+# A group is hot if more of its rows than this have the first salt.
+HOT_ROWS_PER_SALT = 256
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -25,13 +27,20 @@ def computed_once(value: Column) -> Column:
 def with_group_totals(rows: DataFrame, group: str, **totals: tuple[Callable, Column | str]) -> DataFrame:
     """Give each row aggregates over its whole `group`, such as `size=(F.sum, F.lit(1))`.
 
-    The functions must be `F.sum`, `F.min` or `F.max`. Rows are salted by their `id`, so a group that holds most of
-    the table, like the giant component of a graph, is still spread over many tasks. `rows` is read twice.
+    The functions must be `F.sum`, `F.min` or `F.max`. Rows without a group are dropped, and the others shuffled once.
+    A hot group, like the giant component of a graph, has its totals broadcast and its rows salted by their `id`, so
+    it is still spread over many tasks. `rows` is read up to three times.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash("id"), F.lit(SALTS)))
-    parts = salted.groupBy(group, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
-    wholes = parts.withColumns({name: fold(name).over(Window.partitionBy(group)) for name, (fold, _) in totals.items()})
-    return salted.join(wholes, [group, "_salt"]).select(*rows.columns, *totals)
+    rows, salt = rows.where(F.col(group).isNotNull()), F.pmod(F.xxhash64("id"), F.lit(SALTS))
+    hot = rows.where(salt == 0).groupBy(group).count().where(F.col("count") > HOT_ROWS_PER_SALT)
+    wholes = (
+        rows.join(F.broadcast(hot), group, "left_semi")
+        .groupBy(group)
+        .agg(F.lit(True).alias("_hot"), *(fold(value).alias(f"_{name}") for name, (fold, value) in totals.items()))
+    )
+    salted = rows.join(F.broadcast(wholes), group, "left").withColumn("_salt", F.when(F.col("_hot"), salt))
+    local = {name: fold(value).over(Window.partitionBy(group, "_salt")) for name, (fold, value) in totals.items()}
+    return salted.select(*rows.columns, *(F.coalesce(f"_{name}", local[name]).alias(name) for name in totals))
 
 
 def count_rows(group: Sequence[str], **tables: DataFrame) -> DataFrame:
