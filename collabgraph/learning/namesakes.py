@@ -42,14 +42,16 @@ def split_namesakes(papers: DataFrame, max_gap_years: int = 5) -> DataFrame:
     clues = materialize(union_all([_coauthor_clues(recurring), _topic_clues(recurring, max_gap_years)]))
     points = F.col("points")
 
-    alone = signatures.select("id", "paper_id", "name", F.col("id").alias("person_id"), F.lit(1).alias("size"))
-    circles = _merged(alone, _evidence(alone, clues.where(points.isNotNull())).where(points >= PROOF))
-    enough = _evidence(circles, clues).where(points >= F.when(F.col("size") > 1, PROOF).otherwise(SAME_FIELD))
+    alone = signatures.select("id", "name_id", F.col("id").alias("person_id"), F.lit(1).alias("size"))
+    held_alone = clues.where(points.isNotNull()).select("id", F.lit(1).alias("size"), "clue", "points")
+    circles = _merged(alone, _evidence(held_alone).where(points >= PROOF))
+    enough = _evidence(_held(circles, clues)).where(points >= F.when(F.col("size") > 1, PROOF).otherwise(SAME_FIELD))
     persons = _merged(circles, first_per(enough, ["src"], F.desc("points"), F.desc("their_size"), "dest"))
     persons = _without_strays(persons, clues.where(F.col("spell") > 0).select("id").distinct())
 
     is_first = (F.col("id") == F.col("person_id")).cast("long")
-    return with_group_totals(persons, "name", n_persons=(F.sum, is_first)).drop("id", "size")
+    counted = with_group_totals(persons, "name_id", n_persons=(F.sum, is_first))
+    return signatures.join(counted, "id").select("paper_id", "name", "person_id", "n_persons")
 
 
 def person_graph(papers: DataFrame, persons: DataFrame) -> Graph:
@@ -79,10 +81,15 @@ def _signatures(papers: DataFrame) -> DataFrame:
     return with_group_totals(numbered, "name", name_id=(F.min, "id"), n_papers=(F.sum, F.lit(1)))
 
 
-def _evidence(groups: DataFrame, clues: DataFrame) -> DataFrame:
-    """The `points` that tie each group `src` of some `size` to the groups `dest` that lead one of its clues."""
-    held = clues.join(groups, "id").select(F.col("person_id").alias("id"), "size", "clue", "points").distinct()
-    led = with_group_totals(materialize(held), "clue", leader=(F.max, F.struct("size", "id")))
+def _held(groups: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each clue of each group once, with the group's `id` and `size`."""
+    held = clues.join(groups, "id").select(F.col("person_id").alias("id"), "size", "clue", "points")
+    return materialize(held.distinct())
+
+
+def _evidence(held: DataFrame) -> DataFrame:
+    """The `points` that tie each group `src` of some `size` to the groups `dest` that lead one of its `held` clues."""
+    led = with_group_totals(held, "clue", leader=(F.max, F.struct("size", "id")))
     pairs = led.where(F.col("id") != F.col("leader.id")).groupBy("id", "size", "leader.id", "leader.size")
     fields = F.when(F.count_if(F.col("points").isNull()) > 0, SAME_FIELD).otherwise(0)
     return pairs.agg(F.zeroifnull(F.sum("points")) + fields).toDF("src", "size", "dest", "their_size", "points")
@@ -98,7 +105,7 @@ def _merged(groups: DataFrame, ties: DataFrame) -> DataFrame:
 
 def _without_strays(groups: DataFrame, newcomers: DataFrame) -> DataFrame:
     """Give each lone signature that is not among the `newcomers` to the largest group of its name."""
-    marked = with_group_totals(groups, "name", main=(F.max, F.struct("size", -F.col("person_id"), "person_id")))
+    marked = with_group_totals(groups, "name_id", main=(F.max, F.struct("size", -F.col("person_id"), "person_id")))
     marked = marked.join(newcomers.withColumn("is_new", F.lit(True)), "id", "left")
     adopted = F.when((F.col("size") == 1) & F.col("is_new").isNull(), F.col("main.person_id"))
     return materialize(marked.withColumn("person_id", F.coalesce(adopted, "person_id")).select(*groups.columns))
