@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from collabgraph.graph import Graph
 from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network, weighted_links
+from collabgraph.operators.partitioning import in_bounded_tasks
 from collabgraph.operators.paths import NAME_DEPTH, SEARCH_KEY, name_searches
 from collabgraph.scratch import checkpoint_with, materialize
 
@@ -44,7 +45,7 @@ def cheapest_chains(network: Network, searches: DataFrame, cost: Cost, with_path
     Every chain is a piece of at most half the limit from each end, so only those pieces are computed, once for
     each distinct end.
     """
-    searches = searches.select(*SEARCH_KEY).dropna().where(F.col("depth_max") >= 0).distinct()
+    searches = materialize(searches.select(*SEARCH_KEY).dropna().where(F.col("depth_max") >= 0).distinct())
     radius = {"source": F.ceil(F.col("depth_max") / 2), "target": F.floor(F.col("depth_max") / 2)}
     ends = F.array(*(F.struct(F.col(end).alias("root"), reach.alias("radius")) for end, reach in radius.items()))
     roots = searches.select(F.inline(ends)).groupBy("root").agg(F.max("radius").alias("radius"))
@@ -55,9 +56,11 @@ def cheapest_chains(network: Network, searches: DataFrame, cost: Cost, with_path
     chain = [cost.combine(head["cost"], tail["cost"]).alias("cost"), (head["hops"] + tail["hops"]).alias("hops")]
     if with_path:
         chain.append(F.concat(head["path"], F.slice(F.reverse(tail["path"]), 2, tail["hops"])).alias("path"))
+    sides = searches.join(pieces.toDF("target", "id", "tail"), "target"), pieces.toDF("source", "id", "head")
+    n_rows = sum(side.count() for side in sides)
+    tails, heads = (in_bounded_tasks(side, n_rows, "id", "source") for side in sides)
     return (
-        searches.join(pieces.toDF("target", "id", "tail"), "target")
-        .join(pieces.toDF("source", "id", "head"), ["id", "source"])
+        tails.join(heads.hint("merge"), ["id", "source"])
         .where((head["hops"] <= radius["source"]) & (tail["hops"] <= radius["target"]))
         .groupBy(*SEARCH_KEY)
         .agg(F.min(F.struct(*chain)).alias("best"))
@@ -66,7 +69,10 @@ def cheapest_chains(network: Network, searches: DataFrame, cost: Cost, with_path
 
 
 def _cheapest_pieces(network: Network, roots: DataFrame, cost: Cost, with_path: bool) -> DataFrame:
-    """Bellman-Ford from every root: a row for each number of `hops` that makes a vertex cheaper than fewer did."""
+    """Bellman-Ford from every root: a row for each number of `hops` that makes a vertex cheaper than fewer did.
+
+    One partition of links makes offers for every root, so they are counted and dealt out before they are grouped.
+    """
     key = ["id", "root", "radius"]
     start = {"id": F.col("root"), "hops": F.lit(0), "cost": F.lit(cost.empty)}
     best = [(F.min("hops") + 1).alias("hops"), F.min("cost").alias("cost"), F.min("known").alias("known")]
@@ -78,11 +84,13 @@ def _cheapest_pieces(network: Network, roots: DataFrame, cost: Cost, with_path:
     is_better = F.col("known").isNull() | (F.col("cost") < F.col("known"))
 
     level, stats = checkpoint_with(roots.withColumns(start), growing=F.count_if(grows))
-    levels = [level]
+    levels, n_known = [level], stats.n_rows
     while stats.growing:
         offers = network.send(level.where(grows), stats.growing).withColumn("cost", onward_cost)
         known = union_all(levels).where(F.col("radius") >= len(levels)).select(*key, F.col("cost").alias("known"))
-        improved = union_all([offers, known]).groupBy(*key).agg(*best).where(is_better).drop("known")
+        contest = in_bounded_tasks(union_all([offers, known]).drop("sender", "weight"), offers.count() + n_known, *key)
+        improved = contest.groupBy(*key).agg(*best).where(is_better).drop("known")
         level, stats = checkpoint_with(improved, growing=F.count_if(grows))
         levels.append(level)
+        n_known += stats.n_rows
     return materialize(union_all(levels).hint("rebalance"))

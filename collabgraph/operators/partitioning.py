@@ -1,7 +1,13 @@
 """Spreading rows ahead of work that is large compared with the bytes it starts from."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+# A task that sorts or groups narrow rows gets between these numbers of them.
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 500_000
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute `rows` over all shuffle partitions, by `keys` or else evenly.
@@ -11,6 +17,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Distribute `rows` by `keys` over as many tasks as their counted number needs, whatever the session's setting."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(cores, n_rows // MIN_TASK_ROWS), math.ceil(n_rows / MAX_TASK_ROWS)), *keys)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Redistribute a table read from fewer files than there are cores. Larger tables are left where they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
