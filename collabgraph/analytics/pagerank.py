@@ -1,11 +1,13 @@
 """PageRank on the undirected graph, to a guaranteed accuracy."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from collabgraph.operators.frames import union_all
 from collabgraph.operators.network import Network
-from collabgraph.scratch import checkpoint_with
+from collabgraph.operators.vertex_values import Arrays, VertexValues
 
 
 def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -17,19 +19,28 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("PageRank needs a damping from 0 to below 1 and a positive tolerance.")
-    scores = network.degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
-    weights = _chebyshev_weights(damping)
-    while True:
-        shares = network.send(scores.select("id", (F.col("score") / F.col("degree")).alias("share")))
-        updated = union_all([shares, scores]).groupBy("id").agg(
-            *(F.max(name).alias(name) for name in ("degree", "score", "previous")),
-            (1 - damping + damping * F.sum("share")).alias("update"),
-        )
-        updated, stats = checkpoint_with(updated, residual=F.max(F.abs(F.col("update") - F.col("score"))))
-        if (stats.residual or 0) <= tolerance * (1 - damping):
-            return updated.select("id", F.col("update").alias("score"))
-        accelerated = F.col("previous") + next(weights) * (F.col("update") - F.col("previous"))
-        scores = updated.select("id", "degree", accelerated.alias("score"), F.col("score").alias("previous"))
+    scores, allowed = VertexValues(network, _start, value_bytes=8), tolerance * (1 - damping)
+    for weight in _chebyshev_weights(damping):
+        if scores.step(np.add, partial(_advance, damping, weight, allowed)) <= allowed:
+            return scores.finish("update", "double").toDF("id", "score")
+
+
+def _start(vertices: pa.Table) -> Arrays:
+    """A vertex's `value` is the share of its score that each neighbour gets."""
+    degree = vertices["degree"].to_numpy()
+    return {"degree": degree, "value": 1 / degree, "previous": np.ones(len(degree))}
+
+
+def _advance(damping: float, weight: float, allowed: float, scores: Arrays, shares: np.ndarray) -> float:
+    """Take one accelerated step, and return how far a plain `update` would have moved any score.
+
+    That update is the result if no block moves more than is `allowed`, so only such blocks keep it.
+    """
+    score, previous, update = scores["value"] * scores["degree"], scores["previous"], 1 - damping + damping * shares
+    residual = np.abs(update - score).max()
+    scores.update(value=(previous + weight * (update - previous)) / scores["degree"], previous=score)
+    scores["update"] = update if residual <= allowed else update[:0]
+    return residual
 
 
 def _chebyshev_weights(spectral_radius: float):
