@@ -16,16 +16,15 @@ def author_embeddings(network: Network, dimensions: int = 32, steps: int = 4, se
     That is power iteration on the random-walk matrix, stopped early: differences within a circle fade first, and
     those between communities remain.
     """
-    direction = F.array(*(F.xxhash64("id", F.lit(seed), F.lit(axis)).cast("float") for axis in range(dimensions)))
-    vectors = VertexValues(network, _start, 4 * dimensions, direction=direction)
+    direction = F.array(*(F.xxhash64("id", F.lit(seed), F.lit(axis)).cast("double") for axis in range(dimensions)))
+    vectors = VertexValues(network, _start, 8 * dimensions, direction=direction)
     for _ in range(steps):
         vectors.step(np.add, _turn)
-    return vectors.finish("value", "array<float>").toDF("id", "embedding")
+    return vectors.finish("value", "array<double>").select("id", F.col("value").cast("array<float>").alias("embedding"))
 
 
 def _start(vertices: pa.Table) -> Arrays:
-    # The squares of unscaled hashes would overflow single precision.
-    directions = vertices["direction"].combine_chunks().flatten().to_numpy() / np.float32(2**63)
+    directions = vertices["direction"].combine_chunks().flatten().to_numpy()
     return {"value": _unit_length(directions.reshape(len(vertices), -1))}
 
 
