@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from collabgraph.operators.network import Network
 from collabgraph.operators.vertex_values import Arrays, VertexValues
 
-# 2^10 registers give a standard error of about 3%, and of about 2% for small balls.
+# 2^10 registers give a standard error of about 3%, and small balls are counted exactly.
 SKETCH_BITS = 10
+# After its registers a sketch lists this many hashes of members, ascending from zeros, or only the mark for more.
+_LISTED, _TOO_MANY = 96, 2**32 - 1
 
 
 def ball_sizes(network: Network, max_depth: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -23,9 +25,10 @@ def ball_sizes(network: Network, max_depth: int, sketch_bits: int = SKETCH_BITS)
 
     The first is exact and none is below the one before it. The array ends early if all balls have stopped growing.
     """
-    balls = VertexValues(network, partial(_each_alone, sketch_bits), 1 << sketch_bits, lot=F.xxhash64("id", F.lit(0)))
+    n_bytes = (1 << sketch_bits) + 4 * _LISTED
+    balls = VertexValues(network, partial(_each_alone, sketch_bits), n_bytes, lot=F.xxhash64("id", F.lit(0)))
     for depth in range(1, max_depth + 1):
-        if not balls.step(np.maximum, partial(_grow, depth, max_depth)):
+        if not balls.step(_united, partial(_grow, depth, max_depth)):
             break
     return balls.finish("within", "array<long>")
 
@@ -52,24 +55,47 @@ def _each_alone(sketch_bits: int, vertices: pa.Table) -> Arrays:
     """The low bits of a vertex's `lot` choose its register, which holds the place of the lowest one in the rest."""
     lots = vertices["lot"].to_numpy()
     rest = lots >> sketch_bits | 1 << 64 - sketch_bits
-    registers = np.zeros((len(lots), 1 << sketch_bits), np.uint8)
-    registers[np.arange(len(lots)), lots % (1 << sketch_bits)] = np.frexp(rest & -rest)[1]
-    return {"value": registers, "within": vertices["degree"].to_numpy()[:, None]}
+    sketches = np.zeros((len(lots), (1 << sketch_bits) + 4 * _LISTED), np.uint8)
+    sketches[np.arange(len(lots)), lots % (1 << sketch_bits)] = np.frexp(rest & -rest)[1]
+    _members(sketches)[:, -1] = lots % (_TOO_MANY - 1) + 1
+    return {"value": sketches, "within": vertices["degree"].to_numpy()[:, None]}
+
+
+def _members(sketches: np.ndarray) -> np.ndarray:
+    return sketches[:, -4 * _LISTED :].view(np.uint32)
+
+
+def _united(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The union of sketches, row by row. Their maximum is right as it is if either list is empty or marked."""
+    united = np.maximum(one, other)
+    both = (_members(one)[:, -1] % _TOO_MANY > 0) & (_members(other)[:, -1] % _TOO_MANY > 0)
+    merged = np.sort(np.hstack([_members(one)[both], _members(other)[both]]))
+    merged[:, :-1][merged[:, :-1] == merged[:, 1:]] = 0
+    merged.sort()
+    merged[merged[:, _LISTED - 1] > 0] = _TOO_MANY
+    _members(united)[both] = merged[:, _LISTED:]
+    return united
 
 
 def _grow(depth: int, max_depth: int, balls: Arrays, arrived: np.ndarray) -> bool:
     """Unite the `balls` with those of their neighbours, and tell whether any grew."""
-    grew = (arrived > balls["value"]).any(axis=1)
-    registers = np.maximum(balls.pop("value"), arrived, out=arrived)
+    sketches = _united(balls["value"], arrived)
+    grew = (sketches != balls.pop("value")).any(axis=1)
     if depth > 1:
         sizes = balls["within"][:, -1].copy()
-        sizes[grew] = np.maximum(sizes[grew], _estimates(registers[grew]) - 1)
+        sizes[grew] = np.maximum(sizes[grew], _sizes(sketches[grew]) - 1)
         balls["within"] = np.column_stack([balls["within"], sizes])
     if depth < max_depth:
-        balls["value"] = registers
+        balls["value"] = sketches
     return grew.any()
 
 
+def _sizes(sketches: np.ndarray) -> np.ndarray:
+    sizes, large = np.count_nonzero(_members(sketches), axis=1), _members(sketches)[:, -1] == _TOO_MANY
+    sizes[large] = np.maximum(_estimates(sketches[large, : -4 * _LISTED]), _LISTED + 1)
+    return sizes
+
+
 def _estimates(registers: np.ndarray) -> np.ndarray:
     """The size of each sketch by Ertl's estimator, which needs no correction for small or middling sets."""
     width = registers.shape[1]

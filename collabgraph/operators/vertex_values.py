@@ -54,10 +54,11 @@ class VertexValues:
         self._blocks = materialize(vertices.cogroup(ends).applyInArrow(build, _BLOCKS))
         discard(homes)
 
-    def step(self, fold: np.ufunc, update: Callable[[Arrays, np.ndarray], float]) -> float:
+    def step(self, fold: Callable, update: Callable[[Arrays, np.ndarray], float]) -> float:
         """Let `update` change each block's arrays, given the `fold` of the values of each vertex's neighbours.
 
-        Zero must be neutral to `fold`. Returns the largest of the numbers that `update` returned.
+        `fold` combines two arrays row by row, and zero must be neutral to it. For single numbers it must be a ufunc.
+        Returns the largest of the numbers that `update` returned.
         """
 
         def receive(messages: pa.Table) -> pa.Table:
@@ -139,13 +140,13 @@ def _wiring(ids: np.ndarray, ends: pa.Table) -> Arrays:
     return {"id": ids, "member": places, "opens": opens, "others": others, "sizes": sizes}
 
 
-def _bundled(fold: np.ufunc, value: np.ndarray, wiring: Arrays, inside: bool) -> np.ndarray:
+def _bundled(fold: Callable, value: np.ndarray, wiring: Arrays, inside: bool) -> np.ndarray:
     """What a block puts into each of its bundles that stay `inside` it, or else into each of the others."""
     wanted = np.repeat((wiring["others"] == _INSIDE) == inside, wiring["sizes"])[wiring["opens"].cumsum() - 1]
     return _folded(fold, value, wiring["member"][wanted], wiring["opens"][wanted].cumsum() - 1)
 
 
-def _folded(fold: np.ufunc, rows: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _folded(fold: Callable, rows: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each target from 0 on, the fold of the `rows` that are its `sources`."""
     counts = np.bincount(targets)
     totals = np.zeros((len(counts), *rows.shape[1:]), rows.dtype)

@@ -1,10 +1,11 @@
-"""Reach where a hub makes every ball large."""
+"""Reach where a hub makes every ball large, and where all are small."""
 
 import pytest
 
 from collabgraph.analytics.reach import approx_reach
-from tests.costs import measured
-from tests.helpers import graph_of, rows_of
+from tests.brute_force import hops, link
+from tests.costs import TEAMS, measured
+from tests.helpers import assert_same_rows, graph_of, rows_of
 
 
 def test_the_sketch_of_a_hub_is_not_shuffled_for_each_of_its_coauthors(spark):
@@ -13,3 +14,9 @@ def test_the_sketch_of_a_hub_is_not_shuffled_for_each_of_its_coauthors(spark):
     sizes, n_shuffled = measured(spark, lambda: approx_reach(network))
     assert all(row[2:] == pytest.approx((2_000, 2_000), rel=0.1) for row in rows_of(sizes))
     assert sizes.num_rows == 2_001 and n_shuffled < 4 * sizes.num_rows
+
+
+def test_small_balls_are_counted_exactly(spark):
+    circles = link(TEAMS)
+    expected = [(vertex, len(circle), len(hops(circles, vertex, limit=2)) - 1) for vertex, circle in circles.items()]
+    assert_same_rows(approx_reach(graph_of(spark, TEAMS).network, depths=(2,)), expected)
