@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.graph import Graph
+from collabgraph.operators.bundles import named_in_bundles
 from collabgraph.operators.network import both_ways, undirected
-from collabgraph.scratch import BROADCAST_ROWS, broadcast_if_small, materialize, materialize_with
-
-# A paper with more edges is hashed into bundles of about this many.
-BUNDLE_EDGES = 1024
+from collabgraph.scratch import BROADCAST_ROWS, materialize
 
 
 def distinct_values(rows: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -62,29 +60,13 @@ def with_name(rows: DataFrame, authors: DataFrame, id_column: str, name_column:
 def named_edges(graph: Graph) -> DataFrame:
     """Every edge with `author_1`, the name of `src`, and `author_2`, the name of `dest`.
 
-    With too many authors to broadcast, two joins would shuffle a title twice for every edge. The edges of a paper
-    then travel as one row instead, and each of its authors is looked up once.
+    With too many authors to broadcast, two joins would shuffle and sort a title twice for every edge. The edges then
+    travel in compressed bundles instead, and each author of a bundle is looked up once.
     """
     authors, collabs = graph.authors, graph.collabs
     if authors.count() <= BROADCAST_ROWS:
         return with_name(with_name(collabs, authors, "src", "author_1"), authors, "dest", "author_2")
-
-    def name_of(end: str) -> Column:
-        return F.get("_names", F.array_position("_ids", F.col(end)).cast("int") - 1)
-
-    within = authors.drop("id", "name").columns
-    bundles = _bundles(collabs, within)
-    names = (
-        bundles.select("_bundle", *within, F.explode(F.array_union("src", "dest")).alias("id"))
-        .join(authors, [*within, "id"])
-        .repartition("_bundle")
-        .groupBy("_bundle")
-        .agg(F.collect_list(F.struct("id", "name")).alias("known"))
-        .select("_bundle", F.col("known.id").alias("_ids"), F.col("known.name").alias("_names"))
-    )
-    named = bundles.join(names, "_bundle", "left")
-    edges = named.select(*named.drop("src", "dest").columns, F.inline(F.arrays_zip("src", "dest")))
-    return edges.select(*collabs.columns, name_of("src").alias("author_1"), name_of("dest").alias("author_2"))
+    return named_in_bundles(collabs, authors, src="author_1", dest="author_2")
 
 
 def edges_at(collabs: DataFrame, end: str, chosen: DataFrame) -> DataFrame:
@@ -134,16 +116,3 @@ def common_coauthors(graph: Graph, pairs: DataFrame) -> DataFrame:
     shared = pairs.join(of_source, "source_id").join(of_target, ["target_id", "id"])
     coauthors = graph.authors.join(circles.select(F.col("v").alias("id")), "id", "left_semi")
     return with_name(shared, coauthors, "id", "name")
-
-
-def _bundles(collabs: DataFrame, within: list[str]) -> DataFrame:
-    """A stored row, numbered `_bundle`, for edges that differ only in their ends. `src` and `dest` are arrays."""
-    paper, shared = [*within, "paper_id"], collabs.drop("src", "dest").columns
-    sizes = collabs.groupBy(*paper).agg(F.ceil(F.count("*") / BUNDLE_EDGES).alias("_n_parts"))
-    large, stats = materialize_with(sizes.where(F.col("_n_parts") > 1))
-    return materialize(
-        collabs.join(broadcast_if_small(large, stats.n_rows), paper, "left")
-        .groupBy(*paper, *collabs.drop("src", "dest", *paper).columns, F.pmod(F.xxhash64("src", "dest"), "_n_parts"))
-        .agg(F.collect_list(F.struct("src", "dest")).alias("_ends"))
-        .select(*shared, "_ends.src", "_ends.dest", F.monotonically_increasing_id().alias("_bundle"))
-    )

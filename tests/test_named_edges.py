@@ -4,10 +4,11 @@ import random
 from itertools import combinations
 
 from collabgraph import Graph, schemas
+from collabgraph.operators import lookup
 from collabgraph.operators.lookup import named_edges
 from collabgraph.scratch import BROADCAST_ROWS
 from tests.costs import measured
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, rows_of
 
 
 def test_titles_are_shuffled_by_paper_and_no_edge_is_lost_or_multiplied(spark, settings):
@@ -20,3 +21,26 @@ def test_titles_are_shuffled_by_paper_and_no_edge_is_lost_or_multiplied(spark, s
     named, n_shuffled = measured(spark, lambda: named_edges(graph))
     assert_same_rows(named, [(*edge, *(str(end) if end >= 0 else None for end in edge[:2])) for edge in edges])
     assert n_shuffled - authors.count() < len(edges) / 2
+
+
+def test_many_small_papers_are_named_without_shuffling_a_row_for_each(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    collabs = spark.range(25_000, numPartitions=1).selectExpr(
+        "id % 20 AS src", "id % 21 AS dest", "string(id div 2) AS paper_id", "md5(paper_id) AS title"
+    )
+    graph = Graph(spark.range(21).selectExpr("id", "string(id) AS name"), collabs)
+    named, n_shuffled = measured(spark, lambda: named_edges(graph))
+    assert_same_rows(named, [(*edge, *map(str, edge[:2])) for edge in rows_of(collabs)])
+    assert n_shuffled < 1_000
+
+
+def test_bundled_edges_take_their_names_from_their_own_graph(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    names = [(1, 0, "Al"), (1, 1, "Bo"), (2, 0, "Cy"), (None, 0, "Di"), (1, None, "Ed")]
+    edges = [(1, 0, 1, "Al", "Bo"), (2, 0, 1, "Cy", None), (None, 0, 0, None, None), (1, None, 0, None, "Al")] * 2
+    graph = Graph(
+        frame(spark, names, "harvest_id long, id long, name string"),
+        frame(spark, [(*edge[:3], "p") for edge in edges], "harvest_id long, src long, dest long, paper_id string"),
+    )
+    assert_same_rows(named_edges(graph).drop("paper_id"), edges)
