@@ -4,6 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from collabgraph.sources.files import count_input_files
+
 # A task that sorts or groups narrow rows gets between these numbers of them.
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 500_000
@@ -26,4 +28,4 @@ def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Redistribute a table read from fewer files than there are cores. Larger tables are left where they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if not rows.isStreaming and 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if not rows.isStreaming and 0 < count_input_files(rows) < cores else rows

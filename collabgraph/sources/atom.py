@@ -3,7 +3,6 @@
 Pages are parsed in the JVM by `from_xml` with a declared schema, so a lone author or category is still a list.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +10,15 @@ from collabgraph.functions.dates import iso_instant
 from collabgraph.functions.paper_ids import paper_id_of
 from collabgraph.operators.frames import computed_once
 from collabgraph.operators.partitioning import use_all_cores
+from collabgraph.sources.files import count_input_files, input_files
 
 NO_BODY = "no_body"
 MALFORMED = "malformed"
 NOT_A_FEED = "not_a_feed"
 
+FILES_PER_TASK = 2_000
+_PACKED_FILE = r"(?i)\.(br|bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|xz|zst|zstd)$"
+
 # Every value is read as text and typed afterwards: one bad date must not cost a whole page.
 _FEED_SCHEMA = """
     updated string,
@@ -43,8 +46,15 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     Without them a page belongs to harvest 0, is identified by a hash of its path and starts where its own header
     says. `fetched_at` is the file's modification time. The `empty_page_files` are included.
     """
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _as_pages(_with_metadata(texts)).union(empty_page_files(spark, folder))
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed, n_tasks = input_files(scan), _n_tasks(scan)
+    texts = _with_metadata(scan.withColumn("value", F.col("content").cast("string"))).coalesce(n_tasks)
+    # Only the text source unpacks files, but it takes several times as long to open one.
+    is_packed = F.col("path").rlike(_PACKED_FILE)
+    if not listed.where(is_packed).isEmpty():
+        unpacked = _with_metadata(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+        texts = texts.where(~is_packed).union(unpacked.where(is_packed).coalesce(n_tasks))
+    return _as_pages(texts).union(_empty_pages(scan, listed, n_tasks))
 
 
 def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +68,7 @@ def empty_page_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark lists them but gives them no row, so they are its listing less the files that a scan reports. No file is read.
     """
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    path = F.regexp_replace("path", ":///", ":/").alias("path")
-    empty = listed.select(path).subtract(scan.select("_metadata.file_path").toDF("path").select(path))
-    return _as_pages(empty.withColumns({"value": F.lit(""), "modified": F.lit(None).cast("timestamp")}))
+    return _empty_pages(scan, input_files(scan), _n_tasks(scan))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -119,6 +126,18 @@ def page_entries(parsed: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
+def _n_tasks(scan: DataFrame) -> int:
+    """Spark alone would start a task for every few dozen files, however small they are."""
+    return max(scan.sparkSession.sparkContext.defaultParallelism, count_input_files(scan) // FILES_PER_TASK)
+
+
+def _empty_pages(scan: DataFrame, listed: DataFrame, n_tasks: int) -> DataFrame:
+    path = F.regexp_replace("path", ":///", ":/").alias("path")
+    filled = scan.select("_metadata.file_path").toDF("path").coalesce(n_tasks)
+    empty = listed.select(path).subtract(filled.select(path))
+    return _as_pages(empty.withColumns({"value": F.lit(""), "modified": F.lit(None).cast("timestamp")}))
+
+
 def _with_metadata(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("value", "_metadata.file_path AS path", "_metadata.file_modification_time AS modified")
 

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_PATHS_PER_TASK = 5_000
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at `path`, read with a declared schema."""
@@ -28,6 +30,20 @@ def reads_from(rows: DataFrame, folder: str) -> bool:
     return any(_plain(name).startswith(_plain(prefix)) for name in rows.inputFiles())
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """The length of `rows.inputFiles()`, which would fetch every path from the JVM by a call of its own."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """`rows.inputFiles()` as a column `path`, without passing them through Python."""
+    spark, scala = rows.sparkSession, rows.sparkSession._jvm.scala
+    listed = scala.jdk.javaapi.CollectionConverters.asJava(scala.Predef.genericWrapArray(rows._jdf.inputFiles()))
+    paths = spark._jsc.parallelize(listed, len(listed) // _PATHS_PER_TASK + 1)
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths.rdd(), strings).toDF(), spark).toDF("path")
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """`location` with its scheme and absolute path, so that it means the same on every machine."""
     system, path = _locate(spark, location)
