@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collabgraph.functions.sets import subsets
-from collabgraph.operators.circles import Circles, as_closeness, share_of, summed_shares
+from collabgraph.operators.circles import Circles, as_closeness, summed_shares
 from collabgraph.operators.frames import computed_once, union_all
+from collabgraph.operators.introductions import introductions, unlinked
 from collabgraph.operators.ordering import top_per, with_position
 from collabgraph.operators.pairing import tiled_join
-from collabgraph.operators.partitioning import spread
-from collabgraph.scratch import materialize
+from collabgraph.scratch import broadcast_if_small, materialize, materialize_with
 
 SHORT_SIGNATURE = 6
 
@@ -42,7 +42,9 @@ def suggest_coauthors(
     def best(rows: DataFrame) -> DataFrame:
         return top_per(rows.select("id", "candidate", "shared", "score"), ["id"], n, F.desc("score"), "candidate")
 
-    finalists = union_all(best(with_appeal(listed).withColumn("score", score)) for listed in _introduced(circles))
+    everyone = circles.network.degrees.select(F.col("id").alias("candidate"))
+    introduced = _introduced(circles, with_appeal(everyone) if appeal is None else appeal)
+    finalists = union_all(best(listed.withColumn("score", score)) for listed in introduced)
     if not circles.max_hubs:
         return finalists
     finalists = materialize(finalists)
@@ -57,46 +59,43 @@ def suggest_coauthors(
         .join(circles.network.degrees, "id")
         .select("id", "hubs", (F.col("degree") + n + 1).alias("need"))
     )
-    shortlisted = best(_unlinked(circles, _shortlisted(materialize(askers), members, score)))
+    askers, stats = materialize_with(askers)
+    asking = broadcast_if_small(askers.select("id"), stats.n_rows)
+    own_arcs = circles.network.arcs.join(asking.toDF("u"), "u", "left_semi")
+    shortlisted = best(unlinked(_shortlisted(askers, members, score), own_arcs))
+    contested, settled = (finalists.join(asking, "id", how) for how in ("left_semi", "left_anti"))
     # A shortlist understates a candidate who was also introduced by an ordinary co-author.
-    return best(_at_their_best(finalists.union(shortlisted), "id"))
-
-
-def _introduced(circles: Circles) -> list[DataFrame]:
-    """Every `id` and unlinked `candidate` with an ordinary co-author in common, in parts partitioned differently."""
-    offers = circles.lists.where(F.size("circle") > 1).select(F.explode("circle"), "circle").toDF("id", "offered")
-    # An ordinary vertex has its candidates counted inside its partition. A hub has too many, so they are shuffled.
-    local = spread(circles.of_ordinary(offers, "id"), "id").join(circles.lists.hint("shuffle_hash"), "id")
-    parts = [_tally(local, F.array_except("offered", "circle"))]
-    if circles.max_hubs:
-        parts.append(_unlinked(circles, _tally(circles.of_hubs(offers, "id"), F.col("offered"))))
-        parts = [_credited_with_hubs(circles, listed) for listed in parts]
-    return [listed.withColumn("closeness", as_closeness(F.col("share"))) for listed in parts]
-
-
-def _tally(offers: DataFrame, candidates: Column) -> DataFrame:
-    return (
-        offers.select("id", share_of(F.size("offered")).alias("share"), F.explode(candidates).alias("candidate"))
-        .where(F.col("id") != F.col("candidate"))
-        .groupBy("id", "candidate")
-        .agg(F.count("*").alias("shared"), F.sum("share").alias("share"))
+    return settled.union(best(_at_their_best(contested.union(shortlisted), "id")))
+
+
+def _introduced(circles: Circles, appeal: DataFrame) -> list[DataFrame]:
+    """The `introductions` with the candidate's `appeal`, credited with the hubs that each pair shares."""
+    appeal = appeal.select(F.col("candidate").alias("id"), "appeal", F.lit(True).alias("eligible"))
+    vertices = circles.network.degrees.join(appeal, "id", "left").join(circles.signatures, "id", "left")
+    vertices = materialize(vertices.select("id", F.struct("eligible", "appeal", "hubs").alias("profile")))
+    # Many vertices have the same appeal and hubs, so the table of those is mostly small enough to broadcast.
+    numbered = with_position(vertices.select("profile").distinct(), "trait", ["profile"])
+    profiles, stats = materialize_with(
+        numbered.withColumn("trait", F.col("trait").cast("int")),
+        n_hubs=F.zeroifnull(F.sum(F.array_size("profile.hubs"))),
     )
+    profiles = broadcast_if_small(profiles, stats.n_rows + stats.n_hubs)
+    parts = introductions(circles, vertices.join(profiles, "profile").select("id", "trait"))
+    return [_credited_with_hubs(listed, profiles) for listed in parts]
 
 
-def _credited_with_hubs(circles: Circles, tallies: DataFrame) -> DataFrame:
-    theirs = circles.signatures.select("id", "hubs.id").toDF("candidate", "theirs")
+def _credited_with_hubs(tallies: DataFrame, profiles: DataFrame) -> DataFrame:
+    own = profiles.select("trait", "profile.hubs").toDF("own_trait", "hubs")
+    theirs = profiles.where("profile.eligible").selectExpr("trait", "profile.appeal", "profile.hubs.id AS theirs")
     both = F.filter("hubs", lambda hub: F.array_contains("theirs", hub.id))
-    credited = {
-        "shared": F.col("shared") + F.zeroifnull(F.array_size("both")),
-        "share": F.col("share") + F.zeroifnull(summed_shares("both")),
-    }
-    joined = tallies.join(circles.signatures, "id", "left").join(theirs, "candidate", "left")
-    return joined.withColumn("both", computed_once(both)).withColumns(credited).select(*tallies.columns)
-
-
-def _unlinked(circles: Circles, candidates: DataFrame) -> DataFrame:
-    arcs = circles.network.arcs.select(F.col("u").alias("id"), F.col("v").alias("candidate"))
-    return candidates.join(arcs, ["id", "candidate"], "left_anti")
+    joined = tallies.join(theirs, "trait").join(own, "own_trait").withColumn("both", computed_once(both))
+    return joined.select(
+        "id",
+        "candidate",
+        "appeal",
+        (F.col("shared") + F.zeroifnull(F.array_size("both"))).alias("shared"),
+        as_closeness(F.col("share") + F.zeroifnull(summed_shares("both"))).alias("closeness"),
+    )
 
 
 def _shortlisted(askers: DataFrame, members: DataFrame, score: Column) -> DataFrame:

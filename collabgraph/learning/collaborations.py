@@ -9,6 +9,7 @@ from collabgraph.learning.logistic import LogisticModel, fit_logistic
 from collabgraph.learning.outcome import Outcome, success_report
 from collabgraph.operators.build import author_table, mentions
 from collabgraph.operators.circles import Circles
+from collabgraph.operators.frames import computed_once
 from collabgraph.operators.lookup import with_name
 from collabgraph.operators.network import Network, both_ways
 from collabgraph.operators.ordering import with_position
@@ -82,11 +83,11 @@ def _tie_features() -> dict[str, Column]:
 
 def _rehearse(teams: DataFrame, network: Network, year: int, n_negatives: int, max_circle: int | None) -> LogisticModel:
     """Learn which friends of friends at the start of `year` went on to be linked in `network`."""
-    earlier = Network(network.links.where(F.col("year") < year))
+    earlier = Circles(Network(network.links.where(F.col("year") < year)), max_circle)
     apart = _sampled_friends_of_friends(earlier, n_negatives).join(network.arcs, ["u", "v"], "left_anti")
     together = network.arcs.where(F.col("year") >= year).select("u", "v", F.lit(True))
     pairs = materialize(together.union(apart.select("u", "v", F.lit(False))).toDF("id_1", "id_2", "joined"))
-    examples = Circles(earlier, max_circle).ties(pairs).withColumns(_tie_features())
+    examples = earlier.ties(pairs).withColumns(_tie_features())
     examples = examples.withColumnRenamed("id_2", "candidate").join(materialize(_activity(teams, year)), "candidate")
     # Each common co-author draws a pair with a chance of about `n_negatives` over its degree.
     stands_for = F.when(F.col("joined"), 1).otherwise(F.ceil(1 / (n_negatives * F.col("closeness"))))
@@ -94,14 +95,23 @@ def _rehearse(teams: DataFrame, network: Network, year: int, n_negatives: int, m
     return fit_logistic(examples, ties + _CANDIDATE_FEATURES, "joined", rising=ties, weight=stands_for)
 
 
-def _sampled_friends_of_friends(network: Network, per_arc: int) -> DataFrame:
+def _sampled_friends_of_friends(circles: Circles, per_arc: int) -> DataFrame:
     """Each circle is seated on a ring in hash order, and every member `u` paired with the next `per_arc` as `v`."""
-    seats = with_position(network.arcs.select("u", "v", F.xxhash64("u", "v").alias("lot")), "seat", ["lot", "v"], ["u"])
-    seats = materialize(seats.select("u", "seat", "v").toDF("id", "seat", "u"))
     onward = F.explode(F.sequence(F.lit(1), F.least(F.col("degree") - 1, F.lit(per_arc))))
-    looking = seats.join(network.degrees.where("degree > 1"), "id").withColumn("onward", onward)
-    looking = looking.withColumn("seat", (F.col("seat") + F.col("onward")) % F.col("degree"))
-    return looking.join(seats.withColumnRenamed("u", "v"), ["id", "seat"]).select("u", "v").distinct()
+    next_seat = (F.col("seat") + F.col("onward")) % F.col("degree")
+    lots = F.transform("circle", lambda member: F.struct(F.xxhash64("id", member), member.alias("member")))
+    rings = circles.lists.withColumn("degree", F.size("circle")).where("degree > 1")
+    rings = rings.select("degree", computed_once(F.sort_array(lots)["member"]).alias("ring"))
+    seated = rings.select("*", F.posexplode("ring").alias("seat", "u")).withColumn("onward", onward)
+    pairs = seated.select("u", F.get("ring", next_seat).alias("v"))
+    if circles.max_hubs:
+        # The ring of a hub does not fit an array, so its seats are rows.
+        arcs = circles.of_hubs(circles.network.arcs, "u").select("u", "v", F.xxhash64("u", "v").alias("lot"))
+        seats = materialize(with_position(arcs, "seat", ["lot", "v"], ["u"]).selectExpr("u AS id", "seat", "v AS u"))
+        looking = seats.join(circles.hubs.where("degree > 1"), "id").withColumn("onward", onward)
+        met = looking.withColumn("seat", next_seat).join(seats.withColumnRenamed("u", "v"), ["id", "seat"])
+        pairs = pairs.union(met.select("u", "v"))
+    return pairs.distinct()
 
 
 def _hit_rate(chosen: DataFrame, network: Network, later_links: DataFrame) -> DataFrame:

@@ -79,11 +79,24 @@ class Circles:
 
     def ties(self, pairs: DataFrame) -> DataFrame:
         """`shared_neighbours` with `closeness`, the sum of 1/degree over them."""
-        common = self.side_by_side(pairs).select(*pairs.columns, F.explode(F.array_intersect("circle_1", "circle_2")))
-        common = common.union(self._common_with_hubs(pairs)) if self.max_hubs else common
-        weighed = common.toDF(*pairs.columns, "id").join(self.network.degrees, "id").groupBy(*pairs.columns)
-        closeness = as_closeness(F.sum(share_of(F.col("degree"))))
-        return weighed.agg(F.count("*").alias("shared"), closeness.alias("closeness"))
+        shares = self.network.degrees.select(F.col("id").alias("v"), share_of(F.col("degree")).alias("share"))
+        weighed = self.of_ordinary(self.network.arcs, "u").join(shares, "v").groupBy(F.col("u").alias("id_2"))
+        second = weighed.agg(F.map_from_entries(F.collect_list(F.struct("v", "share"))).alias("shares"))
+        ordinary = spread(self.of_ordinary(self.of_ordinary(pairs, "id_1"), "id_2"), "id_1")
+        # Shares are added up inside a pair's row, as members of similar teams have very many neighbours in common.
+        both = F.map_zip_with(F.map_from_arrays("common", "common"), "shares", lambda _, v, share: F.nvl2(v, share, v))
+        total = F.aggregate(F.map_values(both), F.lit(0).cast("long"), lambda so_far, one: so_far + F.zeroifnull(one))
+        tied = (
+            ordinary.join(self.lists.toDF("id_1", "circle"), "id_1")
+            .join(second, "id_2")
+            .withColumn("common", computed_once(F.array_intersect("circle", F.map_keys("shares"))))
+            .where(F.size("common") > 0)
+            .select(*pairs.columns, F.size("common").cast("long").alias("shared"), total.alias("share"))
+        )
+        if self.max_hubs:
+            common = self._common_with_hubs(pairs).join(shares, "v").groupBy(*pairs.columns)
+            tied = tied.union(common.agg(F.count("*"), F.sum("share")))
+        return tied.select(*pairs.columns, "shared", as_closeness(F.col("share")).alias("closeness"))
 
     def _common_with_hubs(self, pairs: DataFrame) -> DataFrame:
         """Walk the links of the end that has fewer, and look each neighbour up among those of the hub."""
