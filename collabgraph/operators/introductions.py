@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from collabgraph.operators.circles import Circles, share_of
 from collabgraph.operators.partitioning import in_bounded_tasks
-from collabgraph.scratch import broadcast_if_small, materialize_with
+from collabgraph.scratch import broadcast_if_small, materialize, materialize_with
 
 # Teams are sought among circles above this size, and kept if they have this many members. No result depends on either.
 LARGE_CIRCLE, MIN_TEAM = 12, 6
@@ -74,7 +74,7 @@ def _lists(circles: Circles, traits: DataFrame) -> tuple[DataFrame, int]:
     teams, known = _teams(circles)
     members = traits.join(teams, "id", "left").join(known, "id", "left").toDF("member", "trait", "theirs", "known_to")
     arcs = circles.lists.join(teams, "id", "left").select("id", "team", F.explode("circle").alias("member"))
-    arcs = arcs.join(members, "member").select(
+    arcs = arcs.join(materialize(members), "member").select(
         "id",
         "member",
         "trait",
