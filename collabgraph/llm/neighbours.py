@@ -1,7 +1,8 @@
 """The exact BM25 neighbours of passages, among all passages of a corpus.
 
-Every seed asks every shard of the index with all its terms, and the shards' top lists are merged. The work is thus
-seeds times passages. Terms are token ids.
+Every seed asks every segment of the index with all its terms, and the segments' top lists are merged. Upper bounds and
+sums in single precision rule out most passages, and the rest are ranked by exact scores. The work is still seeds times
+passages. Terms are token ids.
 """
 
 from collections.abc import Iterator
@@ -11,136 +12,274 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collabgraph.llm.ragged import Ragged, offsets_of, ranges
+from collabgraph.llm.posting_shards import Queries, Shard, leeway
+from collabgraph.llm.ragged import Ragged, offsets_of, ranges, slices
+from collabgraph.scratch import discard, free_shuffles, materialize
 
 # The usual BM25 parameters: saturation of term frequency, and strength of length normalisation.
 K1, B = 1.2, 0.75
 # Multiples of this add up without rounding, so a score is the same in any shard and any order of summing.
 _GRAIN = 2.0**-30
-# A term that this share of all pairs of query and passage have in common is cheaper in a matrix product.
-_DENSE_SHARE = 1 / 400
-_SEEDS_PER_BLOCK = 128
-_HIT = np.dtype([("seed", np.int16), ("passage", np.int64), ("score", np.float64)])
+
+# The sizes below set time and memory, and no result depends on them. A task holds one segment at a time.
+_SEGMENT_PASSAGES, _SEGMENT_BYTES, _FILE_PASSAGES = 1 << 16, 16 << 20, 4096
+_SEEDS_PER_BLOCK, _ROWS_AT_ONCE, _TIES_WORTH_A_TABLE = 256, 512, 4096
+_MOST_TOPICS, _TOPIC_SAMPLE, _TOPIC_STEPS, _PROFILE_SIZE, _SAME_TOPIC = 48, 2048, 10, 1021, 0.9
+
+# `cut` marks the end of a segment's list that was kept shorter than the seed asked for.
+_HIT = np.dtype([("seed", np.int16), ("passage", np.int64), ("score", np.float64), ("cut", bool)])
 _LISTS = "block long, hits binary"
+# A bag is a passage's distinct terms, each followed by its count.
+_BAGS = "number long, topic long, bag binary"
 
 
 class InvertedIndex:
-    """The BM25 index of one shard's `passages`."""
+    """The BM25 index of one segment's `passages`: rows of tokens, or of distinct terms if their `counts` are given.
 
-    def __init__(self, passages: Ragged, rarity: np.ndarray, mean_length: float):
-        term, holder, count = postings(passages, len(rarity))
-        self._n_passages, self._holder = len(passages), holder.astype(np.int64)
-        self._n_holders = np.bincount(term, minlength=len(rarity))
-        self._first_posting = offsets_of(self._n_holders)
-        damping = K1 * (1 - B + B * passages.lengths / mean_length)
-        self._weight = np.ceil(count / (count + damping[holder]) * (K1 + 1) * rarity[term] / _GRAIN) * _GRAIN
+    Passages of one of the `topics` and of like weight share a shard, so that a seed can pass over whole shards.
+    """
 
-        dense = np.flatnonzero(self._n_holders**2 > _DENSE_SHARE * len(passages) ** 2)
-        self._dense_row = np.full(len(rarity), -1)
-        self._dense_row[dense] = np.arange(len(dense))
-        self._dense = self._added_up(np.arange(len(dense)), dense, len(dense))
+    def __init__(
+        self,
+        passages: Ragged,
+        rarity: np.ndarray,
+        mean_length: float,
+        counts: np.ndarray | None = None,
+        topics: np.ndarray | None = None,
+        shard_size: int = 2048,
+    ):
+        self._terms, counts = term_counts(passages, len(rarity)) if counts is None else (passages, counts)
+        self._n_ids, self._weights = len(rarity), _weights(self._terms, counts, rarity, mean_length)
+        topics = np.zeros(len(passages), np.int64) if topics is None else topics
+        heaviest_first, self._shards = np.argsort(-self._weights.reduce(np.add, self._weights.values)), []
+        for topic in np.unique(topics):
+            own = heaviest_first[topics[heaviest_first] == topic]
+            for rows in np.array_split(own, -(-len(own) // shard_size)):
+                self._shards.append((topic, rows, self._shard(rows, np.float32)))
+        self._shards.sort(key=lambda entry: -entry[2].heaviest)
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """The BM25 score of every passage for a query of distinct `terms`."""
-        return self.score_table(Ragged.of_lengths(terms, [len(terms)]))[0]
-
-    def score_table(self, queries: Ragged) -> np.ndarray:
-        """One row of `scores` for each of `queries`."""
-        query, row = queries.owners(), self._dense_row[queries.values]
-        is_dense = row >= 0
-        asked = np.zeros((len(queries), len(self._dense)))
-        asked[query[is_dense], row[is_dense]] = 1
-        scores = asked @ self._dense
-        scores += self._added_up(query[~is_dense], queries.values[~is_dense], len(queries))
-        return scores
-
-    def _added_up(self, rows: np.ndarray, terms: np.ndarray, n_rows: int) -> np.ndarray:
-        """A table with a column per passage, in which the weights of each of `terms` are added to its row."""
-        n_holders = self._n_holders[terms]
-        found = ranges(self._first_posting[terms], n_holders)
-        cells = np.repeat(rows * self._n_passages, n_holders) + self._holder[found]
-        return np.bincount(cells, self._weight[found], n_rows * self._n_passages).reshape(n_rows, self._n_passages)
+        rows = np.arange(len(self._terms))
+        return self._rescored(Ragged.of_lengths(terms, [len(terms)]), _hits(0, rows, 0))["score"]
+
+    def best(self, queries: Queries, depths: np.ndarray, topic: int = 0) -> np.ndarray:
+        """The `depths` best hits of each of `queries`, ordered by query and rank. The `topic` is searched first."""
+        depths, allowance = np.minimum(depths, len(self._terms)), leeway(queries.terms.lengths)
+        peaks, floors = np.zeros((len(depths), depths.max()), np.float32), np.zeros(len(depths), np.float32)
+        exact, rough = np.empty(0, _HIT), [np.empty(0, _HIT)]
+        for _, rows, shard in sorted(self._shards, key=lambda entry: entry[0] != topic):
+            if floors.min() > shard.heaviest or not len(seeds := np.flatnonzero(shard.ceilings(queries) >= floors)):
+                continue
+            table = shard.score_table(queries, seeds)
+            gaining = table.max(axis=1) >= floors[seeds]
+            table, seeds = table[gaining], seeds[gaining]
+            peaks[seeds] = np.sort(np.partition(np.hstack([peaks[seeds], table]), shard.size)[:, shard.size :])
+            floors[seeds] = peaks[seeds, -depths[seeds]] / allowance[seeds]
+            cells = np.flatnonzero(table >= floors[seeds, None])
+            hits = _hits(seeds[cells // shard.size], rows[cells % shard.size], table.take(cells))
+            if len(hits) < depths[seeds].sum() + _TIES_WORTH_A_TABLE:
+                rough.append(hits)
+            else:
+                hits["score"] = self._shard(rows, np.float64).score_table(queries, seeds).take(cells)
+                exact = _top(np.concatenate([exact, hits]), depths)
+        rough = np.concatenate([hits[hits["score"] >= floors[hits["seed"]]] for hits in rough])
+        return _top(np.concatenate([exact, self._rescored(queries.terms, rough)]), depths)
+
+    def _shard(self, rows: np.ndarray, dtype) -> Shard:
+        return Shard(self._terms.take(rows), self._weights.take(rows), dtype)
+
+    def _rescored(self, queries: Ragged, hits: np.ndarray) -> np.ndarray:
+        """The `hits` with their exact scores, ordered by query."""
+        asked = np.zeros(len(queries) * self._n_ids, bool)
+        asked[queries.owners() * self._n_ids + queries.values] = True
+        hits = hits.take(np.argsort(hits["seed"], kind="stable"))
+        for some in (hits[first : first + _ROWS_AT_ONCE] for first in range(0, len(hits), _ROWS_AT_ONCE)):
+            rows = some["passage"].copy()
+            terms, weights = self._terms.take(rows), self._weights.take(rows)
+            cells = np.repeat(some["seed"].astype(np.int64) * self._n_ids, terms.lengths)
+            cells += terms.values
+            some["score"] = terms.reduce(np.add, weights.values * asked.take(cells))
+        return hits
 
 
 class CorpusIndex:
-    """A search over stored `passages` (`key`, `ids`). A passage is known by the place of its key in `keys`."""
+    """A search over stored `passages` (`key`, `ids`), which are known by the place of their key in `keys`.
 
-    def __init__(self, passages: DataFrame, keys: np.ndarray, rarity: np.ndarray, mean_length: float, shard_size: int):
-        self._passages, self._spark, self._keys = passages.select("key", "ids"), passages.sparkSession, keys
-        self._rarity, self._mean_length, self._shard_size = rarity, mean_length, shard_size
-        self._id_type = np.min_scalar_type(len(rarity) - 1)
-        self._numbering = self._spark.sparkContext.broadcast((np.sort(keys), np.argsort(keys)))
+    `lengths` has the number of ids for each of `keys`. Terms are counted once, into a table that `release` frees.
+    """
+
+    def __init__(self, passages: DataFrame, keys: np.ndarray, lengths: np.ndarray, rarity: np.ndarray, shard_size: int):
+        self._spark, self._rarity, self._shard_size = passages.sparkSession, rarity, shard_size
+        self._mean_length = int(lengths.sum()) / max(len(keys), 1)
+        self._bag_type = np.min_scalar_type(lengths.max(initial=len(rarity) - 1))
+        self._bags = materialize(_bags(passages.select("key", "ids"), keys, len(rarity), self._bag_type))
 
     def best(self, seeds: np.ndarray, depths: np.ndarray, unused: np.ndarray) -> list[np.ndarray]:
-        """For each of `seeds`, its `depths` best among all passages marked `unused`. Ties go to the earlier one."""
-        context, queries = self._spark.sparkContext, self._terms(seeds)
-        bounds = [*range(0, len(seeds), _SEEDS_PER_BLOCK), len(seeds)]
-        blocks = [(queries.rows(first, last), depths[first:last]) for first, last in zip(bounds, bounds[1:])]
-        request = context.broadcast((blocks, np.packbits(unused)))
-        numbering, shard_size, id_type = self._numbering, self._shard_size, self._id_type
-        rarity, mean_length = self._rarity, self._mean_length
-
-        def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, InvertedIndex]]:
-            (keys, places), wanted = numbering.value, np.unpackbits(request.value[1])
-            for batch in batches:
-                numbers = places[keys.searchsorted(batch["key"].to_numpy())]
-                rows = np.flatnonzero(wanted[numbers])
-                for some in (rows[first : first + shard_size] for first in range(0, len(rows), shard_size)):
-                    tokens = Ragged.of_bytes(batch["ids"].take(some), id_type)
-                    yield numbers[some], InvertedIndex(tokens, rarity, mean_length)
+        """For each of `seeds`, its `depths` best among all passages marked `unused`. Ties go to the earlier one.
+
+        Passages are dealt to segments by hash, so each sends little more than its share of a list. If all of that
+        share is among the best, the segment may have more, and the seed asks again for whole lists.
+        """
+        lists, doubtful = self._search(seeds, depths, unused, whole=False)
+        if len(doubtful):
+            again, _ = self._search(seeds[doubtful], depths[doubtful], unused, whole=True)
+            for place, passages in zip(doubtful, again):
+                lists[place] = passages
+        free_shuffles(self._spark, sum(map(len, lists)))
+        return lists
+
+    def release(self) -> None:
+        discard(self._bags)
+
+    def _search(self, seeds: np.ndarray, depths: np.ndarray, unused: np.ndarray, whole: bool) -> tuple[list, list]:
+        """The merged list of each seed, and the places of the seeds whose list may lack a passage."""
+        context, n_unused = self._spark.sparkContext, int(unused.sum())
+        places, blocks = zip(*self._blocks(seeds, depths))
+        request, block_depths = context.broadcast((blocks, np.packbits(unused))), [depths[own] for own in places]
+        rarity, mean_length, shard_size, bag_type = self._rarity, self._mean_length, self._shard_size, self._bag_type
+
+        def answers(segment: pa.Table) -> Iterator[np.ndarray]:
+            numbers, (terms, counts) = segment["number"].to_numpy(), _unpacked(segment, bag_type)
+            index = InvertedIndex(terms, rarity, mean_length, counts, segment["topic"].to_numpy(), shard_size)
+            for (queries, topic), asked in zip(request.value[0], block_depths):
+                sent = asked if whole else _ample_share(asked, len(numbers) / n_unused)
+                hits = index.best(Queries(queries), sent, topic)
+                hits["passage"] = numbers[hits["passage"]]
+                hits["cut"][np.cumsum(np.minimum(sent, len(numbers))) - 1] = sent < np.minimum(asked, len(numbers))
+                yield hits
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asking = [(terms, _TopLists(sizes)) for terms, sizes in request.value[0]]
-            for numbers, index in shards(batches):
-                for terms, lists in asking:
-                    lists.offer(numbers, index.score_table(terms))
-            for block, (_, lists) in enumerate(asking):
-                yield pa.record_batch({"block": [block], "hits": [lists.hits.tobytes()]})
+            lists = [np.empty(0, _HIT)] * len(block_depths)
+            for segment in _segments(batches, np.unpackbits(request.value[1]).view(bool)):
+                for block, hits in enumerate(answers(segment)):
+                    lists[block] = _top(np.concatenate([lists[block], hits]), block_depths[block])
+            for block, hits in enumerate(lists):
+                yield pa.record_batch({"block": [block], "hits": [hits.tobytes()]})
 
         def merge(found: pa.Table) -> pa.Table:
             block, hits = found["block"][0].as_py(), np.frombuffer(b"".join(found["hits"].to_pylist()), _HIT)
-            return pa.table({"block": [block], "hits": [_top(hits, depths[bounds[block] :]).tobytes()]})
+            return pa.table({"block": [block], "hits": [_top(hits, block_depths[block]).tobytes()]})
 
-        # With few tasks, each list meets many shards and soon turns nearly all passages away unsorted.
-        found = self._passages.coalesce(context.defaultParallelism).mapInArrow(search, _LISTS)
+        # With few tasks, segments are large, and a seed soon turns nearly all passages away unsorted.
+        found = self._bags.coalesce(context.defaultParallelism).mapInArrow(search, _LISTS)
         merged = found.groupBy("block").applyInArrow(merge, _LISTS).coalesce(context.defaultParallelism).toArrow()
         request.destroy()
-        hits = np.frombuffer(b"".join(merged.sort_by("block")["hits"].to_pylist()), _HIT)
-        return np.split(hits["passage"], np.cumsum(np.minimum(depths, unused.sum()))[:-1])
-
-    def _terms(self, seeds: np.ndarray) -> Ragged:
-        wanted = self._spark.createDataFrame(pa.table({"key": self._keys[seeds], "place": np.arange(len(seeds))}))
-        found = self._passages.join(F.broadcast(wanted), "key").coalesce(self._spark.sparkContext.defaultParallelism)
-        tokens = Ragged.of_bytes(found.toArrow().sort_by("place")["ids"].combine_chunks(), self._id_type)
-        term, seed, _ = postings(tokens, len(self._rarity))
-        return Ragged.of_lengths(term[np.argsort(seed, kind="stable")], np.bincount(seed))
-
-
-class _TopLists:
-    """The best passages so far for each seed of a block."""
-
-    def __init__(self, depths: np.ndarray):
-        self._depths, self._floors, self.hits = depths, np.zeros(len(depths)), np.empty(0, _HIT)
-
-    def offer(self, passages: np.ndarray, scores: np.ndarray) -> None:
-        if not len(self.hits) and (deepest := self._depths.max()) < len(passages):
-            self._floors = np.partition(scores, -deepest)[:, -deepest].copy()
-        cells = np.flatnonzero(scores >= self._floors[:, None])
-        seed, column = np.divmod(cells, len(passages))
-        new = np.empty(len(cells), _HIT)
-        new["seed"], new["passage"], new["score"] = seed, passages[column], scores.take(cells)
-        self.hits = _top(np.concatenate([self.hits, new]), self._depths)
-        sizes = np.bincount(self.hits["seed"], minlength=len(self._depths))
-        full = sizes == self._depths
-        self._floors[full] = self.hits["score"][np.cumsum(sizes)[full] - 1]
-
-
-def postings(passages: Ragged, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, passage and count for each term of each passage, sorted by term."""
-    shift = len(passages).bit_length()
-    key_type = np.uint32 if n_ids << shift <= 1 << 32 else np.int64
-    keys, counts = np.unique(passages.values.astype(key_type) << shift | passages.owners(key_type), return_counts=True)
-    return keys >> shift, keys & (1 << shift) - 1, counts.astype(np.float32)
+        lists, doubtful = [None] * len(seeds), []
+        for block, stored in zip(merged["block"].to_pylist(), merged["hits"]):
+            own, hits = places[block], np.frombuffer(stored.as_buffer(), _HIT)
+            doubtful.extend(own[np.unique(hits["seed"][hits["cut"]])])
+            for place, passages in zip(own, hits["passage"].reshape(len(own), -1).copy()):
+                lists[place] = passages
+        return lists, doubtful
+
+    def _blocks(self, seeds: np.ndarray, depths: np.ndarray) -> Iterator[tuple[np.ndarray, tuple[Ragged, int]]]:
+        """Blocks of like `seeds` that ask for one depth: their places, and their terms with their main topic."""
+        wanted = self._spark.createDataFrame(pa.table({"number": seeds, "place": np.arange(len(seeds))}))
+        found = self._bags.join(F.broadcast(wanted), "number").coalesce(self._spark.sparkContext.defaultParallelism)
+        found = found.toArrow().sort_by("place")
+        topics, (terms, _) = found["topic"].to_numpy(), _unpacked(found, self._bag_type)
+        order = np.lexsort((terms.lengths, topics))
+        for depth in np.unique(depths):
+            alike = order[depths[order] == depth]
+            for own in np.array_split(alike, -(-len(alike) // _SEEDS_PER_BLOCK)):
+                yield own, (terms.take(own), topics[own[len(own) // 2]])
+
+
+def term_counts(passages: Ragged, n_ids: int) -> tuple[Ragged, np.ndarray]:
+    """The distinct terms of each of `passages`, and how often each stands there."""
+    shift = (n_ids - 1).bit_length()
+    key_type = np.uint32 if len(passages) << shift <= 1 << 32 else np.int64
+    keys, counts = np.unique(passages.owners(key_type) << shift | passages.values.astype(key_type), return_counts=True)
+    terms = (keys & (1 << shift) - 1).astype(passages.values.dtype)
+    return Ragged.of_lengths(terms, np.bincount(keys >> shift, minlength=len(passages))), counts
+
+
+def _bags(passages: DataFrame, keys: np.ndarray, n_ids: int, bag_type: np.dtype) -> DataFrame:
+    """The `_BAGS` of `passages`, dealt by hash to small partitions."""
+    context, id_type = passages.sparkSession.sparkContext, np.min_scalar_type(n_ids - 1)
+    numbering = context.broadcast((np.sort(keys), np.argsort(keys)))
+    sample = passages.sample(_TOPIC_SAMPLE / max(len(keys), _TOPIC_SAMPLE), seed=0).toArrow()
+    centres = _topic_centres(_profiles(Ragged.of_bytes(sample["ids"].combine_chunks(), id_type)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, numbers = numbering.value
+        for some in (batch[rows] for batch in batches for rows in slices(batch["ids"])):
+            terms, counts = term_counts(Ragged.of_bytes(some["ids"], id_type), n_ids)
+            bags = Ragged(np.column_stack([terms.values, counts]).astype(bag_type).ravel(), 2 * terms.offsets)
+            number = numbers[known.searchsorted(some["key"].to_numpy())]
+            topic = (_profiles(terms) @ centres.T).argmax(axis=1)
+            yield pa.record_batch({"number": number, "topic": topic, "bag": bags.to_binary()})
+
+    n_files = context.defaultParallelism * (1 + len(keys) // (context.defaultParallelism * _FILE_PASSAGES))
+    return passages.mapInArrow(count, _BAGS).repartition(n_files, "number")
+
+
+def _unpacked(rows: pa.Table, bag_type: np.dtype) -> tuple[Ragged, np.ndarray]:
+    bags = Ragged.of_bytes(rows["bag"].combine_chunks(), bag_type)
+    return Ragged(bags.values[::2].copy(), bags.offsets // 2), bags.values[1::2].copy()
+
+
+def _profiles(passages: Ragged) -> np.ndarray:
+    """A row for each of `passages` that marks its hashed terms."""
+    marks = np.zeros((len(passages), _PROFILE_SIZE), np.float32)
+    marks[passages.owners(np.int32), passages.values % np.int32(_PROFILE_SIZE)] = 1
+    return marks
+
+
+def _topic_centres(profiles: np.ndarray) -> np.ndarray:
+    """The unit centres of spherical k-means. Of centres that are nearly alike, only the first stays."""
+    if not len(profiles):
+        return np.zeros((1, _PROFILE_SIZE), np.float32)
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+    centres = profiles[:: -(-len(profiles) // _MOST_TOPICS)]
+    for _ in range(_TOPIC_STEPS):
+        nearest = (profiles @ centres.T).argmax(axis=1)
+        centres = (nearest == np.unique(nearest)[:, None]) @ profiles
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+        centres = centres[~np.tril(centres @ centres.T > _SAME_TOPIC, -1).any(axis=1)]
+    return centres
+
+
+def _segments(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.Table]:
+    """The `wanted` passages of `batches` in tables of bounded size, each ordered by number."""
+    held = []
+
+    def gathered() -> pa.Table:
+        segment = pa.Table.from_batches(held).sort_by("number")
+        held.clear()
+        return segment
+
+    for batch in batches:
+        if len(some := batch.filter(wanted[batch["number"].to_numpy()])):
+            held.append(some)
+        if sum(map(len, held)) >= _SEGMENT_PASSAGES or sum(some.nbytes for some in held) >= _SEGMENT_BYTES:
+            yield gathered()
+    if held:
+        yield gathered()
+
+
+def _ample_share(depths: np.ndarray, fraction: float) -> np.ndarray:
+    """More of the `depths` best passages than a random `fraction` of all is at all likely to hold."""
+    mean = depths * fraction
+    return np.minimum(depths, np.ceil(mean + 4.5 * np.sqrt(mean * (1 - fraction))).astype(np.int64) + 4)
+
+
+def _weights(terms: Ragged, counts: np.ndarray, rarity: np.ndarray, mean_length: float) -> Ragged:
+    """What each term of each passage adds to the score of a query that has it."""
+    weights = Ragged(counts.astype(np.float64), terms.offsets)
+    for first in range(0, len(terms), _ROWS_AT_ONCE):
+        some, term = weights.rows(first, first + _ROWS_AT_ONCE), terms.rows(first, first + _ROWS_AT_ONCE).values
+        count = some.values
+        damping = np.repeat(K1 * (1 - B + B * some.reduce(np.add, count) / mean_length), some.lengths)
+        count[:] = np.ceil(count / (count + damping) * (K1 + 1) * rarity.take(term) / _GRAIN) * _GRAIN
+    return weights
+
+
+def _hits(seed, passage: np.ndarray, score) -> np.ndarray:
+    hits = np.zeros(len(passage), _HIT)
+    hits["seed"], hits["passage"], hits["score"] = seed, passage, score
+    return hits
 
 
 def _top(hits: np.ndarray, depths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from collabgraph.llm.documents import whole_text
-from collabgraph.llm.neighbours import CorpusIndex, postings
+from collabgraph.llm.neighbours import CorpusIndex, term_counts
 from collabgraph.llm.ragged import SLICE_SIZE, Ragged, apply_in_slices, ranges, slices
 from collabgraph.llm.word_tokens import TextTokenizer
 from collabgraph.operators.frames import union_all
@@ -48,7 +48,7 @@ def pack_documents(
     first. Repeated rows are each packed, a null id is carried along, and other columns are ignored. A seed asks with
     all the terms of its passage. Ties go to the smaller id.
 
-    A task indexes `shard_passages` passages at a time, and the upper 32 bits of `sequence_id` divide the sequences
+    A task scores `shard_passages` passages at a time, and the upper 32 bits of `sequence_id` divide the sequences
     into shards of as many passages on average. That size has no effect on what a sequence holds.
     """
     spark, tokenizer = docs.sparkSession, TextTokenizer(tokenizer_path)
@@ -63,12 +63,13 @@ def pack_documents(
     in_order = passages.orderBy(F.asc_nulls_last("doc_id"), "start", "doc_tokens", "digest")
     keys, lengths = (column.to_numpy() for column in in_order.select("key", "length").toArrow().columns)
     short = passages.where(F.col("length") < window)
-    index = CorpusIndex(short, keys, rarity, n_tokens / max(len(keys), 1), shard_passages)
+    index = CorpusIndex(short, keys, lengths, rarity, shard_passages)
     placements = _Packer(lengths, window).placements(index)
     tables = [spark.range(0).select(*(F.col("id").alias(name) for name in _PLACEMENT))]
     while len(some := np.fromiter(islice(placements, _PLACEMENTS_PER_TABLE), (np.int64, len(_PLACEMENT)))):
         some[:, 0] = keys[some[:, 0]]
         tables.append(materialize(spark.createDataFrame(pa.table(dict(zip(_PLACEMENT, some.T))))))
+    index.release()
 
     def widened(ids: pa.Array) -> pa.Array:
         narrow = Ragged.of_bytes(ids, id_type)
@@ -178,7 +179,7 @@ def _tokenised(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, window: i
             doc = np.repeat(np.arange(len(encoded)), n_passages)
             start = ranges(np.zeros_like(n_passages), n_passages) * window
             passages = Ragged.of_lengths(ids, np.minimum(window, doc_tokens[doc] - start))
-            holders += np.bincount(postings(passages, n_ids)[0], minlength=n_ids)
+            holders += np.bincount(term_counts(passages, n_ids)[0].values, minlength=n_ids)
             yield as_rows(
                 len(passages),
                 doc_id=some["doc_id"].take(doc),
