@@ -1,18 +1,19 @@
 """The exact BM25 neighbours of passages, among all passages of a corpus.
 
-Every seed asks every segment of the index with all its terms, and the segments' top lists are merged. Upper bounds and
-sums in single precision rule out most passages, and the rest are ranked by exact scores. The work is still seeds times
-passages. Terms are token ids.
+Every seed asks every segment of the index with all its terms, and the segments' top lists are merged. Upper bounds on
+whole shards and on single passages rule out most of them, and the rest are ranked by exact scores. The work is still
+seeds times passages. Terms are token ids.
 """
 
 from collections.abc import Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collabgraph.llm.posting_shards import Queries, Shard, leeway
+from collabgraph.llm.posting_shards import Postings, Queries, Shard
 from collabgraph.llm.ragged import Ragged, offsets_of, ranges, slices
 from collabgraph.scratch import discard, free_shuffles, materialize
 
@@ -23,10 +24,11 @@ _GRAIN = 2.0**-30
 
 # The sizes below set time and memory, and no result depends on them. A task holds one segment at a time.
 _SEGMENT_PASSAGES, _SEGMENT_BYTES, _FILE_PASSAGES = 1 << 16, 16 << 20, 4096
-_SEEDS_PER_BLOCK, _ROWS_AT_ONCE, _TIES_WORTH_A_TABLE = 256, 512, 4096
+_SEEDS_PER_BLOCK, _SEEDS_WORTH_A_BLOCK, _ROWS_AT_ONCE = 384, 48, 256
+_HITS_WORTH_A_TABLE, _SHARE_WORTH_A_ROW, _EXACT_SHARDS_KEPT = 4096, 1 / 64, 3
 _MOST_TOPICS, _TOPIC_SAMPLE, _TOPIC_STEPS, _PROFILE_SIZE, _SAME_TOPIC = 48, 2048, 10, 1021, 0.9
 
-# `cut` marks the end of a segment's list that was kept shorter than the seed asked for.
+# `cut` marks a hit below which a task has turned passages away, though the seed asked for more.
 _HIT = np.dtype([("seed", np.int16), ("passage", np.int64), ("score", np.float64), ("cut", bool)])
 _LISTS = "block long, hits binary"
 # A bag is a passage's distinct terms, each followed by its count.
@@ -48,59 +50,123 @@ class InvertedIndex:
         topics: np.ndarray | None = None,
         shard_size: int = 2048,
     ):
-        self._terms, counts = term_counts(passages, len(rarity)) if counts is None else (passages, counts)
-        self._n_ids, self._weights = len(rarity), _weights(self._terms, counts, rarity, mean_length)
+        terms, counts = term_counts(passages, len(rarity)) if counts is None else (passages, counts)
+        weights = _weights(terms, counts, rarity, mean_length)
         topics = np.zeros(len(passages), np.int64) if topics is None else topics
-        heaviest_first, self._shards = np.argsort(-self._weights.reduce(np.add, self._weights.values)), []
+        totals = weights.reduce(np.add, weights.values)
+        heaviest_first, rows = np.argsort(-totals), []
         for topic in np.unique(topics):
             own = heaviest_first[topics[heaviest_first] == topic]
-            for rows in np.array_split(own, -(-len(own) // shard_size)):
-                self._shards.append((topic, rows, self._shard(rows, np.float32)))
-        self._shards.sort(key=lambda entry: -entry[2].heaviest)
+            rows.extend(np.array_split(own, -(-len(own) // shard_size)))
+        rows.sort(key=lambda own: -totals[own[0]])
+        self._terms, self._weights, self._topics, self._totals, self._rows = terms, weights, topics, totals, rows
+        # A shard is inverted only once a seed can gain from it.
+        self._shard = cache(lambda n: Shard(terms.take(rows[n]), weights.take(rows[n])))
+        self._exact = lru_cache(_EXACT_SHARDS_KEPT)(
+            lambda n: Postings(terms.take(rows[n]), weights.take(rows[n]).values)
+        )
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """The BM25 score of every passage for a query of distinct `terms`."""
         rows = np.arange(len(self._terms))
-        return self._rescored(Ragged.of_lengths(terms, [len(terms)]), _hits(0, rows, 0))["score"]
-
-    def best(self, queries: Queries, depths: np.ndarray, topic: int = 0) -> np.ndarray:
-        """The `depths` best hits of each of `queries`, ordered by query and rank. The `topic` is searched first."""
-        depths, allowance = np.minimum(depths, len(self._terms)), leeway(queries.terms.lengths)
-        peaks, floors = np.zeros((len(depths), depths.max()), np.float32), np.zeros(len(depths), np.float32)
-        exact, rough = np.empty(0, _HIT), [np.empty(0, _HIT)]
-        for _, rows, shard in sorted(self._shards, key=lambda entry: entry[0] != topic):
-            if floors.min() > shard.heaviest or not len(seeds := np.flatnonzero(shard.ceilings(queries) >= floors)):
-                continue
-            table = shard.score_table(queries, seeds)
-            gaining = table.max(axis=1) >= floors[seeds]
-            table, seeds = table[gaining], seeds[gaining]
-            peaks[seeds] = np.sort(np.partition(np.hstack([peaks[seeds], table]), shard.size)[:, shard.size :])
-            floors[seeds] = peaks[seeds, -depths[seeds]] / allowance[seeds]
-            cells = np.flatnonzero(table >= floors[seeds, None])
-            hits = _hits(seeds[cells // shard.size], rows[cells % shard.size], table.take(cells))
-            if len(hits) < depths[seeds].sum() + _TIES_WORTH_A_TABLE:
-                rough.append(hits)
-            else:
-                hits["score"] = self._shard(rows, np.float64).score_table(queries, seeds).take(cells)
-                exact = _top(np.concatenate([exact, hits]), depths)
-        rough = np.concatenate([hits[hits["score"] >= floors[hits["seed"]]] for hits in rough])
-        return _top(np.concatenate([exact, self._rescored(queries.terms, rough)]), depths)
-
-    def _shard(self, rows: np.ndarray, dtype) -> Shard:
-        return Shard(self._terms.take(rows), self._weights.take(rows), dtype)
-
-    def _rescored(self, queries: Ragged, hits: np.ndarray) -> np.ndarray:
-        """The `hits` with their exact scores, ordered by query."""
-        asked = np.zeros(len(queries) * self._n_ids, bool)
-        asked[queries.owners() * self._n_ids + queries.values] = True
-        hits = hits.take(np.argsort(hits["seed"], kind="stable"))
-        for some in (hits[first : first + _ROWS_AT_ONCE] for first in range(0, len(hits), _ROWS_AT_ONCE)):
-            rows = some["passage"].copy()
-            terms, weights = self._terms.take(rows), self._weights.take(rows)
-            cells = np.repeat(some["seed"].astype(np.int64) * self._n_ids, terms.lengths)
-            cells += terms.values
-            some["score"] = terms.reduce(np.add, weights.values * asked.take(cells))
-        return hits
+        return self._pair_scores(Queries(Ragged.of_lengths(terms, [len(terms)])), np.zeros_like(rows), rows)
+
+    def best(self, queries: Queries, depths: np.ndarray, topic: int = 0, floors: np.ndarray | float = 0) -> np.ndarray:
+        """The `depths` best hits of each of `queries` that score its `floors` or more, ordered by query and rank.
+
+        The `topic` is searched first.
+        """
+        leaders = _Leaders(np.minimum(depths, len(self._terms)), floors)
+        for number, rows in sorted(enumerate(self._rows), key=lambda entry: self._topics[entry[1][0]] != topic):
+            crowded = np.flatnonzero(leaders.floors == 0)
+            seeds = np.flatnonzero((leaders.floors > 0) & (leaders.floors <= self._totals[rows[0]]))
+            # A pool of seeds has nearly all terms of their own topic, so its ceiling helps only in the others.
+            if len(seeds) and self._topics[rows[0]] != topic:
+                seeds = seeds[self._shard(number).ceilings(queries, seeds) >= leaders.floors[seeds]]
+            if len(seeds):
+                crowded = np.union1d(crowded, self._sift(number, queries, seeds, leaders))
+            if len(crowded):
+                leaders.add_table(crowded, rows, self._exact(number).sums(queries, crowded))
+        return leaders.ranked()
+
+    def _sift(self, number: int, queries: Queries, seeds: np.ndarray, leaders: "_Leaders") -> np.ndarray:
+        """Score the pairs whose bound reaches a seed's floor. Returns the seeds with too many to score one by one."""
+        shard, rows = self._shard(number), self._rows[number]
+        needed = (leaders.floors[seeds] / shard.unit).astype(np.uint16)
+        cells = np.flatnonzero(shard.score_table(queries, seeds) >= needed[:, None])
+        n_pairs = np.diff(cells.searchsorted(np.arange(len(seeds) + 1) * shard.size))
+        crowded = n_pairs > _SHARE_WORTH_A_ROW * shard.size
+        crowded &= (n_pairs[crowded] - _SHARE_WORTH_A_ROW * shard.size).sum() > _HITS_WORTH_A_TABLE
+        seed, passage = np.divmod(cells[np.repeat(~crowded, n_pairs)], shard.size)
+        leaders.add_pairs(seeds[seed], rows[passage], self._pair_scores(queries, seeds[seed], rows[passage]))
+        return seeds[crowded]
+
+    def _pair_scores(self, queries: Queries, seeds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The exact score of each of `rows` for the query at the same place in `seeds`."""
+        scores = np.empty(len(rows))
+        for some in (slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(rows), _ROWS_AT_ONCE)):
+            terms, weights = self._terms.take(rows[some]), self._weights.take(rows[some])
+            scores[some] = terms.reduce(np.add, weights.values * queries.asked.take(queries.cells(seeds[some], terms)))
+        return scores
+
+
+class _Leaders:
+    """The `depths` best hits of each seed so far, and the `floors` that a passage must score to join them."""
+
+    def __init__(self, depths: np.ndarray, floors: np.ndarray | float):
+        self.floors, self._depths = np.zeros(len(depths)) + floors, depths
+        self._peaks, self._found = np.zeros((len(depths), depths.max())), [np.empty(0, _HIT)]
+
+    def add_table(self, seeds: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the `scores` of all `rows` for each of `seeds`."""
+        self._raise_floors(seeds, scores)
+        cells = np.flatnonzero(scores >= self.floors[seeds, None])
+        seed, passage = np.divmod(cells, len(rows))
+        self._found.append(_hits(seeds[seed], rows[passage], scores.take(cells)))
+        if sum(map(len, self._found)) > 4 * self._depths.sum():
+            self._found = [self.ranked()]
+
+    def add_pairs(self, seeds: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the `scores` of single pairs, which are ordered by seed."""
+        seeds, rows, scores = (column[scores >= self.floors[seeds]] for column in (seeds, rows, scores))
+        if len(seeds):
+            gaining, n_hits = np.unique(seeds, return_counts=True)
+            table = np.zeros((len(gaining), n_hits.max()))
+            table[np.arange(n_hits.max()) < n_hits[:, None]] = scores
+            self._raise_floors(gaining, table)
+            self._found.append(_hits(seeds, rows, scores))
+
+    def ranked(self) -> np.ndarray:
+        hits = _joined(self._found)
+        return _top(hits.compress(hits["score"] >= self.floors.take(hits["seed"])), self._depths)
+
+    def _raise_floors(self, seeds: np.ndarray, scores: np.ndarray) -> None:
+        both = np.hstack([self._peaks[seeds], scores])
+        both.partition(scores.shape[1])
+        self._peaks[seeds] = np.sort(both[:, scores.shape[1] :])
+        self.floors[seeds] = np.maximum(self.floors[seeds], self._peaks[seeds, -self._depths[seeds]])
+
+
+class _Share:
+    """One task's share of the lists of a block of seeds, which have `terms` and ask for `depths` passages.
+
+    The end of a full share is the floor for all later segments, so these need few exact scores.
+    """
+
+    def __init__(self, terms: Ragged, topic: int, depths: np.ndarray):
+        self._terms, self._topic, self._depths = terms, topic, depths
+        self.hits, self._floors = np.empty(0, _HIT), np.zeros(len(depths))
+
+    def extend(self, index: InvertedIndex, numbers: np.ndarray, sizes: np.ndarray) -> None:
+        """Search one more segment, whose passages have the given `numbers`, and keep `sizes` hits in all."""
+        hits = index.best(Queries(self._terms), sizes, self._topic, self._floors)
+        hits["passage"] = numbers[hits["passage"]]
+        self.hits = _top(_joined([self.hits, hits]), sizes) if len(self.hits) else hits
+        n_hits = np.bincount(self.hits["seed"], minlength=len(sizes))
+        full = n_hits == sizes
+        ends = np.cumsum(n_hits)[full] - 1
+        self._floors[full] = self.hits["score"][ends]
+        self.hits["cut"][ends] |= (sizes < self._depths)[full]
 
 
 class CorpusIndex:
@@ -113,13 +179,14 @@ class CorpusIndex:
         self._spark, self._rarity, self._shard_size = passages.sparkSession, rarity, shard_size
         self._mean_length = int(lengths.sum()) / max(len(keys), 1)
         self._bag_type = np.min_scalar_type(lengths.max(initial=len(rarity) - 1))
-        self._bags = materialize(_bags(passages.select("key", "ids"), keys, len(rarity), self._bag_type))
+        bags = _bags(passages.select("key", "ids"), keys, len(rarity), self._bag_type)
+        self._bags = materialize(bags, compressed=False)
 
     def best(self, seeds: np.ndarray, depths: np.ndarray, unused: np.ndarray) -> list[np.ndarray]:
         """For each of `seeds`, its `depths` best among all passages marked `unused`. Ties go to the earlier one.
 
-        Passages are dealt to segments by hash, so each sends little more than its share of a list. If all of that
-        share is among the best, the segment may have more, and the seed asks again for whole lists.
+        Passages are dealt to tasks by hash, so each sends little more than its share of a list. If all of that
+        share is among the best, the task may have more, and the seed asks again for whole lists.
         """
         lists, doubtful = self._search(seeds, depths, unused, whole=False)
         if len(doubtful):
@@ -139,23 +206,18 @@ class CorpusIndex:
         request, block_depths = context.broadcast((blocks, np.packbits(unused))), [depths[own] for own in places]
         rarity, mean_length, shard_size, bag_type = self._rarity, self._mean_length, self._shard_size, self._bag_type
 
-        def answers(segment: pa.Table) -> Iterator[np.ndarray]:
+        def search_segment(segment: pa.Table, shares: list[_Share], n_seen: int) -> None:
             numbers, (terms, counts) = segment["number"].to_numpy(), _unpacked(segment, bag_type)
             index = InvertedIndex(terms, rarity, mean_length, counts, segment["topic"].to_numpy(), shard_size)
-            for (queries, topic), asked in zip(request.value[0], block_depths):
-                sent = asked if whole else _ample_share(asked, len(numbers) / n_unused)
-                hits = index.best(Queries(queries), sent, topic)
-                hits["passage"] = numbers[hits["passage"]]
-                hits["cut"][np.cumsum(np.minimum(sent, len(numbers))) - 1] = sent < np.minimum(asked, len(numbers))
-                yield hits
+            for share, asked in zip(shares, block_depths):
+                share.extend(index, numbers, asked if whole else _ample_share(asked, n_seen / n_unused))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lists = [np.empty(0, _HIT)] * len(block_depths)
+            shares, n_seen = [_Share(*block, asked) for block, asked in zip(request.value[0], block_depths)], 0
             for segment in _segments(batches, np.unpackbits(request.value[1]).view(bool)):
-                for block, hits in enumerate(answers(segment)):
-                    lists[block] = _top(np.concatenate([lists[block], hits]), block_depths[block])
-            for block, hits in enumerate(lists):
-                yield pa.record_batch({"block": [block], "hits": [hits.tobytes()]})
+                search_segment(segment, shares, n_seen := n_seen + len(segment))
+            for block, share in enumerate(shares):
+                yield pa.record_batch({"block": [block], "hits": [share.hits.tobytes()]})
 
         def merge(found: pa.Table) -> pa.Table:
             block, hits = found["block"][0].as_py(), np.frombuffer(b"".join(found["hits"].to_pylist()), _HIT)
@@ -169,7 +231,8 @@ class CorpusIndex:
         for block, stored in zip(merged["block"].to_pylist(), merged["hits"]):
             own, hits = places[block], np.frombuffer(stored.as_buffer(), _HIT)
             doubtful.extend(own[np.unique(hits["seed"][hits["cut"]])])
-            for place, passages in zip(own, hits["passage"].reshape(len(own), -1).copy()):
+            ends = np.cumsum(np.bincount(hits["seed"], minlength=len(own)))
+            for place, passages in zip(own, np.split(hits["passage"].copy(), ends)):
                 lists[place] = passages
         return lists, doubtful
 
@@ -181,9 +244,12 @@ class CorpusIndex:
         topics, (terms, _) = found["topic"].to_numpy(), _unpacked(found, self._bag_type)
         order = np.lexsort((terms.lengths, topics))
         for depth in np.unique(depths):
-            alike = order[depths[order] == depth]
-            for own in np.array_split(alike, -(-len(alike) // _SEEDS_PER_BLOCK)):
-                yield own, (terms.take(own), topics[own[len(own) // 2]])
+            deep = order[depths[order] == depth]
+            # Topics with few seeds share their blocks.
+            kinds = np.where(np.bincount(topics[deep])[topics[deep]] < _SEEDS_WORTH_A_BLOCK, -1, topics[deep])
+            for alike in (deep[kinds == kind] for kind in np.unique(kinds)):
+                for own in np.array_split(alike, -(-len(alike) // _SEEDS_PER_BLOCK)):
+                    yield own, (terms.take(own), topics[own[len(own) // 2]])
 
 
 def term_counts(passages: Ragged, n_ids: int) -> tuple[Ragged, np.ndarray]:
@@ -282,10 +348,20 @@ def _hits(seed, passage: np.ndarray, score) -> np.ndarray:
     return hits
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Hits end to end. They are copied as bytes, since NumPy would copy them field by field."""
+    return np.concatenate([hits.view(np.uint8) for hits in parts]).view(_HIT)
+
+
 def _top(hits: np.ndarray, depths: np.ndarray) -> np.ndarray:
     """The `depths` best `hits` of each seed, ordered by seed and rank."""
-    # Complex numbers sort by both their parts, and a stable sort gains from the lists that are in order already.
-    order = np.argsort(-hits["score"] + 1j * hits["passage"], kind="stable")
+    order = np.argsort(-hits["score"])
     order = order[np.argsort(hits["seed"][order], kind="stable")]
+    seed, score = hits["seed"][order], hits["score"][order]
+    differs = np.ones(len(hits) + 1, bool)
+    differs[1:-1] = (seed[1:] != seed[:-1]) | (score[1:] != score[:-1])
+    tied = np.flatnonzero(~(differs[:-1] & differs[1:]))
+    passage = hits["passage"][order[tied]]
+    order[tied] = order[tied[np.argsort(np.cumsum(differs[tied]) * (passage.max(initial=0) + 1) + passage)]]
     sizes = np.bincount(hits["seed"], minlength=len(depths))
     return hits.take(order[ranges(offsets_of(sizes)[:-1], np.minimum(sizes, depths))])

@@ -1,95 +1,117 @@
 """Sums of term weights between a block of queries and a shard of passages, and upper bounds on them."""
 
+from functools import cached_property
+
 import numpy as np
 
-from collabgraph.llm.ragged import Ragged, ranges
+from collabgraph.llm.ragged import Ragged, offsets_of, ranges
 
-# A term that this share of all pairs of query and passage have in common is cheaper in a matrix product.
-_DENSE_SHARE = 1 / 400
-# A shard keeps a row of that matrix for each term that this share of its passages hold.
-_ROW_SHARE = 1 / 50
-# A term is common in a block if this share of its queries have it.
-_COMMON_SHARE = 1 / 20
+# A term whose postings would fill this share of a row is cheaper as such a row of a matrix product.
+_ROW_SHARE = 1 / 24
+# The terms of this many queries together give a first bound for each of them.
+_POOL_SIZE = 12
+# A double holds this many whole numbers of this many bits side by side, and adds them all at once without rounding.
+_LANES, _LANE_BITS = 4, 13
+_LANE_MAX = (1 << _LANE_BITS) - 1
 
 
 class Queries:
-    """A block of queries of distinct `terms`. `askers` lists the queries of each term of their `vocabulary`."""
+    """A block of queries of distinct `terms`. `asked` has a row for each, which marks the `columns` of its terms."""
 
     def __init__(self, terms: Ragged):
-        self.terms = terms
-        self.vocabulary, self.askers, _ = _inverted(terms)
-        self.asked = np.zeros((len(self.vocabulary), len(terms)), np.float32)
-        self.asked[self.askers.owners(), self.askers.values] = 1
+        self.terms, is_asked = terms, np.append(np.bincount(terms.values) > 0, False)
+        # Column 0 stands for all terms that no query has.
+        self._column = np.cumsum(is_asked) * is_asked
+        self.asked = np.zeros((len(terms), self._column.max() + 1), bool)
+        self.asked.ravel()[self.cells(np.arange(len(terms)), terms)] = True
+
+    def columns(self, terms: np.ndarray) -> np.ndarray:
+        return self._column.take(terms, mode="clip")
+
+    def cells(self, queries: np.ndarray, terms: Ragged) -> np.ndarray:
+        """Where `asked` tells whether each of `queries` has the `terms` of its row."""
+        cells = self.columns(terms.values)
+        cells += np.repeat(queries * self.asked.shape[1], terms.lengths)
+        return cells
+
+    @cached_property
+    def pools(self) -> "Queries":
+        """For each `_POOL_SIZE` queries in a row, one with all their terms."""
+        pools = [self.asked[first : first + _POOL_SIZE, 1:] for first in range(0, len(self.asked), _POOL_SIZE)]
+        marks = np.array([pool.any(axis=0) for pool in pools])
+        return Queries(Ragged.of_lengths(np.flatnonzero(self._column)[marks.nonzero()[1]], marks.sum(axis=1)))
+
+
+class Postings:
+    """The `weights` of passages with distinct `terms`. Those of `together` passages in a row are added up as one."""
+
+    def __init__(self, terms: Ragged, weights: np.ndarray, together: int = 1):
+        self._width, n_holders = -(-len(terms) // together), np.append(np.bincount(terms.values), 0)
+        has_row = n_holders > _ROW_SHARE * self._width
+        self._frequent, self._is_rare = np.flatnonzero(has_row), ~has_row & (n_holders > 0)
+        # Row 0 takes the terms without a row of their own, and is dropped.
+        cells = (np.cumsum(has_row) * has_row * self._width).take(terms.values)
+        rare = np.flatnonzero(cells == 0)
+        rare = rare[np.argsort(terms.values[rare], kind="stable")]
+        cells += np.repeat(np.arange(len(terms)) // together, terms.lengths)
+        self._dense = np.bincount(cells, weights, (len(self._frequent) + 1) * self._width).reshape(-1, self._width)[1:]
+        self._holders = Ragged.of_lengths(cells[rare].astype(np.int32), n_holders * self._is_rare)
+        self._weights = weights[rare]
+
+    def sums(self, queries: Queries, wanted: np.ndarray) -> np.ndarray:
+        """A row of sums over its terms for each of the `wanted` queries, which are in order."""
+        columns, dense = queries.columns(self._frequent), self._dense
+        if 2 * np.count_nonzero(columns) < len(columns):
+            columns, dense = columns[columns > 0], dense[columns > 0]
+        sums = queries.asked[wanted].take(columns, axis=1).astype(np.float64) @ dense
+
+        terms = queries.terms if len(wanted) == len(queries.terms) else queries.terms.take(wanted)
+        rare = np.flatnonzero(self._is_rare.take(terms.values, mode="clip"))
+        term = terms.values.take(rare).astype(np.int64)
+        n_holders = self._holders.lengths.take(term)
+        found = ranges(self._holders.offsets.take(term), n_holders)
+        n_found = np.diff(offsets_of(n_holders)[rare.searchsorted(terms.offsets)])
+        cells = np.repeat(np.arange(len(wanted)) * self._width, n_found)
+        cells += self._holders.values.take(found)
+        np.add.at(sums.ravel(), cells, self._weights.take(found))
+        return sums
 
 
 class Shard:
-    """The postings of passages with distinct `terms` of positive `weights`, which are added up in `dtype`."""
-
-    def __init__(self, terms: Ragged, weights: Ragged, dtype):
-        self.size, self.heaviest = len(terms), weights.reduce(np.add, weights.values).max()
-        self._vocabulary, self._holders, by_term = _inverted(terms)
-        self._weights = weights.values.astype(dtype)[by_term]
-        self._top_weight = self._holders.reduce(np.maximum, self._weights)
-        self._has_row = self._holders.lengths > _ROW_SHARE * self.size
-        # Row 0 takes the terms without a row of their own, and is never read.
-        self._row = np.cumsum(self._has_row) * self._has_row
-        self._dense = np.zeros((self._has_row.sum() + 1, self.size), dtype)
-        cells = np.repeat(self._row * self.size, self._holders.lengths) + self._holders.values
-        self._dense.ravel()[cells] = self._weights
-
-    def ceilings(self, queries: Queries) -> np.ndarray:
-        """For each query, a score that no passage here exceeds.
-
-        It is as if the query had all terms that are common in its block, and met each of its others at top weight.
-        """
-        term, held = self._look_up(queries.vocabulary)
-        common = queries.askers.lengths > _COMMON_SHARE * len(queries.terms)
-        granted = np.zeros(len(self._vocabulary), bool)
-        granted[term[held & common]] = True
-        found, _ = _places(self._holders, np.flatnonzero(granted & ~self._has_row))
-        shared = granted[self._has_row].astype(self._dense.dtype) @ self._dense[1:]
-        np.add.at(shared, self._holders.values[found], self._weights[found])
-
-        others = np.flatnonzero(held & ~common)
-        asking, n_askers = _places(queries.askers, others)
-        weights = np.repeat(self._top_weight[term[others]], n_askers)
-        own = np.bincount(queries.askers.values[asking], weights, len(queries.terms))
-        return np.minimum((shared.max() + own) * leeway(len(self._vocabulary)), self.heaviest)
+    """Upper bounds on the scores of passages with distinct `terms` of positive `weights`.
+
+    Weights are rounded to so few whole `unit`s that several passages share each number of the matrix product. All that
+    a passage loses by the rounding is added to each of its bounds.
+    """
+
+    def __init__(self, terms: Ragged, weights: Ragged):
+        self.size, heaviest = len(terms), weights.reduce(np.add, weights.values).max()
+        # Rounding adds at most half a unit to a weight and at most doubles it, so no sum overflows its lane.
+        self.unit = heaviest / max(_LANE_MAX - 1 - terms.lengths.max() / 2, _LANE_MAX // 2)
+        scaled = weights.values * (1 / self.unit)
+        units = np.rint(scaled)
+        scaled -= units
+        lost = weights.reduce(np.add, np.maximum(scaled, 0, out=scaled))
+        self._allowance = np.minimum(lost + 2, _LANE_MAX).astype(np.uint16)
+        units *= np.repeat(2.0 ** (np.arange(self.size) % _LANES * _LANE_BITS), terms.lengths)
+        self._postings = Postings(terms, units, _LANES)
+
+    def ceilings(self, queries: Queries, wanted: np.ndarray) -> np.ndarray:
+        """For each of the `wanted` queries, a score that no passage here exceeds: the best of its pool."""
+        pools, pool = np.unique(wanted // _POOL_SIZE, return_inverse=True)
+        return self._bounds(queries.pools, pools).max(axis=1)[pool] * self.unit
 
     def score_table(self, queries: Queries, wanted: np.ndarray) -> np.ndarray:
-        """A row of the scores of all passages for each of the `wanted` queries."""
-        term, held = self._look_up(queries.vocabulary)
-        n_pairs = held * queries.askers.lengths * self._holders.lengths[term]
-        dense = self._has_row[term] & (n_pairs > _DENSE_SHARE * len(queries.terms) * self.size)
-        scores = (queries.asked[dense].T[wanted] @ self._dense[self._row[term[dense]]]).ravel()
-
-        sparse = np.flatnonzero(held & ~dense)
-        asking, n_askers = _places(queries.askers, sparse)
-        first_cell = np.full(len(queries.terms), -1)
-        first_cell[wanted] = np.arange(len(wanted)) * self.size
-        first_cell = first_cell[queries.askers.values[asking]]
-        found, n_holders = _places(self._holders, np.repeat(term[sparse], n_askers)[first_cell >= 0])
-        cells = np.repeat(first_cell[first_cell >= 0], n_holders) + self._holders.values[found]
-        np.add.at(scores, cells, self._weights[found])
-        return scores.reshape(len(wanted), self.size)
-
-    def _look_up(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = np.minimum(self._vocabulary.searchsorted(terms), len(self._vocabulary) - 1)
-        return places, self._vocabulary[places] == terms
-
-
-def leeway(n_terms):
-    """A factor that covers twice the rounding of two sums in single precision, of `n_terms` positive numbers each."""
-    return 1 + (n_terms + 2) * 2.0**-22
-
-
-def _inverted(rows: Ragged) -> tuple[np.ndarray, Ragged, np.ndarray]:
-    """The distinct values of `rows`, the rows that hold each, and the order that sorts the values so."""
-    order, counts = np.argsort(rows.values, kind="stable"), np.bincount(rows.values)
-    holders = Ragged.of_lengths(rows.owners(np.min_scalar_type(len(rows)))[order], counts[counts > 0])
-    return np.flatnonzero(counts), holders, order
-
-
-def _places(table: Ragged, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the values of `rows` lie in the `table`, and how many each has."""
-    return ranges(table.offsets[rows], table.lengths[rows]), table.lengths[rows]
+        """For each of the `wanted` queries, a row with a number of units that each passage's score stays under."""
+        return self._bounds(queries, wanted)
+
+    def _bounds(self, queries: Queries, wanted: np.ndarray) -> np.ndarray:
+        packed = self._postings.sums(queries, wanted).astype(np.int64)
+        # The upper two lanes move to bit 32, and then each odd lane to the next multiple of 16.
+        upper = packed & -1 << 2 * _LANE_BITS
+        upper *= (1 << 32 - 2 * _LANE_BITS) - 1
+        packed += upper
+        odd = np.bitwise_and(packed, (_LANE_MAX | _LANE_MAX << 32) << _LANE_BITS, out=upper)
+        odd *= (1 << 16 - _LANE_BITS) - 1
+        packed += odd
+        return packed.astype("<i8", copy=False).view("<u2")[:, : self.size] + self._allowance

@@ -67,11 +67,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return checkpoint_with(rows)[0]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a Parquet table."""
+def materialize(rows: DataFrame, compressed: bool = True) -> DataFrame:
+    """Compute `rows` once, into a Parquet table. One that is not `compressed` is quicker to read many times."""
     folder = _current_folder(rows.sparkSession)
     path = folder.new_path("table")
-    table = write_table(rows, path)
+    table = write_table(rows, path, compressed)
     _tables[table] = folder, path
     return table
 

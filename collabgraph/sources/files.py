@@ -18,9 +18,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compressed: bool = True) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, in place of an earlier one, and return the written table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=None if compressed else "none")
     return read_table(rows.sparkSession, path, rows.schema)
 
 

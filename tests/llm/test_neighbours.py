@@ -65,3 +65,49 @@ def test_merged_lists_are_whole_even_if_segments_send_too_little(spark, monkeypa
     whole = InvertedIndex(passages, RARITY, passages.lengths.mean())
     for seed, depth, own in zip(seeds, depths, found, strict=True):
         assert own.tolist() == [row for row in ranking(whole, np.unique(passages[seed])) if unused[row]][:depth]
+
+
+def test_a_later_segment_needs_few_exact_scores(monkeypatch):
+    passages, scored, pair_scores = on_four_topics(4400), [], InvertedIndex._pair_scores
+
+    def counting(index, queries, seeds, rows):
+        scored.append(len(rows))
+        return pair_scores(index, queries, seeds, rows)
+
+    seeds, depths = term_counts(passages.rows(0, 50), len(RARITY))[0], np.full(50, 10)
+    share = neighbours._Share(seeds, 0, depths)
+    share.extend(InvertedIndex(passages.rows(0, 4000), RARITY, 70), np.arange(4000), depths)
+    monkeypatch.setattr(InvertedIndex, "_pair_scores", counting)
+    share.extend(InvertedIndex(passages.rows(4000, 4400), RARITY, 70), np.arange(4000, 4400), depths)
+    assert 0 < sum(scored) < depths.sum() / 5
+    whole = InvertedIndex(passages, RARITY, 70)
+    assert share.hits["passage"].reshape(50, 10).tolist() == [ranking(whole, seeds[row])[:10] for row in range(50)]
+
+
+@pytest.mark.parametrize("size", [4, 30])
+def test_a_share_of_many_segments_is_exact_up_to_its_first_cut(size):
+    passages = on_four_topics(100).take(np.arange(600) % 100)
+    seeds, whole = term_counts(passages.rows(0, 20), len(RARITY))[0], InvertedIndex(passages, RARITY, 70)
+    share = neighbours._Share(seeds, 0, np.full(20, 30))
+    for step, numbers in enumerate(np.sort(np.random.default_rng(0).permutation(600).reshape(5, -1))):
+        share.extend(InvertedIndex(passages.take(numbers), RARITY, 70), numbers, np.full(20, min(size + 3 * step, 30)))
+    for row in range(20):
+        own = share.hits[share.hits["seed"] == row]
+        n_sure = own["cut"].argmax() + 1 if own["cut"].any() else 30
+        assert own["cut"].any() == (size < 30)
+        assert own["passage"][:n_sure].tolist() == ranking(whole, seeds[row])[:n_sure]
+
+
+@pytest.mark.parametrize("most_terms", [1, 300, 20_000])
+def test_bounds_of_passages_that_share_a_number_are_safe_and_close(most_terms):
+    draw = np.random.default_rng(0)
+    sizes = [*[most_terms] * 5, *draw.integers(1, most_terms + 1, 102)]
+    terms = Ragged.of_rows([np.sort(draw.permutation(most_terms + 200)[:size]) for size in sizes], np.uint16)
+    weights = Ragged(draw.uniform(1, 1.3, len(terms.values)), terms.offsets)
+    table = np.zeros((len(terms), most_terms + 200))
+    table[terms.owners(), terms.values] = weights.values
+    shard, queries, everyone = Shard(terms, weights), Queries(terms), np.arange(len(terms))
+    scores = (table > 0) @ table.T
+    excess = shard.score_table(queries, everyone) - scores / shard.unit
+    assert excess.min() > 0 and excess.max() <= most_terms / 2 + 2
+    assert (shard.ceilings(queries, everyone) >= scores.max(axis=1)).all()
