@@ -3,10 +3,13 @@
 All symbols lie in one flat array. A round finds the least pair rank of each word, merges the pairs that have it
 from the left, and compacts the array to the words that can still change. The result is that of merging the best
 pair one at a time, the leftmost among equals.
+
+Short words, which are nearly all, lie in one matrix for each length instead. Each merges its best pair and moves on
+to the matrix of the next shorter words, which needs no bookkeeping of where words begin and end.
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +24,7 @@ _STALE = _GONE = -1
 _ROUNDS = 128
 # The working arrays of this many symbols stay in the processor's cache from round to round.
 _BLOCK_SYMBOLS = 1 << 16
+_SHORT_SYMBOLS, _BLOCK_WORDS = 16, 1 << 15
 
 
 class MergeTable:
@@ -29,8 +33,10 @@ class MergeTable:
     def __init__(self, merges: Sequence[tuple[int, int, int, int]]):
         left, right, merged, rank = table = np.array(merges, np.int64).reshape(-1, 4).T
         self._pairs = pd.Index(left << 32 | right)
-        self._merged = merged
+        self._merged = merged.astype(np.int32)
         self._rank = np.append(rank, _NO_MERGE).astype(np.int32)
+        # With its place in a short word added, this orders a pair by rank and then from the left.
+        self._order = np.unique(self._rank, return_inverse=True)[1].astype(np.int32) * _SHORT_SYMBOLS
         # Equal pairs may merge together only if no pair that arises from one could go ahead of the next.
         best_use = np.full(table.max(initial=0) + 1, _NO_MERGE)
         np.minimum.at(best_use, np.concatenate([left, right]), np.tile(rank, 2))
@@ -39,6 +45,50 @@ class MergeTable:
 
     def merge(self, words: Ragged) -> Ragged:
         """Each of `words` once no pair of its symbols can merge any more."""
+        short = (words.lengths > 0) & (words.lengths <= _SHORT_SYMBOLS)
+        finished = [(np.flatnonzero(~short), self._merge_long(words.take(np.flatnonzero(~short))))]
+        for first in range(0, len(words), _BLOCK_WORDS):
+            finished.extend(self._merge_short(words, first + np.flatnonzero(short[first : first + _BLOCK_WORDS])))
+        rows, parts = zip(*finished)
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate(rows)] = np.arange(len(words))
+        return Ragged.stacked(parts).take(places)
+
+    def _merge_short(self, words: Ragged, rows: np.ndarray) -> Iterator[tuple[np.ndarray, Ragged]]:
+        """Groups of the given `rows` of `words`, each with its merged words. A word is a column of the matrices."""
+        lengths = words.lengths[rows]
+        longest, open_words = lengths.max(initial=1), rows[:0]
+        symbols, pairs = np.empty((longest, 0), np.int32), np.empty((longest - 1, 0), np.int32)
+        for length in range(longest, 0, -1):
+            joining = rows[lengths == length]
+            fresh = words.values[words.offsets[joining] + np.arange(length)[:, None]].astype(np.int64)
+            open_words, symbols = np.append(open_words, joining), np.hstack([symbols, fresh], dtype=np.int32)
+            if length == 1:
+                break
+            found = self._find(fresh[:-1].ravel(), fresh[1:].ravel()).reshape(length - 1, -1)
+            pairs = np.hstack([pairs, found], dtype=np.int32)
+            keys = self._order.take(pairs)
+            keys += np.arange(length - 1, dtype=np.int32)[:, None]
+            best = keys.min(axis=0)
+            done, going = np.flatnonzero(best == self._order[-1]), np.flatnonzero(best < self._order[-1])
+            yield open_words[done], Ragged.of_lengths(symbols.take(done, axis=1).T.ravel(), np.full(len(done), length))
+            open_words, at = open_words[going], best[going] % _SHORT_SYMBOLS
+            symbols, pairs = self._merge_at(symbols.take(going, axis=1), pairs.take(going, axis=1), at)
+        yield open_words, Ragged(symbols.ravel(), np.arange(len(open_words) + 1))
+
+    def _merge_at(self, symbols: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of `symbols` and the places of their `pairs`, once each has merged its pair in row `at`."""
+        n_words = len(at)
+        cells, behind = at * n_words + np.arange(n_words), np.arange(len(pairs), dtype=np.int32)[:, None] > at
+        merged = self._merged.take(pairs.take(cells))
+        symbols = symbols[:-1] + (symbols[1:] - symbols[:-1]) * behind
+        pairs = pairs[:-1] + (pairs[1:] - pairs[:-1]) * behind[:-1]
+        symbols.put(cells, merged)
+        stale = np.append(cells[at > 0] - n_words, cells[at < len(pairs)])
+        pairs.put(stale, self._find(symbols.take(stale).astype(np.int64), symbols.take(stale + n_words)))
+        return symbols, pairs
+
+    def _merge_long(self, words: Ragged) -> Ragged:
         cuts = np.searchsorted(words.offsets[:-1], range(_BLOCK_SYMBOLS, len(words.values), _BLOCK_SYMBOLS))
         blocks = (words.rows(first, last) for first, last in pairwise([0, *np.unique(cuts), len(words)]))
         return Ragged.stacked([self._merge_block(block) for block in blocks])

@@ -64,6 +64,16 @@ def test_rounds_equal_single_merges_even_for_ranks_in_any_order(monkeypatch, rou
         assert merged == words
 
 
+def test_short_words_merge_as_long_ones_do_without_their_bookkeeping(monkeypatch):
+    for draw in map(random.Random, range(30)):
+        rules = {(draw.randrange(6), draw.randrange(6)): (draw.randrange(6), draw.randrange(12)) for _ in range(14)}
+        words = Ragged.of_rows([draw.choices(range(4), k=draw.randint(0, 16)) for _ in range(60)], np.int32)
+        table = merge_rounds.MergeTable([(*pair, *outcome) for pair, outcome in rules.items()])
+        expected = table._merge_block(words).to_lists()
+        monkeypatch.setattr(table, "_leftmost", lambda *_: pytest.fail("a short word was merged as a long one"))
+        assert table.merge(words).to_lists() == expected
+
+
 def test_encoding_and_decoding_are_separate_column_functions(spark):
     model, library = both_models()
     docs = documents(spark, [(1, "Zoë 🫠"), (2, None)]).withColumn("ids", F.lit("mine"))
