coauthor_suggestions: size the tasks that gather and offer circles by their counted work

Symptom: Tasks were sized by the Parquet bytes they read, then sorted all their links or copied each circle once per member, so they outgrew their memory and spilled on large graphs.
Evidence: On 0.04 GB, 10 tasks wrote all 612 MB of offers, the largest 118 MB compressed. Beyond 200 partitions Spark buffers that output uncompressed; this input has 138, so it spills 0 MB before and after.
Fix: Circles are gathered in tasks of about 500,000 links and offered in tasks of about 4 million names, and a large circle is split among tasks. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2260 -> 1990 s, shuffle 9.52 -> 10.59 GB, spill 6.68 -> 0.00 GB, read 3.42 -> 3.48 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 914 -> 310 MB; at 6 GB of input CPU 9898 -> 10154 s, shuffle 62.40 -> 68.32 GB, spill 47.15 -> 4.02 GB, read 20.82 -> 21.25 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 1812 -> 1208 MB; with hot keys, at 1 GB of input CPU 2285 -> 2154 s, shuffle 12.64 -> 15.08 GB, spill 9.53 -> 0.00 GB, read 3.43 -> 3.49 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 822 -> 403 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from collabgraph.operators.frames import computed_once
 from collabgraph.operators.network import Network
-from collabgraph.operators.partitioning import spread
+from collabgraph.operators.partitioning import in_bounded_tasks, spread
 from collabgraph.scratch import broadcast_if_small, materialize
 
 # Fractions are summed as whole numbers of this many parts, so that the order of the terms cannot break a tie.
@@ -54,7 +54,9 @@ class Circles:
     @cached_property
     def lists(self) -> DataFrame:
         """`id` and `circle`, the sorted array of its neighbours, for every ordinary vertex."""
-        return _gathered(self.of_ordinary(self.network.arcs, "u"), F.col("v"), "circle")
+        # Gathering sorts all of a task's arcs, and the task that reads them may have any number.
+        arcs = self.of_ordinary(self.network.arcs, "u")
+        return _gathered(in_bounded_tasks(arcs, 2 * self.network.n_links, "u"), F.col("v"), "circle")
 
     @cached_property
     def signatures(self) -> DataFrame:

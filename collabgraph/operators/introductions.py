@@ -16,6 +16,10 @@ from collabgraph.scratch import broadcast_if_small, materialize, materialize_wit
 
 # Teams are sought among circles above this size, and kept if they have this many members. No result depends on either.
 LARGE_CIRCLE, MIN_TEAM = 12, 6
+# The offers of one circle are made in pieces of about this many names, which may go to different tasks.
+PIECE_NAMES = 100_000
+# In the arrays of an offer, this many names take about the memory of one row that is grouped.
+_NAMES_PER_ROW = 8
 
 
 def introductions(circles: Circles, traits: DataFrame) -> list[DataFrame]:
@@ -25,21 +29,17 @@ def introductions(circles: Circles, traits: DataFrame) -> list[DataFrame]:
     `id`; a pair gets that of the candidate, and the other as `own_trait`.
     """
     lists, n_offered = _lists(circles, traits)
-    members = F.inline(F.arrays_zip("circle", "traits", "mates")).alias("to", "own_trait", "mate")
-    offers = lists.select("*", members).select(
-        F.col("to").alias("id"),
-        "own_trait",
-        F.when(F.col("mate"), F.col("strangers")).otherwise(F.col("circle")).alias("circle"),
-        F.when(F.col("mate"), F.col("strangers_traits")).otherwise(F.col("traits")).alias("traits"),
-        share_of(F.size("circle")).alias("share"),
-    )
+    pieces = _in_pieces(lists)
+    # A task buffers all that it shuffles, and offers are many times the size of the stored circles they come from.
+    offers = _offers(in_bounded_tasks(pieces, n_offered // _NAMES_PER_ROW, "id", "first"))
     # An author's own circle comes as an offer without a share, which strikes its members out.
     own = lists.select("id", "circle", F.array().alias("traits"))
     local = circles.of_ordinary(offers, "id").where(F.size("circle") > 0).unionByName(own, allowMissingColumns=True)
     parts = [_tally(in_bounded_tasks(local, n_offered // 2, "id"))]
     if circles.max_hubs:
         # A hub has too many candidates for one task, so they are shuffled.
-        parts.append(unlinked(_tally(circles.of_hubs(offers, "id")), circles.of_hubs(circles.network.arcs, "u")))
+        to_hubs = circles.of_hubs(_offers(pieces), "id")
+        parts.append(unlinked(_tally(to_hubs), circles.of_hubs(circles.network.arcs, "u")))
     return parts
 
 
@@ -48,6 +48,25 @@ def unlinked(candidates: DataFrame, arcs: DataFrame) -> DataFrame:
     return candidates.join(arcs.selectExpr("u AS id", "v AS candidate"), ["id", "candidate"], "left_anti")
 
 
+def _in_pieces(lists: DataFrame) -> DataFrame:
+    """The `lists`, repeated if their offers are large. Each copy is offered to `length` members from place `first`."""
+    size = F.size("circle")
+    sized = lists.withColumn("length", F.ceil(size / F.ceil(F.col("n_offered") / PIECE_NAMES)).cast("int"))
+    return sized.withColumn("first", F.explode(F.sequence(F.lit(1), size, "length"))).drop("n_offered")
+
+
+def _offers(pieces: DataFrame) -> DataFrame:
+    """The `circle` and `traits` that each member `id` of the `pieces` is offered, and the `share` that they carry."""
+    members = F.slice(F.arrays_zip("circle", "traits", "mates"), "first", "length")
+    return pieces.select("*", F.inline(members).alias("to", "own_trait", "mate")).select(
+        F.col("to").alias("id"),
+        "own_trait",
+        F.when(F.col("mate"), F.col("strangers")).otherwise(F.col("circle")).alias("circle"),
+        F.when(F.col("mate"), F.col("strangers_traits")).otherwise(F.col("traits")).alias("traits"),
+        share_of(F.size("circle")).alias("share"),
+    )
+
+
 def _tally(offers: DataFrame) -> DataFrame:
     offered = F.inline(F.arrays_zip("circle", "traits")).alias("candidate", "trait")
     return (
@@ -66,7 +85,7 @@ def _tally(offers: DataFrame) -> DataFrame:
 
 
 def _lists(circles: Circles, traits: DataFrame) -> tuple[DataFrame, int]:
-    """Each ordinary `id`'s `circle` with its `traits`, and the number of names in all their offers.
+    """Each ordinary `id`'s `circle` with its `traits` and `n_offered`, the names in its offers; and the sum of those.
 
     `mates` marks the members who are in the owner's team. They are offered only the `strangers`, whom some of the team
     do not know.
@@ -91,8 +110,8 @@ def _lists(circles: Circles, traits: DataFrame) -> tuple[DataFrame, int]:
         .toDF("id", "circle", "traits", "mates", "strangers", "strangers_traits")
     )
     size, n_mates = F.size("circle").cast("long"), F.size(F.array_remove("mates", False)).cast("long")
-    n_offered = F.zeroifnull(F.sum(n_mates * F.size("strangers") + (size - n_mates + 1) * size))
-    lists, stats = materialize_with(gathered, n_offered=n_offered)
+    counted = gathered.withColumn("n_offered", n_mates * F.size("strangers") + (size - n_mates + 1) * size)
+    lists, stats = materialize_with(counted, n_offered=F.zeroifnull(F.sum("n_offered")))
     return lists, stats.n_offered
 
 

@@ -13,6 +13,20 @@ TEAMS = [
 
 def measured(spark, job, metric: str = "shuffleWriteRecords", fold=sum):
     """The result of `job` as an Arrow table, and a `metric` folded over all its stages."""
+    result, attempts = _with_stages(spark, job)
+    return result, fold(getattr(attempt, metric)() for attempt in attempts)
+
+
+def shuffled_by_task(spark, job):
+    """The result of `job` as an Arrow table, and the bytes that each of its tasks wrote to a shuffle."""
+    result, attempts = _with_stages(spark, job)
+    statuses = spark.sparkContext._jsc.sc().statusStore()
+    stages = (statuses.taskList(attempt.stageId(), attempt.attemptId(), attempt.numTasks()) for attempt in attempts)
+    tasks = (stage.apply(place) for stage in stages for place in range(stage.size()))
+    return result, [task.taskMetrics().get().shuffleWriteMetrics().bytesWritten() for task in tasks]
+
+
+def _with_stages(spark, job):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     result = job().toArrow()
@@ -20,5 +34,4 @@ def measured(spark, job, metric: str = "shuffleWriteRecords", fold=sum):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    attempts = map(statuses.lastStageAttempt, filter(tracker.getStageInfo, stages))
-    return result, fold(getattr(attempt, metric)() for attempt in attempts)
+    return result, map(statuses.lastStageAttempt, filter(tracker.getStageInfo, stages))

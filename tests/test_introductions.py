@@ -4,10 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from collabgraph.analytics.suggestions import suggest_coauthors
+from collabgraph.operators import introductions, partitioning
 from collabgraph.operators.circles import Circles
 from tests.brute_force import link
-from tests.costs import measured
+from tests.costs import measured, shuffled_by_task
 from tests.helpers import assert_same_rows, frame, graph_of
 
 
@@ -39,3 +42,28 @@ def test_overlapping_teams_get_exact_suggestions_with_appeal_and_a_hub(spark):
     circles = Circles(graph_of(spark, links).network, max_size=200)
     appeals = frame(spark, list(appeal.items()), "candidate long, appeal double")
     assert_same_rows(suggest_coauthors(circles, appeal=appeals), expected)
+
+
+def test_the_offers_of_one_large_circle_are_shared_out_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_TASK_ROWS", 15_000)
+    leaves = random.Random(2).sample(range(2**62), 1_500)
+    circles = Circles(graph_of(spark, [(-1, leaf) for leaf in leaves]).network, max_size=len(leaves))
+    suggested, written = shuffled_by_task(spark, lambda: suggest_coauthors(circles))
+    assert suggested.num_rows == 5 * len(leaves)
+    assert max(written) < sum(written) / 3
+
+
+@pytest.mark.parametrize("piece_names", [1, 20])
+def test_circles_in_pieces_give_exact_suggestions_despite_nulls_loops_and_repeats(spark, monkeypatch, piece_names):
+    monkeypatch.setattr(introductions, "PIECE_NAMES", piece_names)
+    draw = random.Random(3)
+    links = [*combinations(range(15), 2), *(tuple(draw.sample(range(60), 2)) for _ in range(80))]
+    links += [(99, leaf) for leaf in range(10, 50)]
+    neighbours, expected = link(links), []
+    for vertex, circle in neighbours.items():
+        shared = Counter(other for friend in circle for other in neighbours[friend] - circle - {vertex})
+        best = sorted(shared, key=lambda other: (-shared[other], other))[:5]
+        expected += [(vertex, other, shared[other], place) for place, other in enumerate(best, 1)]
+    odd = [(None, 1), (2, None), (None, None), (3, 3), (70, 70), *links[::3], *(pair[::-1] for pair in links[::4])]
+    circles = Circles(graph_of(spark, links + odd).network, max_size=30)
+    assert_same_rows(suggest_coauthors(circles).drop("score"), expected)
