@@ -46,13 +46,17 @@ class PairHistory(StatefulJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         papers = stream.where(F.col("paper_id").isNotNull()).withColumn("authors", non_null("authors"))
+        key = ["paper", "name_1", "name_2"]
+        # The two uses below share this shuffle. Spark sees that only if the stream's own columns have been renamed.
+        pairs = name_pairs(papers, F.col("paper_id").alias("paper"), F.col("published").alias("date")).repartition(*key)
         # A paper delivered again is not counted again, but it may bring another date.
-        counted = name_pairs(papers, "paper_id").dropDuplicates()
-        dated = name_pairs(papers, "published")
-        return counted.unionByName(dated, allowMissingColumns=True).groupBy("name_1", "name_2").agg(
-            F.count("paper_id").alias("n_papers"),
-            F.min("published").alias("first_published"),
-            F.max("published").alias("last_published"),
+        counted = pairs.dropDuplicates(key).withColumn("is_new", F.lit(True))
+        dated = pairs.withColumn("is_new", F.lit(False))
+        # While both sides keep the whole key they stay partitioned alike, and are combined before the next shuffle.
+        return counted.unionByName(dated).groupBy("name_1", "name_2").agg(
+            F.count(F.when(F.col("is_new"), F.col("paper"))).alias("n_papers"),
+            F.min("date").alias("first_published"),
+            F.max("date").alias("last_published"),
         )
 
 
