@@ -25,7 +25,8 @@ class BatchTable:
     * A `since-N` stands for all batches from number N on, and a `whole` for everything before it.
 
     So a change costs only its own size. Finished folders are never touched again, which keeps readers safe; there
-    can be one writer at a time.
+    can be one writer at a time. `key_is_primary` promises that no batch has a null or repeated key, which makes a table
+    with many changes cheaper to read.
     """
 
     spark: SparkSession
@@ -33,6 +34,7 @@ class BatchTable:
     schema: StructType
     key: Sequence[str] = ()
     deleted_by: str | None = None
+    key_is_primary: bool = False
 
     def add(self, rows: DataFrame, batch: int | None = None, deleting: DataFrame | None = None) -> DataFrame:
         """Add `rows` as batch number `batch`, by default the next, and return that batch as it is stored.
@@ -88,7 +90,10 @@ class BatchTable:
         live = self._live()
         if not live:
             return files.empty_table(self.spark, self.schema)
-        if self.key and len(live) > 1:
+        if self.key_is_primary and self._has_many_changes(live):
+            # A join with this many changes would shuffle the oldest folder anyway, and the changed keys a second time.
+            rows = first_per(self._scan(live, self.schema), self.key, F.desc("batch"))
+        elif self.key and len(live) > 1:
             # The oldest folder usually holds most rows, and need not be shuffled to apply a few changes to it.
             changes = first_per(self._scan(live[:-1], self.schema), self.key, F.desc("batch"))
             changed_keys = self._scan(live[:-1], self.schema).select(*self.key)
@@ -128,6 +133,11 @@ class BatchTable:
                 live.append(folder)
         return live
 
+    def _has_many_changes(self, live: list[tuple[int, str]]) -> bool:
+        """Whether the oldest folder is at most twice as large as all newer ones together."""
+        *newer, oldest = (files.n_bytes(self.spark, self._folder(*folder)) for folder in live)
+        return oldest <= 2 * sum(newer)
+
     def _deletions(self, folders: list[tuple[int, str]]) -> list[tuple[int, str]]:
         lists = [(batch, _gone(kind)) for batch, kind in folders if kind not in ("part", "whole")]
         return [folder for folder in lists if self._is_finished(*folder)]

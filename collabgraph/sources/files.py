@@ -55,6 +55,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def n_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under `folder`."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly under `folder`; none if it does not exist."""
     system, path = _locate(spark, folder)

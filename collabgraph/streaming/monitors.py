@@ -42,7 +42,7 @@ class PairHistory(StatefulJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = table(name_1=STRING, name_2=STRING, n_papers=LONG, first_published=TIMESTAMP, last_published=TIMESTAMP)
-        self.output = self.table("pairs", schema, key=("name_1", "name_2"))
+        self.output = self.table("pairs", schema, key=("name_1", "name_2"), key_is_primary=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         papers = stream.where(F.col("paper_id").isNotNull()).withColumn("authors", non_null("authors"))

@@ -13,7 +13,7 @@ from collabgraph.plans import building, feeds, lookups, searching
 from collabgraph.scratch import materialize
 from collabgraph.sources.batch_table import BatchTable
 from tests import brute_force
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -108,3 +108,15 @@ def test_a_small_batch_does_not_shuffle_the_stored_table(handmade, tmp_path, pla
     stored = BatchTable(handmade.spark, str(tmp_path), schemas.AUTHORS)
     stored.add(handmade.authors())
     assert "hashpartitioning" not in plan_of(stored.like(handmade.authors().where("id < 2"), ["name"], 2))
+
+
+@pytest.mark.parametrize("n_changed, n_scans", [(3_000, 1), (3, 3)])
+def test_many_changes_are_merged_in_one_pass_and_few_leave_the_base_alone(spark, tmp_path, plan_of, n_changed, n_scans):
+    stored = BatchTable(spark, str(tmp_path), schemas.AUTHORS, key=["id"], key_is_primary=True)
+    expected = {}
+    for batch, ids in enumerate([range(5_000), range(4_999, 4_999 + n_changed), range(5_001 - n_changed, 5_001)]):
+        stored.add(frame(spark, [(number, f"batch {batch}") for number in ids], stored.schema))
+        expected |= dict.fromkeys(ids, f"batch {batch}")
+    plan = plan_of(stored.read())
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (n_scans, 1)
+    assert_same_rows(stored.read(), expected.items())

@@ -107,6 +107,14 @@ def test_batch_table_upserts_ignores_replays_and_compacts(spark, tmp_path):
     assert_same_rows(stored.read(), [(1, "new"), (2, "kept"), (3, "later")])
 
 
+def test_batch_table_keeps_the_null_and_repeated_keys_of_its_base(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), schemas.AUTHORS, key=["id"])
+    kept, changes = [(None, "base"), (1, "twice"), (1, "twice")], [(None, "later"), (2, "new")]
+    stored.add(frame(spark, [*kept, (2, "old")], stored.schema))
+    stored.add(frame(spark, 2 * changes, stored.schema))
+    assert_same_rows(stored.read(), kept + changes)
+
+
 def test_batch_table_deletes_only_earlier_rows(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path), schemas.AUTHORS, deleted_by="id")
     first = stored.add(frame(spark, [(1, "old"), (1, "old too"), (2, "kept")], stored.schema))
