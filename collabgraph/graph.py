@@ -40,9 +40,16 @@ class Graph:
         ids = self.authors.select("id").union(self.collabs.select(F.explode(F.array("src", "dest")))).distinct()
         return ids if among is None else ids.join(among, "id", "left_semi")
 
-    def next_id(self) -> int:
-        """The lowest id above every id in either table; 0 for an empty graph."""
-        return next_id(self.authors.select("id").union(self.collabs.select(F.greatest("src", "dest"))))
+    def next_id(self, last_end: int | None = None) -> int:
+        """The lowest id above every id in either table; 0 for an empty graph.
+
+        A caller that already knows `last_end`, the highest id in `collabs`, saves a pass over the edges.
+        """
+        if last_end is None:
+            ends = self.collabs.select(F.greatest("src", "dest"))
+        else:
+            ends = self.authors.sparkSession.range(1, numPartitions=1).select(F.lit(last_end).cast("long"))
+        return next_id(self.authors.select("id").union(ends))
 
     def __enter__(self) -> Graph:
         return self

@@ -4,7 +4,7 @@ Each job works out what is missing from what is stored, and writes authors befor
 one again, after it finished or after it stopped between two writes, therefore ends with the same tables.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from collabgraph import schemas
@@ -64,7 +64,7 @@ def append_papers(store: GraphStore, papers: DataFrame) -> DataFrame:
     """Append the papers that the graph has no edge of. Returns the stored edges with `is_new`."""
     graph = store.load()
     unseen = _bylines(papers).join(graph.collabs.select("paper_id").distinct(), "paper_id", "left_anti")
-    added = store.collabs.add(_admit(store, graph, materialize(unseen)))
+    added = store.collabs.add(_admit(store, graph.authors, materialize(unseen), graph.next_id()))
     return graph.collabs.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 
@@ -74,14 +74,10 @@ def apply_revisions(store: GraphStore, papers: DataFrame) -> Graph:
     The new edges and the ids of the superseded papers are written as one batch; no stored edge is rewritten.
     """
     graph = store.load()
-    held = graph.collabs.select("paper_id", F.lit(True).alias("stored"))
-    offered = papers.where(F.col("paper_id").isNotNull()).select("paper_id", F.lit(False))
-    versions = materialize(held.union(offered).groupBy("paper_id").agg(F.max("stored").alias("stored")))
-    top = F.max(F.struct(version("paper_id"), "paper_id", "stored")).alias("top")
-    newest = materialize(versions.groupBy(stem("paper_id")).agg(top).select("top.paper_id", "top.stored"))
-    superseded = versions.where("stored").join(newest, "paper_id", "left_anti")
-    incoming = materialize(_bylines(papers).join(newest.where(~F.col("stored")), "paper_id", "left_semi"))
-    store.collabs.add(_admit(store, graph, incoming), deleting=superseded)
+    changes, last_end = _version_changes(graph.collabs, papers)
+    incoming = materialize(_bylines(papers).join(changes.where(~F.col("stored")), "paper_id", "left_semi"))
+    edges = _admit(store, graph.authors, incoming, graph.next_id(last_end))
+    store.collabs.add(edges, deleting=changes.where("stored"))
     return store.load()
 
 
@@ -111,8 +107,25 @@ def _bylines(papers: DataFrame) -> DataFrame:
     return unique_papers(papers).select("seq", "paper_id", "title", "authors")
 
 
-def _admit(store: GraphStore, graph: Graph, papers: DataFrame) -> DataFrame:
-    """Store the unseen names of `papers` under unused ids, and return the papers' edges."""
-    store.authors.add(new_authors(papers, graph.authors, graph.next_id()))
+def _version_changes(collabs: DataFrame, papers: DataFrame) -> tuple[DataFrame, int | None]:
+    """Each `paper_id` that is `stored` but superseded, or newest but not stored; and the highest id in `collabs`."""
+    held = collabs.select("paper_id", F.lit(True).alias("stored"), F.greatest("src", "dest").alias("last_end"))
+    offered = papers.where(F.col("paper_id").isNotNull()).select("paper_id", F.lit(False), F.lit(None))
+    versions = held.union(offered).groupBy("paper_id").agg(
+        F.max("stored").alias("stored"), F.max("last_end").alias("last_end")
+    )
+    # Both sides of the join use all columns of `versions`, so they share one pass over the edges.
+    top = F.max(F.struct(version("paper_id"), *versions.columns)).alias("top")
+    newest = versions.groupBy(stem("paper_id")).agg(top).select("top.paper_id", F.lit(True).alias("newest"))
+    ends = Observation()
+    judged = versions.join(newest, "paper_id", "left").observe(ends, F.max("last_end").alias("last_end"))
+    changes = materialize(judged.where(F.col("stored") == F.isnull("newest")).select("paper_id", "stored"))
+    return changes, ends.get["last_end"]
+
+
+def _admit(store: GraphStore, authors: DataFrame, papers: DataFrame, first_id: int) -> DataFrame:
+    """Store the names of `papers` that `authors` lacks under ids from `first_id` on, and return the papers' edges."""
     names = papers.select(F.explode("authors").alias("name")).distinct()
-    return collab_table(papers, materialize(name_index(store.authors.read().join(names, "name", "left_semi"))))
+    known = materialize(name_index(authors.join(names, "name", "left_semi")))
+    added = store.authors.add(new_authors(papers, known, first_id))
+    return collab_table(papers, known.unionByName(added))

@@ -1,11 +1,55 @@
-"""Revising a graph that has too many authors to broadcast."""
+"""Revising a stored graph: what is read, odd rows, and too many authors to broadcast."""
 
+from collabgraph import Graph, schemas
+from collabgraph.jobs.updates import apply_revisions
 from collabgraph.operators import lookup
 from collabgraph.plans.building import collabs_apply_revisions
-from tests.helpers import assert_same_rows, rows_of
+from collabgraph.sources.graph_store import GraphStore
+from tests.costs import measured
+from tests.helpers import assert_same_rows, frame, rows_of
+
+
+def store_of(spark, folder, authors, collabs) -> GraphStore:
+    graph = Graph(frame(spark, authors, schemas.AUTHORS), frame(spark, collabs, schemas.COLLABS))
+    return GraphStore.create(graph, str(folder))
+
+
+def papers_of(spark, *bylines):
+    rows = [(seq, paper_id, None, None, None, names, None) for seq, (paper_id, names) in enumerate(bylines)]
+    return frame(spark, rows, schemas.PAPERS)
 
 
 def test_revised_edges_are_the_same_when_they_are_named_by_paper(spark, handmade, monkeypatch):
     expected = rows_of(collabs_apply_revisions(spark, handmade.folder))
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
     assert_same_rows(collabs_apply_revisions(spark, handmade.folder), expected)
+
+
+def test_a_revision_reads_the_stored_edges_once(spark, tmp_path):
+    edges = [(0, 1, f"{number}v1", None) for number in range(5_000)]
+    store, papers = store_of(spark, tmp_path, [(0, "A"), (1, "B")], edges), papers_of(spark, ("7v2", ["A", "C"]))
+    authors, n_read = measured(spark, lambda: apply_revisions(store, papers).authors, "inputRecords")
+    assert_same_rows(authors, [(0, "A"), (1, "B"), (2, "C")])
+    assert len(edges) <= n_read < 1.1 * len(edges)
+
+
+def test_odd_rows_are_revised_and_new_ids_pass_those_that_only_edges_hold(spark, tmp_path):
+    # These authors and papers are made up for the test. Id 90 stands only in an edge that no revision touches.
+    authors = [(0, "A"), (1, "B"), (2, "B"), (3, None)]
+    kept = [(None, 90, "kept", None), (None, None, "bare", None), (0, 1, None, None), *2 * [(0, 1, "newv3", None)]]
+    superseded = [(0, 1, "pv9", None), (0, 1, "p", None), (0, 1, "solev1", None), (0, 1, "tiev01", None)]
+    store = store_of(spark, tmp_path, authors, kept + superseded)
+    papers = papers_of(
+        spark,
+        ("pv10", ["B", None, "C"]),
+        ("pv10", ["A", "D"]),
+        ("newv2", ["A", "E"]),
+        ("bare", ["A", "F"]),
+        (None, ["A", "G"]),
+        ("solev2", None),
+        ("tiev1", ["H", "A"]),
+    )
+    for _ in range(2):
+        revised = apply_revisions(store, papers)
+        assert_same_rows(revised.authors, [*authors, (91, "C"), (92, "H")])
+        assert_same_rows(revised.collabs, [*kept, (1, 91, "pv10", None), (92, 0, "tiev1", None)])
